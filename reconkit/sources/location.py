@@ -1,0 +1,56 @@
+"""Paths on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import json
+import os
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, accessed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.spark = spark
+        self.path = os.fspath(path)
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def hadoop(self) -> tuple[Any, Any]:
+        """The Hadoop file system and path objects behind this location."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        system, path = self.hadoop()
+        return system.exists(path)
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if the folder does not exist."""
+        system, path = self.hadoop()
+        if not system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+    def read_json(self) -> Any:
+        system, path = self.hadoop()
+        stream = system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, content: Any) -> None:
+        """Create a small JSON file that appears under its name only once it is whole."""
+        system, path = self.hadoop()
+        pending = path.suffix(".pending")
+        stream = system.create(pending, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if not system.rename(pending, path):
+            raise OSError(f"could not create {self.path}")

@@ -1,0 +1,100 @@
+"""Declared schemas of the input tables. Declaring them spares a pass over the data to infer them."""
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from reconkit.functions.money import MONEY
+
+ID = LongType()
+TEXT = StringType()
+DAY = DateType()
+TIME = TimestampNTZType()
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+TRADES = _schema(
+    trade_id=ID,
+    trade_ref=TEXT,
+    commodity=TEXT,
+    commodity_code=TEXT,
+    amount=MONEY,
+    direction=TEXT,
+    desk_id=TEXT,
+    trade_date=DAY,
+    status=TEXT,
+    loaded_at=TIME,
+)
+
+SCHEMAS = {
+    "oracle_trades": TRADES,
+    "sqlserver_trades": TRADES,
+    "commodity_ref": _schema(
+        commodity_code=TEXT, commodity_name=TEXT, lot_size=IntegerType(), currency=TEXT
+    ),
+    "trade_history": _schema(
+        trade_id=ID, trade_ref=TEXT, amount=MONEY, status=TEXT, updated_at=TIME
+    ),
+    "dirty_trades": _schema(
+        trade_id=TEXT, commodity=TEXT, amount=TEXT, trade_date=TEXT, desk_id=TEXT
+    ),
+    "trades_with_json": _schema(trade_id=ID, trade_ref=TEXT, metadata_json=TEXT, loaded_at=DAY),
+    "current_trades": _schema(
+        trade_id=ID,
+        trade_ref=TEXT,
+        amount=MONEY,
+        status=TEXT,
+        desk_id=TEXT,
+        is_current=BooleanType(),
+        valid_from=DAY,
+        valid_to=DAY,
+    ),
+    "new_trades": _schema(
+        trade_id=ID, trade_ref=TEXT, amount=MONEY, status=TEXT, desk_id=TEXT, received_at=TIME
+    ),
+    "positions": _schema(
+        book_id=ID,
+        system_name=TEXT,
+        commodity_code=TEXT,
+        position_date=DAY,
+        desk_id=TEXT,
+        lots=IntegerType(),
+        market_value=MONEY,
+    ),
+    "settlements": _schema(
+        settlement_id=ID,
+        system_name=TEXT,
+        trade_id=ID,
+        counterparty=TEXT,
+        amount=MONEY,
+        currency=TEXT,
+        settlement_date=DAY,
+    ),
+    "counterparties": _schema(
+        counterparty=TEXT, system_name=TEXT, legal_name=TEXT, country=TEXT, parent_counterparty=TEXT
+    ),
+    "extract_lines": _schema(
+        file_id=ID, file_name=TEXT, delivered_at=TIME, line_no=IntegerType(), line_text=TEXT
+    ),
+}
+
+# Tables whose CSV fields may hold line breaks. Spark cannot split such a file between tasks, so
+# a large one should be delivered as many files.
+MULTI_LINE_TABLES = {"trades_with_json", "dirty_trades"}
+
+# Columns that a CSV delivery may leave out: a single batch of changes needs no time of receipt.
+OPTIONAL_COLUMNS = {"received_at"}
+
+# The keys of ``metadata_json`` that are flattened into columns.
+METADATA_FIELDS = ("counterparty", "settlement_date", "currency", "broker_id")

@@ -1,0 +1,74 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reconkit.sources.location import Location
+
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset; that session gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="reconkit-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return Location(spark, folder)
+
+
+def new_folder(spark: SparkSession, label: str) -> Location:
+    """An unused path inside the shared folder."""
+    return shared_folder(spark) / f"reconkit-{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet files, and return a scan of those files.
+
+    This cuts the lineage, fixes any value that could vary between two evaluations and tells Spark
+    the true size of the rows. The files go when the application or ``scratch_scope`` ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder.path)
+    scope = _made_in_scope.get()
+    if scope is None:
+        system, path = folder.hadoop()
+        system.deleteOnExit(path)
+    else:
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeps the partitions and the order of rows within them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the files that ``materialize`` wrote inside it."""
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, path = folder.hadoop()
+            system.delete(path, True)

@@ -1,0 +1,94 @@
+"""A Parquet sink that a stream can update by key, exactly once, without rewriting it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reconkit.operators.joins import lookup
+from reconkit.sources.stored_table import StoredTable
+
+LAYERS_PER_MERGE = 8
+
+
+class UpsertTable:
+    """Each micro-batch adds a layer of files, whose rows replace all earlier rows of their keys.
+
+    Without keys, rows are only appended. The batch's number is committed with its layer, so a
+    replayed batch changes nothing. Eight layers of equally many batches are merged into one; both
+    the number of layers and the times that a row is rewritten thus grow only logarithmically.
+    """
+
+    def __init__(self, stored: StoredTable, schema: StructType | str, keys: Sequence[str] = ()):
+        self.stored = stored
+        self.spark = stored.location.spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+
+    @classmethod
+    def open(cls, stored: StoredTable) -> UpsertTable:
+        """A table that a stream has written, for reading while the stream runs or after it."""
+        return cls(stored, stored.read().drop("_batch", "_deleted").schema, stored.notes["keys"])
+
+    def has_batch(self, batch_id: int) -> bool:
+        return bool(self._layers) and batch_id <= self._layers[-1]["last_batch"]
+
+    def write(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
+        """Apply a batch. A row for which ``deleted`` holds removes its key instead."""
+        if self.has_batch(batch_id):
+            return
+        layer = rows.select(
+            *self.schema.names,
+            F.lit(batch_id).cast("long").alias("_batch"),
+            F.lit(False if deleted is None else deleted).alias("_deleted"),
+        )
+        self._add_layer(layer, len(self._layers), batch_id, batches=1)
+        while self._is_due_for_merge():
+            kept = len(self._layers) - LAYERS_PER_MERGE
+            layers = self._layers[kept:]
+            merged = self._newest(self.spark.read.parquet(*self.stored.folders[kept:]), layers)
+            self._add_layer(merged, kept, batch_id, sum(layer["batches"] for layer in layers))
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match the distinct rows of key columns ``among``."""
+        if not self.stored.exists:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.stored.read()
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi", match_nulls=True)
+        return self._visible(self._newest(rows, self._layers))
+
+    def written_in(self, batch_id: int) -> DataFrame:
+        """The rows that the latest batch wrote, be it in this run or before a restart."""
+        return self._visible(self.stored.read().filter(F.col("_batch") == batch_id))
+
+    @property
+    def _layers(self) -> list[dict[str, int]]:
+        return self.stored.notes.get("layers", [])
+
+    def _is_due_for_merge(self) -> bool:
+        newest = self._layers[-LAYERS_PER_MERGE:]
+        return len(newest) == LAYERS_PER_MERGE and newest[0]["batches"] <= newest[-1]["batches"]
+
+    def _add_layer(self, rows: DataFrame, kept: int, last_batch: int, batches: int) -> None:
+        layers = [*self._layers[:kept], {"last_batch": last_batch, "batches": batches}]
+        notes = {"keys": self.keys, "layers": layers}
+        self.stored.replace(rows, keep=self.stored.versions[:kept], notes=notes)
+
+    def _newest(self, rows: DataFrame, layers: Sequence[dict[str, int]]) -> DataFrame:
+        """Drop replaced rows. Only the keys above the bottom layer, the largest, are gathered."""
+        if len(layers) == 1 or not self.keys:
+            return rows
+        rewritten = (
+            rows.filter(F.col("_batch") > layers[0]["last_batch"])
+            .groupBy(*self.keys)
+            .agg(F.max("_batch").alias("_newest"))
+        )
+        is_newest = F.col("_batch") == F.coalesce("_newest", "_batch")
+        return lookup(rows, rewritten, self.keys, match_nulls=True).filter(is_newest).drop("_newest")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(~F.col("_deleted")).select(self.schema.names)
