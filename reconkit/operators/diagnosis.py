@@ -12,9 +12,10 @@ from reconkit.functions.conditions import differs, filled, first_label
 from reconkit.functions.money import total
 from reconkit.functions.times import seconds_between
 from reconkit.operators.joins import flag_found, side_by_side
-from reconkit.operators.ordering import with_running_totals
+from reconkit.operators.ordering import running_totals
 from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks
-from reconkit.operators.statistics import cumulative_counts, percentile, value_counts
+from reconkit.operators.statistics import percentiles
+from reconkit.sources.scratch import materialize
 
 KEY = ["trade_id"]
 DEAL_TERMS = ["commodity_code", "direction", "desk_id", "trade_date"]
@@ -125,7 +126,7 @@ def missing_ranges(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         .select(key, (F.col("target_rows") > 0).cast("long").alias("arrived"))
     )
     return (
-        with_running_totals(source_ids, [], [key], ["arrived"])
+        running_totals(source_ids, [], [key], ["arrived"])
         .filter(F.col("arrived") == 0)
         .groupBy("running_arrived")
         .agg(
@@ -176,22 +177,21 @@ def load_lags(source: DataFrame, target: DataFrame, late_seconds: int) -> DataFr
     first_loads = side_by_side(
         source.filter(timed), target.filter(timed), KEY, time=(F.min, F.col("loaded_at"))
     )
-    lags = first_loads.select(
-        F.col("source_time").cast("date").alias("load_date"),
-        seconds_between(F.col("source_time"), F.col("target_time")).alias("value"),
+    lag = F.col("lag")
+    lags = materialize(
+        first_loads.select(
+            F.col("source_time").cast("date").alias("load_date"),
+            seconds_between(F.col("source_time"), F.col("target_time")).cast("double").alias("lag"),
+        ).filter(filled("lag"))
     )
-    return (
-        cumulative_counts(value_counts(lags, ["load_date"], F.col("value")), ["load_date"])
-        .groupBy("load_date")
-        .agg(
-            F.sum("rows").alias("trade_count"),
-            percentile(50).cast("double").alias("median_seconds"),
-            percentile(95).cast("double").alias("p95_seconds"),
-            F.max("value").cast("double").alias("max_seconds"),
-            F.sum(F.when(F.col("value") > late_seconds, F.col("rows")).otherwise(0)).alias(
-                "late_trades"
-            ),
-        )
+    days = lags.groupBy("load_date").agg(
+        F.count("*").alias("trade_count"),
+        F.max(lag).alias("max_seconds"),
+        F.count_if(lag > late_seconds).alias("late_trades"),
+    )
+    typical = percentiles(lags, ["load_date"], lag, median_seconds=50, p95_seconds=95)
+    return days.join(typical, "load_date").select(
+        "load_date", "trade_count", "median_seconds", "p95_seconds", "max_seconds", "late_trades"
     )
 
 

@@ -152,7 +152,7 @@ def compare_deliveries(lines: DataFrame) -> DataFrame:
     Only deliveries as long as their predecessor can be identical, so only their lines are
     compared. The comparison is of the texts themselves, not of checksums.
     """
-    deliveries = (
+    deliveries = materialize(
         lines.groupBy(*FILE, "file_name")
         .agg(F.min("delivered_at").alias("delivered_at"), F.count("*").alias("line_count"))
         .groupBy(*FILE)

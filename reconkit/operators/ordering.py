@@ -1,98 +1,102 @@
 """Row numbers, neighbours and running totals within groups of any size.
 
-A window puts each group through one task. Here the rows are first cut into slices, ranges of about
-equal size in key and sort order, so that a large group spans many. The window runs inside each
-slice, and a small table carries over what a slice must know about the others. Only groups at the
-edge of a slice are in that table: it has at most two rows per shuffle partition, whatever the size
-of the data, and is therefore broadcast.
-
-Range boundaries come from a sample and differ between evaluations, so the sliced rows are stored
-before they are used. These functions thus run Spark jobs when they are called.
+A window puts each group through one task, which suits all but the few largest groups. Those are
+found by counting and cut into slices: ranges of about equal size in key and sort order. The window
+then runs inside each slice, and a small table carries over what a slice must know about the others.
+The large groups number at most one per shuffle partition, and the carried rows at most two, whatever
+the size of the data; nothing else is broadcast.
+
+Range boundaries come from a sample and differ between evaluations, so sliced rows are stored before
+they are used. These functions thus run Spark jobs when they are called, and read ``rows`` more than
+once: materialize rows that are costly to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reconkit.operators.joins import lookup
+from reconkit.operators.shaping import shuffle_partitions
 from reconkit.sources.scratch import checkpoint, materialize
 
+# A group with no more rows than this session setting says is left to one task.
+LARGE_GROUP_SETTING = "spark.reconkit.largeGroupRows"
+_LARGE_GROUP_DEFAULT = "100000"
+
+# Spark pads the numbers in file names to five digits; any more files would not sort by name.
+_MOST_SORTED_FILES = 100_000
 _SLICE = "_slice"
 
 
-def with_running_totals(
+def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<column>`` and the whole group's ``total_<column>`` for each column.
+    """Sum ``columns`` per group and ``order`` value, adding ``running_`` and ``total_<column>``.
 
-    ``order`` must be unique within a group; without ``keys`` the whole table is one group.
+    Without ``keys`` the whole table is one group. The columns must not be null.
     """
-    sliced = _slice(rows, keys, order)
-    all_slices = Window.partitionBy(*keys)
-    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        _edge_groups(sliced, keys)
-        .groupBy(_SLICE, *keys)
-        .agg(*[F.sum(name).alias(name) for name in columns])
-        .select(
-            _SLICE,
-            *keys,
-            F.struct([F.sum(c).over(earlier_slices).alias(c) for c in columns]).alias("_before"),
-            F.struct([F.sum(c).over(all_slices).alias(c) for c in columns]).alias("_whole"),
-        )
+    sums = [F.sum(name).alias(name) for name in columns]
+
+    def within(group: WindowSpec) -> dict[str, Column]:
+        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            **{f"running_{name}": F.sum(name).over(so_far) for name in columns},
+            **{f"total_{name}": F.sum(name).over(group) for name in columns},
+        }
+
+    def across(sliced: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        carried, corrected = {}, {}
+        for name in columns:
+            running, total = f"running_{name}", f"total_{name}"
+            carried[running] = F.sum(name).over(group.orderBy(_SLICE)) - F.col(name)
+            carried[total] = F.sum(name).over(group)
+            corrected[running] = F.col(running) + _carried(running)
+            corrected[total] = _carried(total)
+        return _stitch(sliced, keys, within, sums, carried, corrected)
+
+    return _by_group_size(
+        rows, keys, order, lambda part: part.groupBy(*keys, *order).agg(*sums), within, across
     )
-    in_slice = Window.partitionBy(_SLICE, *keys)
-    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local, overall = {}, {}
-    for name in columns:
-        running, total = f"running_{name}", f"total_{name}"
-        local[running] = F.sum(name).over(so_far)
-        local[total] = F.sum(name).over(in_slice)
-        overall[running] = F.col(running) + F.zeroifnull(F.col("_before")[name])
-        overall[total] = F.coalesce(F.col("_whole")[name], F.col(total))
-    joined = _attach(sliced.withColumns(local), carried, keys)
-    return joined.withColumns(overall).drop("_before", "_whole")
 
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a row's ``place`` in its group, from 1, and the ``previous`` and ``following`` rows.
+    """The distinct rows with their ``place`` in the group, and the ``previous`` and ``following``.
 
     A neighbour is a struct of the ``order`` columns and the further ``columns``, and null at the
-    end of a group. ``order`` must be unique within a group.
+    end of a group. Places count from 1. The distinct rows of a group must differ in ``order``.
     """
-    sliced = _slice(rows, keys, order)
     row = F.struct(*order, *columns)
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = (
-        _edge_groups(sliced, keys)
-        .groupBy(_SLICE, *keys)
-        .agg(F.count("*").alias("_rows"), F.min(row).alias("_first"), F.max(row).alias("_last"))
-        .select(
-            _SLICE,
-            *keys,
-            (F.sum("_rows").over(by_slice) - F.col("_rows")).alias("_rows_before"),
-            F.lag("_last").over(by_slice).alias("_row_before"),
-            F.lead("_first").over(by_slice).alias("_row_after"),
-        )
-    )
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    local = {
-        "place": F.row_number().over(in_slice),
-        "previous": F.lag(row).over(in_slice),
-        "following": F.lead(row).over(in_slice),
-    }
-    overall = {
-        "place": F.col("place") + F.zeroifnull("_rows_before"),
-        "previous": F.coalesce("previous", "_row_before"),
-        "following": F.coalesce("following", "_row_after"),
-    }
-    joined = _attach(sliced.withColumns(local), carried, keys)
-    return joined.withColumns(overall).drop("_rows_before", "_row_before", "_row_after")
+
+    def within(group: WindowSpec) -> dict[str, Column]:
+        ordered = group.orderBy(*order)
+        return {
+            "place": F.sum(F.lit(1)).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+            "previous": F.lag(row).over(ordered),
+            "following": F.lead(row).over(ordered),
+        }
+
+    def across(sliced: DataFrame) -> DataFrame:
+        by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+        ends = [F.count("*").alias("_rows"), F.min(row).alias("_first"), F.max(row).alias("_last")]
+        carried = {
+            "place": F.sum("_rows").over(by_slice) - F.col("_rows"),
+            "previous": F.lag("_last").over(by_slice),
+            "following": F.lead("_first").over(by_slice),
+        }
+        corrected = {
+            "place": F.col("place") + _carried("place"),
+            "previous": F.coalesce("previous", _carried("previous")),
+            "following": F.coalesce("following", _carried("following")),
+        }
+        return _stitch(sliced, keys, within, ends, carried, corrected)
+
+    return _by_group_size(rows, keys, order, lambda part: part.distinct(), within, across)
 
 
 def sorted_and_numbered(rows: DataFrame, order: Sequence[str], number_as: str) -> DataFrame:
@@ -102,9 +106,10 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[str], number_as: str) -
     """
     # Breaking ties by input partition lets even a mass of identical rows span many slices.
     sort_key = [*order, "_origin"]
+    cap = [_MOST_SORTED_FILES] if shuffle_partitions(rows) > _MOST_SORTED_FILES else []
     sliced = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_key)
+        .repartitionByRange(*cap, *sort_key)
         .sortWithinPartitions(*sort_key)
         .select(
             *rows.columns,
@@ -113,32 +118,66 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[str], number_as: str) -
         )
     )
     rows_before = F.sum("_rows").over(Window.orderBy(_SLICE)) - F.col("_rows")
-    carried = (
+    shifts = (
         sliced.groupBy(_SLICE)
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial"))
         .select(_SLICE, (rows_before + 1 - F.col("_first_serial")).alias("_shift"))
     )
-    number = F.col("_serial") + F.col("_shift")
-    return _attach(sliced, carried, []).select(number.alias(number_as), *rows.columns)
+    number = (F.col("_serial") + F.col("_shift")).alias(number_as)
+    return sliced.join(F.broadcast(shifts), _SLICE).select(number, *rows.columns)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+def _by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    merge_ties: Callable[[DataFrame], DataFrame],
+    within: Callable[[WindowSpec], dict[str, Column]],
+    across: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute the columns ``within`` each ordinary group, and ``across`` the slices of the large."""
+
+    def whole(part: DataFrame) -> DataFrame:
+        return merge_ties(part.repartition(*keys)).withColumns(within(Window.partitionBy(*keys)))
 
+    def in_slices(part: DataFrame) -> DataFrame:
+        ranged = merge_ties(part).repartitionByRange(*keys, *order)
+        return across(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))
 
-def _edge_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the groups that come first in some slice, as any that spans two slices does."""
     if not keys:
-        return sliced
-    first_keys = (
-        sliced.select(_SLICE, F.struct(*keys).alias("_key"))
-        .groupBy(_SLICE)
-        .agg(F.min("_key").alias("_key"))
-        .select("_key.*")
+        return in_slices(rows)
+    large = _large_groups(rows, keys)
+    if large.isEmpty():
+        return whole(rows)
+    ordinary_rows, large_rows = (
+        lookup(rows, F.broadcast(large), keys, how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
     )
-    return lookup(sliced, F.broadcast(first_keys), keys, "left_semi", match_nulls=True)
+    return whole(ordinary_rows).unionByName(in_slices(large_rows))
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A group that is not among the n largest fits into one of n equal shuffle partitions."""
+    threshold = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, _LARGE_GROUP_DEFAULT))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > threshold)
+    return materialize(sizes.orderBy(F.desc("_rows")).limit(shuffle_partitions(rows)).select(*keys))
+
+
+def _stitch(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    within: Callable[[WindowSpec], dict[str, Column]],
+    summary: Sequence[Column],
+    carried: dict[str, Column],
+    corrected: dict[str, Column],
+) -> DataFrame:
+    """Correct the columns ``within`` each slice by what is ``carried`` from every ``summary``."""
+    carry = F.struct([value.alias(name) for name, value in carried.items()]).alias("_carried")
+    per_slice = sliced.groupBy(_SLICE, *keys).agg(*summary).select(_SLICE, *keys, carry)
+    local = sliced.withColumns(within(Window.partitionBy(_SLICE, *keys)))
+    joined = lookup(local, F.broadcast(per_slice), [_SLICE, *keys], match_nulls=True)
+    return joined.withColumns(corrected).drop(_SLICE, "_carried")
 
 
-def _attach(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(sliced, F.broadcast(carried), [_SLICE, *keys], match_nulls=True).drop(_SLICE)
+def _carried(name: str) -> Column:
+    return F.col("_carried")[name]

@@ -13,7 +13,7 @@ from reconkit.functions.money import total
 from reconkit.functions.text_values import as_text
 from reconkit.operators.dedupe import sortable_row
 from reconkit.operators.joins import Measure, lookup, side_by_side
-from reconkit.operators.shaping import labelled, repeat_rows
+from reconkit.operators.shaping import repeat_rows
 
 
 def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,8 +29,7 @@ def value_mismatches(
     The source's other columns are followed by both values and their absolute ``difference``. The
     target is first counted per key and value, so copies that agree are never paired one by one.
     """
-    target_values = _side(target.select(*keys, value), "target", keys, value)
-    counted = target_values.groupBy(target_values.columns).agg(F.count("*").alias("_copies"))
+    counted = _value_counts(target.filter(filled(value)), keys, value)
     pairs = _side(source, "source", keys, value).join(counted, list(keys))
     return repeat_rows(_differing(pairs, value), "_copies")
 
@@ -98,18 +97,31 @@ def _side(rows: DataFrame, side: str, keys: Sequence[str], value: str) -> DataFr
     return usable.withColumn(f"{side}_{value}", F.col(value)).drop(value)
 
 
+def _value_counts(target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    by_value = target.groupBy(*keys, F.col(value).alias(f"target_{value}"))
+    return by_value.agg(F.count("*").alias("_copies"))
+
+
 def _differing(pairs: DataFrame, value: str) -> DataFrame:
     was, became = F.col(f"source_{value}"), F.col(f"target_{value}")
     return pairs.filter(differs(was, became)).withColumn("difference", F.abs(was - became))
 
 
 def break_list(source: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``missing_rows`` and ``value_mismatches`` as one list, told apart by ``break_type``."""
-    mismatched = labelled(value_mismatches(source, target, keys, value), break_type="MISMATCH")
-    missing = labelled(missing_rows(source, target, keys), break_type="MISSING")
-    return mismatched.unionByName(
-        missing.withColumnRenamed(value, f"source_{value}"), allowMissingColumns=True
+    """``missing_rows`` and ``value_mismatches`` of the source rows that have a value, in one join.
+
+    ``break_type`` tells them apart as MISSING and MISMATCH.
+    """
+    was, became = F.col(f"source_{value}"), F.col(f"target_{value}")
+    is_missing = F.isnull("_copies")
+    breaks = (
+        _side(source, "source", [], value)
+        .join(_value_counts(target, keys, value), list(keys), "left")
+        .filter(is_missing | (was != became))
+        .withColumn("difference", F.abs(was - became))
+        .withColumn("break_type", first_label(MISSING=is_missing, otherwise="MISMATCH"))
     )
+    return repeat_rows(breaks.fillna(1, ["_copies"]), "_copies")
 
 
 def flag_breaks(source: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.operators.joins import lookup, side_by_side
-from reconkit.operators.ordering import with_running_totals
+from reconkit.operators.joins import lookup
+from reconkit.operators.ordering import running_totals
 from reconkit.sources.scratch import materialize
 
 # Keeps the odds finite where a feature separates the labels perfectly.
@@ -82,12 +82,12 @@ def _log_odds(rate: Column) -> Column:
 
 def model_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with the exact area under the ROC curve and the Brier score of scored rows."""
-    per_score = side_by_side(scored.filter(label), scored.filter(~F.col(label)), [probability])
-    per_score = per_score.toDF("score", "yes", "no")
+    is_yes = F.col(label).cast("int")
+    votes = scored.select(probability, is_yes, 1 - is_yes).toDF("score", "yes", "no")
     score, yes, no = F.col("score"), F.col("yes"), F.col("no")
     pairs_in_order = F.sum(yes * (F.col("running_no") - no / 2))
     squared_error = F.sum(yes * (1 - score) ** 2 + no * score**2)
-    return with_running_totals(per_score, [], ["score"], ["no"]).agg(
+    return running_totals(votes, [], ["score"], ["yes", "no"]).agg(
         F.zeroifnull(F.sum(yes + no)).alias("scored_rows"),
         F.zeroifnull(F.sum(yes)).alias("positive_rows"),
         F.try_divide(pairs_in_order, F.sum(yes).cast("double") * F.sum(no)).alias("area_under_roc"),

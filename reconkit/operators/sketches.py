@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from reconkit.functions.conditions import filled
 from reconkit.functions.money import MONEY
 from reconkit.operators.joins import lookup, side_by_side
+from reconkit.operators.shaping import LANE, with_lane
 from reconkit.sources.scratch import materialize
 
 # 2 ** 14 registers give HyperLogLog a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
-# A KLL sketch of this size is exact up to as many values, and within 0.1% of the rank beyond.
-_KLL_SIZE = 4096
-# With this many counters a frequent-items estimate is off by at most 0.04% of the rows.
-_FREQUENT_ITEM_COUNTERS = 10_000
+# A KLL sketch of this size is exact up to as many values, and within 0.15% of the rank beyond.
+_KLL_SIZE = 2048
 _IDS_PER_WORD_LOG = 6
 
 
@@ -26,18 +25,15 @@ def distinct_estimates(source: DataFrame, target: DataFrame, group: str, key: st
 
     The rows are sketched once; the combined figures come from merging those sketches.
     """
-    usable = filled(group, key)
-    sketches = side_by_side(
-        source.filter(usable),
-        target.filter(usable),
-        [group],
+    per_lane = side_by_side(
+        with_lane(source.filter(filled(group, key))),
+        with_lane(target.filter(filled(group, key))),
+        [group, LANE],
         ids=(lambda ids: F.hll_sketch_agg(ids, _HLL_LOG_REGISTERS), F.col(key)),
-    ).select(group, "source_ids", "target_ids")
-    overall = sketches.agg(
-        F.lit("ALL").alias(group),
-        F.hll_union_agg("source_ids").alias("source_ids"),
-        F.hll_union_agg("target_ids").alias("target_ids"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("source_ids", "target_ids")]
+    sketches = per_lane.groupBy(group).agg(*merged)
+    overall = sketches.agg(F.lit("ALL").alias(group), *merged)
     return sketches.unionByName(overall).select(
         group,
         F.hll_sketch_estimate("source_ids").alias("source_ids"),
@@ -55,12 +51,12 @@ def amount_percentiles(
     more than fifteen digits.
     """
     sketches = (
-        rows.filter(filled(amount))
+        with_lane(rows.filter(filled(amount)))
+        .groupBy(*keys, LANE)
+        .agg(F.kll_sketch_agg_bigint((F.col(amount) * 100).cast("long"), _KLL_SIZE).alias("sketch"))
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.kll_sketch_agg_bigint((F.col(amount) * 100).cast("long"), _KLL_SIZE).alias("sketch"),
-        )
+        .agg(F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
+        .withColumn("row_count", F.kll_sketch_get_n_bigint("sketch"))
     )
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
     estimates = F.arrays_zip(F.lit(list(percents)), cents)
@@ -75,11 +71,16 @@ def amount_percentiles(
 def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """All values that hold ``share`` of a column's rows, and none that holds under half of that."""
     candidates = int(2 / share) + 1
-    counters = max(_FREQUENT_ITEM_COUNTERS, 10 * candidates)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(counters))
+    # With this many counters an estimate is off by less than a tenth of ``share``.
+    counters = F.lit(20 * candidates)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        rows.filter(filled(column))
-        .agg(top.alias("top"), F.count("*").alias("all_rows"))
+        with_lane(rows.filter(filled(column)))
+        .groupBy(LANE)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("all_rows"))
         .select("all_rows", F.inline("top").alias("key_value", "estimated_rows"))
         .filter(F.col("estimated_rows") >= F.col("all_rows") * 0.75 * share)
         .select(F.col("key_value").cast("string"), "estimated_rows")

@@ -8,32 +8,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
-from reconkit.operators.joins import lookup, side_by_side
-from reconkit.operators.ordering import with_running_totals
+from reconkit.operators.joins import lookup
+from reconkit.operators.ordering import running_totals
+from reconkit.operators.shaping import LANE, with_lane
 from reconkit.sources.scratch import materialize
 
+_SKETCH_ACCURACY = 2000
+# Four times the error in rank that a sketch of that accuracy guarantees not to exceed.
+_BRACKET_MARGIN = 4 / _SKETCH_ACCURACY
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Each group's distinct non-null ``value`` with its number of ``rows``."""
-    values = rows.select(*keys, value.alias("value")).filter(filled("value"))
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("rows"))
 
+def percentiles(rows: DataFrame, keys: Sequence[str], value: Column, **percents: int) -> DataFrame:
+    """Per group and named percent, the value at place ceil(n * percent / 100) of its n values.
 
-def cumulative_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to ``value_counts`` the ``running_rows`` up to each value, and the ``total_rows``."""
-    return with_running_totals(counts, keys, ["value"], ["rows"])
+    A first pass brackets each percentile with a sketch. The second counts the values inside the
+    brackets one by one and all others in bulk, so the answer is exact though hardly any values are
+    shuffled.
+    """
+    values = rows.select(*keys, value.alias("value")).filter(filled("value"))
+    rough = F.col("value").cast("double")
+    entered = sum((rough >= F.col(f"_low_{name}")).cast("int") for name in percents)
+    passed = sum((rough > F.col(f"_high_{name}")).cast("int") for name in percents)
+    counts = materialize(
+        lookup(values, _brackets(values, keys, percents), keys, "inner", match_nulls=True)
+        .groupBy(
+            *keys,
+            (entered + passed).alias("zone"),
+            F.when(entered > passed, F.col("value")).alias("value"),
+        )
+        .agg(F.count("*").alias("rows"))
+    )
 
+    def first_to_reach(percent: int) -> Column:
+        reached = F.col("running_rows") * 100 >= F.col("total_rows") * percent
+        return F.min_by("value", F.when(reached, F.col("running_rows")))
 
-def percentile(pct: int) -> Column:
-    """Aggregate over ``cumulative_counts``: the value at place ceil(n * pct / 100) of n."""
-    reached = F.col("running_rows") * 100 >= F.col("total_rows") * pct
-    return F.min(F.when(reached, F.col("value")))
+    return (
+        running_totals(counts, keys, ["zone", "value"], ["rows"])
+        .groupBy(*keys)
+        .agg(*[first_to_reach(percent).alias(name) for name, percent in percents.items()])
+    )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Each group's lower median: one of its own values, never an interpolation."""
-    cumulative = cumulative_counts(value_counts(rows, keys, value), keys)
-    return cumulative.groupBy(*keys).agg(percentile(50).alias(name))
+def _brackets(values: DataFrame, keys: Sequence[str], percents: dict[str, int]) -> DataFrame:
+    """A group's percentile lies between the lowest and the highest of those of its lanes."""
+    shares = [
+        min(max(percent / 100 + margin, 0.0), 1.0)
+        for percent in percents.values()
+        for margin in (-_BRACKET_MARGIN, _BRACKET_MARGIN)
+    ]
+    edges = F.percentile_approx(F.col("value").cast("double"), shares, _SKETCH_ACCURACY)
+    bounds = [
+        outermost(F.col("edges")[2 * number + end]).alias(f"{prefix}_{name}")
+        for number, name in enumerate(percents)
+        for end, (outermost, prefix) in enumerate([(F.min, "_low"), (F.max, "_high")])
+    ]
+    per_lane = with_lane(values).groupBy(*keys, LANE).agg(edges.alias("edges"))
+    return materialize(per_lane.groupBy(*keys).agg(*bounds))
 
 
 def outliers(rows: DataFrame, keys: Sequence[str], value: str, factor: int) -> DataFrame:
@@ -45,29 +76,30 @@ def outliers(rows: DataFrame, keys: Sequence[str], value: str, factor: int) -> D
     centre, spread = f"median_{value}", "median_deviation"
     distance = F.abs(F.col(value) - F.col(centre))
     # Stored, the per-group tables have a known size, so the rows are not shuffled to meet them.
-    centres = materialize(medians(rows, keys, F.col(value), centre))
-    centred = lookup(rows, centres, keys, "inner")
-    scales = materialize(medians(centred, [*keys, centre], distance, spread))
-    return lookup(rows, scales.filter(F.col(spread) > 0), keys, "inner").filter(
-        distance > F.col(spread) * factor
-    )
+    centres = materialize(percentiles(rows, keys, F.col(value), **{centre: 50}))
+    spreads = percentiles(lookup(rows, centres, keys), keys, distance, **{spread: 50})
+    scales = materialize(centres.join(spreads.filter(F.col(spread) > 0), list(keys)))
+    return lookup(rows, scales, keys, "inner").filter(distance > F.col(spread) * factor)
 
 
 def distribution_gaps(
     source: DataFrame, target: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov statistic ``max_gap`` of each group on both sides."""
-    usable = filled(*keys, value)
-    counts = side_by_side(source.filter(usable), target.filter(usable), [*keys, value])
-    source_share = F.col("running_source_rows") / F.col("total_source_rows")
-    target_share = F.col("running_target_rows") / F.col("total_target_rows")
+    counts = ["source_rows", "target_rows"]
+
+    def counted_as(rows: DataFrame, own: str) -> DataFrame:
+        ones = [F.lit(int(name == own)).alias(name) for name in counts]
+        return rows.filter(filled(*keys, value)).select(*keys, value, *ones)
+
+    both = counted_as(source, "source_rows").unionByName(counted_as(target, "target_rows"))
+    source_share, target_share = (F.try_divide(f"running_{n}", f"total_{n}") for n in counts)
     return (
-        with_running_totals(counts, keys, [value], ["source_rows", "target_rows"])
-        .filter((F.col("total_source_rows") > 0) & (F.col("total_target_rows") > 0))
+        running_totals(both, keys, [value], counts)
         .groupBy(*keys)
         .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.sum("target_rows").alias("target_rows"),
+            *[F.sum(name).alias(name) for name in counts],
             F.max(F.abs(source_share - target_share)).alias("max_gap"),
         )
+        .filter(filled("max_gap"))
     )

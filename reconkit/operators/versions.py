@@ -48,7 +48,7 @@ def state_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
 
 def consecutive_versions(versions: DataFrame) -> DataFrame:
     """Each distinct timed version after a trade's first, with its ``place`` and ``previous``."""
-    timed = versions.filter(filled("updated_at")).select(*KEY, *VERSION_ORDER).distinct()
+    timed = versions.filter(filled("updated_at")).select(*KEY, *VERSION_ORDER)
     return with_neighbours(timed, KEY, VERSION_ORDER).filter(filled("previous"))
 
 

@@ -31,6 +31,7 @@ ENRICHED_COLUMNS = [
     "trade_date",
     "desk_id",
 ]
+COMPARED_AMOUNTS = ["oracle_amount", "sqlserver_amount", "variance"]
 
 
 def validate_migration_end_to_end(
@@ -48,14 +49,16 @@ def validate_migration_end_to_end(
         trades = enrichment.enrich(clean_trades(source), commodities)
         trades = materialize(trades.select(*ENRICHED_COLUMNS, "is_known_commodity"))
         enriched = trades.select(ENRICHED_COLUMNS)
-        missing = reconcile.missing_rows(enriched, target, KEY)
-        mismatches = reconcile.value_mismatches(trades.select(*KEY, "amount"), target, KEY, "amount")
+        breaks = materialize(_breaks(enriched, target))
+        is_missing = F.col("break_type") == "MISSING"
+        missing = breaks.filter(is_missing).withColumnRenamed("oracle_amount", "amount")
+        mismatches = breaks.filter(~is_missing).select(*KEY, *COMPARED_AMOUNTS)
         outputs.write_csv("enriched", enriched)
         report = row_counts(
             total_oracle_rows=enriched,
             total_sqlserver_rows=target,
-            missing_in_target=outputs.write_csv("missing", missing),
-            amount_mismatches=outputs.write_csv("mismatches", _as_variances(mismatches)),
+            missing_in_target=outputs.write_csv("missing", missing.select(ENRICHED_COLUMNS)),
+            amount_mismatches=outputs.write_csv("mismatches", mismatches),
             unmatched_commodity_codes=trades.filter(~F.col("is_known_commodity")),
         )
         return outputs.write_report("report", report)
@@ -73,16 +76,9 @@ def cleaned_trade_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     shown = ["trade_id", "trade_ref", "desk_id"]
     trades = clean_trades(inputs.source()).select(*shown, "commodity_code", "amount")
-    breaks = _as_variances(reconcile.break_list(trades, inputs.target(), KEY, "amount"))
-    return enrichment.with_commodity(breaks, inputs.table("commodity_ref")).select(
-        "break_type",
-        *shown,
-        "commodity_name",
-        "currency",
-        "oracle_amount",
-        "sqlserver_amount",
-        "variance",
-    )
+    breaks = _breaks(trades, inputs.target())
+    detailed = enrichment.with_commodity(breaks, inputs.table("commodity_ref"))
+    return detailed.select("break_type", *shown, "commodity_name", "currency", *COMPARED_AMOUNTS)
 
 
 NIGHTLY_JOBS = {
@@ -116,5 +112,6 @@ def nightly_validation_run(
     return union_all(counts)
 
 
-def _as_variances(mismatches: DataFrame) -> DataFrame:
-    return with_system_names(mismatches).withColumnRenamed("difference", "variance")
+def _breaks(trades: DataFrame, target: DataFrame) -> DataFrame:
+    breaks = reconcile.break_list(trades, target, KEY, "amount")
+    return with_system_names(breaks).withColumnRenamed("difference", "variance")

@@ -75,11 +75,12 @@ class Inputs:
 
         It changes when any of them, or the commodity reference, is delivered again.
         """
-        names = ["commodity_ref", *MIGRATED_TABLES]
-        names += [f"{system}{mark}{name}" for system in SYSTEMS for mark in "_/" for name in names]
+        names = ["commodity_ref", *MIGRATED_TABLES, *(f"{system}_trades" for system in SYSTEMS)]
+        names += [f"{system}/{name}" for system in SYSTEMS for name in MIGRATED_TABLES]
         paths = [path for path in map(self._find, names) if path]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(digest)).first()[0]
 
     def path_of(self, name: str) -> str:
         path = self._find(name)

@@ -8,12 +8,13 @@ for exactly as long as nothing has answered it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled, first_label
 from reconkit.operators.joins import lookup
-from reconkit.operators.shaping import labelled, union_all
+from reconkit.operators.reconcile import missing_rows
+from reconkit.operators.shaping import labelled, repeat_rows, union_all
 from reconkit.sources.inputs import SOURCE_SYSTEM, SYSTEMS, TARGET_SYSTEM
 from reconkit.sources.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
@@ -41,10 +42,10 @@ def stream_reconcile_arrivals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         loads.write(batch, batch_id)
-        touched = _in_cells(loads.written_in(batch_id)).select(_CELL).distinct()
-        involved = materialize(lookup(_in_cells(loads.read()), touched, _CELL, "left_semi"))
-        sent, received = _of_system(involved, SOURCE_SYSTEM), _of_system(involved, TARGET_SYSTEM)
-        outcomes.write(_outcomes(sent, received), batch_id)
+        arrived = _in_cells(loads.written_in(batch_id))
+        earlier = _in_cells(loads.written_before(batch_id))
+        touched = lookup(earlier, arrived.select(_CELL).distinct(), _CELL, "left_semi")
+        outcomes.write(_outcomes(arrived.unionByName(materialize(touched))), batch_id)
 
     runner.run_batches(feed.filter(filled("trade_id", "loaded_at")), apply)
     return outcomes.read().drop("source_day")
@@ -64,27 +65,16 @@ def _of_system(loads: DataFrame, system: str) -> DataFrame:
     )
 
 
-def _outcomes(sent: DataFrame, received: DataFrame) -> DataFrame:
-    sent_at, received_at = F.col("oracle_loaded_at"), F.col("sqlserver_loaded_at")
-
-    def in_time(time: Column) -> Column:
-        return time.between(sent_at, sent_at + F.expr("INTERVAL 24 HOURS"))
-
+def _outcomes(loads: DataFrame) -> DataFrame:
+    """An inner and an anti join, as Spark could split a hot trade on only one side of a left join."""
+    sent, received = _of_system(loads, SOURCE_SYSTEM), _of_system(loads, TARGET_SYSTEM)
+    counted = received.groupBy(received.columns).agg(F.count("*").alias("copies"))
+    sent_at = F.col("oracle_loaded_at")
+    in_time = F.col("sqlserver_loaded_at").between(sent_at, sent_at + F.expr("INTERVAL 24 HOURS"))
+    pairs = materialize(sent.join(counted, _CELL).filter(in_time))
     verdict = first_label(
         MISMATCH=F.col("oracle_amount") != F.col("sqlserver_amount"), otherwise="ARRIVED"
     )
-    answered = sent.join(received, _CELL).filter(in_time(received_at)).withColumn("outcome", verdict)
-
-    # If anything answers a row, then the last load of its day or the first of the next day does.
-    same_day = received_at.cast("date") == F.col("source_day")
-    around_midnight = received.groupBy(*_CELL).agg(
-        F.max(F.when(same_day, received_at)).alias("last_that_day"),
-        F.min(F.when(~same_day, received_at)).alias("first_next_day"),
-    )
-    has_answer = in_time(F.col("last_that_day")) | in_time(F.col("first_next_day"))
-    overdue = (
-        lookup(sent, around_midnight, _CELL)
-        .filter(~F.coalesce(has_answer, F.lit(False)))
-        .select(*sent.columns, F.lit("OVERDUE").alias("outcome"))
-    )
-    return answered.unionByName(overdue, allowMissingColumns=True)
+    answered = repeat_rows(pairs, "copies").withColumn("outcome", verdict)
+    overdue = missing_rows(sent, pairs, ["trade_id", "oracle_loaded_at"])
+    return answered.unionByName(labelled(overdue, outcome="OVERDUE"), allowMissingColumns=True)

@@ -75,7 +75,7 @@ def _rebuild_starts(arrived: DataFrame, history: DataFrame) -> DataFrame:
 
 def _versions(changes: DataFrame) -> DataFrame:
     """The change that counts at each instant, whether it ``opens`` a version, and if so its end."""
-    counting = keep_last(changes, [*KEY, "valid_from"], "trade_ref")
+    counting = materialize(keep_last(changes, [*KEY, "valid_from"], "trade_ref"))
     previous_state = F.col("previous").dropFields("valid_from")
     flagged = materialize(
         with_neighbours(counting, KEY, ["valid_from"], TRADES.tracked).select(

@@ -16,11 +16,8 @@ def stream_flatten_metadata(
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     rows = metadata.flatten_json(runner.feed("trades_with_json"), "metadata_json", METADATA_FIELDS)
     rows = metadata.flag_missing(rows, "counterparty")
-    flattened, issues = runner.table("flattened", rows.schema), runner.table("issues", rows.schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        flattened.write(batch, batch_id)
-        issues.write(metadata.flagged(flattened.written_in(batch_id)), batch_id)
-
-    runner.run_batches(rows, apply)
-    return flattened.read()
+    flattened = runner.append(rows, "flattened")
+    # The second stream follows the first one's output, so no document is parsed twice.
+    runner.append(metadata.flagged(spark.readStream.schema(rows.schema).parquet(flattened)), "issues")
+    runner.wait()
+    return spark.read.schema(rows.schema).parquet(flattened)

@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,6 +43,7 @@ class StreamRunner:
         self.inputs = Inputs(spark, data_dir)
         self.outputs = Outputs(spark, output_dir)
         self.pace = pace
+        self._running: list[StreamingQuery] = []
 
     def feed(self, name: str) -> DataFrame:
         return self.inputs.stream(name, self.pace.batch_bytes)
@@ -57,7 +59,7 @@ class StreamRunner:
                 apply(batch, batch_id)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(apply_in_scope)
-        self.start(writer, "batches").awaitTermination()
+        self._start(writer, "batches").awaitTermination()
 
     def run_aggregate(self, aggregate: DataFrame, table: UpsertTable) -> DataFrame:
         """Keep ``table`` equal to a streaming aggregate by writing the keys that change."""
@@ -72,7 +74,29 @@ class StreamRunner:
         self.run_batches(aggregate, apply)
         return table.read()
 
-    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def append(self, rows: DataFrame, name: str) -> str:
+        """Append a stream to a folder through Spark's exactly-once file sink, and return its path.
+
+        A polling stream is left running in the background; ``wait`` blocks on those.
+        """
+        path = (self.outputs.folder / name).path
+        query = self._start(rows.writeStream.format("parquet").option("path", path), name)
+        if self.pace.poll_seconds is None:
+            query.awaitTermination()
+        else:
+            self._running.append(query)
+        return path
+
+    def wait(self) -> None:
+        """Block until any stream started by ``append`` ends or fails, then stop the others."""
+        try:
+            while self._running and not any(q.awaitTermination(1) for q in self._running):
+                continue
+        finally:
+            for query in self._running:
+                query.stop()
+
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a stream; it copies the session's settings, which are then left as they were."""
         if self.pace.poll_seconds is None:
             writer = writer.trigger(availableNow=True)

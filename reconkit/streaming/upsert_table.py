@@ -65,6 +65,11 @@ class UpsertTable:
         """The rows that the latest batch wrote, be it in this run or before a restart."""
         return self._visible(self.stored.read().filter(F.col("_batch") == batch_id))
 
+    def written_before(self, batch_id: int) -> DataFrame:
+        """The rows that all earlier batches appended to a table without keys."""
+        rows = self._visible(self.stored.read().filter(F.col("_batch") < batch_id))
+        return rows if sum(layer["batches"] for layer in self._layers) > 1 else rows.limit(0)
+
     @property
     def _layers(self) -> list[dict[str, int]]:
         return self.stored.notes.get("layers", [])

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reconkit import catalog
+from reconkit.operators.ordering import LARGE_GROUP_SETTING
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.schemas import SCHEMAS
 
@@ -20,6 +21,7 @@ from reconkit.sources.schemas import SCHEMAS
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    LARGE_GROUP_SETTING: "3",
 }
 
 
