@@ -16,6 +16,7 @@ from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import differs
 from reconkit.operators.joins import lookup
 from reconkit.operators.shaping import repeat_rows
+from reconkit.sources.scratch import materialize
 
 OCCURRENCES = "occurrence_count"
 
@@ -90,6 +91,12 @@ def repeated(counted: DataFrame) -> DataFrame:
     return counted.filter(F.col(OCCURRENCES) > 1)
 
 
+def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the keys that repeat, which a first pass finds from the key columns alone."""
+    repeats = materialize(repeated(key_counts(rows, keys)).select(*keys))
+    return lookup(rows, repeats, keys, "left_semi", match_nulls=True)
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str], description: str) -> None:
     """Raise ``DataCheckError``, with a few examples, if any key repeats."""
     examples = [row.asDict() for row in repeated(key_counts(rows, keys)).take(5)]
@@ -109,13 +116,19 @@ def dedupe_figures(counted: DataFrame) -> DataFrame:
     )
 
 
-def removed_rows(rows: DataFrame, kept: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """``rows`` less one copy of each ``kept`` row, which must carry its ``occurrence_count``.
+def removed_rows(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """The rows that ``keep_first`` drops, as ``further_copies`` of those that it keeps."""
+    doubled = materialize(rows_of_repeated_keys(rows, keys))
+    return further_copies(doubled, keep_first(doubled, keys, by), keys, by)
+
+
+def further_copies(rows: DataFrame, kept: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """The rows that share their key with a ``kept`` row, less one copy of that row.
 
-    ``is_later_load`` tells whether a removed row's ``by`` differs from that of the kept row.
+    ``is_later_load`` tells whether a row's ``by`` differs from that of the kept row.
     """
     row = F.struct(*rows.columns)
-    survivors = repeated(kept).select(*keys, row.alias("_kept"))
+    survivors = kept.select(*keys, row.alias("_kept"))
     counted = (
         lookup(rows, survivors, keys, "inner", match_nulls=True)
         .groupBy(

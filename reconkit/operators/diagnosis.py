@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from reconkit.functions.conditions import differs, filled, first_label
 from reconkit.functions.money import total
 from reconkit.functions.times import seconds_between
-from reconkit.operators.joins import flag_found, side_by_side
+from reconkit.operators.joins import flag_found_in_larger, side_by_side
 from reconkit.operators.ordering import running_totals
-from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks
+from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks, is_broken
 from reconkit.operators.statistics import percentiles
 from reconkit.sources.scratch import materialize
 
@@ -23,7 +23,6 @@ DEAL_TERMS = ["commodity_code", "direction", "desk_id", "trade_date"]
 
 def break_rates(source: DataFrame, target: DataFrame) -> DataFrame:
     """Missing and mismatched source rows by desk and commodity, by each alone and in total."""
-    broken = F.col("is_missing") | F.col("is_mismatched")
     finest = (
         flag_breaks(source, target, KEY, "amount")
         .groupBy("desk_id", "commodity_code")
@@ -31,7 +30,7 @@ def break_rates(source: DataFrame, target: DataFrame) -> DataFrame:
             F.count("*").alias("source_rows"),
             F.count_if("is_missing").alias("missing_rows"),
             F.count_if("is_mismatched").alias("mismatched_rows"),
-            total(F.when(broken, F.abs("amount"))).alias("broken_amount"),
+            total(F.when(is_broken(), F.abs("amount"))).alias("broken_amount"),
         )
     )
     grain = F.lit(["DESK_COMMODITY", "DESK", "COMMODITY", "TOTAL"])[F.grouping_id()]
@@ -56,7 +55,7 @@ def explain_mismatches(source: DataFrame, target: DataFrame, versions: DataFrame
     )
     mismatches = distinct_mismatches(source, target, KEY, "amount")
     versions = versions.withColumnRenamed("amount", "target_amount")
-    checked = flag_found(mismatches, versions, [*KEY, "target_amount"], "is_a_version")
+    checked = flag_found_in_larger(mismatches, versions, [*KEY, "target_amount"], "is_a_version")
     return checked.select(*KEY, was, became, cause.alias("cause"))
 
 
@@ -95,7 +94,7 @@ def rekeyed_pairs(source: DataFrame, target: DataFrame, tolerance: Decimal) -> D
 
 
 def _choice(side: str, other_side: str) -> Column:
-    """The pair that this amount's trade on ``side`` would choose; null if there is no such trade."""
+    """The pair that this amount's trade on ``side`` would choose; null without such a trade."""
     own_id, other_id = F.col(f"{side}_trade_id"), F.col(f"{other_side}_trade_id")
     candidate = F.when(other_id.isNotNull(), F.struct("amount", other_id.alias("trade_id")))
 

@@ -6,6 +6,8 @@ most the pass under way. These functions run Spark jobs when they are called.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,19 @@ from reconkit.operators.joins import lookup
 from reconkit.operators.shaping import union_all
 from reconkit.sources.scratch import materialize
 
+# The jumps of a pass share one shuffle of all nodes, and three of them quadruple a node's reach.
+_JUMPS_PER_PASS = 3
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``links``, one ``parent`` per ``node``, from every node to the end of its chain.
 
     Returns each ``node`` with its ``root`` and the ``depth`` in links; both are null for a node
-    that is in a loop or leads into one. In each pass a node jumps to its ancestor's ancestor, which
-    doubles its reach. Every pass finishes at least the shallowest open node that has a root, so
-    once a pass finishes none, only loops are left.
+    that is in a loop or leads into one. A node jumps from its farthest known ancestor to that
+    one's, so each pass multiplies its reach. Every pass finishes at least the shallowest open node
+    that has a root: once a pass finishes none, only loops are left.
     """
-    open_nodes = links.select(
+    open_nodes = materialize(links).select(
         "node",
         F.col("parent").alias("root"),
         F.lit(1).cast("long").alias("depth"),
@@ -30,7 +35,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
     finished: list[DataFrame] = []
     while True:
-        step = materialize(_jump(open_nodes, union_all([open_nodes, *finished])))
+        all_nodes = union_all([open_nodes, *finished])
+        step = materialize(reduce(_jump, [all_nodes] * _JUMPS_PER_PASS, open_nodes))
         done, still_open = step.agg(F.count_if("done"), F.count_if(~F.col("done"))).first()
         finished.append(step.filter("done"))
         open_nodes = step.filter(~F.col("done"))

@@ -1,4 +1,4 @@
-"""Two ways of bringing tables together by key, neither of which leaves a hot key to one task."""
+"""Ways of bringing tables together by key, none of which leaves a hot key to one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import all_of, filled
+from reconkit.sources.scratch import materialize
 
 Measure = tuple[Callable[[Column], Column], Column]
 
@@ -34,12 +35,34 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def rows_found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, however often. A null key is never found."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def rows_not_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``rows_found_in`` leaves out."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key occurs in ``other``."""
     known = other.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, known, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_found_in_larger(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """``flag_found`` for few rows and a much larger ``other``.
+
+    The rows are stored first, so that Spark knows their size: while their keys fit a broadcast,
+    ``other`` is only scanned and never shuffled.
+    """
+    rows = materialize(rows)
+    return flag_found(rows, rows_found_in(other.select(*keys), rows, keys), keys, flag)
+
+
 def side_by_side(
     source: DataFrame, target: DataFrame, keys: Sequence[str], **measures: Measure
 ) -> DataFrame:

@@ -12,13 +12,8 @@ from reconkit.functions.conditions import all_of, differs, filled, first_label,
 from reconkit.functions.money import total
 from reconkit.functions.text_values import as_text
 from reconkit.operators.dedupe import sortable_row
-from reconkit.operators.joins import Measure, lookup, side_by_side
-from reconkit.operators.shaping import repeat_rows
-
-
-def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key is in no target row. A null key matches nothing."""
-    return lookup(source, target.select(*keys).distinct(), keys, "left_anti")
+from reconkit.operators.joins import Measure, lookup, rows_found_in, side_by_side
+from reconkit.operators.shaping import labelled, repeat_rows
 
 
 def value_mismatches(
@@ -29,7 +24,11 @@ def value_mismatches(
     The source's other columns are followed by both values and their absolute ``difference``. The
     target is first counted per key and value, so copies that agree are never paired one by one.
     """
-    counted = _value_counts(target.filter(filled(value)), keys, value)
+    counted = (
+        _side(target, "target", keys, value)
+        .groupBy(*keys, f"target_{value}")
+        .agg(F.count("*").alias("_copies"))
+    )
     pairs = _side(source, "source", keys, value).join(counted, list(keys))
     return repeat_rows(_differing(pairs, value), "_copies")
 
@@ -37,7 +36,7 @@ def value_mismatches(
 def strict_mismatches(
     source: DataFrame, unique_target: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
-    """``value_mismatches`` against a target with one row per key, null against a number included."""
+    """``value_mismatches`` against a target with one row per key, lost and invented values too."""
     target_values = unique_target.select(*keys, F.col(value).alias(f"target_{value}"))
     source = source.withColumnRenamed(value, f"source_{value}")
     return _differing(lookup(source, target_values, keys, "inner"), value)
@@ -97,33 +96,11 @@ def _side(rows: DataFrame, side: str, keys: Sequence[str], value: str) -> DataFr
     return usable.withColumn(f"{side}_{value}", F.col(value)).drop(value)
 
 
-def _value_counts(target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    by_value = target.groupBy(*keys, F.col(value).alias(f"target_{value}"))
-    return by_value.agg(F.count("*").alias("_copies"))
-
-
 def _differing(pairs: DataFrame, value: str) -> DataFrame:
     was, became = F.col(f"source_{value}"), F.col(f"target_{value}")
     return pairs.filter(differs(was, became)).withColumn("difference", F.abs(was - became))
 
 
-def break_list(source: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``missing_rows`` and ``value_mismatches`` of the source rows that have a value, in one join.
-
-    ``break_type`` tells them apart as MISSING and MISMATCH.
-    """
-    was, became = F.col(f"source_{value}"), F.col(f"target_{value}")
-    is_missing = F.isnull("_copies")
-    breaks = (
-        _side(source, "source", [], value)
-        .join(_value_counts(target, keys, value), list(keys), "left")
-        .filter(is_missing | (was != became))
-        .withColumn("difference", F.abs(was - became))
-        .withColumn("break_type", first_label(MISSING=is_missing, otherwise="MISMATCH"))
-    )
-    return repeat_rows(breaks.fillna(1, ["_copies"]), "_copies")
-
-
 def flag_breaks(source: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``is_missing`` and ``is_mismatched`` to each source row, without multiplying it.
 
@@ -140,6 +117,25 @@ def flag_breaks(source: DataFrame, target: DataFrame, keys: Sequence[str], value
     )
 
 
+def is_broken() -> Column:
+    """Whether a row of ``flag_breaks`` is missing or mismatched."""
+    return F.col("is_missing") | F.col("is_mismatched")
+
+
+def break_list(flagged: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One work list out of the rows of ``flag_breaks``, which are read several times.
+
+    ``break_type`` is MISSING for a missing row, and MISMATCH for each of the ``value_mismatches``.
+    """
+    flags = ["is_missing", "is_mismatched"]
+    missing, mismatched = (flagged.filter(flag).drop(*flags) for flag in flags)
+    pairs = value_mismatches(mismatched, rows_found_in(target, mismatched, keys), keys, value)
+    return labelled(pairs, break_type="MISMATCH").unionByName(
+        labelled(missing.withColumnRenamed(value, f"source_{value}"), break_type="MISSING"),
+        allowMissingColumns=True,
+    )
+
+
 def first_rows(
     source: DataFrame,
     target: DataFrame,

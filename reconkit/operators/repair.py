@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled, first_label
-from reconkit.operators.dedupe import OCCURRENCES, removed_rows
+from reconkit.operators.dedupe import further_copies
 from reconkit.operators.reconcile import first_rows
 from reconkit.operators.shaping import union_all
 from reconkit.sources.scratch import materialize
@@ -23,7 +23,7 @@ class Repair(NamedTuple):
 
 
 def repair(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -> Repair:
-    """Work out a target with one row per source key, equal to the source's first row but for ``by``.
+    """Work out a target that holds the source's first row of each key, but for its ``by``.
 
     Repaired rows carry a ``repair_action``: INSERTED, UPDATED or KEPT. Quarantined rows carry a
     ``reason``: OVERWRITTEN, NOT_IN_SOURCE, FURTHER_COPY or NO_KEY.
@@ -45,12 +45,12 @@ def repair(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -
     target = target.select(source.columns)
     in_target = compared.filter(target_row.isNotNull())
     reason = first_label(NOT_IN_SOURCE=source_row.isNull(), OVERWRITTEN=~agree)
-    first_loads = in_target.select(*unpack(target_row), F.col("target_rows").alias(OCCURRENCES))
-    further_copies = removed_rows(target, first_loads, keys, by).select(source.columns)
+    reloaded = in_target.filter(F.col("target_rows") > 1).select(unpack(target_row))
+    copies = further_copies(target, reloaded, keys, by).select(source.columns)
     quarantined = union_all(
         [
             in_target.select(*unpack(target_row), reason.alias("reason")).filter(filled("reason")),
-            further_copies.withColumn("reason", F.lit("FURTHER_COPY")),
+            copies.withColumn("reason", F.lit("FURTHER_COPY")),
             target.filter(~filled(*keys)).withColumn("reason", F.lit("NO_KEY")),
         ]
     )

@@ -8,6 +8,7 @@ keys that changed; every other row passes through, so no history is lost.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,16 +43,31 @@ class Dimension:
     def classify(self, history: DataFrame, batch: DataFrame) -> DataFrame:
         """Add to a batch ``old_<column>`` for each tracked column, and its ``change_type``."""
         old_values = [F.col("_newest")[name].alias(f"old_{name}") for name in self.tracked]
-        return self._beside_current(history, batch).select(
-            *batch.columns, *old_values, self._change_type().alias("change_type")
+        compared = self._beside_current(history, batch)
+        return compared.select(*batch.columns, *old_values, self._change_type())
+
+    def changes(self, history: DataFrame, batch: DataFrame) -> DataFrame:
+        """The NEW and CHANGED rows of a batch, with the number of ``current_rows`` each expires."""
+        compared = self._beside_current(history, batch).select(
+            *batch.columns, F.zeroifnull("_current_rows").alias("current_rows"), self._change_type()
         )
+        return compared.filter(F.col("change_type") != "UNCHANGED")
+
+    def opened_on(self, changes: DataFrame, day: date) -> DataFrame:
+        """The versions that the ``changes`` of one batch add to the table."""
+        period = {
+            "is_current": F.lit(True),
+            "valid_from": F.lit(day),
+            "valid_to": F.lit(None).cast("date"),
+        }
+        return changes.drop("current_rows", "change_type").withColumns(period)
 
     def build(self, dated_batch: DataFrame) -> DataFrame:
         """A history table made from nothing but a dated batch."""
         return self._versions(dated_batch, opens_at_first=F.lit(True))
 
-    def new_versions(self, history: DataFrame, dated_batch: DataFrame) -> DataFrame:
-        """The rows that merging the days of a dated batch one after another would add.
+    def opened_by_backlog(self, history: DataFrame, dated_batch: DataFrame) -> DataFrame:
+        """The versions that merging the days of a dated batch one after another would add.
 
         After a key's change has been merged, its current row has that change's tracked values,
         whether or not it opened a version. Only a key's first change thus has to be compared with
@@ -61,12 +77,12 @@ class Dimension:
         opens_at_first = self._change_type() != "UNCHANGED"
         return self._versions(compared, opens_at_first).select(history.columns)
 
-    def merge_actions(self, history: DataFrame, new_versions: DataFrame) -> DataFrame:
-        """The merged table, each row led by its ``merge_action``: INSERT, EXPIRE or KEEP.
+    def merge_actions(self, history: DataFrame, opened: DataFrame) -> DataFrame:
+        """The table with the ``opened`` versions, led by ``merge_action``: INSERT, EXPIRE or KEEP.
 
         Closed rows, usually most of the table, are passed through without a shuffle.
         """
-        ends = new_versions.groupBy(*self.keys).agg(F.min("valid_from").alias("_ends_on"))
+        ends = opened.groupBy(*self.keys).agg(F.min("valid_from").alias("_ends_on"))
         expires = F.col("_ends_on").isNotNull()
         current_rows = (
             lookup(history.filter("is_current"), ends, self.keys)
@@ -79,22 +95,17 @@ class Dimension:
             [
                 labelled(closed_rows, merge_action="KEEP"),
                 current_rows,
-                labelled(new_versions, merge_action="INSERT"),
+                labelled(opened.select(history.columns), merge_action="INSERT"),
             ]
         )
 
-    def merge_figures(self, history: DataFrame, batch: DataFrame) -> DataFrame:
-        """A report of what merging a batch would do, counted without forming the merged table."""
-        change_type = self._change_type()
-        per_change = self._beside_current(history, batch).select(
-            change_type.alias("change_type"),
-            F.when(change_type == "CHANGED", F.col("_current_rows")).alias("expired"),
-        )
-        per_stored_row = history.select(F.lit(True).alias("stored"))
+    def merge_figures(self, history: DataFrame, changes: DataFrame) -> DataFrame:
+        """A report of what the ``changes`` do to the table, counted without merging them."""
+        stored_rows = history.select(F.lit(True).alias("stored"))
         new = F.count_if(F.col("change_type") == "NEW")
         changed = F.count_if(F.col("change_type") == "CHANGED")
-        expired = F.zeroifnull(F.sum("expired"))
-        figures = per_change.unionByName(per_stored_row, allowMissingColumns=True).agg(
+        expired = F.zeroifnull(F.sum("current_rows"))
+        figures = changes.unionByName(stored_rows, allowMissingColumns=True).agg(
             new.alias("new_records"),
             changed.alias("changed_records"),
             expired.alias("expired_records"),
@@ -124,7 +135,7 @@ class Dimension:
             NEW=F.col("_current_rows").isNull(),
             CHANGED=differs(state, "_lowest") | differs(state, "_highest"),
             otherwise="UNCHANGED",
-        )
+        ).alias("change_type")
 
     def _versions(self, dated_batch: DataFrame, opens_at_first: Column) -> DataFrame:
         # With one row per key and day, this window is bounded by the calendar.

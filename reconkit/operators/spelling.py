@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
+from reconkit.operators.dedupe import rows_of_repeated_keys
 from reconkit.operators.joins import lookup
+from reconkit.sources.scratch import materialize
 
+_ZONES_PER_NAME = 4
 _LONGEST_PLAIN_PATTERN = 64
 
 
@@ -58,28 +61,44 @@ def one_edit_links(rows: DataFrame, node: str, block: str, name: str) -> DataFra
     which connects the same clusters with linearly many edges. Names must not hold an asterisk.
     """
     named = rows.filter(filled(block, name) & (F.col(name) != "")).select(node, block, name)
-    smallest = named.groupBy(block, name).agg(F.min(node).alias("neighbour"))
-    same_name = lookup(named, smallest, [block, name], "inner")
+    names = materialize(named.groupBy(block, name).agg(F.min(node).alias("node")))
+    same_name = lookup(named, names, [block, name], "inner")
     # Distinct names that fit one pattern differ in one character: the alphabet bounds the window.
     smallest_alike = F.min("node").over(Window.partitionBy(block, "pattern"))
-    similar_name = (
-        _patterns(smallest.withColumnRenamed("neighbour", "node"), name)
-        .select("node", block, "pattern")
-        .select("node", smallest_alike.alias("neighbour"))
+    shared_zones = rows_of_repeated_keys(_zones(names, block, name), ["outline"])
+    similar_name = _patterns(shared_zones, name).select("node", smallest_alike.alias("neighbour"))
+    return same_name.select("node", F.col(node).alias("neighbour")).unionByName(similar_name)
+
+
+def _zones(names: DataFrame, block: str, name: str) -> DataFrame:
+    """The places for a wildcard among a name's ``fixed`` characters, cut into a few zones.
+
+    Names that fit one pattern agree outside its zone, and so have the same ``outline``. Most
+    outlines belong to a single name, whose patterns there need never be spelt out.
+    """
+    text, fixed, zone = F.col(name), F.col("fixed"), F.col("zone")
+
+    def start_of(number: Column) -> Column:
+        return F.floor((fixed + 1) * number / _ZONES_PER_NAME).cast("int")
+
+    outside = [F.left(text, F.col("first_place")), F.right(text, fixed - F.col("last_place"))]
+    return (
+        names.withColumn("fixed", F.explode(F.array(F.length(text) - 1, F.length(text))))
+        .withColumn("zone", F.explode(F.lit(list(range(_ZONES_PER_NAME)))))
+        .withColumns({"first_place": start_of(zone), "last_place": start_of(zone + 1) - 1})
+        .filter(F.col("first_place") <= F.col("last_place"))
+        .withColumn("outline", F.xxhash64(block, fixed, zone, *outside))
     )
-    return same_name.select(F.col(node).alias("node"), "neighbour").unionByName(similar_name)
 
 
-def _patterns(names: DataFrame, name: str) -> DataFrame:
-    """Each name once per ``pattern``: with a wildcard between, or in place of, its characters."""
-    text, slot = F.col(name), F.col("_slot")
-    before = F.left(text, F.shiftright(slot, 1))
-    after = F.substr(text, F.shiftright(slot + 1, 1) + 1)
-    pattern = F.col("pattern")
+def _patterns(zones: DataFrame, name: str) -> DataFrame:
+    """Each zone once per ``pattern``, with the wildcard at one of its places."""
+    text, place, pattern = F.col(name), F.col("place"), F.col("pattern")
+    spelt_out = F.concat(F.left(text, place), F.lit("*"), F.right(text, F.col("fixed") - place))
     # A digest in place of a long pattern keeps the shuffled bytes linear in the name's length.
     compact = F.when(F.length(pattern) > _LONGEST_PLAIN_PATTERN, F.sha2(pattern, 256))
     return (
-        names.withColumn("_slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .withColumn("pattern", F.concat(before, F.lit("*"), after))
+        zones.withColumn("place", F.explode(F.sequence("first_place", "last_place")))
+        .withColumn("pattern", spelt_out)
         .withColumn("pattern", compact.otherwise(pattern))
     )

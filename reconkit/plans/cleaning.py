@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.operators import cleaning
 from reconkit.operators.spelling import nearest_names
 from reconkit.sources.inputs import Inputs
@@ -20,9 +21,9 @@ def clean_legacy_extract(
     Writes the ``clean_trades`` and a report of the rows left and dropped by each of the ``steps``.
     """
     outputs, steps = Outputs(spark, output_dir), cleaning.legacy_steps()
-    with scratch_scope():
+    with scratch_scope(), background_actions(spark) as start:
         rows = materialize(cleaning.standardise_legacy(_extract(spark, data_dir)))
-        outputs.write_report("steps", cleaning.step_report(rows, steps))
+        start(outputs.write_report, "steps", cleaning.step_report(rows, steps))
         return outputs.write_csv("clean_trades", cleaning.survivors(rows, steps))
 
 

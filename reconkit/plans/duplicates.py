@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reconkit.background import background_actions
 from reconkit.operators import dedupe
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope
+from reconkit.sources.scratch import scratch_scope
 
 KEY = ["trade_id"]
 
@@ -21,14 +22,14 @@ def dedupe_target_loads(
     are published only after a check that no id repeats among them.
     """
     loads, outputs = Inputs(spark, data_dir).target(), Outputs(spark, output_dir)
-    with scratch_scope():
-        kept = materialize(_first_loads(loads))
-        outputs.write_csv("repeated_ids", dedupe.repeated(kept).select(*KEY, dedupe.OCCURRENCES))
-        outputs.write_csv("removed", dedupe.removed_rows(loads, kept, KEY, "loaded_at"))
-        outputs.write_report("summary", dedupe.dedupe_figures(kept))
+    counts = dedupe.key_counts(loads, KEY)
+    with scratch_scope(), background_actions(spark) as start:
+        start(lambda: outputs.write_csv("removed", dedupe.removed_rows(loads, KEY, "loaded_at")))
+        start(outputs.write_csv, "repeated_ids", dedupe.repeated(counts))
+        start(outputs.write_report, "summary", dedupe.dedupe_figures(counts))
         return outputs.write_csv(
             "kept",
-            kept.drop(dedupe.OCCURRENCES),
+            dedupe.keep_first(loads, KEY, "loaded_at"),
             check=lambda written: dedupe.require_unique(written, KEY, "the deduplicated target"),
         )
 
@@ -40,8 +41,7 @@ def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def removed_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows that deduplication removes, telling reloads from simultaneous copies."""
-    loads = Inputs(spark, data_dir).target()
-    return dedupe.removed_rows(loads, _first_loads(loads), KEY, "loaded_at")
+    return dedupe.removed_rows(Inputs(spark, data_dir).target(), KEY, "loaded_at")
 
 
 def later_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,3 @@ def later_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the deduplication of the target: rows before, kept and removed."""
     return dedupe.dedupe_figures(dedupe.key_counts(Inputs(spark, data_dir).target(), KEY))
-
-
-def _first_loads(loads: DataFrame) -> DataFrame:
-    return dedupe.keep_first(loads, KEY, "loaded_at", count_as=dedupe.OCCURRENCES)

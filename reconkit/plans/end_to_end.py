@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.operators import enrichment, reconcile
 from reconkit.operators.cleaning import clean_trades
+from reconkit.operators.joins import rows_not_in
 from reconkit.operators.shaping import labelled, row_counts, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.reconciliation import reconcile_trades
@@ -45,20 +47,19 @@ def validate_migration_end_to_end(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     source, target = inputs.pair()
     commodities = enrichment.checked_commodities(inputs.table("commodity_ref"))
-    with scratch_scope():
+    with scratch_scope(), background_actions(spark) as start:
         trades = enrichment.enrich(clean_trades(source), commodities)
         trades = materialize(trades.select(*ENRICHED_COLUMNS, "is_known_commodity"))
         enriched = trades.select(ENRICHED_COLUMNS)
-        breaks = materialize(_breaks(enriched, target))
-        is_missing = F.col("break_type") == "MISSING"
-        missing = breaks.filter(is_missing).withColumnRenamed("oracle_amount", "amount")
-        mismatches = breaks.filter(~is_missing).select(*KEY, *COMPARED_AMOUNTS)
-        outputs.write_csv("enriched", enriched)
+        pairs = _with_report_names(reconcile.value_mismatches(enriched, target, KEY, "amount"))
+        start(outputs.write_csv, "enriched", enriched)
+        missing = start(outputs.write_csv, "missing", rows_not_in(enriched, target, KEY))
+        mismatches = start(outputs.write_csv, "mismatches", pairs.select(*KEY, *COMPARED_AMOUNTS))
         report = row_counts(
             total_oracle_rows=enriched,
             total_sqlserver_rows=target,
-            missing_in_target=outputs.write_csv("missing", missing.select(ENRICHED_COLUMNS)),
-            amount_mismatches=outputs.write_csv("mismatches", mismatches),
+            missing_in_target=missing.result(),
+            amount_mismatches=mismatches.result(),
             unmatched_commodity_codes=trades.filter(~F.col("is_known_commodity")),
         )
         return outputs.write_report("report", report)
@@ -74,13 +75,16 @@ def cleaned_enriched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_trade_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the cleaned trades that are missing or mismatched as one work list."""
     inputs = Inputs(spark, data_dir)
-    shown = ["trade_id", "trade_ref", "desk_id"]
-    trades = clean_trades(inputs.source()).select(*shown, "commodity_code", "amount")
-    breaks = _breaks(trades, inputs.target())
-    detailed = enrichment.with_commodity(breaks, inputs.table("commodity_ref"))
-    return detailed.select("break_type", *shown, "commodity_name", "currency", *COMPARED_AMOUNTS)
+    source, target = inputs.pair()
+    # Cleaning changes neither id nor amount, so only the few broken rows need deduplicating.
+    broken = reconcile.flag_breaks(source, target, KEY, "amount").filter(reconcile.is_broken())
+    breaks = reconcile.break_list(materialize(clean_trades(broken)), target, KEY, "amount")
+    detailed = enrichment.with_commodity(_with_report_names(breaks), inputs.table("commodity_ref"))
+    details = ["trade_ref", "desk_id", "commodity_name", "currency"]
+    return detailed.select("break_type", *KEY, *details, *COMPARED_AMOUNTS)
 
 
+# The jobs of a nightly run in order, each with the outputs that it writes.
 NIGHTLY_JOBS = {
     "reconcile": (reconcile_trades, ["missing", "mismatches"]),
     "row_counts": (validate_row_counts, ["report"]),
@@ -112,6 +116,5 @@ def nightly_validation_run(
     return union_all(counts)
 
 
-def _breaks(trades: DataFrame, target: DataFrame) -> DataFrame:
-    breaks = reconcile.break_list(trades, target, KEY, "amount")
+def _with_report_names(breaks: DataFrame) -> DataFrame:
     return with_system_names(breaks).withColumnRenamed("difference", "variance")

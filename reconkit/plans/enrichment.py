@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reconkit.background import background_actions
 from reconkit.operators import enrichment
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -32,8 +33,9 @@ def enrich_trades(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     commodities = enrichment.checked_commodities(inputs.table("commodity_ref"))
     enriched = enrichment.enrich(inputs.source(), commodities, keep_unmatched)
-    outputs.write_csv("unmatched", unmatched_commodity_trades(spark, data_dir))
-    return outputs.write_csv("enriched", enriched.select(ENRICHED_COLUMNS))
+    with background_actions(spark) as start:
+        start(outputs.write_csv, "unmatched", unmatched_commodity_trades(spark, data_dir))
+        return outputs.write_csv("enriched", enriched.select(ENRICHED_COLUMNS))
 
 
 def unmatched_commodity_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.operators import extracts
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -16,14 +17,13 @@ def load_extract_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered files into a typed table of ``trades``, and ``quarantine`` the unfit lines."""
-    outputs, accepted = Outputs(spark, output_dir), F.isnull("reason")
+    outputs, rejected = Outputs(spark, output_dir), F.isnotnull("reason")
     records = extracts.parse_records(_lines(spark, data_dir), TRADES)
-    with scratch_scope():
-        records = materialize(records.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
-        outputs.table("quarantine").replace(
-            records.filter(~accepted).select("file_id", "file_name", "line_no", "line_text", "reason")
-        )
-        trades = records.filter(accepted).select("file_id", "line_no", *TRADES.names)
+    with scratch_scope(), background_actions(spark) as start:
+        records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
+        unfit = records.select("file_id", "file_name", "line_no", "line_text", "reason")
+        start(outputs.table("quarantine").replace, unfit.filter(rejected))
+        trades = records.filter(~rejected).select("file_id", "line_no", *TRADES.names)
         return outputs.table("trades").replace(trades)
 
 

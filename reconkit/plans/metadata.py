@@ -9,12 +9,11 @@ from reconkit.functions.conditions import filled, first_label
 from reconkit.functions.json_text import string_field
 from reconkit.operators import metadata
 from reconkit.operators.graphs import trace_roots
-from reconkit.operators.joins import lookup
-from reconkit.operators.shaping import row_counts
+from reconkit.operators.joins import flag_found_in_larger
+from reconkit.operators.shaping import row_counts, with_costly_column
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.schemas import METADATA_FIELDS
-from reconkit.sources.scratch import materialize
 
 
 def flatten_trade_metadata(
@@ -22,7 +21,7 @@ def flatten_trade_metadata(
 ) -> DataFrame:
     """Flatten the JSON metadata into columns and flag the trades without a counterparty.
 
-    Writes all rows as ``flattened``, the flagged ones as ``issues``, and their count as ``summary``.
+    Writes all rows as ``flattened``, the flagged ones as ``issues`` and their count as ``summary``.
     """
     outputs = Outputs(spark, output_dir)
     columns = metadata.flatten_json(_documents(spark, data_dir), "metadata_json", METADATA_FIELDS)
@@ -49,21 +48,19 @@ def rebooking_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     The outcome is TRACED, LOST_ORIGINAL if the table lacks that ticket, or LOOP if the chain never
     ends. Of several links from one ticket the smallest counts.
     """
-    tickets = materialize(
-        _documents(spark, data_dir)
-        .select(
-            F.col("trade_ref").alias("node"),
-            string_field(F.col("metadata_json"), "replaces_ref").alias("parent"),
-        )
-        .filter(filled("node"))
-        .groupBy("node")
+    documents = _documents(spark, data_dir).filter(filled("trade_ref"))
+    replaced = string_field(F.col("metadata_json"), "replaces_ref")
+    links = (
+        with_costly_column(documents, "parent", replaced)
+        .filter(filled("parent"))
+        .groupBy(F.col("trade_ref").alias("node"))
         .agg(F.min("parent").alias("parent"))
     )
-    known = tickets.select(F.col("node").alias("root"), F.lit(True).alias("is_known"))
+    tickets = documents.select(F.col("trade_ref").alias("root"))
     outcome = first_label(
         LOOP=F.isnull("root"), TRACED=F.col("is_known"), otherwise="LOST_ORIGINAL"
     )
-    return lookup(trace_roots(tickets.filter(filled("parent"))), known, ["root"]).select(
+    return flag_found_in_larger(trace_roots(links), tickets, ["root"], "is_known").select(
         F.col("node").alias("trade_ref"),
         F.col("root").alias("original_ref"),
         F.col("depth").cast("int"),

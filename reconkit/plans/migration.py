@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import filled
 from reconkit.functions.money import total
 from reconkit.operators.dedupe import keep_first
 from reconkit.operators.repair import repair
-from reconkit.operators.shaping import union_all
 from reconkit.operators.validation import TablePair, compare_content
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -53,37 +53,41 @@ def repair_target_trades(
 
 
 def migrate_trades_resumable(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, months_at_once: int = 4
 ) -> DataFrame:
     """Copy the distinct source trades month by month, and report each stored month's totals.
 
-    Each month under ``trades`` is committed on its own, after its stored count and total have been
+    Each month of ``trades`` is committed on its own, after its stored count and total have been
     checked against the source. A restart skips the committed months and redoes the others.
     """
     outputs, source = Outputs(spark, output_dir), Inputs(spark, data_dir).source()
-    stored = [source.limit(0)]
-    for month in _month_totals(source.distinct()).orderBy("trade_month").collect():
-        label = f"{month.trade_month:%Y-%m}" if month.trade_month else "undated"
-        table = outputs.table(f"trades/{label}")
-        if table.exists:
-            LOG.info("%s is already migrated", label)
-        else:
-            _copy_month(source, month, table)
-        stored.append(table.read())
-    return _month_totals(union_all(stored), F.count_distinct(*KEY).alias("trade_count"))
-
-
-def _copy_month(source: DataFrame, month: Row, table: StoredTable) -> None:
+    months = source.select(_trade_month()).distinct().orderBy("trade_month").collect()
+    with background_actions(spark, months_at_once) as start:
+        for (first_day,) in months:
+            label = f"{first_day:%Y-%m}" if first_day else "undated"
+            table = outputs.table(f"trades/{label}")
+            if table.exists:
+                LOG.info("%s is already migrated", label)
+            else:
+                start(_copy_checked, source.filter(_in_month(first_day)).distinct(), table)
+    stored = outputs.read("trades") if months else source
+    return _month_totals(stored, F.count_distinct(*KEY).alias("trade_count"))
+
+
+def _copy_checked(month: DataFrame, table: StoredTable) -> None:
+    expected = _month_totals(month).first()
+
     def require_source_totals(written: DataFrame) -> None:
         found = _month_totals(written).collect()
-        if found != [month]:
-            raise DataCheckError(f"the source has {month}, but the copy has {found}")
+        if found != [expected]:
+            raise DataCheckError(f"the source has {expected}, but the copy has {found}")
 
-    table.replace(
-        source.filter(_in_month(month.trade_month)).distinct(),
-        notes={"row_count": month.row_count, "total_amount": str(month.total_amount)},
-        check=require_source_totals,
-    )
+    notes = {"row_count": expected.row_count, "total_amount": str(expected.total_amount)}
+    table.replace(month, notes=notes, check=require_source_totals)
+
+
+def _trade_month() -> Column:
+    return F.trunc("trade_date", "month").alias("trade_month")
 
 
 def _in_month(first_day: date | None) -> Column:
@@ -94,6 +98,6 @@ def _in_month(first_day: date | None) -> Column:
 
 
 def _month_totals(trades: DataFrame, *further: Column) -> DataFrame:
-    return trades.groupBy(F.trunc("trade_date", "month").alias("trade_month")).agg(
+    return trades.groupBy(_trade_month()).agg(
         F.count("*").alias("row_count"), *further, total(F.col("amount")).alias("total_amount")
     )

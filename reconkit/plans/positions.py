@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.operators import positions
 from reconkit.operators.positions import POSITION_LIMIT
 from reconkit.operators.shaping import row_counts
@@ -30,10 +31,11 @@ def net_positions(
     """
     trades, outputs = Inputs(spark, data_dir).source(), Outputs(spark, output_dir)
     unknown = trades.filter(positions.has_unknown_direction())
-    outputs.write_report("directions", row_counts(rows_with_unknown_direction=unknown))
     largest_first = [F.desc("net_position"), F.asc("commodity")]
     result = positions.gross_and_net(trades, ["commodity"], limit).orderBy(largest_first)
-    return outputs.write_csv("net_positions", result).orderBy(largest_first)
+    with background_actions(spark) as start:
+        start(outputs.write_report, "directions", row_counts(rows_with_unknown_direction=unknown))
+        return outputs.write_csv("net_positions", result).orderBy(largest_first)
 
 
 def net_positions_by_desk(

@@ -7,10 +7,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.functions.conditions import filled
 from reconkit.functions.money import total, total_or_null
 from reconkit.operators import reconcile
 from reconkit.operators.dedupe import keep_first
+from reconkit.operators.joins import rows_not_in
 from reconkit.operators.shaping import row_counts
 from reconkit.plans.naming import with_system_names
 from reconkit.sources.inputs import Inputs
@@ -26,17 +28,20 @@ def reconcile_trades(
     """Write the ``missing`` trades and the amount ``mismatches``, and report their counts."""
     outputs = Outputs(spark, output_dir)
     source, target = Inputs(spark, data_dir).pair()
+    with background_actions(spark) as start:
+        missing = start(outputs.write_csv, "missing", missing_in_target(spark, data_dir))
+        mismatches = start(outputs.write_csv, "mismatches", amount_mismatches(spark, data_dir))
     return row_counts(
         total_oracle_rows=source,
         total_sqlserver_rows=target,
-        missing_in_target=outputs.write_csv("missing", missing_in_target(spark, data_dir)),
-        amount_mismatches=outputs.write_csv("mismatches", amount_mismatches(spark, data_dir)),
+        missing_in_target=missing.result(),
+        amount_mismatches=mismatches.result(),
     )
 
 
 def missing_in_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source trades that never reached the target, with all their columns."""
-    return reconcile.missing_rows(*Inputs(spark, data_dir).pair(), KEY)
+    return rows_not_in(*Inputs(spark, data_dir).pair(), KEY)
 
 
 def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.operators.dedupe import OCCURRENCES, keep_first, key_counts
-from reconkit.operators.reconcile import flag_breaks
+from reconkit.operators.reconcile import flag_breaks, is_broken
 from reconkit.operators.scorecard import fit_scorecard, model_quality
 from reconkit.operators.versions import CHURN_THRESHOLD
 from reconkit.sources.inputs import Inputs
@@ -31,7 +32,7 @@ def predict_migration_breaks(
     source, target = Inputs(spark, data_dir).pair()
     trades = flag_breaks(keep_first(source, KEY, "loaded_at"), target, KEY, "amount")
     return _train_and_score(
-        trades.withColumn("is_broken", F.col("is_missing") | F.col("is_mismatched")),
+        trades.withColumn("is_broken", is_broken()),
         ["desk_id", "commodity_code", "direction", "status"],
         "is_broken",
         "break_probability",
@@ -72,11 +73,11 @@ def _train_and_score(
     features = {name: F.col(name) for name in categories}
     features["amount_doublings"] = F.floor(F.log2(F.abs("amount") + 1))
     is_scored = F.col("trade_date") >= F.lit(score_from)
-    with scratch_scope():
+    with scratch_scope(), background_actions(trades.sparkSession) as start:
         examples = materialize(trades.select(*KEY, "trade_date", "amount", *categories, label))
         model = fit_scorecard(examples.filter(~is_scored), label, features)
+        start(outputs.write_csv, "weights", model.weights)
         scores = model.score(examples.filter(is_scored), probability)
         scores = outputs.table("scores").replace(scores.select(*KEY, label, probability))
-        outputs.write_csv("weights", model.weights)
         outputs.write_report("quality", model_quality(scores, label, probability))
         return scores

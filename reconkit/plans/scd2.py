@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import filled
 from reconkit.operators import periods
@@ -30,12 +31,14 @@ def scd2_merge(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("history")
-    history, batch = _stored_or_given(table, inputs), _batch(inputs)
-    outputs.write_csv("without_id", inputs.table("new_trades").filter(~filled(*TRADES.keys)))
-    outputs.write_report("summary", TRADES.merge_figures(history, batch))
-    with scratch_scope():
-        actions = _merge_actions(history, batch.withColumn("valid_from", F.lit(as_of)))
-        return table.replace(actions.drop("merge_action"), notes=table.notes)
+    history = _stored_or_given(table, inputs)
+    with scratch_scope(), background_actions(spark) as start:
+        without_id = inputs.table("new_trades").filter(~filled(*TRADES.keys))
+        start(outputs.write_csv, "without_id", without_id)
+        changes = materialize(TRADES.changes(history, _batch(inputs)))
+        start(outputs.write_report, "summary", TRADES.merge_figures(history, changes))
+        merged = TRADES.merge_actions(history, TRADES.opened_on(changes, as_of))
+        return table.replace(merged.drop("merge_action"), notes=table.notes)
 
 
 def scd2_classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def scd2_untouched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what a merge does: records inserted, expired and preserved, and the final size."""
     inputs = Inputs(spark, data_dir)
-    return TRADES.merge_figures(inputs.table("current_trades"), _batch(inputs))
+    history = inputs.table("current_trades")
+    return TRADES.merge_figures(history, TRADES.changes(history, _batch(inputs)))
 
 
 def scd2_replay_deliveries(
@@ -85,8 +89,9 @@ def scd2_replay_deliveries(
         due = changes.filter(day.between(days[0], days[-1]))
         with scratch_scope():
             history = _stored_or_given(table, inputs)
-            actions = _merge_actions(history, TRADES.daily_batches(due, "received_at"))
-            table.replace(actions.drop("merge_action"), notes={"applied_days": applied})
+            opened = TRADES.opened_by_backlog(history, TRADES.daily_batches(due, "received_at"))
+            merged = TRADES.merge_actions(history, materialize(opened))
+            table.replace(merged.drop("merge_action"), notes={"applied_days": applied})
     return table.read()
 
 
@@ -136,11 +141,8 @@ def _stored_or_given(table: StoredTable, inputs: Inputs) -> DataFrame:
     return table.read() if table.exists else inputs.table("current_trades")
 
 
-def _merge_actions(history: DataFrame, dated_batch: DataFrame) -> DataFrame:
-    return TRADES.merge_actions(history, materialize(TRADES.new_versions(history, dated_batch)))
-
-
 def _planned_actions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    dated_batch = _batch(inputs).withColumn("valid_from", F.lit(as_of))
-    return _merge_actions(inputs.table("current_trades"), dated_batch)
+    history = inputs.table("current_trades")
+    changes = materialize(TRADES.changes(history, _batch(inputs)))
+    return TRADES.merge_actions(history, TRADES.opened_on(changes, as_of))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.operators import sketches, statistics
-from reconkit.operators.joins import flag_found, lookup
+from reconkit.operators.joins import flag_found_in_larger
 from reconkit.operators.sampling import digest_sample
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.sources.inputs import SYSTEMS, Inputs
-from reconkit.sources.scratch import materialize
 
 CODE = ["commodity_code"]
 KEY = ["trade_id"]
@@ -75,7 +74,6 @@ def approx_missing_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, per_desk: int = 25) -> DataFrame:
     """Draw trades per desk for manual sign-off, in a way that auditors can repeat anywhere."""
     source, target = Inputs(spark, data_dir).pair()
-    sample = materialize(digest_sample(source, "desk_id", "trade_id", per_desk))
-    arrived = lookup(target, sample.select(KEY).distinct(), KEY, "left_semi")
-    checked = flag_found(sample, arrived, KEY, "in_target")
+    sample = digest_sample(source, "desk_id", "trade_id", per_desk)
+    checked = flag_found_in_larger(sample, target, KEY, "in_target")
     return checked.withColumnRenamed("population", "desk_trades")

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.background import background_actions
 from reconkit.operators import quality, validation
 from reconkit.operators.positions import has_unknown_direction
 from reconkit.operators.shaping import labelled, union_all
@@ -15,7 +16,7 @@ from reconkit.operators.validation import TablePair
 from reconkit.plans.naming import with_system_names
 from reconkit.sources.inputs import MIGRATED_TABLES, SYSTEMS, Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize
+from reconkit.sources.scratch import materialize, scratch_scope
 
 LOG = logging.getLogger(__name__)
 
@@ -112,11 +113,12 @@ def quality_rule_report(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     rules = rules or trade_rules(inputs.table("commodity_ref"))
-    checked = materialize(quality.with_failed_rules(inputs.source(), rules))
     passes = F.size("failed_rules") == 0
-    outputs.table("quarantine").replace(checked.filter(~passes))
-    outputs.table("passed").replace(checked.filter(passes).drop("failed_rules"))
-    return outputs.write_report("report", quality.rule_report(checked, list(rules)))
+    with scratch_scope(), background_actions(spark) as start:
+        checked = materialize(quality.with_failed_rules(inputs.source(), rules))
+        start(outputs.table("quarantine").replace, checked.filter(~passes))
+        start(outputs.table("passed").replace, checked.filter(passes).drop("failed_rules"))
+        return outputs.write_report("report", quality.rule_report(checked, list(rules)))
 
 
 def _pairs(

@@ -8,12 +8,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reconkit.operators.shaping import union_all
 from reconkit.sources.location import Location
 from reconkit.sources.scratch import new_folder
 from reconkit.sources.stored_table import StoredTable
+from reconkit.sources.upsert_table import UpsertTable
 
 LOG = logging.getLogger(__name__)
 
+_FILE_SINK_LOG = "_spark_metadata"
+
 
 class Outputs:
     """Each output is a ``StoredTable``, so a rerun into the same folder replaces it whole.
@@ -28,7 +32,18 @@ class Outputs:
         return StoredTable(self.folder / name)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """The current rows of any output, be it a job's, a stream's or one committed in parts."""
+        table = self.table(name)
+        if table.exists:
+            return UpsertTable.open(table).read() if UpsertTable.lies_in(table) else table.read()
+        children = table.location.children()
+        if _FILE_SINK_LOG in children:
+            return self.folder.spark.read.parquet(table.location.path)
+        parts = [self.table(f"{name}/{child}") for child in children]
+        complete = [part.read() for part in parts if part.exists]
+        if not complete:
+            raise FileNotFoundError(f"{table.location.path} holds no complete output")
+        return union_all(complete)
 
     def write_csv(
         self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -62,7 +63,6 @@ class StoredTable:
         rows: DataFrame,
         *,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
         keep: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
@@ -72,11 +72,10 @@ class StoredTable:
         ``keep`` names current versions that stay part of the table. ``check`` sees the written
         rows before anybody else can; if it raises, the table stays as it was.
         """
-        last = max((int(name[1:]) for name in self._all_versions()), default=0)
-        version = f"v{last + 1:08d}"
+        version = f"v{next(self._unused_numbers):08d}"
         folder = self.location / version
         options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-        rows.write.save(folder.path, file_format, partitionBy=list(partition_by) or None, **options)
+        rows.write.save(folder.path, file_format, **options)
         commit = {
             "format": file_format,
             "versions": [*keep, version],
@@ -98,6 +97,10 @@ class StoredTable:
                 return commit_file.read_json()
         return {}
 
+    @cached_property
+    def _unused_numbers(self) -> Iterator[int]:
+        return count(1 + max((int(name[1:]) for name in self._all_versions()), default=0))
+
     def _all_versions(self) -> list[str]:
         return [name for name in self.location.children() if _VERSION_NAME.fullmatch(name)]
 

@@ -28,6 +28,10 @@ class UpsertTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
 
+    @staticmethod
+    def lies_in(stored: StoredTable) -> bool:
+        return "layers" in stored.notes
+
     @classmethod
     def open(cls, stored: StoredTable) -> UpsertTable:
         """A table that a stream has written, for reading while the stream runs or after it."""
@@ -93,7 +97,8 @@ class UpsertTable:
             .agg(F.max("_batch").alias("_newest"))
         )
         is_newest = F.col("_batch") == F.coalesce("_newest", "_batch")
-        return lookup(rows, rewritten, self.keys, match_nulls=True).filter(is_newest).drop("_newest")
+        compared = lookup(rows, rewritten, self.keys, match_nulls=True)
+        return compared.filter(is_newest).drop("_newest")
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.filter(~F.col("_deleted")).select(self.schema.names)

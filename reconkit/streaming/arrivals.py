@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled, first_label
-from reconkit.operators.joins import lookup
-from reconkit.operators.reconcile import missing_rows
+from reconkit.operators.joins import rows_found_in, rows_not_in
 from reconkit.operators.shaping import labelled, repeat_rows, union_all
 from reconkit.sources.inputs import SOURCE_SYSTEM, SYSTEMS, TARGET_SYSTEM
 from reconkit.sources.scratch import materialize
@@ -44,7 +43,7 @@ def stream_reconcile_arrivals(
         loads.write(batch, batch_id)
         arrived = _in_cells(loads.written_in(batch_id))
         earlier = _in_cells(loads.written_before(batch_id))
-        touched = lookup(earlier, arrived.select(_CELL).distinct(), _CELL, "left_semi")
+        touched = rows_found_in(earlier, arrived, _CELL)
         outcomes.write(_outcomes(arrived.unionByName(materialize(touched))), batch_id)
 
     runner.run_batches(feed.filter(filled("trade_id", "loaded_at")), apply)
@@ -76,5 +75,5 @@ def _outcomes(loads: DataFrame) -> DataFrame:
         MISMATCH=F.col("oracle_amount") != F.col("sqlserver_amount"), otherwise="ARRIVED"
     )
     answered = repeat_rows(pairs, "copies").withColumn("outcome", verdict)
-    overdue = missing_rows(sent, pairs, ["trade_id", "oracle_loaded_at"])
+    overdue = rows_not_in(sent, pairs, ["trade_id", "oracle_loaded_at"])
     return answered.unionByName(labelled(overdue, outcome="OVERDUE"), allowMissingColumns=True)

@@ -11,12 +11,18 @@ from reconkit.functions.conditions import filled
 from reconkit.functions.money import signed_amount, total, total_in_lots
 from reconkit.functions.times import floor_to_minutes
 from reconkit.operators.dedupe import keep_first
-from reconkit.operators.enrichment import with_commodity
+from reconkit.operators.enrichment import CODE, with_commodity
 from reconkit.operators.positions import POSITION_LIMIT, limit_status
+from reconkit.sources.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
 KEY = ["trade_id"]
 
+_POSITIONS = """
+    commodity_code string, commodity_name string, row_count bigint,
+    net_position decimal(38,2), net_lots decimal(38,2), status string
+"""
+
 
 def stream_dedupe_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -37,22 +43,35 @@ def stream_net_positions(
 ) -> DataFrame:
     """Keep net ``positions`` and limit flags per commodity up to date, ignoring resent rows."""
     runner = StreamRunner(spark, data_dir, output_dir, pace)
-    nets = (
-        runner.feed("oracle_trades")
-        .dropDuplicates()
-        .groupBy("commodity_code")
-        .agg(F.count("*").alias("row_count"), total(signed_amount()).alias("net_position"))
-    )
-    positions = with_commodity(nets, runner.inputs.table("commodity_ref")).select(
-        "commodity_code",
-        "commodity_name",
-        "row_count",
-        "net_position",
-        total_in_lots(F.col("net_position"), F.col("lot_size")).alias("net_lots"),
-        limit_status("net_position", limit).alias("status"),
-    )
-    table = runner.table("positions", positions.schema, ["commodity_code"])
-    return runner.run_aggregate(positions, table)
+    table = runner.table("positions", _POSITIONS, CODE)
+
+    def updated_positions(sightings: DataFrame) -> DataFrame:
+        added = materialize(
+            sightings.filter("is_new")
+            .groupBy(*CODE)
+            .agg(F.count("*").alias("row_count"), total(signed_amount()).alias("net_position"))
+        )
+        known = table.read(among=added.select(CODE)).select(added.columns)
+        sums = [F.sum(name).alias(name) for name in ("row_count", "net_position")]
+        nets = known.unionByName(added).groupBy(*CODE).agg(*sums)
+        return with_commodity(nets, runner.inputs.table("commodity_ref")).withColumns(
+            {
+                "net_lots": total_in_lots(F.col("net_position"), F.col("lot_size")),
+                "status": limit_status("net_position", limit),
+            }
+        )
+
+    return runner.run_aggregate(_sightings(runner.feed("oracle_trades")), table, updated_positions)
+
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each micro-batch, with ``is_new`` for those that no earlier one held.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before
+    the shuffle. In a stream the current time is that of the micro-batch, also when it is replayed.
+    """
+    stamped = rows.withColumn("seen_at", F.current_timestamp())
+    return stamped.groupBy(rows.columns).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
 
 
 def stream_hourly_load_monitor(

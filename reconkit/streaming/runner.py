@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.scratch import scratch_scope
-from reconkit.streaming.upsert_table import UpsertTable
+from reconkit.sources.upsert_table import UpsertTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -38,6 +38,8 @@ CATCH_UP = Pace()
 
 
 class StreamRunner:
+    """Reads input tables as streams, and keeps their checkpoints beside the tables they feed."""
+
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
@@ -61,15 +63,23 @@ class StreamRunner:
         writer = rows.writeStream.outputMode("update").foreachBatch(apply_in_scope)
         self._start(writer, "batches").awaitTermination()
 
-    def run_aggregate(self, aggregate: DataFrame, table: UpsertTable) -> DataFrame:
-        """Keep ``table`` equal to a streaming aggregate by writing the keys that change."""
+    def run_aggregate(
+        self,
+        aggregate: DataFrame,
+        table: UpsertTable,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    ) -> DataFrame:
+        """Write to ``table`` the groups of a streaming aggregate that each micro-batch changes.
+
+        ``to_rows`` turns those groups into rows of the table, and must read all of them.
+        """
 
         def apply(changed: DataFrame, batch_id: int) -> None:
             if table.has_batch(batch_id):
                 # Spark saves a batch's state only as its rows are consumed.
                 changed.write.format("noop").mode("append").save()
             else:
-                table.write(changed, batch_id)
+                table.write(to_rows(changed), batch_id)
 
         self.run_batches(aggregate, apply)
         return table.read()
