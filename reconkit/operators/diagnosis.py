@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from reconkit.functions.money import total
 from reconkit.functions.times import seconds_between
 from reconkit.operators.joins import flag_found_in_larger, side_by_side
 from reconkit.operators.ordering import running_totals
+from reconkit.operators.periods import daily_book
 from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks, is_broken
 from reconkit.operators.statistics import percentiles
 from reconkit.sources.scratch import materialize
@@ -194,6 +196,20 @@ def load_lags(source: DataFrame, target: DataFrame, late_seconds: int) -> DataFr
     )
 
 
+def daily_backlog(source: DataFrame, target: DataFrame, until: date) -> DataFrame:
+    """Per desk and day, the trades that by midnight were loaded in the source alone."""
+    timed = filled("loaded_at")
+    waits = first_rows(source.filter(timed), target.filter(timed), KEY, "loaded_at", ["desk_id"])
+    waits = waits.filter(F.col("source_rows") > 0).select(
+        "source_first.desk_id",
+        F.abs("source_first.amount").alias("amount"),
+        F.col("source_first.loaded_at").cast("date").alias("valid_from"),
+        F.col("target_first.loaded_at").cast("date").alias("valid_to"),
+    )
+    book = daily_book(waits, ["desk_id"], "amount", until)
+    return book.toDF("backlog_date", "desk_id", "waiting_trades", "waiting_amount")
+
+
 def damaged_names(source: DataFrame, target: DataFrame, key: str, name: str) -> DataFrame:
     """Each distinct pair of differing names under one key, with the kind of ``damage`` done."""
     was, became = F.col("source_name"), F.col("target_name")

@@ -3,8 +3,8 @@
 A window puts each group through one task, which suits all but the few largest groups. Those are
 found by counting and cut into slices: ranges of about equal size in key and sort order. The window
 then runs inside each slice, and a small table carries over what a slice must know about the others.
-The large groups number at most one per shuffle partition, and the carried rows at most two, whatever
-the size of the data; nothing else is broadcast.
+The large groups number at most one per shuffle partition, and the carried rows at most two,
+whatever the size of the data; nothing else is broadcast.
 
 Range boundaries come from a sample and differ between evaluations, so sliced rows are stored before
 they are used. These functions thus run Spark jobs when they are called, and read ``rows`` more than
@@ -135,7 +135,7 @@ def _by_group_size(
     within: Callable[[WindowSpec], dict[str, Column]],
     across: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Compute the columns ``within`` each ordinary group, and ``across`` the slices of the large."""
+    """Compute the columns ``within`` each ordinary group, and ``across`` large ones' slices."""
 
     def whole(part: DataFrame) -> DataFrame:
         return merge_ties(part.repartition(*keys)).withColumns(within(Window.partitionBy(*keys)))

@@ -56,6 +56,35 @@ def integrity_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def mended(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table made free of ``integrity_violations``.
+
+    Of the rows that start on one day, a current one is preferred, then the one that ends last and
+    the one with the greatest values. Each version then ends where the next starts. The last stays
+    open if the key had a current row, and otherwise keeps its end or, lacking a sound one, lasts
+    a day.
+    """
+    values = [name for name in history.columns if name not in (*keys, "valid_from")]
+    preference = F.struct(
+        F.col("is_current").alias("_current"), F.isnull("valid_to"), F.col("valid_to").alias("_end")
+    )
+    start, own_end = F.col("valid_from"), F.col("valid_to")
+    of_key = Window.partitionBy(*keys)
+    last_end = (
+        F.when(F.bool_or("is_current").over(of_key), None)
+        .when(own_end >= start, own_end)
+        .otherwise(F.date_add(start, 1))
+    )
+    return (
+        history.groupBy(*keys, start)
+        .agg(F.max(F.struct(preference, *values)).alias("_row"))
+        .select(*keys, start, "_row.*")
+        .withColumn("valid_to", F.coalesce(F.lead(start).over(of_key.orderBy(start)), last_end))
+        .withColumn("is_current", F.isnull("valid_to"))
+        .select(history.columns)
+    )
+
+
 def daily_book(history: DataFrame, keys: Sequence[str], amount: str, until: date) -> DataFrame:
     """The number and amount of the rows in force per key on every day up to ``until``.
 

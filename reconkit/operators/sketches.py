@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
@@ -80,6 +80,8 @@ def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         with_lane(rows.filter(filled(column)))
         .groupBy(LANE)
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a group Spark would try to merge the sketches even if there are none, and fail.
+        .groupBy(F.lit(column))
         .agg(top.alias("top"), F.sum("rows").alias("all_rows"))
         .select("all_rows", F.inline("top").alias("key_value", "estimated_rows"))
         .filter(F.col("estimated_rows") >= F.col("all_rows") * 0.75 * share)

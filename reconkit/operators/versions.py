@@ -46,6 +46,31 @@ def state_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def audit_disagreements(trades: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``trades``, one row per id, whose latest version has another amount or status.
+
+    The ``finding`` is NO_VERSIONS or NO_TRADE where an id is on one side only.
+    """
+    booked = trades.select(*KEY, "amount", "status", F.lit(True).alias("is_booked"))
+    audited = keep_last(versions, KEY, "updated_at", ["amount", "status"], "version_count")
+    audited = audited.withColumnsRenamed({"amount": "audit_amount", "status": "audit_status"})
+    other_amount, other_status = (differs(name, f"audit_{name}") for name in ("amount", "status"))
+    finding = first_label(
+        NO_VERSIONS=F.isnull("version_count"),
+        NO_TRADE=F.isnull("is_booked"),
+        AMOUNT_AND_STATUS=other_amount & other_status,
+        AMOUNT=other_amount,
+        STATUS=other_status,
+    )
+    return (
+        booked.join(audited, KEY, "full")
+        .withColumn("finding", finding)
+        .filter(filled("finding"))
+        .fillna(0, ["version_count"])
+        .drop("is_booked")
+    )
+
+
 def consecutive_versions(versions: DataFrame) -> DataFrame:
     """Each distinct timed version after a trade's first, with its ``place`` and ``previous``."""
     timed = versions.filter(filled("updated_at")).select(*KEY, *VERSION_ORDER)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.operators import versions
+from reconkit.operators.dedupe import keep_last
 from reconkit.operators.ordering import sorted_and_numbered
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -42,6 +43,15 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.transition_counts(_versions(spark, data_dir))
 
 
+def reconcile_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find source trades that disagree with their own audit trail, and so would migrate stale.
+
+    Each trade's last extracted row is compared with its latest version in amount and status.
+    """
+    trades = keep_last(Inputs(spark, data_dir).source(), versions.KEY, "loaded_at")
+    return versions.audit_disagreements(trades, _versions(spark, data_dir))
+
+
 def export_sorted_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.operators import break_patterns, diagnosis
 from reconkit.plans.naming import with_system_names
+from reconkit.plans.scd2 import AS_OF
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
@@ -51,6 +53,14 @@ def load_lag_by_day(spark: SparkSession, data_dir: str, late_seconds: int = 8640
     return diagnosis.load_lags(*Inputs(spark, data_dir).pair(), late_seconds)
 
 
+def migration_backlog_by_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Show how many trades, and what gross amount, each desk was waiting for at each day's end.
+
+    A trade waits from its first timed load in the source until its first in the target.
+    """
+    return diagnosis.daily_backlog(*Inputs(spark, data_dir).pair(), as_of)
+
+
 def cluster_break_patterns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, patterns: int = 12
 ) -> DataFrame:

@@ -110,6 +110,23 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.integrity_violations(history, TRADES.keys)
 
 
+def scd2_mend_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a ``history`` without the damage that the integrity check finds in the input table.
+
+    The mended table is published only once it has passed that check itself.
+    """
+
+    def require_sound(written: DataFrame) -> None:
+        examples = periods.integrity_violations(written, TRADES.keys).take(5)
+        if examples:
+            raise DataCheckError(f"the mended history is still damaged: {examples}")
+
+    mended = periods.mended(Inputs(spark, data_dir).table("current_trades"), TRADES.keys)
+    return Outputs(spark, output_dir).table("history").replace(mended, check=require_sound)
+
+
 def scd2_version_at_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each source payment the version of its trade in force on the settlement date."""
     inputs = Inputs(spark, data_dir)

@@ -8,7 +8,8 @@ WITH flagged AS (
     FROM oracle_trades s
 )
 SELECT
-    ['DESK_COMMODITY', 'DESK', 'COMMODITY', 'TOTAL'][grouping(desk_id, commodity_code) + 1] AS grain,
+    ['DESK_COMMODITY', 'DESK', 'COMMODITY', 'TOTAL'][grouping(desk_id, commodity_code) + 1]
+        AS grain,
     desk_id,
     commodity_code,
     count(*) AS source_rows,

@@ -11,7 +11,7 @@ WITH trades AS (
 documents AS (
     SELECT
         *,
-        CASE WHEN json_type(TRY_CAST(metadata_json AS JSON)) = 'OBJECT' THEN metadata_json END AS doc
+        if(json_type(TRY_CAST(metadata_json AS JSON)) = 'OBJECT', metadata_json, NULL) AS doc
     FROM trades_with_json
 ),
 latest AS (

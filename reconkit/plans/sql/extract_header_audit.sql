@@ -1,7 +1,9 @@
 WITH files AS (
     SELECT
         file_id,
-        coalesce(string_split(lower(max(line_text) FILTER (line_no = 1 AND line_text <> '')), ','), [])
+        coalesce(
+            string_split(lower(max(line_text) FILTER (line_no = 1 AND line_text <> '')), ','), []
+        )
             AS names,
         [
             'trade_id', 'trade_ref', 'commodity', 'commodity_code', 'amount', 'direction',

@@ -5,6 +5,7 @@ WITH days AS (
             AS book_date
     FROM current_trades
 )
-SELECT book_date, desk_id, status, count(*) AS version_count, coalesce(sum(amount), 0) AS total_amount
+SELECT
+    book_date, desk_id, status, count(*) AS version_count, coalesce(sum(amount), 0) AS total_amount
 FROM days
 GROUP BY ALL

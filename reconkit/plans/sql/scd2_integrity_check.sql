@@ -12,7 +12,8 @@ violations AS (
     SELECT trade_id, 'MULTIPLE_CURRENT' AS violation
     FROM current_trades WHERE is_current GROUP BY trade_id HAVING count(*) > 1
     UNION
-    SELECT trade_id, 'CURRENT_WITH_END' FROM current_trades WHERE is_current AND valid_to IS NOT NULL
+    SELECT trade_id, 'CURRENT_WITH_END'
+    FROM current_trades WHERE is_current AND valid_to IS NOT NULL
     UNION
     SELECT trade_id, 'CLOSED_WITHOUT_END'
     FROM current_trades WHERE NOT is_current AND valid_to IS NULL

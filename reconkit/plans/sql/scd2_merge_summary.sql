@@ -31,6 +31,7 @@ figures AS (
 )
 SELECT metric, value
 FROM (
-    SELECT *, new_records + changed_records + expired_records + preserved_records AS total_final_rows
+    SELECT
+        *, new_records + changed_records + expired_records + preserved_records AS total_final_rows
     FROM figures
 ) UNPIVOT (value FOR metric IN (COLUMNS(*)))

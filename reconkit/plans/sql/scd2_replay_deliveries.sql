@@ -18,7 +18,8 @@ states AS (
             SELECT b.* FROM batches b
             WHERE b.step = (SELECT max(step) + 1 FROM states) AND (
                 SELECT bool_and(
-                    s.amount IS NOT DISTINCT FROM b.amount AND s.status IS NOT DISTINCT FROM b.status
+                    s.amount IS NOT DISTINCT FROM b.amount
+                    AND s.status IS NOT DISTINCT FROM b.status
                 )
                 FROM states s
                 WHERE s.trade_id = b.trade_id AND s.is_current

@@ -39,7 +39,8 @@ counts (table_name, matched_rows, only_in_oracle, only_in_sqlserver) AS (
     UNION ALL
     SELECT
         'counterparties',
-        (SELECT count(*) FROM (FROM source_counterparties INTERSECT ALL FROM target_counterparties)),
+        (SELECT count(*)
+            FROM (FROM source_counterparties INTERSECT ALL FROM target_counterparties)),
         (SELECT count(*) FROM (FROM source_counterparties EXCEPT ALL FROM target_counterparties)),
         (SELECT count(*) FROM (FROM target_counterparties EXCEPT ALL FROM source_counterparties))
 )

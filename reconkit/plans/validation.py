@@ -56,6 +56,14 @@ def validate_row_counts(
     return report
 
 
+def failed_row_counts(
+    spark: SparkSession, data_dir: str, tables: Sequence[str | TablePair] = MIGRATED_TABLES
+) -> DataFrame:
+    """List only the tables whose row counts differ, to alert on; empty if all passed."""
+    counts = validation.compare_row_counts(_pairs(spark, data_dir, tables))
+    return with_system_names(validation.failures(counts))
+
+
 def validate_table_content(
     spark: SparkSession,
     data_dir: str,

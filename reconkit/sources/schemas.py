@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Declaring them spares a pass over the data to infer them."""
+"""Declared schemas of the input tables. Inferring them would cost a pass over the data."""
 
 from pyspark.sql.types import (
     BooleanType,

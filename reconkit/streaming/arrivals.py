@@ -65,7 +65,7 @@ def _of_system(loads: DataFrame, system: str) -> DataFrame:
 
 
 def _outcomes(loads: DataFrame) -> DataFrame:
-    """An inner and an anti join, as Spark could split a hot trade on only one side of a left join."""
+    """An inner and an anti join, as Spark can split a hot trade on only one side of a left join."""
     sent, received = _of_system(loads, SOURCE_SYSTEM), _of_system(loads, TARGET_SYSTEM)
     counted = received.groupBy(received.columns).agg(F.count("*").alias("copies"))
     sent_at = F.col("oracle_loaded_at")

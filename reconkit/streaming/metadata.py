@@ -18,6 +18,7 @@ def stream_flatten_metadata(
     rows = metadata.flag_missing(rows, "counterparty")
     flattened = runner.append(rows, "flattened")
     # The second stream follows the first one's output, so no document is parsed twice.
-    runner.append(metadata.flagged(spark.readStream.schema(rows.schema).parquet(flattened)), "issues")
+    written = spark.readStream.schema(rows.schema).parquet(flattened)
+    runner.append(metadata.flagged(written), "issues")
     runner.wait()
     return spark.read.schema(rows.schema).parquet(flattened)

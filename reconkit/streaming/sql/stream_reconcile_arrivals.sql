@@ -10,5 +10,6 @@ SELECT
         ELSE 'ARRIVED'
     END AS outcome
 FROM oracle_trades s LEFT JOIN sqlserver_trades t
-    ON t.trade_id = s.trade_id AND t.loaded_at BETWEEN s.loaded_at AND s.loaded_at + INTERVAL 24 HOUR
+    ON t.trade_id = s.trade_id
+    AND t.loaded_at BETWEEN s.loaded_at AND s.loaded_at + INTERVAL 24 HOUR
 WHERE s.loaded_at IS NOT NULL
