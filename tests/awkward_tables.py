@@ -52,12 +52,16 @@ DAMAGED_DOCUMENTS = [
     "{'counterparty':'A'}", '{"counterp\\u0061rty":"A","replaces\\u005fref":"T1"}',
 ]
 JSON_KEYS = ["counterparty", "currency", "settlement_date", "broker_id", "Counterparty", "", 'é"']
-JSON_VALUES = [None, "", "A", " B", "12", 12, 1.5, True, "null", "q\"\\\n", [1, "x"], {"currency": "A"}]
+JSON_VALUES = [
+    None, "", "A", " B", "12", 12, 1.5, True, "null", "q\"\\\n", [1, "x"], {"currency": "A"},
+]
 FIELD_TEXTS = {
     "trade_id": ["1", "+2", "-3", "007", "4000000000", "9223372036854775808", " 4", "1.0"],
     "amount": ["1", "2.5", "-2.50", "2.505", "1e3", "99999999999999999", '"1,000"'],
     "trade_date": ["2023-10-31", "2024-02-29", "2023-02-29", "2023-1-5"],
-    "loaded_at": ["2023-03-12 02:30:00", "2023-10-31 23:59:59", "2023-10-31", "2023-10-31 24:00:00"],
+    "loaded_at": [
+        "2023-03-12 02:30:00", "2023-10-31 23:59:59", "2023-10-31", "2023-10-31 24:00:00",
+    ],
     "flag": ["true", "FALSE", "True"],
     "other": ["x", '"a,b"', '"say ""hi"""', '""', " y ", "é\\", '"open', 'stray"', '"a"b'],
 }
@@ -129,14 +133,13 @@ class _Draw(random.Random):
     def near_twins(self, ids) -> list[tuple]:
         """Trades with equal terms whose amounts lie close together."""
         amounts = [Decimal(base) + Decimal(step) / 2 for base in (0, 120) for step in range(-9, 10)]
-        return [
-            (i, "T", "ZINC", "ZN", self.choice(amounts), "BUY", self.choice("AB"), DAYS[0], "NEW", None)
-            for i in ids
-        ]
+        rows = [(i, "T", "ZINC", "ZN", self.choice(amounts), "BUY", self.choice("AB")) for i in ids]
+        return [(*row, DAYS[0], "NEW", None) for row in rows]
 
     def version(self, ids=IDS) -> tuple:
         amount = self.choice(AMOUNTS if self.random() < 0.2 else AMOUNTS[:2])
-        return (self.trade_id(ids), self.choice([None, "T1", "T2"]), amount, self.choice(STATUSES[:3]))
+        trade_id, ticket = self.trade_id(ids), self.choice([None, "T1", "T2"])
+        return (trade_id, ticket, amount, self.choice(STATUSES[:3]))
 
     def period(self) -> tuple:
         is_current = self.random() < 0.5
@@ -193,7 +196,8 @@ class _Draw(random.Random):
         rows, last_sent = [], {}
         for file_id in range(count):
             name = f"file_{self.randint(0, 7)}.csv"
-            lines = dict(last_sent[name]) if name in last_sent and self.random() < 0.5 else self.file()
+            is_resent = name in last_sent and self.random() < 0.5
+            lines = dict(last_sent[name]) if is_resent else self.file()
             if self.random() < 0.2:
                 lines[max(lines) + self.randint(0, 1)] = lines.pop(max(lines)).swapcase()
             last_sent[name] = lines

@@ -1,10 +1,14 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from reconkit.session import build_session
+from reconkit.sources.location import Location
 from tests.awkward_tables import awkward_tables
+from tests.stopping import Stopper
 from tests.support import write_tables
 
 # The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
@@ -13,6 +17,27 @@ QUICK_JVM = (
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
 )
 
+_threads = ThreadPoolExecutor(6)
+_started: dict[pytest.Item, Future] = {}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Start all cases of a ``concurrent`` test with the first, as one tiny job cannot fill Spark.
+
+    The cases share the first one's fixtures, which must therefore outlive a single test.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    test = pyfuncitem.function
+    if pyfuncitem not in _started:
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        for case in pyfuncitem.session.items:
+            if case.function is test:
+                _started[case] = _threads.submit(test, **{**fixtures, **case.callspec.params})
+    _started.pop(pyfuncitem).result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +50,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
+            # Lets the sessions of different tests share compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving time, which must not touch timestamps without a zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +59,7 @@ def spark(tmp_path_factory):
         },
     )
     yield session
+    _threads.shutdown(cancel_futures=True)
     session.stop()
 
 
@@ -41,20 +69,24 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def generated_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables by their character."""
+    return {
+        "small": str(data_root / "sf0.01"),
+        "medium": str(data_root / "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), 3, **awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="module")
+def stopper():
+    stopper = Stopper(Location.create_json)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "create_json", lambda *arguments: stopper.commit(*arguments))
+        yield stopper

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reconkit import catalog
 from reconkit.operators.ordering import LARGE_GROUP_SETTING
@@ -87,16 +87,21 @@ def csv_files(spark, output_dir: str, name: str) -> list[list[list[str]]]:
     return contents
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark, settings: dict[str, str]):
+    """A session of its own on the same Spark context, so that the settings reach no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def frame(spark, rows: list[tuple], schema: str):
+    """A DataFrame of literal rows. Passed through Arrow, it needs no Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def values_of(result, column: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    return [value for (value,) in rows_of(result.select(column).orderBy(column))]

@@ -3,27 +3,18 @@
 import pytest
 
 from reconkit import catalog
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_with
 
 JOBS = catalog.jobs()
 EXACT_JOBS = sorted(catalog.defining_sql())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_generated_tables(spark, generated_dir, name):
-    assert_matches_sql(JOBS[name](spark, generated_dir), name, generated_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        result = JOBS[name](spark, awkward_dir)
-        assert_matches_sql(result, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+def test_job_matches_its_sql(spark, data_dirs, tables, name):
+    session = session_with(spark, AS_IF_LARGE if tables == "awkward" else {})
+    assert_matches_sql(JOBS[name](session, data_dirs[tables]), name, data_dirs[tables])
 
 
 def test_only_estimates_and_models_lack_sql():
