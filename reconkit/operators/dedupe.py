@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import differs
-from reconkit.operators.joins import lookup
-from reconkit.operators.shaping import repeat_rows
+from reconkit.operators.joins import salted_lookup
+from reconkit.operators.skew import repeat_rows
 from reconkit.sources.scratch import materialize
 
 OCCURRENCES = "occurrence_count"
@@ -94,7 +94,7 @@ def repeated(counted: DataFrame) -> DataFrame:
 def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the keys that repeat, which a first pass finds from the key columns alone."""
     repeats = materialize(repeated(key_counts(rows, keys)).select(*keys))
-    return lookup(rows, repeats, keys, "left_semi", match_nulls=True)
+    return salted_lookup(rows, repeats, keys, "left_semi", match_nulls=True)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str], description: str) -> None:
@@ -130,7 +130,7 @@ def further_copies(rows: DataFrame, kept: DataFrame, keys: Sequence[str], by: st
     row = F.struct(*rows.columns)
     survivors = kept.select(*keys, row.alias("_kept"))
     counted = (
-        lookup(rows, survivors, keys, "inner", match_nulls=True)
+        salted_lookup(rows, survivors, keys, "inner", match_nulls=True)
         .groupBy(
             *rows.columns,
             differs(by, F.col("_kept")[by]).alias("is_later_load"),
@@ -146,4 +146,4 @@ def further_copies(rows: DataFrame, kept: DataFrame, keys: Sequence[str], by: st
 def later_rows(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """The rows whose ``by`` is not their key's smallest. Ties with the first row are not listed."""
     first_times = keep_first(rows, keys, by, columns=[by])
-    return lookup(rows, first_times, [*keys, by], "left_anti", match_nulls=True)
+    return salted_lookup(rows, first_times, [*keys, by], "left_anti", match_nulls=True)

@@ -82,7 +82,7 @@ def rekeyed_pairs(source: DataFrame, target: DataFrame, tolerance: Decimal) -> D
     )
 
     def band(shift: Decimal) -> Column:
-        return F.floor((F.col("amount") + F.lit(shift)) / F.lit(100 + 10 * tolerance))
+        return F.floor((F.col("amount") + F.lit(shift)).cast("long") / int(100 + 10 * tolerance))
 
     bands_in_reach = F.array_distinct(F.array(band(-tolerance), band(tolerance)))
     choices = (

@@ -1,7 +1,7 @@
 """Commodity reference data for trades.
 
 The joins carry no broadcast hint: Spark broadcasts the reference while its files are small, and
-beyond that shuffles and splits the busy commodities.
+beyond that the trades are shuffled with the busy commodities salted.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.money import in_lots
 from reconkit.operators.dedupe import require_unique
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 
 CODE = ["commodity_code"]
 
@@ -25,7 +25,7 @@ def checked_commodities(commodities: DataFrame) -> DataFrame:
 def with_commodity(rows: DataFrame, commodities: DataFrame, how: str = "left") -> DataFrame:
     """Add the reference columns, and ``is_known_commodity`` to tell no match from null details."""
     known = commodities.withColumn("is_known_commodity", F.lit(True))
-    return lookup(rows, known, CODE, how).fillna(False, ["is_known_commodity"])
+    return salted_lookup(rows, known, CODE, how).fillna(False, ["is_known_commodity"])
 
 
 def enrich(trades: DataFrame, commodities: DataFrame, keep_unmatched: bool = True) -> DataFrame:
@@ -36,4 +36,4 @@ def enrich(trades: DataFrame, commodities: DataFrame, keep_unmatched: bool = Tru
 
 def unmatched(trades: DataFrame, commodities: DataFrame) -> DataFrame:
     """The trades whose code is null or not exactly in the commodity reference."""
-    return lookup(trades, commodities, CODE, "left_anti")
+    return salted_lookup(trades, commodities, CODE, "left_anti")

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from reconkit.functions.conditions import filled, first_label
 from reconkit.functions.csv_text import split_fields
 from reconkit.functions.text_values import read_strictly
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import rows_found_in, salted_lookup
 from reconkit.operators.ordering import with_neighbours
 from reconkit.operators.shaping import with_costly_column
 from reconkit.sources.scratch import materialize
@@ -50,7 +50,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     names = F.col("names")
     places = F.array([F.array_position(names, name.lower()).cast("int") for name in schema.names])
-    layouts = (
+    layouts = materialize(
         lines.filter(_is_header())
         .select(*FILE, split_fields(F.lower("line_text")).alias("names"))
         .select(*FILE, F.array_size(names).alias("width"), places.alias("places"))
@@ -72,7 +72,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         FIELD_COUNT=F.size("fields") != F.col("width"),
         **invalid,
     )
-    records = _with_fields(lookup(lines.filter(_is_record()), layouts, FILE))
+    records = _with_fields(salted_lookup(lines.filter(_is_record()), layouts, FILE))
     return records.withColumns(values).select(*lines.columns, *schema.names, reason.alias("reason"))
 
 
@@ -109,14 +109,14 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Each value yields the set of types it fits as bits, and a column's set is their intersection.
     """
-    headers = (
+    headers = materialize(
         lines.filter(_is_header() & (F.col("line_text") != ""))
         .select(*FILE, split_fields(F.col("line_text")).alias("names"))
         .filter(filled("names"))
     )
     widths = headers.select(*FILE, F.size("names").alias("width"))
     evidence = (
-        _with_fields(lookup(lines.filter(_is_record()), widths, FILE, "inner"))
+        _with_fields(salted_lookup(lines.filter(_is_record()), widths, FILE, "inner"))
         .filter(F.size("fields") == F.col("width"))
         .select(*FILE, F.posexplode("fields").alias("place", "value"))
         .filter(F.col("value") != "")
@@ -167,13 +167,9 @@ def compare_deliveries(lines: DataFrame) -> DataFrame:
     same_length = ordered.filter(F.col("line_count") == F.col("previous.line_count"))
 
     texts = lines.select(*FILE, "line_no", "line_text")
-    resent = lookup(texts, same_length.select(*FILE, "previous_file_id"), FILE, "inner")
-    earlier = lookup(
-        texts.withColumnRenamed("file_id", "previous_file_id"),
-        same_length.select("previous_file_id"),
-        ["previous_file_id"],
-        "left_semi",
-    )
+    resent = salted_lookup(texts, same_length.select(*FILE, "previous_file_id"), FILE, "inner")
+    as_previous = texts.withColumnRenamed("file_id", "previous_file_id")
+    earlier = rows_found_in(as_previous, same_length, ["previous_file_id"])
     equal_lines = resent.join(earlier, earlier.columns, "left_semi").groupBy(*FILE).count()
     verdict = first_label(
         FIRST=F.isnull("previous_file_id"),

@@ -1,7 +1,9 @@
 """Chains and clusters of any depth, in a number of passes logarithmic in that depth.
 
 Each pass is stored in the shared folder, so the plan stays short and a lost executor costs at
-most the pass under way. These functions run Spark jobs when they are called.
+most the pass under way. Both sides of every join come straight out of a shuffle, which lets
+adaptive execution split the rows of a node with very many descendants. These functions run Spark
+jobs when they are called.
 """
 
 from __future__ import annotations

@@ -1,17 +1,21 @@
-"""Ways of bringing tables together by key, none of which leaves a hot key to one task."""
+"""Bringing tables together by key without leaving a hot key to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.functions.conditions import all_of, filled
+from reconkit.functions.conditions import all_of
+from reconkit.operators.skew import PIECES, fits_broadcast, hot_keys
 from reconkit.sources.scratch import materialize
 
 Measure = tuple[Callable[[Column], Column], Column]
 
+_SALT = "_salt"
+
 
 def lookup(
     rows: DataFrame,
@@ -21,34 +25,58 @@ def lookup(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, however skewed, to a ``table`` that has one row per key.
-
-    Spark broadcasts the table if it finds it small, and otherwise splits oversized partitions of
-    ``rows`` over many tasks. But it only splits when both sides come straight out of a shuffle,
-    and a table just aggregated by the same keys would skip its shuffle. The null-safe comparison
-    hashes differently from the bare keys, which guarantees that shuffle and hence the split.
-    """
-    if not match_nulls:
-        table = table.filter(filled(*keys))
+    """A plain join that leaves the columns of ``rows`` in place and can let null match null."""
+    same = F.equal_null if match_nulls else eq
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    same_key = all_of(same(F.col(key), F.col(alias)) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """``lookup`` for ``rows`` of which any share may have one key, or be copies of one row.
+
+    The rows of a hot key are salted by the task that read them, which a retried task repeats
+    exactly, and its table rows are given every salt. Adaptive execution alone would not do: it
+    weighs partitions in compressed bytes, and copies compress to nearly nothing.
+
+    Unless one side is small, this reads the keys of ``rows`` when it is called. A stream cannot be
+    read ahead, and is joined plainly.
+    """
+    is_plain = rows.isStreaming or fits_broadcast(table) or fits_broadcast(rows)
+    hot = None if is_plain else hot_keys(rows, keys)
+    if hot is None:
+        return lookup(rows, table, keys, how, match_nulls=match_nulls)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, keys, match_nulls=True).withColumn(_SALT, salt).drop(PIECES)
+
+    pieces = F.coalesce(PIECES, F.lit(1))
+    rows = with_salt(rows, F.spark_partition_id() % pieces)
+    table = with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(rows, table, [*keys, _SALT], how, match_nulls=match_nulls).drop(_SALT)
+
+
 def rows_found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often. A null key is never found."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return salted_lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def rows_not_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that ``rows_found_in`` leaves out."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return salted_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key occurs in ``other``."""
     known = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, keys).withColumn(flag, F.col(flag).isNotNull())
+    return salted_lookup(rows, known, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
 def flag_found_in_larger(

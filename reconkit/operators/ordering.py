@@ -1,10 +1,10 @@
 """Row numbers, neighbours and running totals within groups of any size.
 
-A window puts each group through one task, which suits all but the few largest groups. Those are
-found by counting and cut into slices: ranges of about equal size in key and sort order. The window
-then runs inside each slice, and a small table carries over what a slice must know about the others.
-The large groups number at most one per shuffle partition, and the carried rows at most two,
-whatever the size of the data; nothing else is broadcast.
+A window puts each group through one task, which suits all but the few largest groups. Those are cut
+into slices: ranges of about equal size in key and sort order. The window then runs inside each
+slice, and a small table carries over what a slice must know about the others. That table has at
+most two rows per shuffle partition, whatever the size of the data, so it is safe to broadcast and
+to run a window over as a whole.
 
 Range boundaries come from a sample and differ between evaluations, so sliced rows are stored before
 they are used. These functions thus run Spark jobs when they are called, and read ``rows`` more than
@@ -19,13 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reconkit.operators.joins import lookup
-from reconkit.operators.shaping import shuffle_partitions
+from reconkit.operators.skew import hot_keys, large_group_rows, shuffle_partitions
 from reconkit.sources.scratch import checkpoint, materialize
 
-# A group with no more rows than this session setting says is left to one task.
-LARGE_GROUP_SETTING = "spark.reconkit.largeGroupRows"
-_LARGE_GROUP_DEFAULT = "100000"
-
 # Spark pads the numbers in file names to five digits; any more files would not sort by name.
 _MOST_SORTED_FILES = 100_000
 _SLICE = "_slice"
@@ -106,10 +102,10 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[str], number_as: str) -
     """
     # Breaking ties by input partition lets even a mass of identical rows span many slices.
     sort_key = [*order, "_origin"]
-    cap = [_MOST_SORTED_FILES] if shuffle_partitions(rows) > _MOST_SORTED_FILES else []
+    slices = 1 + rows.count() // large_group_rows(rows)
     sliced = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*cap, *sort_key)
+        .repartitionByRange(min(slices, shuffle_partitions(rows), _MOST_SORTED_FILES), *sort_key)
         .sortWithinPartitions(*sort_key)
         .select(
             *rows.columns,
@@ -146,21 +142,12 @@ def _by_group_size(
 
     if not keys:
         return in_slices(rows)
-    large = _large_groups(rows, keys)
-    if large.isEmpty():
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return whole(rows)
-    ordinary_rows, large_rows = (
-        lookup(rows, F.broadcast(large), keys, how, match_nulls=True)
-        for how in ("left_anti", "left_semi")
-    )
-    return whole(ordinary_rows).unionByName(in_slices(large_rows))
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A group that is not among the n largest fits into one of n equal shuffle partitions."""
-    threshold = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, _LARGE_GROUP_DEFAULT))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > threshold)
-    return materialize(sizes.orderBy(F.desc("_rows")).limit(shuffle_partitions(rows)).select(*keys))
+    ordinary_rows = lookup(rows, hot, keys, "left_anti", match_nulls=True)
+    hot_rows = lookup(rows, hot, keys, "left_semi", match_nulls=True)
+    return whole(ordinary_rows).unionByName(in_slices(hot_rows))
 
 
 def _stitch(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
 from reconkit.functions.money import total
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 
 
 def integrity_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,7 +137,7 @@ def with_version_in_force(
         .groupBy(*keys, day)
         .agg(F.max("version").alias("version"))
     )
-    return lookup(rows, winners, [*keys, day])
+    return salted_lookup(rows, winners, [*keys, day])
 
 
 def _covers_a_day() -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import pass_or_fail
 from reconkit.operators.dedupe import key_counts, repeated
-from reconkit.operators.joins import flag_found, lookup
+from reconkit.operators.joins import flag_found, salted_lookup
+from reconkit.sources.scratch import materialize
 
 # A rule takes the rows being checked, the untouched table and a column name. It returns the rows
 # with that column added, true where a row fails.
@@ -35,7 +36,7 @@ def must_be_unique(keys: Sequence[str]) -> Rule:
 
     def rule(rows: DataFrame, table: DataFrame, fails: str) -> DataFrame:
         repeats = repeated(key_counts(table, keys)).select(*keys, F.lit(True).alias(fails))
-        return lookup(rows, repeats, keys, match_nulls=True)
+        return salted_lookup(rows, materialize(repeats), keys, match_nulls=True)
 
     return rule
 

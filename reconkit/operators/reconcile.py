@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +12,9 @@ from reconkit.functions.conditions import all_of, differs, filled, first_label,
 from reconkit.functions.money import total
 from reconkit.functions.text_values import as_text
 from reconkit.operators.dedupe import sortable_row
-from reconkit.operators.joins import Measure, lookup, rows_found_in, side_by_side
-from reconkit.operators.shaping import labelled, repeat_rows
+from reconkit.operators.joins import Measure, rows_found_in, salted_lookup, side_by_side
+from reconkit.operators.shaping import labelled
+from reconkit.operators.skew import repeat_rows
 
 
 def value_mismatches(
@@ -29,7 +30,7 @@ def value_mismatches(
         .groupBy(*keys, f"target_{value}")
         .agg(F.count("*").alias("_copies"))
     )
-    pairs = _side(source, "source", keys, value).join(counted, list(keys))
+    pairs = salted_lookup(_side(source, "source", keys, value), counted, keys, "inner")
     return repeat_rows(_differing(pairs, value), "_copies")
 
 
@@ -39,7 +40,7 @@ def strict_mismatches(
     """``value_mismatches`` against a target with one row per key, lost and invented values too."""
     target_values = unique_target.select(*keys, F.col(value).alias(f"target_{value}"))
     source = source.withColumnRenamed(value, f"source_{value}")
-    return _differing(lookup(source, target_values, keys, "inner"), value)
+    return _differing(salted_lookup(source, target_values, keys, "inner"), value)
 
 
 def distinct_mismatches(
@@ -101,16 +102,23 @@ def _differing(pairs: DataFrame, value: str) -> DataFrame:
     return pairs.filter(differs(was, became)).withColumn("difference", F.abs(was - became))
 
 
-def flag_breaks(source: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def flag_breaks(
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    join: Callable[..., DataFrame] = salted_lookup,
+) -> DataFrame:
     """Add ``is_missing`` and ``is_mismatched`` to each source row, without multiplying it.
 
-    Some target value differs from a source value exactly if the smallest or the greatest does.
+    Some target value differs from a source value exactly if the smallest or the greatest does. A
+    source with one row per key needs no more than a plain ``lookup`` as its ``join``.
     """
     extremes = target.groupBy(*keys).agg(
         F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias("_target")
     )
     mismatched = (F.col(value) != F.col("_target.low")) | (F.col(value) != F.col("_target.high"))
-    return lookup(source, extremes, keys).select(
+    return join(source, extremes, keys).select(
         *source.columns,
         F.col("_target").isNull().alias("is_missing"),
         F.coalesce(mismatched, F.lit(False)).alias("is_mismatched"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import differs, filled, first_label
 from reconkit.operators.dedupe import keep_last
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 from reconkit.operators.shaping import as_metrics, labelled, union_all
 
 
@@ -85,7 +85,7 @@ class Dimension:
         ends = opened.groupBy(*self.keys).agg(F.min("valid_from").alias("_ends_on"))
         expires = F.col("_ends_on").isNotNull()
         current_rows = (
-            lookup(history.filter("is_current"), ends, self.keys)
+            salted_lookup(history.filter("is_current"), ends, self.keys)
             .withColumn("merge_action", first_label(EXPIRE=expires, otherwise="KEEP"))
             .withColumns({"is_current": ~expires, "valid_to": F.coalesce("_ends_on", "valid_to")})
             .drop("_ends_on")

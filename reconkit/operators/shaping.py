@@ -8,14 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 100_000
-LANE = "_lane"
-_LANES = 1000
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tables)
@@ -46,26 +38,3 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     It cannot copy it past a generator, so the value is passed through a one-item explode.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
-def with_lane(rows: DataFrame) -> DataFrame:
-    """Add a column that deals the input's tasks out to a thousand lanes.
-
-    Every task makes one sketch per group. Merging them by lane first spares any one task from
-    merging a million sketches, without making a single sketch more.
-    """
-    return rows.withColumn(LANE, F.spark_partition_id() % _LANES)
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Emit each row as often as its column ``copies`` says, and drop that column.
-
-    This undoes the counting of identical rows. A large count is cut into chunks that are spread
-    over the cluster first. The number of partitions is stated because the chunks are tiny until
-    they are expanded, and Spark would otherwise merge them back into one task.
-    """
-    still_to_emit = F.sequence(F.col(copies), F.lit(1), F.lit(-COPIES_PER_CHUNK))
-    chunks = rows.filter(F.col(copies) > 0).withColumn(copies, F.explode(still_to_emit))
-    chunk = F.sequence(F.lit(1), F.least(F.col(copies), F.lit(COPIES_PER_CHUNK)))
-    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
-    return spread.withColumn(copies, F.explode(chunk)).drop(copies)

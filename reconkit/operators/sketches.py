@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
 from reconkit.functions.money import MONEY
-from reconkit.operators.joins import lookup, side_by_side
-from reconkit.operators.shaping import LANE, with_lane
+from reconkit.operators.joins import salted_lookup, side_by_side
+from reconkit.operators.skew import LANE, with_lane
 from reconkit.sources.scratch import materialize
 
 # 2 ** 14 registers give HyperLogLog a standard error of 0.8%.
@@ -106,7 +106,7 @@ def screen_missing_ids(source: DataFrame, target: DataFrame, key: str) -> DataFr
     lost_bits = F.col("source_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("target_bits")))
     lost = materialize(bitmaps.select("word", lost_bits.alias("lost")).filter(F.col("lost") != 0))
     return (
-        lookup(placed(source), lost, ["word"], "inner")
+        salted_lookup(placed(source), lost, ["word"], "inner")
         .filter(F.col("bit").bitwiseAND(F.col("lost")) != 0)
         .groupBy(key)
         .agg(F.count("*").alias("source_rows"))

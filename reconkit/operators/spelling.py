@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
 from reconkit.operators.dedupe import rows_of_repeated_keys
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 from reconkit.sources.scratch import materialize
 
 _ZONES_PER_NAME = 4
@@ -62,7 +62,7 @@ def one_edit_links(rows: DataFrame, node: str, block: str, name: str) -> DataFra
     """
     named = rows.filter(filled(block, name) & (F.col(name) != "")).select(node, block, name)
     names = materialize(named.groupBy(block, name).agg(F.min(node).alias("node")))
-    same_name = lookup(named, names, [block, name], "inner")
+    same_name = salted_lookup(named, names, [block, name], "inner")
     # Distinct names that fit one pattern differ in one character: the alphabet bounds the window.
     smallest_alike = F.min("node").over(Window.partitionBy(block, "pattern"))
     shared_zones = rows_of_repeated_keys(_zones(names, block, name), ["outline"])

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 from reconkit.operators.ordering import running_totals
-from reconkit.operators.shaping import LANE, with_lane
+from reconkit.operators.skew import LANE, with_lane
 from reconkit.sources.scratch import materialize
 
 _SKETCH_ACCURACY = 2000
@@ -30,7 +30,7 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: Column, **percents:
     entered = sum((rough >= F.col(f"_low_{name}")).cast("int") for name in percents)
     passed = sum((rough > F.col(f"_high_{name}")).cast("int") for name in percents)
     counts = materialize(
-        lookup(values, _brackets(values, keys, percents), keys, "inner", match_nulls=True)
+        salted_lookup(values, _brackets(values, keys, percents), keys, "inner", match_nulls=True)
         .groupBy(
             *keys,
             (entered + passed).alias("zone"),
@@ -77,9 +77,9 @@ def outliers(rows: DataFrame, keys: Sequence[str], value: str, factor: int) -> D
     distance = F.abs(F.col(value) - F.col(centre))
     # Stored, the per-group tables have a known size, so the rows are not shuffled to meet them.
     centres = materialize(percentiles(rows, keys, F.col(value), **{centre: 50}))
-    spreads = percentiles(lookup(rows, centres, keys), keys, distance, **{spread: 50})
+    spreads = percentiles(salted_lookup(rows, centres, keys), keys, distance, **{spread: 50})
     scales = materialize(centres.join(spreads.filter(F.col(spread) > 0), list(keys)))
-    return lookup(rows, scales, keys, "inner").filter(distance > F.col(spread) * factor)
+    return salted_lookup(rows, scales, keys, "inner").filter(distance > F.col(spread) * factor)
 
 
 def distribution_gaps(

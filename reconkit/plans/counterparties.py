@@ -10,7 +10,7 @@ from reconkit.functions.money import total
 from reconkit.operators.dedupe import keep_first, keep_last
 from reconkit.operators.diagnosis import damaged_names
 from reconkit.operators.graphs import connected_components, trace_roots
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import lookup, salted_lookup
 from reconkit.operators.metadata import flatten_json
 from reconkit.operators.positions import exposure
 from reconkit.operators.spelling import one_edit_links
@@ -75,6 +75,6 @@ def duplicate_counterparty_clusters(spark: SparkSession, data_dir: str) -> DataF
     firms = Inputs(spark, data_dir).source("counterparties").withColumn("name", normalised)
     members = connected_components(one_edit_links(firms, "counterparty", "country", "name"))
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, ["component"]).withColumnsRenamed(
+    return salted_lookup(members, sizes, ["component"]).withColumnsRenamed(
         {"node": "counterparty", "component": "master_counterparty"}
     )

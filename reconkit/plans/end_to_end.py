@@ -51,10 +51,10 @@ def validate_migration_end_to_end(
         trades = enrichment.enrich(clean_trades(source), commodities)
         trades = materialize(trades.select(*ENRICHED_COLUMNS, "is_known_commodity"))
         enriched = trades.select(ENRICHED_COLUMNS)
-        pairs = _with_report_names(reconcile.value_mismatches(enriched, target, KEY, "amount"))
+        pairs = reconcile.value_mismatches(enriched.select(*KEY, "amount"), target, KEY, "amount")
         start(outputs.write_csv, "enriched", enriched)
         missing = start(outputs.write_csv, "missing", rows_not_in(enriched, target, KEY))
-        mismatches = start(outputs.write_csv, "mismatches", pairs.select(*KEY, *COMPARED_AMOUNTS))
+        mismatches = start(outputs.write_csv, "mismatches", _with_report_names(pairs))
         report = row_counts(
             total_oracle_rows=enriched,
             total_sqlserver_rows=target,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.operators.dedupe import OCCURRENCES, keep_first, key_counts
+from reconkit.operators.joins import lookup
 from reconkit.operators.reconcile import flag_breaks, is_broken
 from reconkit.operators.scorecard import fit_scorecard, model_quality
 from reconkit.operators.versions import CHURN_THRESHOLD
@@ -30,7 +31,7 @@ def predict_migration_breaks(
     ``scores``, the model's ``weights`` and its ``quality`` on the scored trades.
     """
     source, target = Inputs(spark, data_dir).pair()
-    trades = flag_breaks(keep_first(source, KEY, "loaded_at"), target, KEY, "amount")
+    trades = flag_breaks(keep_first(source, KEY, "loaded_at"), target, KEY, "amount", lookup)
     return _train_and_score(
         trades.withColumn("is_broken", is_broken()),
         ["desk_id", "commodity_code", "direction", "status"],

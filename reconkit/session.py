@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins leave it to adaptive execution to split a hot key over many tasks.
+    # Adaptive execution splits the hot keys of those joins that the operators do not salt.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.

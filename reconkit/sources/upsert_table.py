@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 from reconkit.sources.stored_table import StoredTable
 
 LAYERS_PER_MERGE = 8
@@ -62,7 +62,7 @@ class UpsertTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.stored.read()
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi", match_nulls=True)
+            rows = salted_lookup(rows, among, among.columns, "left_semi", match_nulls=True)
         return self._visible(self._newest(rows, self._layers))
 
     def written_in(self, batch_id: int) -> DataFrame:
@@ -97,7 +97,7 @@ class UpsertTable:
             .agg(F.max("_batch").alias("_newest"))
         )
         is_newest = F.col("_batch") == F.coalesce("_newest", "_batch")
-        compared = lookup(rows, rewritten, self.keys, match_nulls=True)
+        compared = salted_lookup(rows, rewritten, self.keys, match_nulls=True)
         return compared.filter(is_newest).drop("_newest")
 
     def _visible(self, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled, first_label
 from reconkit.operators.joins import rows_found_in, rows_not_in
-from reconkit.operators.shaping import labelled, repeat_rows, union_all
+from reconkit.operators.shaping import labelled, union_all
+from reconkit.operators.skew import repeat_rows
 from reconkit.sources.inputs import SOURCE_SYSTEM, SYSTEMS, TARGET_SYSTEM
 from reconkit.sources.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import differs, filled
 from reconkit.operators.dedupe import keep_last
-from reconkit.operators.joins import lookup
+from reconkit.operators.joins import salted_lookup
 from reconkit.operators.ordering import with_neighbours
 from reconkit.operators.scd2 import TRADES
 from reconkit.sources.scratch import materialize
@@ -56,7 +56,7 @@ def stream_scd2_history(
         changes.write(batch, batch_id)
         arrived = changes.written_in(batch_id).groupBy(*KEY).agg(F.min("valid_from").alias("since"))
         starts = materialize(_rebuild_starts(arrived, history.read(among=arrived.select(KEY))))
-        recent = lookup(changes.read(), starts, KEY, "inner").filter("valid_from >= since")
+        recent = salted_lookup(changes.read(), starts, KEY, "inner").filter("valid_from >= since")
         history.write(_versions(recent.drop("since")), batch_id, deleted=~F.col("opens"))
 
     runner.run_batches(feed.filter(filled(*KEY, "valid_from")), apply)
@@ -68,7 +68,7 @@ def _rebuild_starts(arrived: DataFrame, history: DataFrame) -> DataFrame:
     in_force = (F.col("valid_from") < F.col("since")) & (
         F.col("is_current") | (F.col("since") <= F.col("valid_to"))
     )
-    disturbed = lookup(history, arrived, KEY, "inner").filter(in_force)
+    disturbed = salted_lookup(history, arrived, KEY, "inner").filter(in_force)
     candidates = arrived.unionByName(disturbed.select(*KEY, F.col("valid_from").alias("since")))
     return candidates.groupBy(*KEY).agg(F.min("since").alias("since"))
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reconkit import catalog
-from reconkit.operators.ordering import LARGE_GROUP_SETTING
+from reconkit.operators.skew import LARGE_GROUP_SETTING
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.schemas import SCHEMAS
 

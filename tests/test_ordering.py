@@ -8,7 +8,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from reconkit.operators.ordering import LARGE_GROUP_SETTING, running_totals, with_neighbours
+from reconkit.operators.ordering import running_totals, with_neighbours
+from reconkit.operators.skew import LARGE_GROUP_SETTING
 from reconkit.operators.statistics import percentiles
 from reconkit.plans.audit_trail import export_sorted_history
 from tests.support import AS_IF_LARGE, bag, csv_files, frame, session_with

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reconkit import catalog
 from reconkit.operators import reconcile
 from reconkit.operators.joins import flag_found, rows_found_in, rows_not_in
-from reconkit.operators.ordering import LARGE_GROUP_SETTING, sorted_and_numbered, with_neighbours
-from reconkit.operators.shaping import COPIES_PER_CHUNK, repeat_rows
+from reconkit.operators.ordering import sorted_and_numbered, with_neighbours
+from reconkit.operators.skew import COPIES_PER_CHUNK, LARGE_GROUP_SETTING, repeat_rows
 from tests.support import rows_of, session_with
 
 JOBS = catalog.jobs()
@@ -41,11 +41,18 @@ def trades(spark, hot: bool):
     return spark.range(ROWS, numPartitions=16).select(trade_id, amount).toDF("trade_id", "amount")
 
 
+def assert_spread_evenly(result) -> None:
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) > ROWS * 0.8
+    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 8
+
+
 OPERATORS_ON_A_HOT_KEY = {
     "semi join": lambda hot, even: rows_found_in(hot, even, KEY),
     "anti join": lambda hot, even: rows_not_in(hot, even.filter("trade_id % 9 = 1"), KEY),
     "flag": lambda hot, even: flag_found(hot, even, KEY, "found"),
     "breaks": lambda hot, even: reconcile.flag_breaks(hot, even, KEY, "amount"),
+    "mismatches": lambda hot, even: reconcile.value_mismatches(hot, even, KEY, "amount"),
     "hot source": lambda hot, even: reconcile.distinct_mismatches(hot, even, KEY, "amount"),
     "hot target": lambda hot, even: reconcile.distinct_mismatches(even, hot, KEY, "amount"),
     "neighbours": lambda hot, even: with_neighbours(hot, KEY, ["amount"]),
@@ -57,10 +64,22 @@ OPERATORS_ON_A_HOT_KEY = {
 @pytest.mark.parametrize("name", OPERATORS_ON_A_HOT_KEY)
 def test_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, name):
     session = session_with(spark, SCALED_DOWN)
-    result = OPERATORS_ON_A_HOT_KEY[name](trades(session, hot=True), trades(session, hot=False))
-    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    assert len(tasks) > ROWS * 0.8
-    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 8
+    operator = OPERATORS_ON_A_HOT_KEY[name]
+    assert_spread_evenly(operator(trades(session, hot=True), trades(session, hot=False)))
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", ["semi join", "anti join", "flag", "breaks", "mismatches"])
+def test_identical_rows_are_spread_without_adaptive_execution(spark, name):
+    session = session_with(spark, {**SCALED_DOWN, "spark.sql.adaptive.enabled": "false"})
+    copies = trades(session, hot=True).withColumn("amount", F.col("trade_id"))
+    assert_spread_evenly(OPERATORS_ON_A_HOT_KEY[name](copies, trades(session, hot=False)))
+
+
+def test_null_keys_are_spread_too(spark):
+    session = session_with(spark, {**SCALED_DOWN, "spark.sql.adaptive.enabled": "false"})
+    without_ids = trades(session, hot=True).withColumn("trade_id", F.nullifzero("trade_id"))
+    assert_spread_evenly(flag_found(without_ids, without_ids, KEY, "found"))
 
 
 def test_agreeing_copies_are_never_paired(spark):
