@@ -107,7 +107,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: catalog.Job) -> No
     )
     _add_preview(command)
     for name, parameter in parameters.items():
-        if isinstance(parameter.default, Pace):
+        if name == "as_of":
+            command.add_argument("--as-of", type=_day, required=True, help="yyyy-mm-dd, or today")
+        elif isinstance(parameter.default, Pace):
             command.add_argument("--batch-bytes", **_option_like(parameter.default.batch_bytes))
             command.add_argument("--poll-seconds", type=int, help="keep looking for new files")
         elif parameter.default not in (None, parameter.empty):
@@ -130,6 +132,10 @@ def _option_like(default: Any) -> dict[str, Any]:
     return {**parsing, "default": default, "help": "default: %(default)s"}
 
 
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def _decimal(text: str) -> Decimal:
     try:
         return Decimal(text)

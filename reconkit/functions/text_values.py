@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     IntegralType,
+    LongType,
     StringType,
     TimestampNTZType,
     TimestampType,
@@ -45,11 +46,11 @@ def read_strictly(text: Column, kind: DataType) -> Column:
     """The value of text that has exactly the plain form of ``kind``; nothing is trimmed."""
     if isinstance(kind, StringType):
         return text
-    is_plain = matches(text, _plain_form(kind))
     if isinstance(kind, IntegerType):
         # Spark catches an exception for every cast that overflows, which long ids would all do.
-        is_plain &= text.try_cast("long").between(-(2**31), 2**31 - 1)
-    return F.when(is_plain, text.try_cast(kind))
+        whole = read_strictly(text, LongType())
+        return F.when(whole.between(-(2**31), 2**31 - 1), whole.cast(kind))
+    return F.when(matches(text, _plain_form(kind)), text.try_cast(kind))
 
 
 def _plain_form(kind: DataType) -> str:

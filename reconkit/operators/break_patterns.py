@@ -65,7 +65,7 @@ def assign_patterns(breaks: DataFrame, patterns: int, seed: int = 0) -> DataFram
     The features are coarse on purpose: breaks with equal features become one weighted point, so
     the repeated passes of k-means run over far fewer rows than there are breaks.
     """
-    featured = materialize(breaks.withColumn("point", _features()))
+    featured = materialize(breaks).withColumn("point", _features())
     points = materialize(featured.groupBy("point").agg(F.count("*").alias("weight")))
     if points.isEmpty():
         return breaks.withColumn("cluster", F.lit(0))
@@ -78,7 +78,7 @@ def assign_patterns(breaks: DataFrame, patterns: int, seed: int = 0) -> DataFram
 
 def _features() -> Column:
     was, became = F.col("source_amount").cast("double"), F.col("target_amount").cast("double")
-    which = [F.array_contains(F.split("symptoms", ","), name) for name in SYMPTOMS]
+    which = [F.find_in_set(F.lit(name), "symptoms") > 0 for name in SYMPTOMS]
     how_much = [
         was * became < 0,
         (was != became) & (F.abs(was - became) < 1),

@@ -27,6 +27,7 @@ from reconkit.functions.text_values import read_strictly
 from reconkit.operators.joins import rows_found_in, salted_lookup
 from reconkit.operators.ordering import with_neighbours
 from reconkit.operators.shaping import with_costly_column
+from reconkit.operators.skew import on_all_cores
 from reconkit.sources.scratch import materialize
 
 FILE = ["file_id"]
@@ -72,7 +73,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         FIELD_COUNT=F.size("fields") != F.col("width"),
         **invalid,
     )
-    records = _with_fields(salted_lookup(lines.filter(_is_record()), layouts, FILE))
+    records = _split_records(lines, layouts, "left")
     return records.withColumns(values).select(*lines.columns, *schema.names, reason.alias("reason"))
 
 
@@ -116,7 +117,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     widths = headers.select(*FILE, F.size("names").alias("width"))
     evidence = (
-        _with_fields(salted_lookup(lines.filter(_is_record()), widths, FILE, "inner"))
+        _split_records(lines, widths, "inner")
         .filter(F.size("fields") == F.col("width"))
         .select(*FILE, F.posexplode("fields").alias("place", "value"))
         .filter(F.col("value") != "")
@@ -192,5 +193,7 @@ def _is_record() -> Column:
     return ~_is_header() & (F.col("line_text") != "")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return with_costly_column(lines, "fields", split_fields(F.col("line_text")))
+def _split_records(lines: DataFrame, per_file: DataFrame, how: str) -> DataFrame:
+    """The records with their ``fields``, beside what is known about their file."""
+    records = salted_lookup(on_all_cores(lines.filter(_is_record())), per_file, FILE, how)
+    return with_costly_column(records, "fields", split_fields(F.col("line_text")))

@@ -49,8 +49,7 @@ def salted_lookup(
     Unless one side is small, this reads the keys of ``rows`` when it is called. A stream cannot be
     read ahead, and is joined plainly.
     """
-    is_plain = rows.isStreaming or fits_broadcast(table) or fits_broadcast(rows)
-    hot = None if is_plain else hot_keys(rows, keys)
+    hot = None if rows.isStreaming or fits_broadcast(table) else hot_keys(rows, keys)
     if hot is None:
         return lookup(rows, table, keys, how, match_nulls=match_nulls)
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reconkit.functions.conditions import all_of, differs, filled, first_label, pass_or_fail
 from reconkit.functions.money import total
@@ -182,23 +183,22 @@ def field_differences(
     source: DataFrame, target: DataFrame, keys: Sequence[str], by: str
 ) -> DataFrame:
     """One row per key and column in which the two first rows differ, with both values as text."""
-    source_row, target_row = F.col("source_first"), F.col("target_first")
-    compared = [field for field in source.schema if field.name not in (*keys, by)]
-    comparisons = [
-        F.struct(
+
+    def difference(field: StructField) -> Column:
+        was, became = F.col("source_first")[field.name], F.col("target_first")[field.name]
+        shown = F.struct(
             F.lit(field.name).alias("column_name"),
-            as_text(source_row[field.name], field.dataType).alias("source_value"),
-            as_text(target_row[field.name], field.dataType).alias("target_value"),
-            differs(source_row[field.name], target_row[field.name]).alias("_differs"),
+            as_text(was, field.dataType).alias("source_value"),
+            as_text(became, field.dataType).alias("target_value"),
         )
-        for field in compared
-    ]
+        return F.when(differs(was, became), shown)
+
+    differences = [difference(field) for field in source.schema if field.name not in (*keys, by)]
     return (
         first_rows(source, target, keys, by)
-        .filter(source_row.dropFields(by) != target_row.dropFields(by))
-        .select(*keys, F.inline(F.array(comparisons)))
-        .filter("_differs")
-        .drop("_differs")
+        .filter((F.col("source_rows") > 0) & (F.col("target_rows") > 0))
+        .select(*keys, F.inline(F.array(differences)))
+        .filter(filled("column_name"))
     )
 
 

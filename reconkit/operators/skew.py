@@ -28,10 +28,25 @@ def large_group_rows(rows: DataFrame) -> int:
     return max(1, int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, _LARGE_GROUP_DEFAULT)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind ``rows``; it errs high after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by the sizes of the files behind ``rows``, would broadcast them."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a few files before work that costs much more than a shuffle.
+
+    Spark cannot divide a Parquet row group or a multi-line CSV file between tasks. Input that is
+    plentiful enough to occupy every core anyway is left as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_large = estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes()
+    return rows if is_large or len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -41,6 +56,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     is not among the n largest fits into one of n equal partitions. Sizes are estimated from a
     sample of the keys. That decides only which task a row goes to, never what becomes of it.
     """
+    if fits_broadcast(rows):
+        return None
     threshold = large_group_rows(rows)
     share = min(1.0, _SAMPLED_PER_LARGE_GROUP / threshold)
     hot = materialize(

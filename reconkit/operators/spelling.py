@@ -24,19 +24,27 @@ def nearest_names(spellings: DataFrame, names: DataFrame, max_edits: int) -> Dat
     of them intact in any spelling within reach, close to where it stood. So only pairs that share
     a segment are measured (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
     """
-    segments = range(max_edits + 1)
     name, spelling = F.col("name"), F.col("spelling")
-    name_keys = [_segment(name, F.length(name), number, 0, len(segments)) for number in segments]
-    spelling_keys = [
-        _segment(spelling, F.length(spelling) - growth, number, shift, len(segments))
-        for growth in range(-max_edits, max_edits + 1)
-        for number in segments
-        for shift in range(-number, number + 1)
-        if abs(growth - shift) <= max_edits - number
-    ]
+    number, growth, shift = F.col("number"), F.col("growth"), F.col("shift")
+
+    def segment(text: Column, name_length: Column, offset: Column) -> Column:
+        """What ``text`` holds, ``offset`` further on, where such a name has segment ``number``."""
+        start = F.floor(name_length * number / (max_edits + 1)).cast("int")
+        end = F.floor(name_length * (number + 1) / (max_edits + 1)).cast("int")
+        piece = F.substring(text, start + offset + 1, end - start)
+        return F.concat_ws(":", name_length, number, piece)
+
+    every_segment = _each_from(F.lit(0), F.lit(max_edits))
+    name_segments = names.withColumn("number", every_segment).select(
+        "code", name, segment(name, F.length(name), F.lit(0)).alias("segment")
+    )
     return (
-        spellings.select(spelling, F.explode(F.array(spelling_keys)).alias("segment"))
-        .join(names.withColumn("segment", F.explode(F.array(name_keys))), "segment")
+        spellings.withColumn("number", every_segment)
+        .withColumn("growth", _each_from(F.lit(-max_edits), F.lit(max_edits)))
+        .withColumn("shift", _each_from(-number, number))
+        .filter(F.abs(growth - shift) <= max_edits - number)
+        .select(spelling, segment(spelling, F.length(spelling) - growth, shift).alias("segment"))
+        .join(name_segments, "segment")
         .withColumn("distance", F.levenshtein(spelling, name, max_edits))
         .filter(F.col("distance") >= 0)
         .groupBy(spelling)
@@ -45,12 +53,8 @@ def nearest_names(spellings: DataFrame, names: DataFrame, max_edits: int) -> Dat
     )
 
 
-def _segment(text: Column, name_length: Column, number: int, shift: int, segments: int) -> Column:
-    """What ``text`` holds, ``shift`` further on, where a name of that length has this segment."""
-    start = F.floor(name_length * number / segments).cast("int")
-    end = F.floor(name_length * (number + 1) / segments).cast("int")
-    piece = F.substring(text, start + (shift + 1), end - start)
-    return F.concat_ws(":", name_length, F.lit(number), piece)
+def _each_from(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last))
 
 
 def one_edit_links(rows: DataFrame, node: str, block: str, name: str) -> DataFrame:
@@ -83,8 +87,8 @@ def _zones(names: DataFrame, block: str, name: str) -> DataFrame:
 
     outside = [F.left(text, F.col("first_place")), F.right(text, fixed - F.col("last_place"))]
     return (
-        names.withColumn("fixed", F.explode(F.array(F.length(text) - 1, F.length(text))))
-        .withColumn("zone", F.explode(F.lit(list(range(_ZONES_PER_NAME)))))
+        names.withColumn("fixed", _each_from(F.length(text) - 1, F.length(text)))
+        .withColumn("zone", _each_from(F.lit(0), F.lit(_ZONES_PER_NAME - 1)))
         .withColumns({"first_place": start_of(zone), "last_place": start_of(zone + 1) - 1})
         .filter(F.col("first_place") <= F.col("last_place"))
         .withColumn("outline", F.xxhash64(block, fixed, zone, *outside))
@@ -98,7 +102,7 @@ def _patterns(zones: DataFrame, name: str) -> DataFrame:
     # A digest in place of a long pattern keeps the shuffled bytes linear in the name's length.
     compact = F.when(F.length(pattern) > _LONGEST_PLAIN_PATTERN, F.sha2(pattern, 256))
     return (
-        zones.withColumn("place", F.explode(F.sequence("first_place", "last_place")))
+        zones.withColumn("place", _each_from(F.col("first_place"), F.col("last_place")))
         .withColumn("pattern", spelt_out)
         .withColumn("pattern", compact.otherwise(pattern))
     )

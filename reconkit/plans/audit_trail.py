@@ -21,7 +21,12 @@ def latest_trades_with_churn(
     output_dir: str | None = None,
     threshold: int = versions.CHURN_THRESHOLD,
 ) -> DataFrame:
-    """Write each trade's latest version with its version count, flagging heavily amended trades."""
+    """Find where each trade stands now, and which trades are amended suspiciously often.
+
+    Writes ``latest_trades``, one row per trade. Every audit row counts as a version, repeats and
+    untimed rows too, and more than ``threshold`` of them make a trade HIGH_CHURN. Of versions made
+    at the same instant the one with the greatest values is the latest.
+    """
     latest = versions.latest_with_churn(_versions(spark, data_dir), threshold).select(
         "trade_id", "trade_ref", "amount", "status", "version_count", "churn_flag", "updated_at"
     )
@@ -29,17 +34,29 @@ def latest_trades_with_churn(
 
 
 def trades_as_of(spark: SparkSession, data_dir: str, moment: datetime = CUT_OVER) -> DataFrame:
-    """Reconstruct every trade as it stood at a cut-over moment, and count its later versions."""
+    """Show the book as it was at one moment, such as the cut-over between the systems.
+
+    One row per trade that existed by then; a version made at that very moment counts. A trade with
+    ``later_versions`` has changed since and needs sending again. Untimed versions are ignored.
+    """
     return versions.state_as_of(_versions(spark, data_dir), moment)
 
 
 def amendment_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the audit table into a change log that shows what each version altered."""
+    """List every change of a trade's amount or status, with the values before and after.
+
+    Exact repeats and untimed rows are no versions. A version that changes neither value is not
+    listed but still counts towards ``version_no``.
+    """
     return versions.change_log(_versions(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how trades move between statuses, to expose life cycles that should not occur."""
+    """Tabulate which status follows which, so that impossible life cycles stand out.
+
+    One row per pair of statuses, with the number of moves and of trades and the mean time taken.
+    Keeping a status is a move too, and null is a status. Repeats and untimed rows are ignored.
+    """
     return versions.transition_counts(_versions(spark, data_dir))
 
 
@@ -55,9 +72,10 @@ def reconcile_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sorted_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the audit table in trade and time order with line numbers, so exports can be diffed.
+    """Write the audit table in one fixed order with line numbers, so that exports can be diffed.
 
-    Read in name order, the files of ``history`` hold the rows in ``row_no`` order.
+    The order is by trade, time and then the other values, nulls first. Read in name order, the
+    files of ``history`` hold the rows in ``row_no`` order.
     """
     order = [*versions.KEY, *versions.VERSION_ORDER]
     numbered = sorted_and_numbered(_versions(spark, data_dir), order, "row_no")

@@ -16,9 +16,11 @@ from reconkit.sources.scratch import materialize, scratch_scope
 def clean_legacy_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drop repeats, unusable amounts and missing dates, type the amount and upper-case the names.
+    """Make the all-text legacy extract loadable, and account for the rows that this costs.
 
-    Writes the ``clean_trades`` and a report of the rows left and dropped by each of the ``steps``.
+    Exact repeats go first, then rows whose amount is not a plain number that fits the money type,
+    then rows with a blank date. Commodity names are upper-cased; all other text stays as it is.
+    Writes the ``clean_trades`` and the rows left and dropped by each of the ``steps``.
     """
     outputs, steps = Outputs(spark, output_dir), cleaning.legacy_steps()
     with scratch_scope(), background_actions(spark) as start:
@@ -28,18 +30,30 @@ def clean_legacy_extract(
 
 
 def cleaning_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row of the legacy extract: how many each cleaning step drops and leaves."""
+    """Preview what cleaning the legacy extract would cost, step by step.
+
+    A row with several faults is counted at the first step that drops it, so the figures add up to
+    the size of the extract.
+    """
     rows = cleaning.standardise_legacy(_extract(spark, data_dir))
     return cleaning.step_report(rows, cleaning.legacy_steps())
 
 
 def recover_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescue amounts like ``(1,250.00)`` and dates like ``31-OCT-2023`` as typed values."""
+    """Read amounts like ``(1,250.00)`` and dates like ``31-OCT-2023`` instead of dropping them.
+
+    One row per distinct legacy row, with its raw texts beside the typed values. What cannot be read
+    is null, and ``is_usable`` tells whether both could. Dates with slashes have the day first.
+    """
     return cleaning.recover_values(_extract(spark, data_dir))
 
 
 def suggest_commodity_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Suggest the nearest known commodity for each unknown spelling in the legacy extract."""
+    """Propose a commodity code for each name in the legacy extract that is not a known one.
+
+    Case and surrounding spaces are ignored. The proposal is the known name fewest edits away, ties
+    going to the smallest code, and null if none lies within ``max_edits``.
+    """
     names = (
         Inputs(spark, data_dir)
         .table("commodity_ref")

@@ -19,13 +19,21 @@ from reconkit.sources.inputs import Inputs
 
 
 def reconcile_counterparty_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find names damaged by the migration: lost, padded, recased, cut off or wrongly encoded."""
+    """Tell how each firm's name was changed on its way to the target.
+
+    One row per firm and distinct pair of differing names. The ``damage`` points to the cause:
+    NULL_NAME, PADDING, CASE, TRUNCATED, ENCODING or OTHER, whichever applies first.
+    """
     source, target = Inputs(spark, data_dir).pair("counterparties")
     return with_system_names(damaged_names(source, target, "counterparty", "legal_name"))
 
 
 def counterparty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum deduplicated trades by the counterparty and currency of their latest metadata."""
+    """Measure how much is traded with each firm in each currency, gross and net.
+
+    Every source trade counts once, as first loaded, under the counterparty and currency of its
+    latest metadata. Trades whose metadata is absent or unreadable count under null.
+    """
     inputs, key, fields = Inputs(spark, data_dir), ["trade_id"], ["counterparty", "currency"]
     trades = keep_first(inputs.source(), key, "loaded_at", ["amount", "direction"])
     documents = inputs.table("trades_with_json").drop("trade_ref")
@@ -34,9 +42,10 @@ def counterparty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counterparty_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the source's payments up through ownership chains to each firm's ultimate parent.
+    """Total the source's payments per group of firms, however deep its ownership runs.
 
-    Payments without a counterparty, or to a firm whose ownership runs in a loop, have no parent.
+    One row per ultimate parent and currency. A firm without a known owner is its own parent.
+    Payments without a counterparty, or to a firm whose ownership runs in a loop, count under null.
     """
     inputs = Inputs(spark, data_dir)
     owners = (
@@ -66,10 +75,11 @@ def counterparty_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_counterparty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group firms entered under several codes with drifting spellings, to migrate each once.
+    """Find firms that exist under several codes, so that the target gets each only once.
 
     Two codes belong together if, in one country, their names are at most one edit apart once case
-    and everything but letters and digits are ignored, or if other codes connect them.
+    and everything but letters and digits are ignored, or if other codes connect them. One row per
+    such code, with the smallest code of its cluster as the master.
     """
     normalised = F.regexp_replace(F.upper("legal_name"), r"[^\p{L}\p{Nd}]", "")
     firms = Inputs(spark, data_dir).source("counterparties").withColumn("name", normalised)

@@ -16,12 +16,22 @@ from reconkit.sources.outputs import Outputs
 
 
 def break_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show break rates by desk and commodity, with subtotals for each and a grand total."""
+    """Reveal which desks and commodities the migration treats worst.
+
+    Counts the source rows that are missing or mismatched, and their gross amount, per desk and
+    commodity, per desk, per commodity and in all. ``grain`` tells a subtotal from a null in the
+    data.
+    """
     return diagnosis.break_rates(*Inputs(spark, data_dir).pair())
 
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each amount mismatch: a flipped sign, a unit error, lost cents or another version."""
+    """Sort the amount mismatches by their likely cause, so that each kind can be fixed at once.
+
+    One row per trade and distinct pair of amounts. The first cause that fits is given: SIGN, SCALE
+    for a factor of 100, CENTS_LOST, OTHER_VERSION if the audit table has that amount, or
+    UNEXPLAINED.
+    """
     inputs = Inputs(spark, data_dir)
     causes = diagnosis.explain_mismatches(*inputs.pair(), inputs.table("trade_history"))
     return with_system_names(causes)
@@ -30,26 +40,41 @@ def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rekeyed_trades(
     spark: SparkSession, data_dir: str, tolerance: Decimal = Decimal("2.00")
 ) -> DataFrame:
-    """Pair missing trades with unexpected ones that look like the same deal under a new id."""
+    """Recognise trades that seem lost but reached the target under another id.
+
+    A lost and an unexpected trade are paired if commodity, direction, desk and date agree, their
+    amounts are within ``tolerance``, and each is the other's nearest. No id is paired twice.
+    """
     return with_system_names(diagnosis.rekeyed_pairs(*Inputs(spark, data_dir).pair(), tolerance))
 
 
 def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the missing trades into id ranges, which reveal lost batches."""
+    """Describe the lost trades as ranges of ids to extract again; a long one is a lost batch.
+
+    A range ends only at a source id that did arrive, not at a number that the source never used.
+    """
     return diagnosis.missing_ranges(*Inputs(spark, data_dir).pair(), "trade_id")
 
 
 def locate_differing_id_blocks(
     spark: SparkSession, data_dir: str, block_sizes: Sequence[int] = (65536, 4096, 256, 16)
 ) -> DataFrame:
-    """Narrow down, from coarse to fine id blocks, where ids or amounts differ between systems."""
+    """Find the aligned blocks of ids that have to be sent again, at several block sizes.
+
+    A block is listed unless both systems hold the same ids with the same amounts in it, equally
+    often. Other columns and rows without an id do not count.
+    """
     source, target = Inputs(spark, data_dir).pair()
     blocks = diagnosis.differing_blocks(source, target, "trade_id", ["amount"], block_sizes)
     return with_system_names(blocks)
 
 
 def load_lag_by_day(spark: SparkSession, data_dir: str, late_seconds: int = 86400) -> DataFrame:
-    """Measure how long trades take to reach the target: median, 95th percentile and worst."""
+    """Report each day's typical and worst delay between a source load and the target's.
+
+    A trade counts once, by its earliest load time in each system, and only if it has both. The
+    percentiles are exact, and ``late_trades`` counts the delays above ``late_seconds``.
+    """
     return diagnosis.load_lags(*Inputs(spark, data_dir).pair(), late_seconds)
 
 

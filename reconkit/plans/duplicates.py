@@ -16,10 +16,11 @@ KEY = ["trade_id"]
 def dedupe_target_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Undo double loads in the target by keeping each trade's first loaded row.
+    """Reduce the target to one row per trade, the one that was loaded first.
 
-    Writes the ``repeated_ids``, the ``removed`` rows, a ``summary`` and the ``kept`` rows, which
-    are published only after a check that no id repeats among them.
+    A null load time is the earliest, ties go to the smallest values, and null ids count as one
+    trade. Writes the ``repeated_ids``, the ``removed`` rows, a ``summary`` and the ``kept`` rows,
+    which are published only after a check that no id repeats among them.
     """
     loads, outputs = Inputs(spark, data_dir).target(), Outputs(spark, output_dir)
     counts = dedupe.key_counts(loads, KEY)
@@ -35,12 +36,19 @@ def dedupe_target_loads(
 
 
 def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trade ids that were loaded into the target more than once."""
+    """Count the rows of every id that the target holds more than once.
+
+    The rows need not be identical, and null counts as an id. An empty result proves the ids unique.
+    """
     return dedupe.repeated(dedupe.key_counts(Inputs(spark, data_dir).target(), KEY))
 
 
 def removed_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rows that deduplication removes, telling reloads from simultaneous copies."""
+    """List the target rows that deduplication would discard, for review beforehand.
+
+    ``is_later_load`` separates true reloads from copies made at the same instant as the kept row.
+    Three identical rows give two.
+    """
     return dedupe.removed_rows(Inputs(spark, data_dir).target(), KEY, "loaded_at")
 
 
@@ -54,5 +62,8 @@ def later_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the deduplication of the target: rows before, kept and removed."""
+    """Size up the target's double loads in one row: how many rows go, and from how many ids.
+
+    ``most_copies`` is the size of the worst case, which shows whether there was a storm of retries.
+    """
     return dedupe.dedupe_figures(dedupe.key_counts(Inputs(spark, data_dir).target(), KEY))

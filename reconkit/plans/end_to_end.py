@@ -41,8 +41,9 @@ def validate_migration_end_to_end(
 ) -> DataFrame:
     """Clean the source trades, enrich them, reconcile them with the target and report the counts.
 
-    Writes the ``enriched`` trades, those ``missing`` from the target, the amount ``mismatches``
-    and the ``report``.
+    The target is taken as it is, so a wrong trade loaded twice counts twice. A commodity reference
+    with a repeated code is refused. Writes the ``enriched`` trades, those ``missing`` from the
+    target, the amount ``mismatches`` and the ``report``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     source, target = inputs.pair()
@@ -66,14 +67,22 @@ def validate_migration_end_to_end(
 
 
 def cleaned_enriched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the cleaned and enriched source trades on which the end-to-end validation rests."""
+    """Return the source trades as the end-to-end validation sees them.
+
+    Exact repeats and rows without an amount or date are gone. Commodity details and the value in
+    lots are added, and are null where the code is unknown.
+    """
     inputs = Inputs(spark, data_dir)
     enriched = enrichment.enrich(clean_trades(inputs.source()), inputs.table("commodity_ref"))
     return enriched.select(ENRICHED_COLUMNS)
 
 
 def cleaned_trade_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the cleaned trades that are missing or mismatched as one work list."""
+    """Give the people who fix breaks one list of everything the end-to-end validation finds.
+
+    A cleaned source row is listed once if it is MISSING, and once per target row with which it has
+    a MISMATCH, along with its desk, commodity and currency.
+    """
     inputs = Inputs(spark, data_dir)
     source, target = inputs.pair()
     # Cleaning changes neither id nor amount, so only the few broken rows need deduplicating.

@@ -39,7 +39,10 @@ def enrich_trades(
 
 
 def unmatched_commodity_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source trades whose commodity code has no row in the commodity reference."""
+    """Return the source rows that enrichment cannot match, so that their codes can be fixed.
+
+    Codes compare exactly: null, padded and recased ones are all listed.
+    """
     inputs = Inputs(spark, data_dir)
     trades = enrichment.unmatched(inputs.source(), inputs.table("commodity_ref"))
     return trades.select("trade_id", "trade_ref", "amount", "commodity_code")

@@ -16,7 +16,12 @@ from reconkit.sources.scratch import materialize, scratch_scope
 def load_extract_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered files into a typed table of ``trades``, and ``quarantine`` the unfit lines."""
+    """Turn the lines of delivered CSV files into typed ``trades``, and ``quarantine`` the rest.
+
+    Each file's own header says where the columns are. A line is set aside, with its text and the
+    reason, if its file has no header, its quotes or its number of fields are wrong, or a value does
+    not have the plain form of its type. Nothing is trimmed or guessed.
+    """
     outputs, rejected = Outputs(spark, output_dir), F.isnotnull("reason")
     records = extracts.parse_records(_lines(spark, data_dir), TRADES)
     with scratch_scope(), background_actions(spark) as start:
@@ -28,17 +33,29 @@ def load_extract_files(
 
 
 def extract_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file's header for reordered, missing and extra columns."""
+    """Warn of deliveries whose layout has drifted from the trade schema, before they are loaded.
+
+    One row per file, with its absent and unexpected names and a verdict: OK, REORDERED, DRIFTED or
+    NO_HEADER. The case of a name does not matter, but spaces around it do.
+    """
     return extracts.audit_headers(_lines(spark, data_dir), TRADES.names)
 
 
 def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each column of each delivered file from all of its values."""
+    """Work out the narrowest type of every column of every delivered file.
+
+    All values count, not a sample, so a single stray word shows as a string column. Empty values
+    and malformed lines are passed over.
+    """
     return extracts.infer_types(_lines(spark, data_dir))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot files that were sent again, the same or changed, and mark the latest of each name."""
+    """Tell first deliveries from files that came again, so that no file is loaded twice.
+
+    One row per delivery: FIRST, or IDENTICAL or CHANGED against the previous one of the same name,
+    compared line by line. ``is_latest`` marks the one to load.
+    """
     return extracts.compare_deliveries(_lines(spark, data_dir))
 
 
@@ -57,7 +74,10 @@ def quoted_csv_round_trip(
 def trades_of_commodity(
     spark: SparkSession, data_dir: str, condition: str = "commodity = 'COPPER'"
 ) -> DataFrame:
-    """Extract the source trades that meet a SQL condition, by default those in copper."""
+    """Select the source rows that meet a SQL ``condition``, by default the trades in copper.
+
+    The rows are returned unchanged, repeats too.
+    """
     return Inputs(spark, data_dir).source().filter(condition)
 
 

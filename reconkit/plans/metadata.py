@@ -11,6 +11,7 @@ from reconkit.operators import metadata
 from reconkit.operators.graphs import trace_roots
 from reconkit.operators.joins import flag_found_in_larger
 from reconkit.operators.shaping import row_counts, with_costly_column
+from reconkit.operators.skew import on_all_cores
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.schemas import METADATA_FIELDS
@@ -19,9 +20,10 @@ from reconkit.sources.schemas import METADATA_FIELDS
 def flatten_trade_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten the JSON metadata into columns and flag the trades without a counterparty.
+    """Give the target proper columns in place of the source's JSON metadata.
 
-    Writes all rows as ``flattened``, the flagged ones as ``issues`` and their count as ``summary``.
+    A document that is not a well-formed object keeps its row, with null columns. Writes all rows as
+    ``flattened``, those without a counterparty as ``issues`` and their count as ``summary``.
     """
     outputs = Outputs(spark, output_dir)
     columns = metadata.flatten_json(_documents(spark, data_dir), "metadata_json", METADATA_FIELDS)
@@ -32,23 +34,31 @@ def flatten_trade_metadata(
 
 
 def missing_counterparty_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trades whose metadata gives no counterparty, with the reason and the raw text."""
+    """Say why a trade's metadata yields no counterparty, and show the text to be mended.
+
+    The ``reason`` is NO_METADATA, MALFORMED, or MISSING_COUNTERPARTY if a sound object lacks that
+    exact top-level key or has null for it. An empty string passes as a counterparty.
+    """
     return metadata.rows_lacking_field(_documents(spark, data_dir), "metadata_json", "counterparty")
 
 
 def metadata_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which keys and value types the metadata holds, to see what flattening would lose."""
+    """Take stock of the keys in the JSON metadata, as flattening keeps only the declared ones.
+
+    One row per top-level key and JSON type, with how many rows hold it and when it was first and
+    last loaded. Only well-formed objects count.
+    """
     documents = _documents(spark, data_dir)
     return metadata.key_census(documents, "metadata_json", "loaded_at", METADATA_FIELDS)
 
 
 def rebooking_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each rebooked trade back through its whole chain of ``replaces_ref`` to the original.
+    """Find the first ticket behind each rebooked trade by following ``replaces_ref`` to its end.
 
     The outcome is TRACED, LOST_ORIGINAL if the table lacks that ticket, or LOOP if the chain never
     ends. Of several links from one ticket the smallest counts.
     """
-    documents = _documents(spark, data_dir).filter(filled("trade_ref"))
+    documents = Inputs(spark, data_dir).table("trades_with_json").filter(filled("trade_ref"))
     replaced = string_field(F.col("metadata_json"), "replaces_ref")
     links = (
         with_costly_column(documents, "parent", replaced)
@@ -69,4 +79,4 @@ def rebooking_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("trades_with_json")
+    return on_all_cores(Inputs(spark, data_dir).table("trades_with_json"))

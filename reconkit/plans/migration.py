@@ -28,12 +28,12 @@ KEY = ["trade_id"]
 def repair_target_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored copy of the target in line with the source, and quarantine what that removes.
+    """Make a stored copy of the target agree with the source, keeping whatever that displaces.
 
-    The stored ``trades`` start as a copy of the target. The repaired rows replace them only once
-    they have been read back and found to reconcile with the source. Removed and overwritten rows
-    go to ``quarantine/<version>``, named after the version they came from, so that a later repair
-    never displaces them.
+    The stored ``trades`` start as a copy of the target. The repaired rows, one per source trade,
+    replace them only once they have been read back and found to reconcile with the source. Removed
+    and overwritten rows are added to the ``quarantine``, in a part named after the version they
+    came from.
     """
     outputs = Outputs(spark, output_dir)
     source, target = Inputs(spark, data_dir).pair()

@@ -24,10 +24,10 @@ def net_positions(
     output_dir: str | None = None,
     limit: Decimal = POSITION_LIMIT,
 ) -> DataFrame:
-    """Compute gross and net positions per commodity, flag breaches and list the largest first.
+    """Rank the commodities by net position, and flag those that are long beyond the ``limit``.
 
-    Writes the ``net_positions`` and a count of the rows with unknown ``directions``, which lower
-    the net without being sales.
+    Every source row counts, whatever its status. Writes the ``net_positions`` and a count of the
+    rows with unknown ``directions``, which lower the net without being sales.
     """
     trades, outputs = Inputs(spark, data_dir).source(), Outputs(spark, output_dir)
     unknown = trades.filter(positions.has_unknown_direction())
@@ -41,7 +41,10 @@ def net_positions(
 def net_positions_by_desk(
     spark: SparkSession, data_dir: str, limit: Decimal = POSITION_LIMIT
 ) -> DataFrame:
-    """Compute gross and net positions per commodity and desk, and flag breaches."""
+    """Split each commodity's position between the desks, to see who is beyond the ``limit``.
+
+    The rules are those of ``net_positions``, so a commodity's desks add up to its net.
+    """
     trades = Inputs(spark, data_dir).source()
     return positions.gross_and_net(trades, ["commodity", "desk_id"], limit)
 
@@ -49,20 +52,32 @@ def net_positions_by_desk(
 def running_positions(
     spark: SparkSession, data_dir: str, limit: Decimal = POSITION_LIMIT
 ) -> DataFrame:
-    """Track each desk's net position in each commodity from day to day against the limit."""
+    """Follow how each desk's position in each commodity builds up over its trading days.
+
+    One row per commodity code, desk and day with trades, with that day's net, the net so far and
+    whether it is above the ``limit``. Undated trades are ignored.
+    """
     return positions.daily_positions(Inputs(spark, data_dir).source(), DESK_POSITION, limit)
 
 
 def limit_breach_episodes(
     spark: SparkSession, data_dir: str, limit: Decimal = POSITION_LIMIT
 ) -> DataFrame:
-    """Find each stretch for which a running position stayed above the limit, its peak and end."""
+    """Condense the days on which a running position was above the ``limit`` into episodes.
+
+    Each has its first day, its length in trading days, its peak, and the day on which it cleared,
+    which is null while it lasts.
+    """
     return positions.breach_episodes(Inputs(spark, data_dir).source(), DESK_POSITION, limit)
 
 
 def position_impact_of_migration(
     spark: SparkSession, data_dir: str, limit: Decimal = POSITION_LIMIT
 ) -> DataFrame:
-    """Show how migration faults move net positions, and where they hide or fake a breach."""
+    """Find the positions that would change if the desks went by the target's figures.
+
+    One row per commodity code and desk whose nets differ. The ``effect`` is BREACH_HIDDEN or
+    FALSE_BREACH where just one system is above the ``limit``.
+    """
     source, target = Inputs(spark, data_dir).pair()
     return with_system_names(positions.position_shifts(source, target, DESK_POSITION, limit))

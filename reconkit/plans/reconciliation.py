@@ -25,7 +25,11 @@ ONE_CENT = Decimal("0.01")
 def reconcile_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ``missing`` trades and the amount ``mismatches``, and report their counts."""
+    """Check that every source trade is in the target with the same amount.
+
+    Nothing is cleaned or deduplicated first. Writes the ``missing`` rows and the ``mismatches``,
+    and returns their counts along with the size of both tables.
+    """
     outputs = Outputs(spark, output_dir)
     source, target = Inputs(spark, data_dir).pair()
     with background_actions(spark) as start:
@@ -40,12 +44,15 @@ def reconcile_trades(
 
 
 def missing_in_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source trades that never reached the target, with all their columns."""
+    """Return the whole source rows whose id the target lacks, ready to be sent again.
+
+    Only the id decides, and repeated source rows stay repeated.
+    """
     return rows_not_in(*Inputs(spark, data_dir).pair(), KEY)
 
 
 def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trades whose amount differs between the systems, with the size of the difference.
+    """Pair up the source and target rows of one trade that disagree on its amount.
 
     Nothing is deduplicated, so a wrong trade that was loaded twice is listed twice. A null amount
     is no mismatch.
@@ -56,7 +63,11 @@ def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_mismatches_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare amounts with each trade's first load, counting a lost or invented amount too."""
+    """Hold every source row against the amount that the target first loaded for its trade.
+
+    Unlike in ``amount_mismatches``, reloads add no rows, and null on just one side is a mismatch,
+    with a null difference.
+    """
     source, target = Inputs(spark, data_dir).pair()
     source = source.select("trade_id", "trade_ref", "amount")
     first_loads = keep_first(target, KEY, "loaded_at", ["amount"])
@@ -64,31 +75,51 @@ def amount_mismatches_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def largest_mismatches(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Preview the largest amount mismatches, to be investigated first."""
+    """Rank the ``count`` mismatches with the most money at stake.
+
+    The same pair of amounts counts once per trade. Ties go to the smaller id, then the smaller
+    amounts.
+    """
     source, target = Inputs(spark, data_dir).pair()
     return with_system_names(reconcile.top_mismatches(source, target, KEY, "amount", count))
 
 
 def reconcile_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade in either system one outcome: MATCH, MISMATCH, MISSING or UNEXPECTED."""
+    """Classify each id known to either system as MATCH, MISMATCH, MISSING or UNEXPECTED.
+
+    This also catches trades that only the target has. The amounts compared are those first loaded
+    on each side, and two nulls match.
+    """
     source, target = Inputs(spark, data_dir).pair()
     return with_system_names(reconcile.key_verdicts(source, target, KEY, "loaded_at", "amount"))
 
 
 def column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, field by field, what the migration changed in the first load of each trade."""
+    """List each value that differs between a trade's first load in the source and in the target.
+
+    One row per trade and column, with both values as text. Case, spaces and nulls all count; the
+    load time does not.
+    """
     source, target = Inputs(spark, data_dir).pair()
     return with_system_names(reconcile.field_differences(source, target, KEY, "loaded_at"))
 
 
 def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare row counts and amount totals per trade date, to find the days to reload."""
+    """Balance the systems per trade date, so that only the days that FAIL need reloading.
+
+    A day passes if both its row count and its total amount agree. Undated rows form a day of their
+    own.
+    """
     source, target = Inputs(spark, data_dir).pair()
     return with_system_names(reconcile.control_totals(source, target, ["trade_date"], "amount"))
 
 
 def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the positions, by book, commodity and day, on which the systems disagree."""
+    """List the holdings, by book, commodity and day, on which the systems disagree.
+
+    The outcome is MISSING, UNEXPECTED, ROW_COUNT, or VALUES if the sums of lots or of market value
+    differ. Null parts of the key match each other.
+    """
     breaks = reconcile.aggregate_breaks(
         *Inputs(spark, data_dir).pair("positions"),
         ["book_id", "commodity_code", "position_date"],
@@ -101,7 +132,11 @@ def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_settlements(
     spark: SparkSession, data_dir: str, tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
-    """Compare payments by their totals per trade and currency, as instalments may be merged."""
+    """Check that each trade was paid the same total in each currency in both systems.
+
+    Payments are not matched one by one, because the target may merge instalments; that alone shows
+    as REGROUPED. The other outcomes are MISSING, UNEXPECTED, and MISMATCH beyond the ``tolerance``.
+    """
     source, target = Inputs(spark, data_dir).pair("settlements")
     keys = ["trade_id", "currency"]
     return with_system_names(reconcile.total_breaks(source, target, keys, "amount", tolerance))
@@ -110,7 +145,11 @@ def reconcile_settlements(
 def unsettled_trades(
     spark: SparkSession, data_dir: str, tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
-    """List the target's trades marked SETTLED whose payments there do not add up to the amount."""
+    """Find trades that the target calls SETTLED although its own payments say otherwise.
+
+    A trade's first load is compared with the sum of all its payments, in any currency. The
+    ``open_amount`` is negative if it was overpaid, and is not reported within the ``tolerance``.
+    """
     inputs = Inputs(spark, data_dir)
     trades = keep_first(inputs.target(), KEY, "loaded_at", ["desk_id", "amount", "status"])
     settled = trades.filter(filled("trade_id", "amount") & (F.col("status") == "SETTLED"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,14 @@ AS_OF = date(2024, 1, 16)
 def scd2_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Merge the incoming trades into the history table: insert the new, replace the changed.
+    """Apply the incoming changes to the Type 2 history table as of one day.
 
-    The stored ``history`` starts from the input table on the first run, and is then replaced by
-    each merge as a whole. Also writes the changes ``without_id`` and a ``summary`` of the merge.
+    Only a trade's last change counts. It opens a version if the trade has no current row, or if
+    amount or status differ, in which case all its current rows are closed. No other row is touched,
+    so merging the same changes again does nothing.
+
+    The stored ``history`` starts from the input table on the first run, and each merge then
+    replaces it all at once. Also writes the changes ``without_id`` and a ``summary`` of the merge.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("history")
@@ -37,19 +43,25 @@ def scd2_merge(
         start(outputs.write_csv, "without_id", without_id)
         changes = materialize(TRADES.changes(history, _batch(inputs)))
         start(outputs.write_report, "summary", TRADES.merge_figures(history, changes))
-        merged = TRADES.merge_actions(history, TRADES.opened_on(changes, as_of))
-        return table.replace(merged.drop("merge_action"), notes=table.notes)
+        return _store_merged(table, history, TRADES.opened_on(changes, as_of), table.notes)
 
 
 def scd2_classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each incoming trade as NEW, CHANGED or UNCHANGED, showing its old and new values."""
+    """Preview how a merge would see each incoming trade: NEW, CHANGED or UNCHANGED.
+
+    A trade with nothing but closed rows is NEW, and another desk or ticket alone is no change. The
+    old values come from the current row that started last.
+    """
     inputs = Inputs(spark, data_dir)
     classified = TRADES.classify(inputs.table("current_trades"), _batch(inputs))
     return classified.withColumnsRenamed({name: f"new_{name}" for name in TRADES.tracked})
 
 
 def scd2_change_set(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Deliver only the rows that a merge would INSERT or EXPIRE, to apply to another system."""
+    """Return just the rows that a merge would write, for a system that applies them itself.
+
+    Each is marked INSERT or EXPIRE and has the values that it would have after the merge.
+    """
     return _planned_actions(spark, data_dir, as_of).filter(F.col("merge_action") != "KEEP")
 
 
@@ -60,7 +72,10 @@ def scd2_untouched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what a merge does: records inserted, expired and preserved, and the final size."""
+    """Count what a merge would insert, expire and preserve, without carrying it out.
+
+    The four counts add up to ``total_final_rows``.
+    """
     inputs = Inputs(spark, data_dir)
     history = inputs.table("current_trades")
     return TRADES.merge_figures(history, TRADES.changes(history, _batch(inputs)))
@@ -69,10 +84,11 @@ def scd2_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_replay_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days_per_commit: int = 31
 ) -> DataFrame:
-    """Catch up on a backlog of daily deliveries, as if they were merged one by one in order.
+    """Apply several days of changes as if each day had been merged on its own, oldest first.
 
-    The stored ``history`` is rewritten once per ``days_per_commit`` deliveries, and records the
-    days applied in the same commit. A restarted run therefore goes on where the last one stopped.
+    The stored ``history`` is committed once per ``days_per_commit`` deliveries, together with the
+    list of the days applied. A restarted run therefore goes on where the last one stopped. A day
+    that turns up after a later one was applied is refused.
     """
     inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).table("history")
     changes, day = inputs.table("new_trades"), F.col("received_at").cast("date")
@@ -90,22 +106,29 @@ def scd2_replay_deliveries(
         with scratch_scope():
             history = _stored_or_given(table, inputs)
             opened = TRADES.opened_by_backlog(history, TRADES.daily_batches(due, "received_at"))
-            merged = TRADES.merge_actions(history, materialize(opened))
-            table.replace(merged.drop("merge_action"), notes={"applied_days": applied})
+            _store_merged(table, history, materialize(opened), {"applied_days": applied})
     return table.read()
 
 
 def scd2_backfill_from_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store a Type 2 ``history`` from the audit table's last version of each day."""
+    """Derive a first Type 2 ``history`` from the audit table, for a target that has none yet.
+
+    A day's last version opens a period if its amount or status differs from the one before. The
+    periods of a trade neither overlap nor leave gaps, and the last is current.
+    """
     versions = Inputs(spark, data_dir).table("trade_history")
     history = TRADES.build(TRADES.daily_batches(versions, "updated_at"))
     return Outputs(spark, output_dir).table("history").replace(history)
 
 
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the history table for several current rows, wrong ends, overlaps and gaps."""
+    """Find the trades whose Type 2 history breaks the rules of such a table.
+
+    One row per trade and violation: MULTIPLE_CURRENT, CURRENT_WITH_END, CLOSED_WITHOUT_END,
+    ENDS_BEFORE_START, OVERLAP or GAP.
+    """
     history = Inputs(spark, data_dir).table("current_trades")
     return periods.integrity_violations(history, TRADES.keys)
 
@@ -128,7 +151,11 @@ def scd2_mend_history(
 
 
 def scd2_version_at_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each source payment the version of its trade in force on the settlement date."""
+    """Show beside every source payment what its trade looked like on the day it was paid.
+
+    The trade's columns are null if no version was in force. Where versions overlap the one that
+    started last is taken, so no payment is listed twice.
+    """
     inputs = Inputs(spark, data_dir)
     payments, history = inputs.source("settlements"), inputs.table("current_trades")
     return periods.with_version_in_force(
@@ -145,7 +172,11 @@ def scd2_version_at_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_daily_book(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Rebuild how many trades, and what amount, stood in each status at each desk on every day."""
+    """Give each desk's number and amount of trades per status on every day up to ``as_of``.
+
+    The periods of the history table decide, not its ``is_current`` flag. Weekends count, and
+    overlapping versions count each.
+    """
     history = Inputs(spark, data_dir).table("current_trades")
     return periods.daily_book(history, ["desk_id", "status"], "amount", as_of)
 
@@ -158,6 +189,21 @@ def _stored_or_given(table: StoredTable, inputs: Inputs) -> DataFrame:
     return table.read() if table.exists else inputs.table("current_trades")
 
 
+def _store_merged(
+    table: StoredTable, history: DataFrame, opened: DataFrame, notes: Mapping[str, Any]
+) -> DataFrame:
+    """Commit a merge without rewriting the closed rows of earlier merges, which never change.
+
+    Each merge adds a folder of the rows that it closed, and ends with one of all current rows.
+    """
+    already_closed = table.versions[:-1]
+    rewritten = history.filter("is_current") if already_closed else history
+    merged = TRADES.merge_actions(rewritten, opened).drop("merge_action")
+    newly_closed = table.stage(merged.filter("is_current IS NOT TRUE"))
+    keep = [*already_closed, newly_closed]
+    return table.replace(merged.filter("is_current"), keep=keep, notes=notes)
+
+
 def _planned_actions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     history = inputs.table("current_trades")

@@ -26,19 +26,32 @@ SKEW_PRONE_COLUMNS = {
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, factor: int = 50) -> DataFrame:
-    """Flag target amounts far from what is usual for their commodity, such as unit errors."""
+    """Spot implausible amounts in the target without needing the source.
+
+    A row is listed if it lies more than ``factor`` median absolute deviations from the median of
+    its commodity code. Both medians are exact, and unlike a mean they are not moved by the
+    outliers.
+    """
     trades = Inputs(spark, data_dir).target().select("trade_id", "commodity_code", "amount")
     return statistics.outliers(trades, CODE, "amount", factor)
 
 
 def amount_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the distribution of amounts per commodity, which works even where ids changed."""
+    """Measure per commodity how far the target's amounts as a whole differ from the source's.
+
+    No ids are matched, so this suits a migration that changes them. ``max_gap`` is the exact
+    Kolmogorov-Smirnov statistic: 0 for equal distributions and 1 for wholly separate ones.
+    """
     source, target = Inputs(spark, data_dir).pair()
     return with_system_names(statistics.distribution_gaps(source, target, CODE, "amount"))
 
 
 def approx_distinct_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct trades per month in the source, the target and both together."""
+    """Check in one cheap pass whether both systems hold about the same trades each month.
+
+    Estimates the distinct ids of each system and of the two together, per month and for ALL. A
+    combined figure well above either shows that they hold different trades.
+    """
     month = F.substring_index(F.col("trade_date").cast("string"), "-", 2)
     source, target = (
         trades.withColumn("trade_month", month) for trades in Inputs(spark, data_dir).pair()
@@ -49,7 +62,10 @@ def approx_distinct_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimate amount percentiles per commodity in each system, to compare their shapes."""
+    """Sketch the spread of amounts per system and commodity code in one pass.
+
+    Each percentile is an amount that really occurs, close to the exact one in rank.
+    """
     inputs = Inputs(spark, data_dir)
     trades = union_all(
         labelled(inputs.of_system(system, "trades"), system_name=system) for system in SYSTEMS
@@ -58,7 +74,10 @@ def approx_amount_quantiles(
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the values that dominate the big tables: runaway trades, busy firms and desks."""
+    """Name the trades, firms and desks that hold a large ``share`` of a table's rows.
+
+    Every value with that share is reported, none with less than half of it, and never null.
+    """
     inputs = Inputs(spark, data_dir)
     return union_all(
         labelled(sketches.heavy_values(inputs.table(table), column, share), column_name=column)
@@ -67,12 +86,20 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 def approx_missing_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen for lost trades against a compact bitmap of the target's ids."""
+    """Get the ids of lost trades while shuffling only bitmaps of ids, not rows.
+
+    The closer together the ids lie, the more this saves over ``missing_in_target``. It raises no
+    false alarm and misses nothing.
+    """
     return sketches.screen_missing_ids(*Inputs(spark, data_dir).pair(), "trade_id")
 
 
 def audit_sample(spark: SparkSession, data_dir: str, per_desk: int = 25) -> DataFrame:
-    """Draw trades per desk for manual sign-off, in a way that auditors can repeat anywhere."""
+    """Pick ``per_desk`` trades from each desk to be checked by hand, and say if they arrived.
+
+    The trades are those with the smallest SHA-256 digest of their id, so an auditor can draw the
+    same sample with any tool, and repeated rows do not raise a trade's chance.
+    """
     source, target = Inputs(spark, data_dir).pair()
     sample = digest_sample(source, "desk_id", "trade_id", per_desk)
     checked = flag_found_in_larger(sample, target, KEY, "in_target")

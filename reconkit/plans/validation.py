@@ -41,10 +41,10 @@ def validate_row_counts(
     output_dir: str | None = None,
     tables: Sequence[str | TablePair] = MIGRATED_TABLES,
 ) -> DataFrame:
-    """Compare source and target row counts of the migrated tables in one PASS or FAIL ``report``.
+    """Give each migrated table a PASS or FAIL on having equally many rows in both systems.
 
     Each of ``tables`` is the name of a migrated table, ``name:source:target`` to pair any two input
-    tables, or a ``TablePair`` of DataFrames. The failed tables are logged.
+    tables, or a ``TablePair`` of DataFrames. Writes one ``report`` and logs the failed tables.
     """
     counts = validation.compare_row_counts(_pairs(spark, data_dir, tables))
     report = Outputs(spark, output_dir).write_report("report", with_system_names(counts))
@@ -70,13 +70,22 @@ def validate_table_content(
     output_dir: str | None = None,
     tables: Sequence[str | TablePair] = MIGRATED_TABLES,
 ) -> DataFrame:
-    """Check that each table holds the same rows in both systems, which equal counts cannot show."""
+    """Give each migrated table a PASS or FAIL on holding the very same rows in both systems.
+
+    This catches changed values, and lost rows that are offset by doubled ones. All columns but the
+    load time count, and so do repeats. Takes ``tables`` like ``validate_row_counts`` and writes one
+    ``report``.
+    """
     report = validation.compare_content(_pairs(spark, data_dir, tables), ignored={"loaded_at"})
     return Outputs(spark, output_dir).write_report("report", with_system_names(report))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the links between tables within each system, to see which the migration broke."""
+    """Count the rows that refer to a commodity, trade or firm which their system does not have.
+
+    One row per system and link, so that links broken by the migration can be told from those that
+    were broken before. Null refers to nothing and is no orphan.
+    """
     inputs, reports = Inputs(spark, data_dir), []
     for system in SYSTEMS:
         tables = {name: inputs.of_system(system, name) for name in MIGRATED_TABLES}
@@ -88,7 +97,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str, table: str = "trades") -> DataFrame:
-    """Profile every column in source and target: nulls, exact distinct values and extremes."""
+    """Describe every column of a migrated ``table`` in both systems, to see what changed in bulk.
+
+    Gives the number of nulls, the exact number of distinct values, and the extremes as text.
+    """
     inputs = Inputs(spark, data_dir)
     return union_all(
         labelled(validation.profile(inputs.of_system(system, table)), system_name=system)
@@ -114,10 +126,10 @@ def quality_rule_report(
     output_dir: str | None = None,
     rules: Mapping[str, quality.Rule] | None = None,
 ) -> DataFrame:
-    """Run named quality rules over the source trades and report each rule's failures.
+    """Hold every source row against named ``rules``, and count the failures of each.
 
-    Stores the rows that ``passed`` all rules, and the others in a ``quarantine`` with the names of
-    the rules they fail.
+    Writes that ``report``, the rows that ``passed`` all rules, and a ``quarantine`` in which each
+    other row appears once with the names of all rules it fails.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     rules = rules or trade_rules(inputs.table("commodity_ref"))

@@ -21,10 +21,9 @@ _ANY_FILE_AGE = "36500d"
 
 
 class Inputs:
-    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder.
+    """A folder that holds each table as ``<name>.parquet``, ``<name>.csv`` or a folder ``<name>``.
 
-    A migrated table may instead lie once per system, as ``oracle/<name>.csv`` and
-    ``sqlserver/<name>.csv`` or their Parquet equivalents.
+    A migrated table may instead lie once per system, inside ``oracle`` and ``sqlserver``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | os.PathLike):
@@ -64,7 +63,7 @@ class Inputs:
         # Given as a pattern, the path may name a single file as well as a folder.
         parent, _, file_name = path.rpartition("/")
         pattern = f"{parent}/{{{file_name}}}"
-        if path.endswith(".parquet"):
+        if not self._is_csv(path):
             return reader.schema(schema).parquet(pattern)
         layout = csv_files.file_layout(self.spark, path, schema)
         reader = reader.schema(layout).options(**csv_files.READ_OPTIONS)
@@ -89,12 +88,17 @@ class Inputs:
         return path
 
     def _find(self, name: str) -> str | None:
-        candidates = (self.folder / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
+        candidates = (self.folder / f"{name}{suffix}" for suffix in (".parquet", ".csv", ""))
         return next((candidate.path for candidate in candidates if candidate.exists()), None)
 
+    def _is_csv(self, path: str) -> bool:
+        if path.endswith((".parquet", ".csv")):
+            return path.endswith(".csv")
+        return Location(self.spark, path).holds("*.csv*")
+
     def _read(self, path: str, name: str, *optional: str) -> DataFrame:
         schema = SCHEMAS.get(name)
-        if path.endswith(".parquet"):
+        if not self._is_csv(path):
             return self.spark.read.load(path, "parquet", schema)
         return csv_files.read_csv(
             self.spark,

@@ -28,6 +28,11 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder matches a glob pattern."""
+        system, path = (self / pattern).hadoop()
+        return bool(system.globStatus(path))
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
         system, path = self.hadoop()

@@ -58,6 +58,13 @@ class StoredTable:
             raise FileNotFoundError(f"{self.location.path} holds no complete version")
         return self._scan(self._commit)
 
+    def stage(self, rows: DataFrame, file_format: str = "parquet") -> str:
+        """Write rows to a new version and return its name; it counts once a commit keeps it."""
+        version = f"v{next(self._unused_numbers):08d}"
+        options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
+        rows.write.save((self.location / version).path, file_format, **options)
+        return version
+
     def replace(
         self,
         rows: DataFrame,
@@ -69,13 +76,10 @@ class StoredTable:
     ) -> DataFrame:
         """Make ``rows`` the table's content and return it as read back from the files.
 
-        ``keep`` names current versions that stay part of the table. ``check`` sees the written
-        rows before anybody else can; if it raises, the table stays as it was.
+        ``keep`` names earlier versions whose rows belong to the table too. ``check`` sees the
+        written rows before anybody else can; if it raises, the table stays as it was.
         """
-        version = f"v{next(self._unused_numbers):08d}"
-        folder = self.location / version
-        options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-        rows.write.save(folder.path, file_format, **options)
+        version = self.stage(rows, file_format)
         commit = {
             "format": file_format,
             "versions": [*keep, version],
@@ -85,7 +89,7 @@ class StoredTable:
         written = self._scan(commit)
         if check is not None:
             check(written)
-        (folder / COMMIT_FILE).create_json(commit)
+        (self.location / version / COMMIT_FILE).create_json(commit)
         self._commit = commit
         return written
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reconkit.operators.joins import salted_lookup
+from reconkit.sources.scratch import materialize
 from reconkit.sources.stored_table import StoredTable
 
 LAYERS_PER_MERGE = 8
@@ -52,32 +53,33 @@ class UpsertTable:
         self._add_layer(layer, len(self._layers), batch_id, batches=1)
         while self._is_due_for_merge():
             kept = len(self._layers) - LAYERS_PER_MERGE
-            layers = self._layers[kept:]
-            merged = self._newest(self.spark.read.parquet(*self.stored.folders[kept:]), layers)
-            self._add_layer(merged, kept, batch_id, sum(layer["batches"] for layer in layers))
+            merged = self._newest(self.spark.read.parquet(*self.stored.folders[kept:]), kept)
+            self._add_layer(merged, kept, batch_id, self._batches_from(kept))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match the distinct rows of key columns ``among``."""
         if not self.stored.exists:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.stored.read()
-        if among is not None:
-            rows = salted_lookup(rows, among, among.columns, "left_semi", match_nulls=True)
-        return self._visible(self._newest(rows, self._layers))
+        return self._visible(self._newest(rows if among is None else _among(rows, among)))
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch wrote, be it in this run or before a restart."""
         return self._visible(self.stored.read().filter(F.col("_batch") == batch_id))
 
-    def written_before(self, batch_id: int) -> DataFrame:
-        """The rows that all earlier batches appended to a table without keys."""
-        rows = self._visible(self.stored.read().filter(F.col("_batch") < batch_id))
-        return rows if sum(layer["batches"] for layer in self._layers) > 1 else rows.limit(0)
+    def written_before(self, batch_id: int, among: DataFrame) -> DataFrame:
+        """The rows matching ``among`` that earlier batches appended to a table without keys."""
+        if self._batches_from(0) == 1:
+            return self.written_in(batch_id).limit(0)
+        return self._visible(_among(self.stored.read().filter(F.col("_batch") < batch_id), among))
 
     @property
     def _layers(self) -> list[dict[str, int]]:
         return self.stored.notes.get("layers", [])
 
+    def _batches_from(self, bottom: int) -> int:
+        return sum(layer["batches"] for layer in self._layers[bottom:])
+
     def _is_due_for_merge(self) -> bool:
         newest = self._layers[-LAYERS_PER_MERGE:]
         return len(newest) == LAYERS_PER_MERGE and newest[0]["batches"] <= newest[-1]["batches"]
@@ -87,12 +89,12 @@ class UpsertTable:
         notes = {"keys": self.keys, "layers": layers}
         self.stored.replace(rows, keep=self.stored.versions[:kept], notes=notes)
 
-    def _newest(self, rows: DataFrame, layers: Sequence[dict[str, int]]) -> DataFrame:
-        """Drop replaced rows. Only the keys above the bottom layer, the largest, are gathered."""
-        if len(layers) == 1 or not self.keys:
+    def _newest(self, rows: DataFrame, bottom: int = 0) -> DataFrame:
+        """Drop replaced rows, gathering only the keys above the ``bottom`` layer, the largest."""
+        if bottom == len(self._layers) - 1 or not self.keys:
             return rows
         rewritten = (
-            rows.filter(F.col("_batch") > layers[0]["last_batch"])
+            rows.filter(F.col("_batch") > self._layers[bottom]["last_batch"])
             .groupBy(*self.keys)
             .agg(F.max("_batch").alias("_newest"))
         )
@@ -102,3 +104,14 @@ class UpsertTable:
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.filter(~F.col("_deleted")).select(self.schema.names)
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with one of the ``wanted`` keys.
+
+    Ids rise with time, so their range lets the scan skip the files of all but recent batches.
+    """
+    wanted, leading = materialize(wanted), F.col(wanted.columns[0])
+    lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
+    in_range = rows.filter(leading.between(lowest, highest) | leading.isNull())
+    return salted_lookup(in_range, wanted, wanted.columns, "left_semi", match_nulls=True)

@@ -35,7 +35,12 @@ def stream_trade_churn(
     pace: Pace = CATCH_UP,
     threshold: int = CHURN_THRESHOLD,
 ) -> DataFrame:
-    """Keep ``alerts`` on trades with too many versions: since when, and their latest state."""
+    """Raise and update ``alerts`` on trades with more than ``threshold`` versions as those arrive.
+
+    An alert has the time of the version that crossed the threshold and the trade's latest state.
+    Both go by the versions' own times, so a late version can move the first but never set back the
+    second.
+    """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     summaries = runner.table("summaries", _SUMMARIES, KEY)
     alerts = runner.table("alerts", _ALERTS, KEY)

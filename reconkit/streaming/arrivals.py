@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled, first_label
-from reconkit.operators.joins import rows_found_in, rows_not_in
+from reconkit.operators.joins import rows_found_in, rows_not_in, salted_lookup
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.operators.skew import repeat_rows
 from reconkit.sources.inputs import SOURCE_SYSTEM, SYSTEMS, TARGET_SYSTEM
@@ -43,8 +43,8 @@ def stream_reconcile_arrivals(
     def apply(batch: DataFrame, batch_id: int) -> None:
         loads.write(batch, batch_id)
         arrived = _in_cells(loads.written_in(batch_id))
-        earlier = _in_cells(loads.written_before(batch_id))
-        touched = rows_found_in(earlier, arrived, _CELL)
+        earlier = loads.written_before(batch_id, among=arrived.select("trade_id").distinct())
+        touched = rows_found_in(_in_cells(earlier), arrived, _CELL)
         outcomes.write(_outcomes(arrived.unionByName(materialize(touched))), batch_id)
 
     runner.run_batches(feed.filter(filled("trade_id", "loaded_at")), apply)
@@ -71,7 +71,7 @@ def _outcomes(loads: DataFrame) -> DataFrame:
     counted = received.groupBy(received.columns).agg(F.count("*").alias("copies"))
     sent_at = F.col("oracle_loaded_at")
     in_time = F.col("sqlserver_loaded_at").between(sent_at, sent_at + F.expr("INTERVAL 24 HOURS"))
-    pairs = materialize(sent.join(counted, _CELL).filter(in_time))
+    pairs = materialize(salted_lookup(sent, counted, _CELL, "inner").filter(in_time))
     verdict = first_label(
         MISMATCH=F.col("oracle_amount") != F.col("sqlserver_amount"), otherwise="ARRIVED"
     )

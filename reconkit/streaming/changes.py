@@ -54,9 +54,11 @@ def stream_scd2_history(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changes.write(batch, batch_id)
-        arrived = changes.written_in(batch_id).groupBy(*KEY).agg(F.min("valid_from").alias("since"))
+        new = changes.written_in(batch_id)
+        arrived = new.groupBy(*KEY).agg(F.min("valid_from").alias("since"))
         starts = materialize(_rebuild_starts(arrived, history.read(among=arrived.select(KEY))))
-        recent = salted_lookup(changes.read(), starts, KEY, "inner").filter("valid_from >= since")
+        known = new.unionByName(changes.written_before(batch_id, among=starts.select(KEY)))
+        recent = salted_lookup(known, starts, KEY, "inner").filter("valid_from >= since")
         history.write(_versions(recent.drop("since")), batch_id, deleted=~F.col("opens"))
 
     runner.run_batches(feed.filter(filled(*KEY, "valid_from")), apply)

@@ -27,7 +27,11 @@ _POSITIONS = """
 def stream_dedupe_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a copy of the target, ``trades``, with each trade's first load and its load count."""
+    """Keep ``trades``, a copy of the target with one row per id, while loads go on arriving.
+
+    The row is the trade's first load, even if that arrives after a reload, and ``load_count``
+    counts them all. Rows without an id are left out.
+    """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     loads = runner.feed("sqlserver_trades").filter(filled(*KEY))
     trades = keep_first(loads, KEY, "loaded_at", count_as="load_count")
@@ -41,7 +45,10 @@ def stream_net_positions(
     pace: Pace = CATCH_UP,
     limit: Decimal = POSITION_LIMIT,
 ) -> DataFrame:
-    """Keep net ``positions`` and limit flags per commodity up to date, ignoring resent rows."""
+    """Keep the net ``positions`` per commodity code current, in money and in lots.
+
+    A row that is sent again, equal in every column, counts once however much later it comes.
+    """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     table = runner.table("positions", _POSITIONS, CODE)
 
@@ -77,7 +84,11 @@ def _sightings(rows: DataFrame) -> DataFrame:
 def stream_hourly_load_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``hourly_loads`` up to date: rows, amounts, missing values and unknown commodities."""
+    """Keep ``hourly_loads``, a view of the running migration's volume and faults.
+
+    One row per clock hour of the target's load times, with its rows, their amount, and how many
+    lack an id, amount or date or have an unknown commodity. A late row corrects its hour.
+    """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     loads = runner.feed("sqlserver_trades").filter(filled("loaded_at"))
     hours = (

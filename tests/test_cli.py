@@ -1,6 +1,7 @@
 """The command line passes options on to the jobs and tells a scheduler how they went."""
 
 import logging
+from datetime import date
 
 import pytest
 
@@ -41,6 +42,15 @@ def test_options_reach_the_job(spark, run, output_dir):
     assert outputs.read("trades").count() == 6
 
 
+def test_business_day_must_be_given(spark, run, output_dir):
+    with pytest.raises(SystemExit, match="2"):
+        run("scd2_merge")
+    started_on = date.today()
+    run("scd2_merge", "--as-of", "today")
+    history = Outputs(spark, output_dir).read("history")
+    assert started_on <= values_of(history, "valid_from")[-1] <= date.today()
+
+
 def test_failed_check_sets_the_exit_status_only_if_asked_to(run):
     assert run("validate_row_counts", "--tables", "trades") == 0
     assert run("validate_row_counts", "--tables", "trades", "--strict") == cli.EXIT_FAILED_CHECK

@@ -23,7 +23,7 @@ TEXTS = [None, "long " * 50_000, *("".join(pieces) for pieces in product(PIECES,
 def deliver(spark, tmp_path):
     def write(name: str, *lines: str) -> Inputs:
         path = tmp_path / f"{name}.csv"
-        path.parent.mkdir(exist_ok=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
         return Inputs(spark, tmp_path)
 
@@ -85,7 +85,8 @@ def test_each_system_may_deliver_into_its_own_folder(spark, deliver, tmp_path):
     header = "counterparty,legal_name,country,parent_counterparty"
     deliver("oracle/counterparties", header, "F1,Métaux,XA,", "F2,Erz,XB,F1")
     deliver("sqlserver/counterparties", header, "F1,M?taux,XA,", "F2,Erz,XB,F1")
-    deliver("oracle/brokers", "code", "B1", "B2")
+    deliver("oracle/brokers/first", "code", "B1")
+    deliver("oracle/brokers/second", "code", "B2")
     deliver("sqlserver/brokers", "code", "B1")
     tables = ["counterparties", "brokers"]
     assert rows_of(validate_row_counts(spark, tmp_path, tables=tables)) == [

@@ -100,6 +100,15 @@ def test_merging_the_same_batch_again_changes_nothing(spark, tables, output_dir)
     assert bag(Outputs(spark, output_dir).read("without_id")) == bag(without_id) != {}
 
 
+def test_merge_does_not_rewrite_rows_that_earlier_merges_closed(spark, tables, output_dir):
+    def files_of_closed_rows(history) -> set[str]:
+        closed = history.filter("NOT is_current").select("_metadata.file_path")
+        return set(values_of(closed, "file_path"))
+
+    first = files_of_closed_rows(scd2_merge(spark, tables, output_dir))
+    assert files_of_closed_rows(scd2_merge(spark, tables, output_dir)) == first != set()
+
+
 def test_stopped_merge_leaves_the_old_history(spark, tmp_path, output_dir, stopper):
     tables = write_tables(tmp_path, new_trades=[change(1, "1.00", day=8)])
     before = bag(scd2_merge(spark, tables, output_dir, date(2024, 1, 8)))
