@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import filled, first_label
 from reconkit.operators.dedupe import further_copies
 from reconkit.operators.reconcile import first_rows
@@ -30,7 +31,7 @@ def repair(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -
     """
     compared = materialize(first_rows(source, target, keys, by))
     source_row, target_row = F.col("source_first"), F.col("target_first")
-    agree = source_row.dropFields(by) == target_row.dropFields(by)
+    agree = _first_rows_agree(by)
 
     def unpack(row: Column) -> list[Column]:
         return [F.col(name) if name in keys else row[name].alias(name) for name in source.columns]
@@ -55,3 +56,18 @@ def repair(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -
         ]
     )
     return Repair(repaired, quarantined)
+
+
+def require_repaired(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -> None:
+    """Raise ``DataCheckError``, with a few keys as examples, if ``repair`` would change any row."""
+    faulty = first_rows(source, target, keys, by).filter(
+        (F.col("target_rows") > 1) | ~_first_rows_agree(by)
+    )
+    without_key = target.filter(~filled(*keys))
+    examples = faulty.select(*keys).unionByName(without_key.select(*keys)).take(5)
+    if examples:
+        raise DataCheckError(f"the repaired table differs from the source at {examples}")
+
+
+def _first_rows_agree(by: str) -> Column:
+    return F.equal_null(F.col("source_first").dropFields(by), F.col("target_first").dropFields(by))

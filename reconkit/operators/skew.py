@@ -13,6 +13,7 @@ from reconkit.sources.scratch import materialize
 LARGE_GROUP_SETTING = "spark.reconkit.largeGroupRows"
 _LARGE_GROUP_DEFAULT = "100000"
 _SAMPLED_PER_LARGE_GROUP = 400
+_BYTES_WORTH_A_TASK = 128 << 10
 
 PIECES = "_pieces"
 LANE = "_lane"
@@ -37,16 +38,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a few files before work that costs much more than a shuffle.
 
     Spark cannot divide a Parquet row group or a multi-line CSV file between tasks. Input that is
-    plentiful enough to occupy every core anyway is left as it is.
+    plentiful enough to occupy every core anyway is left as it is. A stream is judged by ``files``,
+    a batch scan of its folder.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_large = estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes()
-    return rows if is_large or len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    spark, files = rows.sparkSession, rows if files is None else files
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(files)
+    parts = min(cores, size // _BYTES_WORTH_A_TASK)
+    is_plentiful = size >= cores * spark._jconf.filesMaxPartitionBytes()
+    return rows if is_plentiful or len(files.inputFiles()) >= parts else rows.repartition(parts)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reconkit.functions.conditions import filled, pass_or_fail
 from reconkit.functions.text_values import as_text
@@ -68,26 +69,21 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame, key: str) ->
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and extremes of every column, from one scan.
+    """Nulls, exact distinct values and extremes of every column.
 
-    One grouping set per column yields the distinct values of all columns together. A column is
-    null in every set but its own, so plain aggregates then see just its own values.
+    Each column is scanned and counted by value on its own. That reads every byte of a Parquet table
+    once, and shuffles nothing wider than a single value.
     """
-    distinct_values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
-        F.count("*").alias("_rows"), (F.grouping(rows.columns[0]) == 0).alias("_in_first_set")
-    )
-    row_count = F.zeroifnull(F.sum(F.when(F.col("_in_first_set"), F.col("_rows"))))
-    profiles = []
-    for field in rows.schema:
-        filled_rows = F.zeroifnull(F.sum(F.when(filled(field.name), F.col("_rows"))))
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                row_count.alias("row_count"),
-                (row_count - filled_rows).alias("null_count"),
-                F.count(field.name).alias("distinct_count"),
-                as_text(F.min(field.name), field.dataType).alias("min_value"),
-                as_text(F.max(field.name), field.dataType).alias("max_value"),
-            )
+
+    def of_column(field: StructField) -> DataFrame:
+        values = rows.groupBy(F.col(field.name).alias("value")).count()
+        figures = values.agg(
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            as_text(F.min("value"), field.dataType).alias("min_value"),
+            as_text(F.max("value"), field.dataType).alias("max_value"),
         )
-    return distinct_values.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))
+        return labelled(figures, column_name=field.name)
+
+    return union_all(map(of_column, rows.schema))

@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
-from reconkit.functions.conditions import filled
 from reconkit.functions.money import total
-from reconkit.operators.dedupe import keep_first
-from reconkit.operators.repair import repair
-from reconkit.operators.validation import TablePair, compare_content
+from reconkit.operators.repair import repair, require_repaired
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.scratch import scratch_scope
@@ -39,17 +36,15 @@ def repair_target_trades(
     source, target = Inputs(spark, data_dir).pair()
     table = outputs.table("trades")
     stored = table.read() if table.exists else table.replace(target)
+    with scratch_scope(), background_actions(spark) as start:
+        repaired, quarantined = repair(source, stored, KEY, "loaded_at")
+        quarantine = start(outputs.table(f"quarantine/{table.versions[-1]}").replace, quarantined)
 
-    def require_reconciled(written: DataFrame) -> None:
-        expected = keep_first(source.filter(filled(*KEY)), KEY, "loaded_at")
-        result = compare_content([TablePair("trades", expected, written)], {"loaded_at"}).first()
-        if result.status != "PASS":
-            raise DataCheckError(f"the repaired table differs from the source: {result.asDict()}")
+        def before_commit(written: DataFrame) -> None:
+            require_repaired(source, written, KEY, "loaded_at")
+            quarantine.result()
 
-    with scratch_scope():
-        repaired, quarantined = repair(source, stored, KEY, "loaded_at")
-        outputs.table(f"quarantine/{table.versions[-1]}").replace(quarantined)
-        return table.replace(repaired, check=require_reconciled)
+        return table.replace(repaired, check=before_commit)
 
 
 def migrate_trades_resumable(

@@ -199,9 +199,8 @@ def _store_merged(
     already_closed = table.versions[:-1]
     rewritten = history.filter("is_current") if already_closed else history
     merged = TRADES.merge_actions(rewritten, opened).drop("merge_action")
-    newly_closed = table.stage(merged.filter("is_current IS NOT TRUE"))
-    keep = [*already_closed, newly_closed]
-    return table.replace(merged.filter("is_current"), keep=keep, notes=notes)
+    newly_closed, current = merged.filter("is_current IS NOT TRUE"), merged.filter("is_current")
+    return table.replace(newly_closed, current, keep=already_closed, notes=notes)
 
 
 def _planned_actions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

@@ -16,7 +16,6 @@ from reconkit.operators.validation import TablePair
 from reconkit.plans.naming import with_system_names
 from reconkit.sources.inputs import MIGRATED_TABLES, SYSTEMS, Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope
 
 LOG = logging.getLogger(__name__)
 
@@ -133,12 +132,11 @@ def quality_rule_report(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     rules = rules or trade_rules(inputs.table("commodity_ref"))
-    passes = F.size("failed_rules") == 0
-    with scratch_scope(), background_actions(spark) as start:
-        checked = materialize(quality.with_failed_rules(inputs.source(), rules))
-        start(outputs.table("quarantine").replace, checked.filter(~passes))
-        start(outputs.table("passed").replace, checked.filter(passes).drop("failed_rules"))
-        return outputs.write_report("report", quality.rule_report(checked, list(rules)))
+    passing, failing = quality.apply_rules(inputs.source(), rules)
+    with background_actions(spark) as start:
+        quarantine = start(outputs.table("quarantine").replace, failing)
+        stored = quality.Verdicts(outputs.table("passed").replace(passing), quarantine.result())
+    return outputs.write_report("report", quality.rule_report(stored, list(rules)))
 
 
 def _pairs(

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reconkit.background import background_actions
 from reconkit.sources import csv_files
 from reconkit.sources.location import Location
 
@@ -58,38 +59,39 @@ class StoredTable:
             raise FileNotFoundError(f"{self.location.path} holds no complete version")
         return self._scan(self._commit)
 
-    def stage(self, rows: DataFrame, file_format: str = "parquet") -> str:
-        """Write rows to a new version and return its name; it counts once a commit keeps it."""
-        version = f"v{next(self._unused_numbers):08d}"
-        options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-        rows.write.save((self.location / version).path, file_format, **options)
-        return version
-
     def replace(
         self,
-        rows: DataFrame,
-        *,
+        *parts: DataFrame,
         file_format: str = "parquet",
         notes: Mapping[str, Any] | None = None,
         keep: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the table's content and return it as read back from the files.
+        """Make ``parts``, each in a version of its own, the table's content and read that back.
 
-        ``keep`` names earlier versions whose rows belong to the table too. ``check`` sees the
-        written rows before anybody else can; if it raises, the table stays as it was.
+        ``keep`` names current versions that stay part of the table. ``check`` sees the written
+        rows before anybody else can; if it raises, the table stays as it was.
         """
-        version = self.stage(rows, file_format)
+        versions = [f"v{next(self._unused_numbers):08d}" for _ in parts]
+        options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
+
+        def save(rows: DataFrame, version: str) -> None:
+            rows.write.save((self.location / version).path, file_format, **options)
+
+        with background_actions(self.location.spark) as start:
+            for rows, version in zip(parts[:-1], versions):
+                start(save, rows, version)
+            save(parts[-1], versions[-1])
         commit = {
             "format": file_format,
-            "versions": [*keep, version],
-            "schema": rows.schema.jsonValue(),
+            "versions": [*keep, *versions],
+            "schema": parts[0].schema.jsonValue(),
             "notes": dict(notes or {}),
         }
         written = self._scan(commit)
         if check is not None:
             check(written)
-        (self.location / version / COMMIT_FILE).create_json(commit)
+        (self.location / versions[-1] / COMMIT_FILE).create_json(commit)
         self._commit = commit
         return written
 

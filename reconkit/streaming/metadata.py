@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.operators import metadata
+from reconkit.operators.skew import on_all_cores
 from reconkit.sources.schemas import METADATA_FIELDS
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
@@ -12,9 +13,13 @@ from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 def stream_flatten_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each row once to ``flattened``, and to ``issues`` too if it has no counterparty."""
+    """Append each row once to ``flattened``, and to ``issues`` too if it has no counterparty.
+
+    The columns are those of ``flatten_trade_metadata``, and no damaged document stops the stream.
+    """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
-    rows = metadata.flatten_json(runner.feed("trades_with_json"), "metadata_json", METADATA_FIELDS)
+    feed = on_all_cores(runner.feed("trades_with_json"), runner.inputs.table("trades_with_json"))
+    rows = metadata.flatten_json(feed, "metadata_json", METADATA_FIELDS)
     rows = metadata.flag_missing(rows, "counterparty")
     flattened = runner.append(rows, "flattened")
     # The second stream follows the first one's output, so no document is parsed twice.

@@ -199,7 +199,8 @@ class _Draw(random.Random):
             is_resent = name in last_sent and self.random() < 0.5
             lines = dict(last_sent[name]) if is_resent else self.file()
             if self.random() < 0.2:
-                lines[max(lines) + self.randint(0, 1)] = lines.pop(max(lines)).swapcase()
+                last = max(lines)
+                lines[last + self.randint(0, 1)] = lines.pop(last).swapcase()
             last_sent[name] = lines
             delivered_at = datetime(2024, 1, 1) + timedelta(hours=file_id // 3)
             rows += [(file_id, name, delivered_at, *line) for line in lines.items()]
