@@ -13,7 +13,7 @@ from reconkit.functions.conditions import differs
 from reconkit.functions.times import seconds_between
 from reconkit.operators.joins import lookup
 from reconkit.operators.reconcile import first_rows
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 COMPARED_FIELDS = [
     "trade_ref",

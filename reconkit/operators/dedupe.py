@@ -16,7 +16,7 @@ from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import differs
 from reconkit.operators.joins import salted_lookup
 from reconkit.operators.skew import repeat_rows
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 OCCURRENCES = "occurrence_count"
 

@@ -17,9 +17,9 @@ from reconkit.operators.ordering import running_totals
 from reconkit.operators.periods import daily_book
 from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks, is_broken
 from reconkit.operators.statistics import percentiles
-from reconkit.sources.scratch import materialize
+from reconkit.schemas import KEY
+from reconkit.scratch import materialize
 
-KEY = ["trade_id"]
 DEAL_TERMS = ["commodity_code", "direction", "desk_id", "trade_date"]
 
 

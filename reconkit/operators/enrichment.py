@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from reconkit.functions.money import in_lots
 from reconkit.operators.dedupe import require_unique
 from reconkit.operators.joins import salted_lookup
-
-CODE = ["commodity_code"]
+from reconkit.schemas import CODE
 
 
 def checked_commodities(commodities: DataFrame) -> DataFrame:

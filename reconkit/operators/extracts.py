@@ -28,7 +28,7 @@ from reconkit.operators.joins import rows_found_in, salted_lookup
 from reconkit.operators.ordering import with_neighbours
 from reconkit.operators.shaping import with_costly_column
 from reconkit.operators.skew import on_all_cores
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 FILE = ["file_id"]
 

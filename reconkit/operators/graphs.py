@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reconkit.operators.joins import lookup
 from reconkit.operators.shaping import union_all
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 # The jumps of a pass share one shuffle of all nodes, and three of them quadruple a node's reach.
 _JUMPS_PER_PASS = 3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import all_of
 from reconkit.operators.skew import PIECES, fits_broadcast, hot_keys
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 Measure = tuple[Callable[[Column], Column], Column]
 

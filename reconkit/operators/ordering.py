@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reconkit.operators.joins import lookup
 from reconkit.operators.skew import hot_keys, large_group_rows, shuffle_partitions
-from reconkit.sources.scratch import checkpoint, materialize
+from reconkit.scratch import checkpoint, materialize
 
 # Spark pads the numbers in file names to five digits; any more files would not sort by name.
 _MOST_SORTED_FILES = 100_000

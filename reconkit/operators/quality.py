@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reconkit.functions.conditions import pass_or_fail
 from reconkit.operators.dedupe import key_counts, repeated
 from reconkit.operators.joins import flag_found, salted_lookup
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 # A rule takes the rows being checked, the untouched table and a column name. It returns the rows
 # with that column added, true where a row fails.

@@ -13,7 +13,7 @@ from reconkit.functions.conditions import filled, first_label
 from reconkit.operators.dedupe import further_copies
 from reconkit.operators.reconcile import first_rows
 from reconkit.operators.shaping import union_all
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 
 class Repair(NamedTuple):

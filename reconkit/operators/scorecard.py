@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reconkit.operators.joins import lookup
 from reconkit.operators.ordering import running_totals
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 # Keeps the odds finite where a feature separates the labels perfectly.
 _RATE_MARGIN = 1e-12

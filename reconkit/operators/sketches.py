@@ -11,7 +11,7 @@ from reconkit.functions.conditions import filled
 from reconkit.functions.money import MONEY
 from reconkit.operators.joins import salted_lookup, side_by_side
 from reconkit.operators.skew import LANE, with_lane
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 # 2 ** 14 registers give HyperLogLog a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 # A group with no more rows than this session setting says is left to one task.
 LARGE_GROUP_SETTING = "spark.reconkit.largeGroupRows"

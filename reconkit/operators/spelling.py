@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reconkit.functions.conditions import filled
 from reconkit.operators.dedupe import rows_of_repeated_keys
 from reconkit.operators.joins import salted_lookup
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 _ZONES_PER_NAME = 4
 _LONGEST_PLAIN_PATTERN = 64

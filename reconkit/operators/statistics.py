@@ -11,7 +11,7 @@ from reconkit.functions.conditions import filled
 from reconkit.operators.joins import salted_lookup
 from reconkit.operators.ordering import running_totals
 from reconkit.operators.skew import LANE, with_lane
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 
 _SKETCH_ACCURACY = 2000
 # Four times the error in rank that a sketch of that accuracy guarantees not to exceed.

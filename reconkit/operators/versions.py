@@ -15,8 +15,8 @@ from reconkit.functions.conditions import differs, filled, first_label
 from reconkit.functions.times import seconds_between
 from reconkit.operators.dedupe import keep_last, sortable_row
 from reconkit.operators.ordering import with_neighbours
+from reconkit.schemas import KEY
 
-KEY = ["trade_id"]
 VERSION_ORDER = ["updated_at", "trade_ref", "amount", "status"]
 
 # A trade with more versions than this is heavily amended.

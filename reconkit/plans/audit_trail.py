@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reconkit.operators import versions
 from reconkit.operators.dedupe import keep_last
 from reconkit.operators.ordering import sorted_and_numbered
+from reconkit.schemas import KEY
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
@@ -65,7 +66,7 @@ def reconcile_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each trade's last extracted row is compared with its latest version in amount and status.
     """
-    trades = keep_last(Inputs(spark, data_dir).source(), versions.KEY, "loaded_at")
+    trades = keep_last(Inputs(spark, data_dir).source(), KEY, "loaded_at")
     return versions.audit_disagreements(trades, _versions(spark, data_dir))
 
 
@@ -77,7 +78,7 @@ def export_sorted_history(
     The order is by trade, time and then the other values, nulls first. Read in name order, the
     files of ``history`` hold the rows in ``row_no`` order.
     """
-    order = [*versions.KEY, *versions.VERSION_ORDER]
+    order = [*KEY, *versions.VERSION_ORDER]
     numbered = sorted_and_numbered(_versions(spark, data_dir), order, "row_no")
     return Outputs(spark, output_dir).write_csv("history", numbered)
 

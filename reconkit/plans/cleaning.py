@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reconkit.background import background_actions
 from reconkit.operators import cleaning
 from reconkit.operators.spelling import nearest_names
+from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope
 
 
 def clean_legacy_extract(

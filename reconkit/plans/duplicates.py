@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.background import background_actions
 from reconkit.operators import dedupe
+from reconkit.schemas import KEY
+from reconkit.scratch import scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import scratch_scope
-
-KEY = ["trade_id"]
 
 
 def dedupe_target_loads(

@@ -15,13 +15,13 @@ from reconkit.operators.shaping import labelled, row_counts, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.reconciliation import reconcile_trades
 from reconkit.plans.validation import validate_row_counts
+from reconkit.schemas import KEY
+from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope
 
 LOG = logging.getLogger(__name__)
 
-KEY = ["trade_id"]
 ENRICHED_COLUMNS = [
     "trade_id",
     "trade_ref",

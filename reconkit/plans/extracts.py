@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.operators import extracts
+from reconkit.schemas import TRADES
+from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.schemas import TRADES
-from reconkit.sources.scratch import materialize, scratch_scope
 
 
 def load_extract_files(

@@ -12,9 +12,9 @@ from reconkit.operators.graphs import trace_roots
 from reconkit.operators.joins import flag_found_in_larger
 from reconkit.operators.shaping import row_counts, with_costly_column
 from reconkit.operators.skew import on_all_cores
+from reconkit.schemas import METADATA_FIELDS
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.schemas import METADATA_FIELDS
 
 
 def flatten_trade_metadata(

@@ -12,15 +12,14 @@ from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.functions.money import total
 from reconkit.operators.repair import repair, require_repaired
+from reconkit.schemas import KEY
+from reconkit.scratch import scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import scratch_scope
 from reconkit.sources.stored_table import StoredTable
 
 LOG = logging.getLogger(__name__)
 
-KEY = ["trade_id"]
-
 
 def repair_target_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -15,10 +15,10 @@ from reconkit.operators.dedupe import keep_first
 from reconkit.operators.joins import rows_not_in
 from reconkit.operators.shaping import row_counts
 from reconkit.plans.naming import with_system_names
+from reconkit.schemas import KEY
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
-KEY = ["trade_id"]
 ONE_CENT = Decimal("0.01")
 
 

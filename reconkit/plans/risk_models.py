@@ -14,11 +14,11 @@ from reconkit.operators.joins import lookup
 from reconkit.operators.reconcile import flag_breaks, is_broken
 from reconkit.operators.scorecard import fit_scorecard, model_quality
 from reconkit.operators.versions import CHURN_THRESHOLD
+from reconkit.schemas import KEY
+from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope
 
-KEY = ["trade_id"]
 SCORE_FROM = date(2023, 11, 1)
 
 

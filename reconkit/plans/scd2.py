@@ -14,9 +14,9 @@ from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import filled
 from reconkit.operators import periods
 from reconkit.operators.scd2 import TRADES
+from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope
 from reconkit.sources.stored_table import StoredTable
 
 # The business day of a run is a parameter and never the clock, so a rerun gives the same result.

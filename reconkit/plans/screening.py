@@ -12,11 +12,9 @@ from reconkit.operators.joins import flag_found_in_larger
 from reconkit.operators.sampling import digest_sample
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.plans.naming import with_system_names
+from reconkit.schemas import CODE, KEY
 from reconkit.sources.inputs import SYSTEMS, Inputs
 
-CODE = ["commodity_code"]
-KEY = ["trade_id"]
-
 # The columns in which one value may come to dominate, and the table of each.
 SKEW_PRONE_COLUMNS = {
     "trade_id": "trade_history",

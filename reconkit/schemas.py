@@ -89,6 +89,10 @@ SCHEMAS = {
     ),
 }
 
+# The columns that identify a trade and a commodity in every table.
+KEY = ["trade_id"]
+CODE = ["commodity_code"]
+
 # Tables whose CSV fields may hold line breaks. Spark cannot split such a file between tasks, so
 # a large one should be delivered as many files.
 MULTI_LINE_TABLES = {"trades_with_json", "dirty_trades"}

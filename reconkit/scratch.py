@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reconkit.sources.location import Location
+from reconkit.location import Location
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 

@@ -1 +1 @@
-"""Reading input tables, publishing outputs and keeping intermediate results."""
+"""Reading input tables and publishing outputs."""

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.location import Location
+from reconkit.schemas import MULTI_LINE_TABLES, OPTIONAL_COLUMNS, SCHEMAS
 from reconkit.sources import csv_files
-from reconkit.sources.location import Location
-from reconkit.sources.schemas import MULTI_LINE_TABLES, OPTIONAL_COLUMNS, SCHEMAS
 
 SOURCE_SYSTEM = "oracle"
 TARGET_SYSTEM = "sqlserver"

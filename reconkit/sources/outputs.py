@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reconkit.location import Location
 from reconkit.operators.shaping import union_all
-from reconkit.sources.location import Location
-from reconkit.sources.scratch import new_folder
+from reconkit.scratch import new_folder
 from reconkit.sources.stored_table import StoredTable
 from reconkit.sources.upsert_table import UpsertTable
 

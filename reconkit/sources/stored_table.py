@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reconkit.background import background_actions
+from reconkit.location import Location
 from reconkit.sources import csv_files
-from reconkit.sources.location import Location
 
 COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v\d{8}")

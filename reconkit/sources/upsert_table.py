@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reconkit.errors import DataCheckError
 from reconkit.operators.joins import salted_lookup
-from reconkit.sources.scratch import materialize
+from reconkit.scratch import materialize
 from reconkit.sources.stored_table import StoredTable
 
 LAYERS_PER_MERGE = 8
@@ -39,7 +40,13 @@ class UpsertTable:
         return cls(stored, stored.read().drop("_batch", "_deleted").schema, stored.notes["keys"])
 
     def has_batch(self, batch_id: int) -> bool:
-        return bool(self._layers) and batch_id <= self._layers[-1]["last_batch"]
+        """Whether the batch was applied before a restart, which can repeat only the last one."""
+        if not self._layers:
+            return False
+        last_batch = self._layers[-1]["last_batch"]
+        if batch_id < last_batch:
+            raise DataCheckError(f"{self.stored.location.path} is ahead of its stream's checkpoint")
+        return batch_id == last_batch
 
     def write(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
         """Apply a batch. A row for which ``deleted`` holds removes its key instead."""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled
 from reconkit.functions.times import floor_to_minutes, seconds_between
-from reconkit.operators.versions import CHURN_THRESHOLD, KEY, VERSION_ORDER
-from reconkit.sources.scratch import materialize
+from reconkit.operators.versions import CHURN_THRESHOLD, VERSION_ORDER
+from reconkit.schemas import KEY
+from reconkit.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
 _SUMMARIES = """

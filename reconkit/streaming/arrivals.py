@@ -15,8 +15,8 @@ from reconkit.functions.conditions import filled, first_label
 from reconkit.operators.joins import rows_found_in, rows_not_in, salted_lookup
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.operators.skew import repeat_rows
+from reconkit.scratch import materialize
 from reconkit.sources.inputs import SOURCE_SYSTEM, SYSTEMS, TARGET_SYSTEM
-from reconkit.sources.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
 # Outcomes are stored and replaced per trade and day of the source's load.

@@ -10,11 +10,10 @@ from reconkit.operators.dedupe import keep_last
 from reconkit.operators.joins import salted_lookup
 from reconkit.operators.ordering import with_neighbours
 from reconkit.operators.scd2 import TRADES
-from reconkit.sources.scratch import materialize
+from reconkit.schemas import KEY
+from reconkit.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
-KEY = list(TRADES.keys)
-
 _BEFORE_FIRST_BATCH = -1
 _HISTORY = """
     trade_id bigint, trade_ref string, amount decimal(18,2), status string, desk_id string,
@@ -27,15 +26,17 @@ def stream_upsert_trades(
 ) -> DataFrame:
     """Keep the latest state of all ``trades``, starting from the history table's current rows.
 
-    An older change that arrives late never overwrites a newer one.
+    A change replaces all of a trade's values, with nulls too, but one that arrives late never
+    overwrites a newer one. ``received_at`` is null for a trade that the feed has not touched.
     """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     latest = keep_last(runner.feed("new_trades").filter(filled(*KEY)), KEY, "received_at")
     trades = runner.table("trades", latest.schema, KEY)
-    current = runner.inputs.table("current_trades").filter("is_current")
-    starting = keep_last(current.drop("is_current", "valid_to"), KEY, "valid_from")
-    never_received = F.lit(None).cast("timestamp_ntz")
-    trades.write(starting.withColumn("received_at", never_received), _BEFORE_FIRST_BATCH)
+    if not trades.stored.exists:
+        current = runner.inputs.table("current_trades").filter("is_current")
+        starting = keep_last(current.drop("is_current", "valid_to"), KEY, "valid_from")
+        never_received = F.lit(None).cast("timestamp_ntz")
+        trades.write(starting.withColumn("received_at", never_received), _BEFORE_FIRST_BATCH)
     return runner.run_aggregate(latest, trades)
 
 

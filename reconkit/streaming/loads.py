@@ -11,13 +11,12 @@ from reconkit.functions.conditions import filled
 from reconkit.functions.money import signed_amount, total, total_in_lots
 from reconkit.functions.times import floor_to_minutes
 from reconkit.operators.dedupe import keep_first
-from reconkit.operators.enrichment import CODE, with_commodity
+from reconkit.operators.enrichment import with_commodity
 from reconkit.operators.positions import POSITION_LIMIT, limit_status
-from reconkit.sources.scratch import materialize
+from reconkit.schemas import CODE, KEY
+from reconkit.scratch import materialize
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
-KEY = ["trade_id"]
-
 _POSITIONS = """
     commodity_code string, commodity_name string, row_count bigint,
     net_position decimal(38,2), net_lots decimal(38,2), status string

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.operators import metadata
 from reconkit.operators.skew import on_all_cores
-from reconkit.sources.schemas import METADATA_FIELDS
+from reconkit.schemas import METADATA_FIELDS
 from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
 

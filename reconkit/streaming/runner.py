@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reconkit.scratch import scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import scratch_scope
 from reconkit.sources.upsert_table import UpsertTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"

@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from reconkit.sources.schemas import TRADES
+from reconkit.schemas import TRADES
 
 HOT_ID = 7
 IDS = [-(2**63), -70000, -17, -16, -1, *range(0, 90), 4096, 65535, 65536, 2**40, 2**63 - 1]

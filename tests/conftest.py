@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from reconkit.location import Location
 from reconkit.session import build_session
-from reconkit.sources.location import Location
 from tests.awkward_tables import awkward_tables
 from tests.stopping import Stopper
 from tests.support import write_tables

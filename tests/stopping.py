@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.errors import StreamingQueryException
 
-from reconkit.sources.location import Location
+from reconkit.location import Location
 
 
 class StoppedByTest(Exception):

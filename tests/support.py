@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from reconkit import catalog
 from reconkit.operators.skew import LARGE_GROUP_SETTING
+from reconkit.schemas import SCHEMAS
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.schemas import SCHEMAS
 
 # Settings under which small tables take the paths of large ones: shuffled joins and many slices.
 AS_IF_LARGE = {

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.operators.dedupe import require_unique
+from reconkit.scratch import materialize, scratch_scope, shared_folder
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.scratch import materialize, scratch_scope, shared_folder
 from reconkit.sources.upsert_table import LAYERS_PER_MERGE, UpsertTable
 from tests.support import bag, frame, values_of
 

@@ -9,12 +9,14 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reconkit import catalog
 from reconkit.sources.outputs import Outputs
 from reconkit.streaming.amendments import stream_amendment_sessions
 from reconkit.streaming.arrivals import stream_reconcile_arrivals
 from reconkit.streaming.changes import stream_scd2_history
+from reconkit.streaming.loads import stream_dedupe_loads
 from reconkit.streaming.metadata import stream_flatten_metadata
 from reconkit.streaming.runner import Pace
 from tests.awkward_tables import awkward_tables
@@ -64,6 +66,14 @@ def test_stops_before_and_after_commits(spark, data_dirs, tmp_path_factory, stop
     assert_matches_sql(run(), name, tables)
 
 
+def test_stream_that_lost_its_checkpoint_refuses_to_skip_rows(spark, data_dirs, output_dir):
+    run = partial(stream_dedupe_loads, spark, data_dirs["awkward"], output_dir, FILE_BY_FILE)
+    run()
+    Path(output_dir, "progress").rename(Path(output_dir, "mislaid"))
+    with pytest.raises(StreamingQueryException, match="ahead of its stream's checkpoint"):
+        run()
+
+
 def test_replayed_batch_is_not_flattened_twice(spark, data_dirs, output_dir):
     tables = data_dirs["awkward"]
     stream_flatten_metadata(spark, tables, output_dir, FILE_BY_FILE)

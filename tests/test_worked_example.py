@@ -18,8 +18,8 @@ from reconkit.plans.positions import net_positions
 from reconkit.plans.reconciliation import reconcile_trades
 from reconkit.plans.scd2 import scd2_merge
 from reconkit.plans.validation import validate_row_counts
+from reconkit.schemas import METADATA_FIELDS, TRADES
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.schemas import METADATA_FIELDS, TRADES
 from reconkit.streaming.loads import stream_dedupe_loads
 from tests.support import bag, csv_files, rows_of, values_of
 from tests.worked_example import METADATA, write_example

@@ -10,7 +10,7 @@ import csv
 import json
 from pathlib import Path
 
-from reconkit.sources.schemas import SCHEMAS
+from reconkit.schemas import SCHEMAS
 
 DAY = "2024-01-15"
 
