@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
+def instant(moment: datetime) -> Column:
+    """A literal time. Passed as text, it is not shifted by the machine's or the session's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, with their fraction."""
     return (end - start).cast(DecimalType(18, 6))
@@ -17,3 +24,8 @@ def floor_to_minutes(time: Column, minutes: int) -> Column:
     minute_of_day = F.hour(time) * 60 + F.minute(time)
     midnight = time.cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+
+
+def year_and_month(day: Column) -> Column:
+    """A date as ``yyyy-MM``. ``date_format`` would first convert it to the session's zone."""
+    return F.substring_index(day.cast("string"), "-", 2)

@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, LongType
 
-from reconkit.functions.conditions import filled
+from reconkit.functions.conditions import filled, first_label
 from reconkit.functions.text_values import (
     has_text,
     iso_date_text,
@@ -16,7 +16,10 @@ from reconkit.functions.text_values import (
     read_amount,
     read_strictly,
 )
+from reconkit.operators.joins import salted_lookup
 from reconkit.operators.shaping import with_costly_column
+from reconkit.operators.spelling import nearest_names
+from reconkit.scratch import materialize
 
 COPIES = "_copies"
 
@@ -83,6 +86,47 @@ def recover_values(extract: DataFrame) -> DataFrame:
     return typed.withColumn("is_usable", filled("amount", "trade_date"))
 
 
+def match_commodities(extract: DataFrame, commodities: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``spelling`` of a commodity, its ``row_count``, and the nearest name's ``code``.
+
+    The code and its ``distance`` are null if no known name lies within ``max_edits``.
+    """
+    names = commodities.select(
+        _spelling("commodity_name").alias("name"), F.col("commodity_code").alias("code")
+    )
+    spellings = materialize(
+        extract.groupBy(_spelling("commodity").alias("spelling"))
+        .agg(F.count("*").alias("row_count"))
+        .filter(F.col("spelling") != "")
+    )
+    return spellings.join(nearest_names(spellings, names, max_edits), "spelling", "left")
+
+
+def convert_legacy(extract: DataFrame, commodities: DataFrame, max_edits: int) -> DataFrame:
+    """``recover_values`` with a typed id, a commodity code and the ``reason`` if any is lacking."""
+    matches = match_commodities(extract, commodities, max_edits).filter(filled("code"))
+    codes = matches.selectExpr("spelling", "code AS commodity_code", "distance AS name_edits")
+    rows = recover_values(extract).withColumns(
+        {
+            "id_text": F.col("trade_id"),
+            "trade_id": read_strictly(F.trim("trade_id"), LongType()),
+            "spelling": _spelling("commodity"),
+        }
+    )
+    reason = first_label(
+        INVALID_ID=F.isnull("trade_id"),
+        INVALID_AMOUNT=F.isnull("amount"),
+        INVALID_DATE=F.isnull("trade_date"),
+        UNKNOWN_COMMODITY=F.isnull("commodity_code"),
+    )
+    coded = salted_lookup(rows, materialize(codes), ["spelling"])
+    return coded.withColumn("reason", reason).drop("spelling", "is_usable")
+
+
+def _spelling(name: str) -> Column:
+    return F.upper(F.trim(name))
+
+
 def clean_trades(trades: DataFrame) -> DataFrame:
     """Typed trades without exact repeats or missing amounts and dates, with upper-case names."""
     complete = trades.filter(filled("amount", "trade_date")).distinct()

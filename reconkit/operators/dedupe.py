@@ -8,6 +8,7 @@ row per task, and the rows can be counted in the same pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ from reconkit.scratch import materialize
 OCCURRENCES = "occurrence_count"
 
 
+class Deduplicated(NamedTuple):
+    """The ``kept`` and ``removed`` rows are exactly the input; ``repeats`` are the doubled keys."""
+
+    kept: DataFrame
+    removed: DataFrame
+    repeats: DataFrame
+
+
 def sortable_row(
     rows: DataFrame, keys: Sequence[str], by: str, columns: Sequence[str] | None = None
 ) -> Column:
@@ -86,36 +95,51 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(OCCURRENCES))
 
 
-def repeated(counted: DataFrame) -> DataFrame:
-    """Those of the counted keys that occur more than once."""
-    return counted.filter(F.col(OCCURRENCES) > 1)
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their ``occurrence_count``."""
+    return key_counts(rows, keys).filter(F.col(OCCURRENCES) > 1)
 
 
 def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the keys that repeat, which a first pass finds from the key columns alone."""
-    repeats = materialize(repeated(key_counts(rows, keys)).select(*keys))
+    repeats = materialize(repeated_keys(rows, keys).select(*keys))
     return salted_lookup(rows, repeats, keys, "left_semi", match_nulls=True)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str], description: str) -> None:
     """Raise ``DataCheckError``, with a few examples, if any key repeats."""
-    examples = [row.asDict() for row in repeated(key_counts(rows, keys)).take(5)]
+    examples = [row.asDict() for row in repeated_keys(rows, keys).take(5)]
     if examples:
         raise DataCheckError(f"{description} repeats {', '.join(keys)}: {examples}")
 
 
-def dedupe_figures(counted: DataFrame) -> DataFrame:
-    """One row that sums up, from the count of each key, what keeping one row per key does."""
-    original_rows = F.zeroifnull(F.sum(OCCURRENCES))
-    return counted.agg(
+def dedupe_figures(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """One row that sums up what keeping one row per key does, given the ``repeated_keys``."""
+    original_rows, removed = F.count("_row"), F.zeroifnull(F.sum(F.col(OCCURRENCES) - 1))
+    both = rows.select(F.lit(1).alias("_row")).unionByName(repeats, allowMissingColumns=True)
+    return both.agg(
         original_rows.alias("original_rows"),
-        F.count("*").alias("deduped_rows"),
-        (original_rows - F.count("*")).alias("removed_rows"),
-        F.count_if(F.col(OCCURRENCES) > 1).alias("duplicated_ids"),
-        F.zeroifnull(F.max(OCCURRENCES)).alias("most_copies"),
+        (original_rows - removed).alias("deduped_rows"),
+        removed.alias("removed_rows"),
+        F.count(OCCURRENCES).alias("duplicated_ids"),
+        F.coalesce(F.max(OCCURRENCES), F.least(original_rows, F.lit(1))).alias("most_copies"),
     )
 
 
+def deduplicate(rows: DataFrame, keys: Sequence[str], by: str) -> Deduplicated:
+    """``keep_first`` with an account of what it drops, for tables in which few keys repeat.
+
+    Only the rows of those keys are ranked. While the keys fit a broadcast, the other rows are not
+    even shuffled.
+    """
+    repeats = materialize(repeated_keys(rows, keys))
+    singles = salted_lookup(rows, repeats, keys, "left_anti", match_nulls=True)
+    doubled = materialize(salted_lookup(rows, repeats, keys, "left_semi", match_nulls=True))
+    firsts = keep_first(doubled, keys, by)
+    removed = further_copies(doubled, firsts, keys, by)
+    return Deduplicated(singles.unionByName(firsts), removed, repeats)
+
+
 def removed_rows(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """The rows that ``keep_first`` drops, as ``further_copies`` of those that it keeps."""
     doubled = materialize(rows_of_repeated_keys(rows, keys))
@@ -145,5 +169,6 @@ def further_copies(rows: DataFrame, kept: DataFrame, keys: Sequence[str], by: st
 
 def later_rows(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """The rows whose ``by`` is not their key's smallest. Ties with the first row are not listed."""
-    first_times = keep_first(rows, keys, by, columns=[by])
-    return salted_lookup(rows, first_times, [*keys, by], "left_anti", match_nulls=True)
+    doubled = materialize(rows_of_repeated_keys(rows, keys))
+    first_times = keep_first(doubled, keys, by, columns=[by])
+    return salted_lookup(doubled, first_times, [*keys, by], "left_anti", match_nulls=True)

@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from reconkit.functions.conditions import filled, first_label
 from reconkit.functions.csv_text import split_fields
 from reconkit.functions.text_values import read_strictly
+from reconkit.operators.dedupe import keep_last
 from reconkit.operators.joins import rows_found_in, salted_lookup
 from reconkit.operators.ordering import with_neighbours
 from reconkit.operators.shaping import with_costly_column
@@ -57,15 +58,14 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         .select(*FILE, F.array_size(names).alias("width"), places.alias("places"))
     )
     texts = {
-        name: F.nullif(F.get("fields", F.col("places")[number] - 1), F.lit(""))
+        f"_{name}": F.nullif(F.get("fields", F.col("places")[number] - 1), F.lit(""))
         for number, name in enumerate(schema.names)
     }
-    values = {field.name: read_strictly(texts[field.name], field.dataType) for field in schema}
-    invalid = {
-        f"INVALID_{field.name.upper()}": texts[field.name].isNotNull() & F.isnull(field.name)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    }
+    values, invalid = {}, {}
+    for field, text in zip(schema, map(F.col, texts)):
+        values[field.name] = read_strictly(text, field.dataType)
+        if not isinstance(field.dataType, StringType):
+            invalid[f"INVALID_{field.name.upper()}"] = text.isNotNull() & F.isnull(field.name)
     reason = first_label(
         NO_HEADER=F.isnull("places"),
         BAD_QUOTE_IN_HEADER=F.isnull("width"),
@@ -73,8 +73,8 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         FIELD_COUNT=F.size("fields") != F.col("width"),
         **invalid,
     )
-    records = _split_records(lines, layouts, "left")
-    return records.withColumns(values).select(*lines.columns, *schema.names, reason.alias("reason"))
+    records = _split_records(lines, layouts, "left").withColumns(texts).withColumns(values)
+    return records.select(*lines.columns, *schema.names, reason.alias("reason"))
 
 
 def audit_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -153,16 +153,7 @@ def compare_deliveries(lines: DataFrame) -> DataFrame:
     Only deliveries as long as their predecessor can be identical, so only their lines are
     compared. The comparison is of the texts themselves, not of checksums.
     """
-    deliveries = materialize(
-        lines.groupBy(*FILE, "file_name")
-        .agg(F.min("delivered_at").alias("delivered_at"), F.count("*").alias("line_count"))
-        .groupBy(*FILE)
-        .agg(
-            F.min("file_name").alias("file_name"),
-            F.min("delivered_at").alias("delivered_at"),
-            F.sum("line_count").alias("line_count"),
-        )
-    )
+    deliveries = materialize(_deliveries(lines))
     ordered = with_neighbours(deliveries, ["file_name"], ["delivered_at", *FILE], ["line_count"])
     ordered = materialize(ordered.withColumn("previous_file_id", F.col("previous.file_id")))
     same_length = ordered.filter(F.col("line_count") == F.col("previous.line_count"))
@@ -185,6 +176,26 @@ def compare_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of the last delivery of each file name; of two at one time, the greater id's."""
+    latest = keep_last(_deliveries(lines), ["file_name"], "delivered_at", FILE)
+    return salted_lookup(lines, materialize(latest.select(FILE)), FILE, "left_semi")
+
+
+def _deliveries(lines: DataFrame) -> DataFrame:
+    """One row per file. Grouping by name first avoids sorting all lines for a ``min`` of text."""
+    return (
+        lines.groupBy(*FILE, "file_name")
+        .agg(F.min("delivered_at").alias("delivered_at"), F.count("*").alias("line_count"))
+        .groupBy(*FILE)
+        .agg(
+            F.min("file_name").alias("file_name"),
+            F.min("delivered_at").alias("delivered_at"),
+            F.sum("line_count").alias("line_count"),
+        )
+    )
+
+
 def _is_header() -> Column:
     return F.col("line_no") == 1
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import pass_or_fail
-from reconkit.operators.dedupe import key_counts, repeated
+from reconkit.operators.dedupe import repeated_keys
 from reconkit.operators.joins import flag_found, salted_lookup
 from reconkit.scratch import materialize
 
@@ -36,7 +36,7 @@ def must_be_unique(keys: Sequence[str]) -> Rule:
     """A rule that fails every row of a repeated key, the first too."""
 
     def rule(rows: DataFrame, table: DataFrame, fails: str) -> DataFrame:
-        repeats = repeated(key_counts(table, keys)).select(*keys, F.lit(True).alias(fails))
+        repeats = repeated_keys(table, keys).select(*keys, F.lit(True).alias(fails))
         return salted_lookup(rows, materialize(repeats), keys, match_nulls=True)
 
     return rule

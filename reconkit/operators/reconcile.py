@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,21 @@ from pyspark.sql.types import StructField
 from reconkit.functions.conditions import all_of, differs, filled, first_label, pass_or_fail
 from reconkit.functions.money import total
 from reconkit.functions.text_values import as_text
+from reconkit.functions.times import instant
 from reconkit.operators.dedupe import sortable_row
 from reconkit.operators.joins import Measure, rows_found_in, salted_lookup, side_by_side
 from reconkit.operators.shaping import labelled
 from reconkit.operators.skew import repeat_rows
 
+BREAK_FLAGS = ("is_missing", "is_mismatched")
+
+
+class Breaks(NamedTuple):
+    """The source rows that are ``missing`` from a target, and the ``value_mismatches``."""
+
+    missing: DataFrame
+    mismatches: DataFrame
+
 
 def value_mismatches(
     source: DataFrame, target: DataFrame, keys: Sequence[str], value: str
@@ -131,17 +143,21 @@ def is_broken() -> Column:
     return F.col("is_missing") | F.col("is_mismatched")
 
 
-def break_list(flagged: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One work list out of the rows of ``flag_breaks``, which are read several times.
+def split_breaks(flagged: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> Breaks:
+    """The breaks among rows of ``flag_breaks``, which are read several times: store them first.
 
-    ``break_type`` is MISSING for a missing row, and MISMATCH for each of the ``value_mismatches``.
+    Only the keys already known to mismatch are paired with the target's rows.
     """
-    flags = ["is_missing", "is_mismatched"]
-    missing, mismatched = (flagged.filter(flag).drop(*flags) for flag in flags)
-    pairs = value_mismatches(mismatched, rows_found_in(target, mismatched, keys), keys, value)
-    return labelled(pairs, break_type="MISMATCH").unionByName(
-        labelled(missing.withColumnRenamed(value, f"source_{value}"), break_type="MISSING"),
-        allowMissingColumns=True,
+    missing, mismatched = (flagged.filter(flag).drop(*BREAK_FLAGS) for flag in BREAK_FLAGS)
+    suspect_rows = rows_found_in(target.select(*keys, value), mismatched, keys)
+    return Breaks(missing, value_mismatches(mismatched, suspect_rows, keys, value))
+
+
+def break_list(breaks: Breaks, value: str) -> DataFrame:
+    """Both kinds of break as one work list, with the ``break_type`` MISSING or MISMATCH."""
+    missing = breaks.missing.withColumnRenamed(value, f"source_{value}")
+    return labelled(breaks.mismatches, break_type="MISMATCH").unionByName(
+        labelled(missing, break_type="MISSING"), allowMissingColumns=True
     )
 
 
@@ -179,6 +195,45 @@ def key_verdicts(
     )
 
 
+def break_changes(
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    by: str,
+    value: str,
+    moments: tuple[datetime, datetime],
+) -> DataFrame:
+    """The keys that were broken at either of two ``moments``, and the ``change`` between them.
+
+    A side has held a key since the time ``by`` of its first row, or all along if that is null. The
+    first rows thus settle the ``key_verdicts`` of every moment, and one shuffle serves both.
+    """
+
+    def held(side: str, moment: datetime) -> Column:
+        first = F.col(f"{side}_first")
+        return first.isNotNull() & (first[by].isNull() | (first[by] <= instant(moment)))
+
+    def break_at(moment: datetime) -> Column:
+        in_source, in_target = held("source", moment), held("target", moment)
+        return first_label(
+            MISSING=in_source & ~in_target,
+            UNEXPECTED=in_target & ~in_source,
+            MISMATCH=in_source & differs(f"source_first.{value}", f"target_first.{value}"),
+        )
+
+    before, after = map(break_at, moments)
+    was, became = F.col("previous_break"), F.col("current_break")
+    change = first_label(
+        NEW=was.isNull(), CLEARED=became.isNull(), PERSISTING=was == became, otherwise="CHANGED"
+    )
+    return (
+        first_rows(source, target, keys, by, [value])
+        .select(*keys, before.alias("previous_break"), after.alias("current_break"))
+        .filter(was.isNotNull() | became.isNotNull())
+        .withColumn("change", change)
+    )
+
+
 def field_differences(
     source: DataFrame, target: DataFrame, keys: Sequence[str], by: str
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def repair(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -
     target = target.select(source.columns)
     in_target = compared.filter(target_row.isNotNull())
     reason = first_label(NOT_IN_SOURCE=source_row.isNull(), OVERWRITTEN=~agree)
-    reloaded = in_target.filter(F.col("target_rows") > 1).select(unpack(target_row))
+    reloaded = materialize(in_target.filter(F.col("target_rows") > 1).select(unpack(target_row)))
     copies = further_copies(target, reloaded, keys, by).select(source.columns)
     quarantined = union_all(
         [

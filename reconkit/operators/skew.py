@@ -13,6 +13,8 @@ from reconkit.scratch import materialize
 LARGE_GROUP_SETTING = "spark.reconkit.largeGroupRows"
 _LARGE_GROUP_DEFAULT = "100000"
 _SAMPLED_PER_LARGE_GROUP = 400
+# This many pieces per shuffle partition spread a group evenly; more would only copy its partners.
+_PIECES_PER_PARTITION = 8
 _BYTES_WORTH_A_TASK = 128 << 10
 
 PIECES = "_pieces"
@@ -63,14 +65,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     threshold = large_group_rows(rows)
     share = min(1.0, _SAMPLED_PER_LARGE_GROUP / threshold)
+    most_pieces = F.lit(_PIECES_PER_PARTITION * shuffle_partitions(rows))
     hot = materialize(
         rows.select(*keys)
         .sample(share, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (share * threshold)).cast("int").alias(PIECES))
+        .agg(F.ceil(F.count("*") / (share * threshold)).alias(PIECES))
         .filter(F.col(PIECES) > 1)
         .orderBy(F.desc(PIECES))
         .limit(shuffle_partitions(rows))
+        .withColumn(PIECES, F.least(PIECES, most_pieces).cast("int"))
     )
     return None if hot.isEmpty() else F.broadcast(hot)
 

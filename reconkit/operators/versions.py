@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import differs, filled, first_label
-from reconkit.functions.times import seconds_between
+from reconkit.functions.times import instant, seconds_between
 from reconkit.operators.dedupe import keep_last, sortable_row
 from reconkit.operators.ordering import with_neighbours
 from reconkit.schemas import KEY
@@ -32,8 +32,7 @@ def latest_with_churn(versions: DataFrame, threshold: int = CHURN_THRESHOLD) ->
 
 def state_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     """Each trade's latest version at ``moment``, and its number of ``later_versions``."""
-    # As text, the moment is not shifted by the time zone of the machine or the session.
-    in_time = F.col("updated_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
+    in_time = F.col("updated_at") <= instant(moment)
     candidates = versions.filter(filled("updated_at")).select(
         *KEY, F.when(in_time, sortable_row(versions, KEY, "updated_at")).alias("state")
     )

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reconkit.operators import versions
 from reconkit.operators.dedupe import keep_last
 from reconkit.operators.ordering import sorted_and_numbered
+from reconkit.plans.timetable import CUT_OVER
 from reconkit.schemas import KEY
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
-CUT_OVER = datetime(2023, 11, 30, 12)
-
 
 def latest_trades_with_churn(
     spark: SparkSession,

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.operators import cleaning
-from reconkit.operators.spelling import nearest_names
 from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -54,28 +53,35 @@ def suggest_commodity_names(spark: SparkSession, data_dir: str, max_edits: int =
     Case and surrounding spaces are ignored. The proposal is the known name fewest edits away, ties
     going to the smallest code, and null if none lies within ``max_edits``.
     """
-    names = (
-        Inputs(spark, data_dir)
-        .table("commodity_ref")
-        .select(_normalised("commodity_name").alias("name"), F.col("commodity_code").alias("code"))
-    )
-    spellings = (
-        _extract(spark, data_dir)
-        .groupBy(_normalised("commodity").alias("spelling"))
-        .agg(F.count("*").alias("row_count"))
-        .filter(F.col("spelling") != "")
-    )
-    spellings = materialize(spellings)
-    return (
-        spellings.join(nearest_names(spellings, names, max_edits), "spelling", "left")
-        .filter(F.col("distance").isNull() | (F.col("distance") > 0))
-        .withColumnRenamed("code", "suggested_code")
-    )
+    commodities = Inputs(spark, data_dir).table("commodity_ref")
+    matches = cleaning.match_commodities(_extract(spark, data_dir), commodities, max_edits)
+    unknown = matches.filter(F.col("distance").isNull() | (F.col("distance") > 0))
+    return unknown.withColumnRenamed("code", "suggested_code")
 
 
-def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("dirty_trades")
+def convert_legacy_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_edits: int = 1
+) -> DataFrame:
+    """Turn the legacy extract into fully typed ``trades``, and ``quarantine`` what cannot be read.
+
+    Amounts and dates are read as by ``recover_legacy_values``, and each commodity gets the code of
+    the nearest known name within ``max_edits``. Legacy rows that turn out to say the same become
+    one trade; ``variants`` counts them, and ``name_edits`` above 0 marks a guessed code.
+    """
+    outputs, rejected = Outputs(spark, output_dir), F.isnotnull("reason")
+    commodities = Inputs(spark, data_dir).table("commodity_ref")
+    with scratch_scope(), background_actions(spark) as start:
+        rows = cleaning.convert_legacy(_extract(spark, data_dir), commodities, max_edits)
+        rows = materialize(rows)
+        texts = rows.select("id_text", "commodity", "amount_text", "date_text", "desk_id", "reason")
+        start(outputs.write_csv, "quarantine", texts.filter(rejected))
+        trades = (
+            rows.filter(~rejected)
+            .groupBy("trade_id", "commodity_code", "amount", "trade_date", "desk_id")
+            .agg(F.count("*").alias("variants"), F.min("name_edits").alias("name_edits"))
+        )
+        return outputs.table("trades").replace(trades)
 
 
-def _normalised(name: str) -> Column:
-    return F.upper(F.trim(name))
+def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("dirty_trades")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.operators import break_patterns, diagnosis
 from reconkit.plans.naming import with_system_names
-from reconkit.plans.scd2 import AS_OF
+from reconkit.plans.timetable import AS_OF
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 

@@ -22,14 +22,14 @@ def dedupe_target_loads(
     which are published only after a check that no id repeats among them.
     """
     loads, outputs = Inputs(spark, data_dir).target(), Outputs(spark, output_dir)
-    counts = dedupe.key_counts(loads, KEY)
     with scratch_scope(), background_actions(spark) as start:
-        start(lambda: outputs.write_csv("removed", dedupe.removed_rows(loads, KEY, "loaded_at")))
-        start(outputs.write_csv, "repeated_ids", dedupe.repeated(counts))
-        start(outputs.write_report, "summary", dedupe.dedupe_figures(counts))
+        kept, removed, repeats = dedupe.deduplicate(loads, KEY, "loaded_at")
+        start(outputs.write_csv, "removed", removed)
+        start(outputs.write_csv, "repeated_ids", repeats)
+        start(outputs.write_report, "summary", dedupe.dedupe_figures(loads, repeats))
         return outputs.write_csv(
             "kept",
-            dedupe.keep_first(loads, KEY, "loaded_at"),
+            kept,
             check=lambda written: dedupe.require_unique(written, KEY, "the deduplicated target"),
         )
 
@@ -39,7 +39,7 @@ def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows need not be identical, and null counts as an id. An empty result proves the ids unique.
     """
-    return dedupe.repeated(dedupe.key_counts(Inputs(spark, data_dir).target(), KEY))
+    return dedupe.repeated_keys(Inputs(spark, data_dir).target(), KEY)
 
 
 def removed_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,5 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``most_copies`` is the size of the worst case, which shows whether there was a storm of retries.
     """
-    return dedupe.dedupe_figures(dedupe.key_counts(Inputs(spark, data_dir).target(), KEY))
+    loads = Inputs(spark, data_dir).target()
+    return dedupe.dedupe_figures(loads, dedupe.repeated_keys(loads, KEY))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reconkit.background import background_actions
 from reconkit.operators import enrichment, reconcile
 from reconkit.operators.cleaning import clean_trades
-from reconkit.operators.joins import rows_not_in
 from reconkit.operators.shaping import labelled, row_counts, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.reconciliation import reconcile_trades
@@ -49,15 +48,17 @@ def validate_migration_end_to_end(
     source, target = inputs.pair()
     commodities = enrichment.checked_commodities(inputs.table("commodity_ref"))
     with scratch_scope(), background_actions(spark) as start:
-        trades = enrichment.enrich(clean_trades(source), commodities)
-        trades = materialize(trades.select(*ENRICHED_COLUMNS, "is_known_commodity"))
-        enriched = trades.select(ENRICHED_COLUMNS)
-        pairs = reconcile.value_mismatches(enriched.select(*KEY, "amount"), target, KEY, "amount")
-        start(outputs.write_csv, "enriched", enriched)
-        missing = start(outputs.write_csv, "missing", rows_not_in(enriched, target, KEY))
-        mismatches = start(outputs.write_csv, "mismatches", _with_report_names(pairs))
+        trades = enrichment.enrich(_cleaned_and_flagged(source, target), commodities)
+        flags = [*reconcile.BREAK_FLAGS, "is_known_commodity"]
+        trades = materialize(trades.select(*ENRICHED_COLUMNS, *flags))
+        start(outputs.write_csv, "enriched", trades.select(ENRICHED_COLUMNS))
+        broken = materialize(trades.filter(reconcile.is_broken()))
+        breaks = reconcile.split_breaks(broken, target, KEY, "amount")
+        pairs = _with_report_names(breaks.mismatches).select(*KEY, *COMPARED_AMOUNTS)
+        missing = start(outputs.write_csv, "missing", breaks.missing.select(ENRICHED_COLUMNS))
+        mismatches = start(outputs.write_csv, "mismatches", pairs)
         report = row_counts(
-            total_oracle_rows=enriched,
+            total_oracle_rows=trades,
             total_sqlserver_rows=target,
             missing_in_target=missing.result(),
             amount_mismatches=mismatches.result(),
@@ -85,9 +86,8 @@ def cleaned_trade_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     source, target = inputs.pair()
-    # Cleaning changes neither id nor amount, so only the few broken rows need deduplicating.
-    broken = reconcile.flag_breaks(source, target, KEY, "amount").filter(reconcile.is_broken())
-    breaks = reconcile.break_list(materialize(clean_trades(broken)), target, KEY, "amount")
+    broken = materialize(_cleaned_and_flagged(source, target).filter(reconcile.is_broken()))
+    breaks = reconcile.break_list(reconcile.split_breaks(broken, target, KEY, "amount"), "amount")
     detailed = enrichment.with_commodity(_with_report_names(breaks), inputs.table("commodity_ref"))
     details = ["trade_ref", "desk_id", "commodity_name", "currency"]
     return detailed.select("break_type", *KEY, *details, *COMPARED_AMOUNTS)
@@ -125,5 +125,10 @@ def nightly_validation_run(
     return union_all(counts)
 
 
+def _cleaned_and_flagged(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Cleaning changes neither id nor amount, so it can follow the join and reuse its shuffle."""
+    return clean_trades(reconcile.flag_breaks(source, target, KEY, "amount"))
+
+
 def _with_report_names(breaks: DataFrame) -> DataFrame:
     return with_system_names(breaks).withColumnRenamed("difference", "variance")

@@ -22,14 +22,17 @@ def load_extract_files(
     reason, if its file has no header, its quotes or its number of fields are wrong, or a value does
     not have the plain form of its type. Nothing is trimmed or guessed.
     """
-    outputs, rejected = Outputs(spark, output_dir), F.isnotnull("reason")
-    records = extracts.parse_records(_lines(spark, data_dir), TRADES)
-    with scratch_scope(), background_actions(spark) as start:
-        records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
-        unfit = records.select("file_id", "file_name", "line_no", "line_text", "reason")
-        start(outputs.table("quarantine").replace, unfit.filter(rejected))
-        trades = records.filter(~rejected).select("file_id", "line_no", *TRADES.names)
-        return outputs.table("trades").replace(trades)
+    return _load(_lines(spark, data_dir), Outputs(spark, output_dir))
+
+
+def load_latest_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load just the last delivery of each file name, so that a resent file doubles no trade.
+
+    The rules and the outputs are otherwise those of ``load_extract_files``.
+    """
+    return _load(extracts.latest_deliveries(_lines(spark, data_dir)), Outputs(spark, output_dir))
 
 
 def extract_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,14 @@ def trades_of_commodity(
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("extract_lines")
+
+
+def _load(lines: DataFrame, outputs: Outputs) -> DataFrame:
+    rejected = F.isnotnull("reason")
+    with scratch_scope(), background_actions(lines.sparkSession) as start:
+        records = extracts.parse_records(lines, TRADES)
+        records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
+        unfit = records.select("file_id", "file_name", "line_no", "line_text", "reason")
+        start(outputs.table("quarantine").replace, unfit.filter(rejected))
+        trades = records.filter(~rejected).select("file_id", "line_no", *TRADES.names)
+        return outputs.table("trades").replace(trades)

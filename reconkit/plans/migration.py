@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.functions.money import total
+from reconkit.functions.times import year_and_month
 from reconkit.operators.repair import repair, require_repaired
 from reconkit.schemas import KEY
 from reconkit.scratch import scratch_scope
@@ -37,7 +38,7 @@ def repair_target_trades(
     stored = table.read() if table.exists else table.replace(target)
     with scratch_scope(), background_actions(spark) as start:
         repaired, quarantined = repair(source, stored, KEY, "loaded_at")
-        quarantine = start(outputs.table(f"quarantine/{table.versions[-1]}").replace, quarantined)
+        quarantine = start(outputs.table(f"quarantine/{table.version}").replace, quarantined)
 
         def before_commit(written: DataFrame) -> None:
             require_repaired(source, written, KEY, "loaded_at")
@@ -55,31 +56,33 @@ def migrate_trades_resumable(
     checked against the source. A restart skips the committed months and redoes the others.
     """
     outputs, source = Outputs(spark, output_dir), Inputs(spark, data_dir).source()
-    months = source.select(_trade_month()).distinct().orderBy("trade_month").collect()
+    finished = outputs.parts("trades")
+    if finished:
+        LOG.info("already migrated: %s", ", ".join(finished))
+    pending = source.filter(~_month_name(F.col("trade_date")).isin(finished)).distinct()
+    controls = _month_totals(pending).withColumn("name", _month_name(F.col("trade_month")))
     with background_actions(spark, months_at_once) as start:
-        for (first_day,) in months:
-            label = f"{first_day:%Y-%m}" if first_day else "undated"
-            table = outputs.table(f"trades/{label}")
-            if table.exists:
-                LOG.info("%s is already migrated", label)
-            else:
-                start(_copy_checked, source.filter(_in_month(first_day)).distinct(), table)
-    stored = outputs.read("trades") if months else source
+        for control in controls.orderBy("name").collect():
+            month = source.filter(_in_month(control.trade_month)).distinct()
+            start(_copy_checked, month, control, outputs.table(f"trades/{control.name}"))
+    stored = outputs.read("trades") if outputs.parts("trades") else source
     return _month_totals(stored, F.count_distinct(*KEY).alias("trade_count"))
 
 
-def _copy_checked(month: DataFrame, table: StoredTable) -> None:
-    expected = _month_totals(month).first()
-
+def _copy_checked(month: DataFrame, control: Row, table: StoredTable) -> None:
     def require_source_totals(written: DataFrame) -> None:
         found = _month_totals(written).collect()
-        if found != [expected]:
-            raise DataCheckError(f"the source has {expected}, but the copy has {found}")
+        if found != [(control.trade_month, control.row_count, control.total_amount)]:
+            raise DataCheckError(f"the source has {control}, but the copy has {found}")
 
-    notes = {"row_count": expected.row_count, "total_amount": str(expected.total_amount)}
+    notes = {"row_count": control.row_count, "total_amount": str(control.total_amount)}
     table.replace(month, notes=notes, check=require_source_totals)
 
 
+def _month_name(day: Column) -> Column:
+    return F.coalesce(year_and_month(day), F.lit("undated"))
+
+
 def _trade_month() -> Column:
     return F.trunc("trade_date", "month").alias("trade_month")
 

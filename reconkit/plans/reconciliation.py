@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,14 @@ from reconkit.operators.dedupe import keep_first
 from reconkit.operators.joins import rows_not_in
 from reconkit.operators.shaping import row_counts
 from reconkit.plans.naming import with_system_names
+from reconkit.plans.timetable import CUT_OVER
 from reconkit.schemas import KEY
+from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
 ONE_CENT = Decimal("0.01")
+MISMATCH_COLUMNS = ["trade_id", "trade_ref", "oracle_amount", "sqlserver_amount", "difference"]
 
 
 def reconcile_trades(
@@ -32,9 +36,12 @@ def reconcile_trades(
     """
     outputs = Outputs(spark, output_dir)
     source, target = Inputs(spark, data_dir).pair()
-    with background_actions(spark) as start:
-        missing = start(outputs.write_csv, "missing", missing_in_target(spark, data_dir))
-        mismatches = start(outputs.write_csv, "mismatches", amount_mismatches(spark, data_dir))
+    with scratch_scope(), background_actions(spark) as start:
+        broken = reconcile.flag_breaks(source, target, KEY, "amount").filter(reconcile.is_broken())
+        breaks = reconcile.split_breaks(materialize(broken), target, KEY, "amount")
+        pairs = with_system_names(breaks.mismatches).select(MISMATCH_COLUMNS)
+        missing = start(outputs.write_csv, "missing", breaks.missing)
+        mismatches = start(outputs.write_csv, "mismatches", pairs)
     return row_counts(
         total_oracle_rows=source,
         total_sqlserver_rows=target,
@@ -94,6 +101,23 @@ def reconcile_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_system_names(reconcile.key_verdicts(source, target, KEY, "loaded_at", "amount"))
 
 
+def break_changes_between_runs(
+    spark: SparkSession,
+    data_dir: str,
+    previous_run: datetime = CUT_OVER - timedelta(days=1),
+    this_run: datetime = CUT_OVER,
+) -> DataFrame:
+    """Tell the breaks that are NEW since the last run from those already being worked on.
+
+    Each run sees the rows loaded by its time, and finds the breaks of ``reconcile_both_ways`` among
+    them. A break that both runs find is PERSISTING, or CHANGED if it is now of another kind. One
+    that only the previous run found is CLEARED, usually because the trade was merely late.
+    """
+    source, target = Inputs(spark, data_dir).pair()
+    runs = (previous_run, this_run)
+    return reconcile.break_changes(source, target, KEY, "loaded_at", "amount", runs)
+
+
 def column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each value that differs between a trade's first load in the source and in the target.
 

@@ -14,13 +14,12 @@ from reconkit.operators.joins import lookup
 from reconkit.operators.reconcile import flag_breaks, is_broken
 from reconkit.operators.scorecard import fit_scorecard, model_quality
 from reconkit.operators.versions import CHURN_THRESHOLD
+from reconkit.plans.timetable import SCORE_FROM
 from reconkit.schemas import KEY
 from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
-SCORE_FROM = date(2023, 11, 1)
-
 
 def predict_migration_breaks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: date = SCORE_FROM

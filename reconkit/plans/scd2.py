@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
-from reconkit.functions.conditions import filled
+from reconkit.functions.conditions import filled, first_label
 from reconkit.operators import periods
 from reconkit.operators.scd2 import TRADES
+from reconkit.plans.timetable import AS_OF
 from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.stored_table import StoredTable
 
-# The business day of a run is a parameter and never the clock, so a rerun gives the same result.
-AS_OF = date(2024, 1, 16)
-
 
 def scd2_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
@@ -194,13 +192,13 @@ def _store_merged(
 ) -> DataFrame:
     """Commit a merge without rewriting the closed rows of earlier merges, which never change.
 
-    Each merge adds a folder of the rows that it closed, and ends with one of all current rows.
+    Each merge adds a segment of the rows that it closed, and replaces the one of current rows.
     """
-    already_closed = table.versions[:-1]
+    already_closed = [name for name in table.segments if name.endswith("closed")]
     rewritten = history.filter("is_current") if already_closed else history
     merged = TRADES.merge_actions(rewritten, opened).drop("merge_action")
-    newly_closed, current = merged.filter("is_current IS NOT TRUE"), merged.filter("is_current")
-    return table.replace(newly_closed, current, keep=already_closed, notes=notes)
+    state = first_label(current=F.col("is_current"), otherwise="closed")
+    return table.replace(merged, divide_by=state, keep=already_closed, notes=notes)
 
 
 def _planned_actions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

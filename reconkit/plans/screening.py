@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.functions.times import year_and_month
 from reconkit.operators import sketches, statistics
 from reconkit.operators.joins import flag_found_in_larger
 from reconkit.operators.sampling import digest_sample
@@ -50,7 +51,7 @@ def approx_distinct_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Estimates the distinct ids of each system and of the two together, per month and for ALL. A
     combined figure well above either shows that they hold different trades.
     """
-    month = F.substring_index(F.col("trade_date").cast("string"), "-", 2)
+    month = year_and_month(F.col("trade_date"))
     source, target = (
         trades.withColumn("trade_month", month) for trades in Inputs(spark, data_dir).pair()
     )

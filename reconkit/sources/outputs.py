@@ -36,14 +36,17 @@ class Outputs:
         table = self.table(name)
         if table.exists:
             return UpsertTable.open(table).read() if UpsertTable.lies_in(table) else table.read()
-        children = table.location.children()
-        if _FILE_SINK_LOG in children:
+        if (table.location / _FILE_SINK_LOG).exists():
             return self.folder.spark.read.parquet(table.location.path)
-        parts = [self.table(f"{name}/{child}") for child in children]
-        complete = [part.read() for part in parts if part.exists]
-        if not complete:
+        parts = [self.table(f"{name}/{part}").read() for part in self.parts(name)]
+        if not parts:
             raise FileNotFoundError(f"{table.location.path} holds no complete output")
-        return union_all(complete)
+        return union_all(parts)
+
+    def parts(self, name: str) -> list[str]:
+        """The names of the finished parts of an output that is committed part by part."""
+        children = (self.folder / name).children()
+        return [child for child in children if self.table(f"{name}/{child}").exists]
 
     def write_csv(
         self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -75,4 +78,4 @@ class Outputs:
 
     @staticmethod
     def _marker(table: StoredTable, label: str) -> Location:
-        return table.location / table.versions[-1] / f"_mark_{label}.json"
+        return table.location / table.version / f"_mark_{label}.json"

@@ -8,15 +8,15 @@ from functools import cached_property
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from reconkit.background import background_actions
 from reconkit.location import Location
 from reconkit.sources import csv_files
 
 COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v\d{8}")
+_DIVISION = "segment"
 
 
 class StoredTable:
@@ -40,19 +40,28 @@ class StoredTable:
         return self._commit.get("notes", {})
 
     @property
-    def versions(self) -> list[str]:
-        """The names of the version folders that hold the current rows, oldest first."""
-        return self._commit.get("versions", [])
+    def version(self) -> str:
+        """The name of the version in force."""
+        return self._commit["version"]
+
+    @property
+    def segments(self) -> list[str]:
+        """The folders that hold the current rows, oldest first and relative to the table."""
+        return self._commit.get("segments", [])
 
     @property
     def folders(self) -> list[str]:
-        return [(self.location / name).path for name in self.versions]
+        return [(self.location / name).path for name in self.segments]
 
     def superseded_folders(self) -> list[str]:
-        """Replaced and abandoned version folders, which a retention policy may expire."""
-        newest = max(self.versions, default="")
-        older = (name for name in self._all_versions() if name < newest)
-        return [(self.location / name).path for name in older if name not in self.versions]
+        """Replaced and abandoned folders, which a retention policy may expire."""
+        older = [name for name in self._all_versions() if self.exists and name < self.version]
+        names = []
+        for version in older:
+            divisions = self._divisions(version)
+            is_partly_kept = any(name in self.segments for name in divisions)
+            names += divisions if is_partly_kept else [version]
+        return [(self.location / name).path for name in names if name not in self.segments]
 
     def read(self) -> DataFrame:
         if not self.exists:
@@ -61,37 +70,41 @@ class StoredTable:
 
     def replace(
         self,
-        *parts: DataFrame,
+        rows: DataFrame,
+        *,
         file_format: str = "parquet",
+        divide_by: Column | None = None,
         notes: Mapping[str, Any] | None = None,
         keep: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Make ``parts``, each in a version of its own, the table's content and read that back.
+        """Make ``rows`` the table's content, and read that back.
 
-        ``keep`` names current versions that stay part of the table. ``check`` sees the written
-        rows before anybody else can; if it raises, the table stays as it was.
+        The rows form one segment, or one for each value of ``divide_by``. ``keep`` names current
+        segments that stay part of the table. ``check`` sees the written rows before anybody else
+        can; if it raises, the table stays as it was.
         """
-        versions = [f"v{next(self._unused_numbers):08d}" for _ in parts]
+        version = f"v{next(self._unused_numbers):08d}"
+        folder = self.location / version
         options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-
-        def save(rows: DataFrame, version: str) -> None:
-            rows.write.save((self.location / version).path, file_format, **options)
-
-        with background_actions(self.location.spark) as start:
-            for rows, version in zip(parts[:-1], versions):
-                start(save, rows, version)
-            save(parts[-1], versions[-1])
+        if divide_by is None:
+            rows.write.save(folder.path, file_format, **options)
+            segments = [version]
+        else:
+            divided = rows.withColumn(_DIVISION, divide_by).write.partitionBy(_DIVISION)
+            divided.save(folder.path, file_format, **options)
+            segments = self._divisions(version) or [version]
         commit = {
+            "version": version,
             "format": file_format,
-            "versions": [*keep, *versions],
-            "schema": parts[0].schema.jsonValue(),
+            "segments": [*keep, *segments],
+            "schema": rows.schema.jsonValue(),
             "notes": dict(notes or {}),
         }
         written = self._scan(commit)
         if check is not None:
             check(written)
-        (self.location / versions[-1] / COMMIT_FILE).create_json(commit)
+        (folder / COMMIT_FILE).create_json(commit)
         self._commit = commit
         return written
 
@@ -110,8 +123,12 @@ class StoredTable:
     def _all_versions(self) -> list[str]:
         return [name for name in self.location.children() if _VERSION_NAME.fullmatch(name)]
 
+    def _divisions(self, version: str) -> list[str]:
+        names = (self.location / version).children()
+        return [f"{version}/{name}" for name in names if name.startswith(f"{_DIVISION}=")]
+
     def _scan(self, commit: Mapping[str, Any]) -> DataFrame:
-        folders = [(self.location / name).path for name in commit["versions"]]
+        folders = [(self.location / name).path for name in commit["segments"]]
         options = csv_files.READ_BACK_OPTIONS if commit["format"] == "csv" else {}
         schema = StructType.fromJson(commit["schema"])
         return self.location.spark.read.load(folders, commit["format"], schema, **options)

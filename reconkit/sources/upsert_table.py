@@ -94,7 +94,7 @@ class UpsertTable:
     def _add_layer(self, rows: DataFrame, kept: int, last_batch: int, batches: int) -> None:
         layers = [*self._layers[:kept], {"last_batch": last_batch, "batches": batches}]
         notes = {"keys": self.keys, "layers": layers}
-        self.stored.replace(rows, keep=self.stored.versions[:kept], notes=notes)
+        self.stored.replace(rows, keep=self.stored.segments[:kept], notes=notes)
 
     def _newest(self, rows: DataFrame, bottom: int = 0) -> DataFrame:
         """Drop replaced rows, gathering only the keys above the ``bottom`` layer, the largest."""

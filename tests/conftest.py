@@ -50,6 +50,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
+            # One test loses shuffle output far more often than any cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Lets the sessions of different tests share compiled code.
             "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving time, which must not touch timestamps without a zone.

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -105,3 +108,23 @@ def frame(spark, rows: list[tuple], schema: str):
 def values_of(result, column: str) -> list:
     """One column's values in ascending order, nulls first."""
     return [value for (value,) in rows_of(result.select(column).orderBy(column))]
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Have Spark forget all shuffle output again and again, as it does when an executor dies."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose() -> None:
+        # The pauses grow, so that a job finishes in the end however slow the machine is.
+        pauses = (0.1 * 1.2**number for number in count())
+        while not finished.wait(next(pauses)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -54,6 +54,16 @@ def test_table_can_be_replaced_from_itself_and_lists_what_may_be_expired(spark,
     assert Path(first_folders[0]).exists()
 
 
+def test_kept_segment_outlives_the_rest_of_its_version(spark, outputs):
+    table, parity = outputs.table("ids"), F.col("id") % 2
+    table.replace(spark.range(4), divide_by=parity)
+    even, odd_folder = table.segments[0], table.folders[1]
+    table.replace(spark.range(10, 12), divide_by=parity, keep=[even])
+    assert values_of(outputs.read("ids"), "id") == [0, 2, 10, 11]
+    assert outputs.read("ids").columns == ["id"]
+    assert outputs.table("ids").superseded_folders() == [odd_folder]
+
+
 def test_upserts_and_deletes_act_like_a_dictionary_across_merges(spark, outputs):
     draw, expected, schema = random.Random(0), {}, "key int, value int"
     for batch_id in range(2 * LAYERS_PER_MERGE + 2):
