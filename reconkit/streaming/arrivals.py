@@ -4,6 +4,9 @@ An outer join of two streams would need a watermark, drop rows later than that a
 overdue rows at the end of the input. Instead both streams feed one stored log of loads. Each
 micro-batch reworks the outcomes of just the trades and days it touches, so a source row is OVERDUE
 for exactly as long as nothing has answered it.
+
+Identical loads and identical outcomes are stored once, with their number of ``copies``. A storm of
+retries on both sides thus costs the stream one row, not one for every pair.
 """
 
 from __future__ import annotations
@@ -21,9 +24,14 @@ from reconkit.streaming.runner import CATCH_UP, Pace, StreamRunner
 
 # Outcomes are stored and replaced per trade and day of the source's load.
 _CELL = ["trade_id", "source_day"]
+_LOADS = """
+    system_name string, trade_id bigint, loaded_at timestamp_ntz, amount decimal(18,2),
+    copies bigint
+"""
 _OUTCOMES = """
     trade_id bigint, oracle_loaded_at timestamp_ntz, sqlserver_loaded_at timestamp_ntz,
-    oracle_amount decimal(18,2), sqlserver_amount decimal(18,2), outcome string, source_day date
+    oracle_amount decimal(18,2), sqlserver_amount decimal(18,2), outcome string,
+    copies bigint, source_day date
 """
 
 
@@ -33,22 +41,25 @@ def stream_reconcile_arrivals(
     """Keep ``outcomes`` on whether each source row reached the target within 24 hours, unchanged.
 
     A source row gives ARRIVED or MISMATCH for every target row that answers it, or else OVERDUE.
+    The result spells out the rows that the stored table counts as ``copies``.
     """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     feed = union_all(
         labelled(runner.feed(f"{system}_trades"), system_name=system) for system in SYSTEMS
     ).select("system_name", "trade_id", "loaded_at", "amount")
-    loads, outcomes = runner.table("loads", feed.schema), runner.table("outcomes", _OUTCOMES, _CELL)
+    loads, outcomes = runner.table("loads", _LOADS), runner.table("outcomes", _OUTCOMES, _CELL)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        loads.write(batch, batch_id)
+        loads.write(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")), batch_id)
         arrived = _in_cells(loads.written_in(batch_id))
         earlier = loads.written_before(batch_id, among=arrived.select("trade_id").distinct())
         touched = rows_found_in(_in_cells(earlier), arrived, _CELL)
         outcomes.write(_outcomes(arrived.unionByName(materialize(touched))), batch_id)
 
     runner.run_batches(feed.filter(filled("trade_id", "loaded_at")), apply)
-    return outcomes.read().drop("source_day")
+    counted, is_single = outcomes.read().drop("source_day"), F.col("copies") == 1
+    repeats = repeat_rows(counted.filter(~is_single), "copies")
+    return counted.filter(is_single).drop("copies").unionByName(repeats)
 
 
 def _in_cells(loads: DataFrame) -> DataFrame:
@@ -60,21 +71,22 @@ def _in_cells(loads: DataFrame) -> DataFrame:
 
 
 def _of_system(loads: DataFrame, system: str) -> DataFrame:
-    return loads.filter(F.col("system_name") == system).select(
-        *_CELL, *[F.col(name).alias(f"{system}_{name}") for name in ("loaded_at", "amount")]
-    )
+    own = [F.col(name).alias(f"{system}_{name}") for name in ("loaded_at", "amount", "copies")]
+    return loads.filter(F.col("system_name") == system).select(*_CELL, *own)
 
 
 def _outcomes(loads: DataFrame) -> DataFrame:
     """An inner and an anti join, as Spark can split a hot trade on only one side of a left join."""
     sent, received = _of_system(loads, SOURCE_SYSTEM), _of_system(loads, TARGET_SYSTEM)
-    counted = received.groupBy(received.columns).agg(F.count("*").alias("copies"))
     sent_at = F.col("oracle_loaded_at")
     in_time = F.col("sqlserver_loaded_at").between(sent_at, sent_at + F.expr("INTERVAL 24 HOURS"))
-    pairs = materialize(salted_lookup(sent, counted, _CELL, "inner").filter(in_time))
-    verdict = first_label(
-        MISMATCH=F.col("oracle_amount") != F.col("sqlserver_amount"), otherwise="ARRIVED"
-    )
-    answered = repeat_rows(pairs, "copies").withColumn("outcome", verdict)
+    pairs = materialize(salted_lookup(sent, received, _CELL, "inner").filter(in_time))
     overdue = rows_not_in(sent, pairs, ["trade_id", "oracle_loaded_at"])
-    return answered.unionByName(labelled(overdue, outcome="OVERDUE"), allowMissingColumns=True)
+    outcome = first_label(
+        OVERDUE=F.isnull("sqlserver_loaded_at"),
+        MISMATCH=F.col("oracle_amount") != F.col("sqlserver_amount"),
+        otherwise="ARRIVED",
+    )
+    copies = F.col("oracle_copies") * F.coalesce("sqlserver_copies", F.lit(1))
+    both = pairs.unionByName(overdue, allowMissingColumns=True)
+    return both.withColumns({"outcome": outcome, "copies": copies})

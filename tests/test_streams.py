@@ -118,6 +118,15 @@ def test_late_answer_clears_an_overdue_row(spark, tmp_path, output_dir):
     assert values_of(run(), "outcome") == ["ARRIVED"]
 
 
+def test_retry_storm_on_both_sides_is_stored_as_one_row(spark, tmp_path, output_dir):
+    storm = [{"trade_id": 1, "loaded_at": NOON}] * 100_000
+    tables = write_tables(tmp_path, oracle_trades=storm, sqlserver_trades=storm)
+    outcomes = stream_reconcile_arrivals(spark, tables, output_dir)
+    stored = Outputs(spark, output_dir).read("outcomes")
+    assert rows_of(stored.select("outcome", "copies")) == [("ARRIVED", len(storm) ** 2)]
+    assert outcomes.filter("outcome <> 'ARRIVED'").isEmpty()
+
+
 def test_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output_dir):
     tables, session = write_tables(tmp_path), session_with(spark, {})
 
