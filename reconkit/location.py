@@ -28,10 +28,21 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether any name in this folder matches a glob pattern."""
-        system, path = (self / pattern).hadoop()
-        return bool(system.globStatus(path))
+    def is_file(self) -> bool:
+        system, path = self.hadoop()
+        return system.isFile(path)
+
+    def first_file(self) -> Location | None:
+        """This file, or any data file in or below this folder, found without listing them all."""
+        if self.is_file():
+            return self
+        system, path = self.hadoop()
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")) and (found := (self / name).first_file()):
+                return found
+        return None
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""

@@ -119,12 +119,19 @@ def with_version_in_force(
 ) -> DataFrame:
     """Add the ``version`` in force on each row's ``day``: ``valid_from`` and the ``columns``.
 
-    Of overlapping versions the latest to start wins, then the one with the greatest values.
+    Of overlapping versions the latest to start wins, then the one with the greatest values. A
+    version that loses to a longer one with the same start can never win, and is dropped before the
+    join. That leaves about one per key and starting day, however many rows the key has.
     """
+    longest_first = Window.partitionBy(*keys, "valid_from").orderBy(F.desc_nulls_first("valid_to"))
+    best_longer = F.max("version").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     periods = (
         history.filter(_covers_a_day())
         .groupBy(*keys, "valid_from", "valid_to")
         .agg(F.max(F.struct("valid_from", *columns)).alias("version"))
+        .repartition(*keys)
+        .withColumn("_can_win", F.coalesce(F.col("version") > best_longer, F.lit(True)))
+        .filter("_can_win")
     )
     in_force = (F.col("valid_from") <= F.col(day)) & (
         F.col("valid_to").isNull() | (F.col(day) < F.col("valid_to"))

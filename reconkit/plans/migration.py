@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
@@ -13,14 +12,17 @@ from reconkit.errors import DataCheckError
 from reconkit.functions.money import total
 from reconkit.functions.times import year_and_month
 from reconkit.operators.repair import repair, require_repaired
+from reconkit.operators.shaping import union_all
 from reconkit.schemas import KEY
 from reconkit.scratch import scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.stored_table import StoredTable
 
 LOG = logging.getLogger(__name__)
 
+# Trades without a date are migrated like one more month, under this name.
+UNDATED = "undated"
+
 
 def repair_target_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -53,48 +55,49 @@ def migrate_trades_resumable(
     """Copy the distinct source trades month by month, and report each stored month's totals.
 
     Each month of ``trades`` is committed on its own, after its stored count and total have been
-    checked against the source. A restart skips the committed months and redoes the others.
+    checked against the source. A restart skips the committed months and redoes the others. It also
+    redoes a month whose count or total in the source has changed since, so late rows are not lost.
     """
     outputs, source = Outputs(spark, output_dir), Inputs(spark, data_dir).source()
-    finished = outputs.parts("trades")
-    if finished:
-        LOG.info("already migrated: %s", ", ".join(finished))
-    pending = source.filter(~_month_name(F.col("trade_date")).isin(finished)).distinct()
-    controls = _month_totals(pending).withColumn("name", _month_name(F.col("trade_month")))
-    with background_actions(spark, months_at_once) as start:
-        for control in controls.orderBy("name").collect():
-            month = source.filter(_in_month(control.trade_month)).distinct()
-            start(_copy_checked, month, control, outputs.table(f"trades/{control.name}"))
-    stored = outputs.read("trades") if outputs.parts("trades") else source
-    return _month_totals(stored, F.count_distinct(*KEY).alias("trade_count"))
+    delivered = _control_totals(source)
+    tables = {month: outputs.table(f"trades/{month}") for month in delivered}
+    pending = sorted(month for month in delivered if tables[month].notes != delivered[month])
+    LOG.info("%d of %d months are still to be migrated", len(pending), len(delivered))
+    expected = _control_totals(source.filter(_month_name().isin(pending)).distinct())
 
+    def copy(month: str) -> None:
+        def require_source_totals(written: DataFrame) -> None:
+            found = _control_totals(written)
+            if found != {month: expected[month]}:
+                raise DataCheckError(f"{month} has {expected[month]}, but the copy has {found}")
 
-def _copy_checked(month: DataFrame, control: Row, table: StoredTable) -> None:
-    def require_source_totals(written: DataFrame) -> None:
-        found = _month_totals(written).collect()
-        if found != [(control.trade_month, control.row_count, control.total_amount)]:
-            raise DataCheckError(f"the source has {control}, but the copy has {found}")
+        rows = source.filter(_in_month(month)).distinct()
+        tables[month].replace(rows, notes=delivered[month], check=require_source_totals)
 
-    notes = {"row_count": control.row_count, "total_amount": str(control.total_amount)}
-    table.replace(month, notes=notes, check=require_source_totals)
+    with background_actions(spark, months_at_once) as start:
+        for month in pending:
+            start(copy, month)
+    stored = union_all(table.read() for table in tables.values()) if tables else source
+    return stored.groupBy(F.trunc("trade_date", "month").alias("trade_month")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*KEY).alias("trade_count"),
+        total(F.col("amount")).alias("total_amount"),
+    )
 
 
-def _month_name(day: Column) -> Column:
-    return F.coalesce(year_and_month(day), F.lit("undated"))
+def _control_totals(trades: DataFrame) -> dict[str, dict[str, int | str]]:
+    """Each month's row count and total amount, in a form that can be recorded with the month."""
+    months = trades.groupBy(_month_name()).agg(F.count("*"), total(F.col("amount"))).collect()
+    return {name: {"row_count": rows, "total_amount": str(amount)} for name, rows, amount in months}
 
 
-def _trade_month() -> Column:
-    return F.trunc("trade_date", "month").alias("trade_month")
+def _month_name() -> Column:
+    return F.coalesce(year_and_month(F.col("trade_date")), F.lit(UNDATED))
 
 
-def _in_month(first_day: date | None) -> Column:
+def _in_month(name: str) -> Column:
     """A plain range on the date, so that the scan can skip the files of other months."""
-    if first_day is None:
+    if name == UNDATED:
         return F.isnull("trade_date")
-    return F.col("trade_date").between(F.lit(first_day), F.last_day(F.lit(first_day)))
-
-
-def _month_totals(trades: DataFrame, *further: Column) -> DataFrame:
-    return trades.groupBy(_trade_month()).agg(
-        F.count("*").alias("row_count"), *further, total(F.col("amount")).alias("total_amount")
-    )
+    first_day = F.lit(f"{name}-01").cast("date")
+    return F.col("trade_date").between(first_day, F.last_day(first_day))

@@ -85,26 +85,28 @@ def scd2_replay_deliveries(
     """Apply several days of changes as if each day had been merged on its own, oldest first.
 
     The stored ``history`` is committed once per ``days_per_commit`` deliveries, together with the
-    list of the days applied. A restarted run therefore goes on where the last one stopped. A day
-    that turns up after a later one was applied is refused.
+    list of the days applied. A restarted run therefore goes on where the last one stopped. Changes
+    that turn up after their own or a later day was applied are refused rather than passed over.
     """
     inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).table("history")
     changes, day = inputs.table("new_trades"), F.col("received_at").cast("date")
-    applied = list(table.notes.get("applied_days", []))
-    delivered = changes.select(day.alias("day")).dropna().distinct().collect()
-    pending = sorted({row.day.isoformat() for row in delivered} - set(applied))
-    if pending and applied and pending[0] < applied[-1]:
-        raise DataCheckError(f"the delivery of {pending[0]} came after that of {applied[-1]}")
+    timed = changes.filter(filled("received_at"))
+    delivered = {str(delivery): rows for delivery, rows in timed.groupBy(day).count().collect()}
+    applied = dict(zip(table.notes.get("applied_days", []), table.notes.get("applied_rows", [])))
+    pending = sorted(name for name, rows in delivered.items() if rows > applied.get(name, 0))
+    if pending and applied and pending[0] <= max(applied):
+        raise DataCheckError(f"a delivery of {pending[0]} came after that of {max(applied)}")
     if not pending and not table.exists:
         table.replace(inputs.table("current_trades"))
     for start in range(0, len(pending), days_per_commit):
         days = pending[start : start + days_per_commit]
-        applied += days
+        applied.update({name: delivered[name] for name in days})
+        progress = {"applied_days": list(applied), "applied_rows": list(applied.values())}
         due = changes.filter(day.between(days[0], days[-1]))
         with scratch_scope():
             history = _stored_or_given(table, inputs)
             opened = TRADES.opened_by_backlog(history, TRADES.daily_batches(due, "received_at"))
-            _store_merged(table, history, materialize(opened), {"applied_days": applied})
+            _store_merged(table, history, materialize(opened), progress)
     return table.read()
 
 

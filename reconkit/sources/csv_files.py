@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reconkit.errors import DataCheckError
+from reconkit.sources.columns import require_columns
 
 # Spark's own default escapes quotes with a backslash, which shifts columns that hold JSON.
 _DIALECT = {
@@ -55,7 +54,7 @@ def read_csv(
         )
     layout = file_layout(spark, path, schema, optional)
     rows = spark.read.schema(layout).options(**READ_OPTIONS).csv(path, multiLine=multi_line)
-    return conform(rows, schema)
+    return rows.to(schema)
 
 
 def file_layout(
@@ -63,20 +62,6 @@ def file_layout(
 ) -> StructType:
     """The declared columns in the order of the files' header; undeclared ones are text."""
     header = [name.lower() for name in read_csv(spark, path).columns]
+    require_columns(path, header, schema, optional)
     declared = {field.name.lower(): field for field in schema}
-    absent = [name for name in declared if name not in header and name not in optional]
-    if absent:
-        raise DataCheckError(f"{path} lacks the columns {', '.join(absent)}")
     return StructType([declared.get(name, StructField(name, StringType())) for name in header])
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the declared columns, in order, with nulls for those that ``rows`` lacks."""
-    return rows.select(
-        [
-            F.col(field.name)
-            if field.name in rows.columns
-            else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
-    )

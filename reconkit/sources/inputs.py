@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reconkit.location import Location
 from reconkit.schemas import MULTI_LINE_TABLES, OPTIONAL_COLUMNS, SCHEMAS
-from reconkit.sources import csv_files
+from reconkit.sources import csv_files, parquet_files
 
 SOURCE_SYSTEM = "oracle"
 TARGET_SYSTEM = "sqlserver"
@@ -60,14 +60,17 @@ class Inputs:
         reader = self.spark.readStream.options(
             maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE
         )
-        # Given as a pattern, the path may name a single file as well as a folder.
-        parent, _, file_name = path.rpartition("/")
-        pattern = f"{parent}/{{{file_name}}}"
-        if not self._is_csv(path):
-            return reader.schema(schema).parquet(pattern)
-        layout = csv_files.file_layout(self.spark, path, schema)
-        reader = reader.schema(layout).options(**csv_files.READ_OPTIONS)
-        return csv_files.conform(reader.csv(pattern, multiLine=name in MULTI_LINE_TABLES), schema)
+        if self._is_csv(path):
+            reader = reader.format("csv").schema(csv_files.file_layout(self.spark, path, schema))
+            reader = reader.options(**csv_files.READ_OPTIONS, multiLine=name in MULTI_LINE_TABLES)
+        else:
+            parquet_files.require_layout(self.spark, path, schema)
+            reader = reader.format("parquet").schema(schema)
+        if Location(self.spark, path).is_file():
+            # Spark streams a single file only if it is given as a pattern.
+            parent, _, file_name = path.rpartition("/")
+            path = f"{parent}/{{{file_name}}}"
+        return reader.load(path).select(schema.names)
 
     def fingerprint(self) -> str:
         """A digest of the names, sizes and times of the files of the migrated tables.
@@ -94,16 +97,14 @@ class Inputs:
     def _is_csv(self, path: str) -> bool:
         if path.endswith((".parquet", ".csv")):
             return path.endswith(".csv")
-        return Location(self.spark, path).holds("*.csv*")
+        file = Location(self.spark, path).first_file()
+        return file is not None and ".csv" in file.path.rpartition("/")[2]
 
     def _read(self, path: str, name: str, *optional: str) -> DataFrame:
-        schema = SCHEMAS.get(name)
+        schema, optional = SCHEMAS.get(name), (*OPTIONAL_COLUMNS, *optional)
         if not self._is_csv(path):
-            return self.spark.read.load(path, "parquet", schema)
+            return parquet_files.read_parquet(self.spark, path, schema, optional)
+        multi_line = schema is None or name in MULTI_LINE_TABLES
         return csv_files.read_csv(
-            self.spark,
-            path,
-            schema,
-            multi_line=schema is None or name in MULTI_LINE_TABLES,
-            optional={*OPTIONAL_COLUMNS, *optional},
+            self.spark, path, schema, multi_line=multi_line, optional=optional
         )

@@ -58,6 +58,17 @@ def test_migration_commits_each_month_once_however_often_it_stops(
     assert bag(stored) == bag(Inputs(spark, tables).source().distinct())
 
 
+def test_migration_copies_only_the_month_that_gained_a_late_row_again(spark, tmp_path, output_dir):
+    july, august = date(2023, 7, 1), date(2023, 8, 1)
+    trades = [{"trade_id": 1, "trade_date": july}, {"trade_id": 2, "trade_date": august}]
+    tables = write_tables(tmp_path, oracle_trades=trades)
+    migrate_trades_resumable(spark, tables, output_dir)
+    write_file(tmp_path, "oracle_trades", [{"trade_id": 3, "trade_date": july}], "late")
+    months = migrate_trades_resumable(spark, tables, output_dir)
+    assert sorted(rows_of(months)) == [(july, 2, 2, 0), (august, 1, 1, 0)]
+    assert len(commits(output_dir)) == 3
+
+
 def test_migration_refuses_a_month_that_lost_rows(spark, tables, output_dir, monkeypatch):
     replace = StoredTable.replace
 
@@ -148,5 +159,13 @@ def test_replay_refuses_a_delivery_older_than_one_applied(spark, tmp_path, outpu
         scd2_replay_deliveries(spark, tables, output_dir)
 
 
+def test_replay_refuses_further_rows_of_an_applied_delivery(spark, tmp_path, output_dir):
+    tables = write_tables(tmp_path, new_trades=[change(1, "1.00", day=9)])
+    scd2_replay_deliveries(spark, tables, output_dir)
+    write_file(tmp_path, "new_trades", [change(2, "2.00", day=9)], "late")
+    with pytest.raises(DataCheckError, match="2024-01-09 came after that of 2024-01-09"):
+        scd2_replay_deliveries(spark, tables, output_dir)
+
+
 def change(trade_id: int, amount: str, day: int) -> dict:
     return {"trade_id": trade_id, "amount": Decimal(amount), "received_at": datetime(2024, 1, day)}
