@@ -13,6 +13,7 @@ from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reconkit import catalog
@@ -27,6 +28,16 @@ LOG = logging.getLogger("reconkit")
 EXIT_BAD_INPUT = 1
 EXIT_FAILED_CHECK = 3
 
+# The jobs whose rows have a status of PASS or FAIL, and which therefore offer --strict.
+CHECKS = {
+    "daily_control_totals",
+    "failed_row_counts",
+    "migration_sign_off",
+    "quality_rule_report",
+    "validate_row_counts",
+    "validate_table_content",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -36,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"reconkit {arguments.command}")
     try:
         return arguments.handler(spark, arguments)
-    except (DataCheckError, FileNotFoundError) as error:
+    except (AnalysisException, DataCheckError, FileNotFoundError) as error:
         LOG.error("%s", error)
         return EXIT_BAD_INPUT
 
@@ -50,7 +61,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.output_dir and "output_dir" not in parameters:
         result = Outputs(spark, arguments.output_dir).write_csv(arguments.command, result)
     result.show(arguments.preview, truncate=False)
-    if arguments.strict and "status" in result.columns and not failures(result).isEmpty():
+    if arguments.command in CHECKS and arguments.strict and not failures(result).isEmpty():
         return EXIT_FAILED_CHECK
     return 0
 
@@ -76,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_command(name: str, text: str, handler: Callable) -> argparse.ArgumentParser:
         text = text.replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(handler=handler)
         return command
 
@@ -102,9 +114,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: catalog.Job) -> No
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="the folder of input tables")
     command.add_argument("--output-dir", required="output_dir" in parameters, help="where to write")
-    command.add_argument(
-        "--strict", action="store_true", help=f"exit with {EXIT_FAILED_CHECK} if a status is FAIL"
-    )
+    if job.__name__ in CHECKS:
+        meaning = f"exit with {EXIT_FAILED_CHECK} if a status is FAIL"
+        command.add_argument("--strict", action="store_true", help=meaning)
     _add_preview(command)
     for name, parameter in parameters.items():
         if name == "as_of":

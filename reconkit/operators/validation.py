@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reconkit.functions.conditions import filled, pass_or_fail
+from reconkit.functions.money import total
 from reconkit.functions.text_values import as_text
 from reconkit.operators.joins import side_by_side
 from reconkit.operators.shaping import labelled, union_all
 
+_BROKEN_OUTCOMES = ("MISSING", "UNEXPECTED", "MISMATCH")
+
 
 class TablePair(NamedTuple):
     name: str
@@ -39,8 +43,7 @@ def compare_content(pairs: Iterable[TablePair], ignored: Collection[str] = ()) -
     matched = F.least("source_rows", "target_rows")
 
     def compare(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
-        columns = [column for column in source.columns if column not in ignored]
-        figures = side_by_side(source, target, columns).agg(
+        figures = _copies_per_side(source, target, ignored).agg(
             F.zeroifnull(F.sum(matched)).alias("matched_rows"),
             F.zeroifnull(F.sum(F.col("source_rows") - matched)).alias("only_in_source"),
             F.zeroifnull(F.sum(F.col("target_rows") - matched)).alias("only_in_target"),
@@ -52,6 +55,38 @@ def compare_content(pairs: Iterable[TablePair], ignored: Collection[str] = ()) -
     return report.withColumn("status", pass_or_fail(unmatched == 0))
 
 
+def unmatched_rows(
+    source: DataFrame, target: DataFrame, ignored: Collection[str] = ()
+) -> DataFrame:
+    """The distinct rows that one side holds more often than the other, with both counts."""
+    counted = _copies_per_side(source, target, ignored)
+    return counted.filter(F.col("source_rows") != F.col("target_rows"))
+
+
+def _copies_per_side(source: DataFrame, target: DataFrame, ignored: Collection[str]) -> DataFrame:
+    return side_by_side(source, target, [name for name in source.columns if name not in ignored])
+
+
+def sign_off(verdicts: DataFrame, amount: str, tolerated_share: Decimal) -> DataFrame:
+    """One row per kind of fault among ``key_verdicts``, which PASSes if few enough keys have it."""
+    was, became = F.zeroifnull(f"source_{amount}"), F.zeroifnull(f"target_{amount}")
+    surplus_loads = F.col("target_rows") - F.greatest("source_rows", F.lit(1))
+    faults = {name: (F.col("outcome") == name, became - was) for name in _BROKEN_OUTCOMES}
+    faults["DOUBLED"] = (surplus_loads > 0, became * surplus_loads.cast("decimal(19,0)"))
+    figures = [
+        F.struct(
+            F.lit(name).alias("fault"),
+            F.count("*").alias("checked_keys"),
+            F.count_if(applies).alias("faulty_keys"),
+            total(F.when(applies, F.abs(error))).alias("amount_at_stake"),
+        )
+        for name, (applies, error) in faults.items()
+    ]
+    is_tolerated = F.col("faulty_keys") <= F.col("checked_keys") * F.lit(tolerated_share)
+    report = verdicts.agg(F.array(figures).alias("figures")).select(F.inline("figures"))
+    return report.withColumn("status", pass_or_fail(is_tolerated))
+
+
 def failures(report: DataFrame) -> DataFrame:
     return report.filter(F.col("status") == "FAIL")
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from reconkit.operators import break_patterns, diagnosis
+from reconkit.operators.rekeying import rekeyed_pairs
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.timetable import AS_OF
 from reconkit.sources.inputs import Inputs
@@ -45,7 +46,7 @@ def match_rekeyed_trades(
     A lost and an unexpected trade are paired if commodity, direction, desk and date agree, their
     amounts are within ``tolerance``, and each is the other's nearest. No id is paired twice.
     """
-    return with_system_names(diagnosis.rekeyed_pairs(*Inputs(spark, data_dir).pair(), tolerance))
+    return with_system_names(rekeyed_pairs(*Inputs(spark, data_dir).pair(), tolerance))
 
 
 def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
+from reconkit.errors import DataCheckError
 from reconkit.operators import quality, validation
 from reconkit.operators.positions import has_unknown_direction
+from reconkit.operators.reconcile import key_verdicts
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.operators.validation import TablePair
 from reconkit.plans.naming import with_system_names
+from reconkit.schemas import KEY
 from reconkit.sources.inputs import MIGRATED_TABLES, SYSTEMS, Inputs
 from reconkit.sources.outputs import Outputs
 
 LOG = logging.getLogger(__name__)
 
+# Each system stamps its own load time, so that differs even after a faultless migration.
+UNCOMPARED_COLUMNS = {"loaded_at"}
+
 # Each link's referring table and column, and the table and key it refers to.
 LINKS = {
     "trade_commodity": ("trades", "commodity_code", "commodity_ref", "commodity_code"),
@@ -75,10 +82,37 @@ def validate_table_content(
     load time count, and so do repeats. Takes ``tables`` like ``validate_row_counts`` and writes one
     ``report``.
     """
-    report = validation.compare_content(_pairs(spark, data_dir, tables), ignored={"loaded_at"})
+    report = validation.compare_content(_pairs(spark, data_dir, tables), UNCOMPARED_COLUMNS)
     return Outputs(spark, output_dir).write_report("report", with_system_names(report))
 
 
+def unmatched_table_rows(
+    spark: SparkSession, data_dir: str, table: str | TablePair = "counterparties"
+) -> DataFrame:
+    """List the rows for which one ``table`` fails ``validate_table_content``; no key is needed.
+
+    Each distinct row is shown with how often each system holds it. A changed row appears twice,
+    once as it was and once as it has become.
+    """
+    (pair,) = _pairs(spark, data_dir, [table])
+    unmatched = validation.unmatched_rows(pair.source, pair.target, UNCOMPARED_COLUMNS)
+    return with_system_names(unmatched)
+
+
+def migration_sign_off(
+    spark: SparkSession, data_dir: str, tolerated_share: Decimal = Decimal("0.001")
+) -> DataFrame:
+    """Decide whether the target's trades are fit for the cut-over, and say what is at stake.
+
+    One row per fault: MISSING, UNEXPECTED and MISMATCH as in ``reconcile_both_ways``, and DOUBLED
+    for an id that the target repeats more often than the source. A fault FAILs if more than the
+    ``tolerated_share`` of all ids have it. Its amount is the gross error it causes in the target.
+    """
+    source, target = Inputs(spark, data_dir).pair()
+    verdicts = key_verdicts(source, target, KEY, "loaded_at", "amount")
+    return validation.sign_off(verdicts, "amount", tolerated_share)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that refer to a commodity, trade or firm which their system does not have.
 
@@ -145,7 +179,11 @@ def _pairs(
     inputs = Inputs(spark, data_dir)
 
     def resolve(table: str) -> TablePair:
-        name, *sides = table.split(":")
-        return TablePair(name, *(map(inputs.table, sides) if sides else inputs.pair(name)))
+        match table.split(":"):
+            case [name]:
+                return TablePair(name, *inputs.pair(name))
+            case [name, source, target]:
+                return TablePair(name, inputs.table(source), inputs.table(target))
+        raise DataCheckError(f"{table!r} is neither a table's name nor name:source:target")
 
     return [resolve(table) if isinstance(table, str) else table for table in tables]

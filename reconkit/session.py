@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # Adaptive execution splits the hot keys of those joins that the operators do not salt.
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +27,13 @@ SETTINGS = {
 def build_session(
     app_name: str = "reconkit", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a session with the recommended settings, overridden by ``settings``.
+
+    On one machine the shuffle partitions default to its cores, as a stream cannot merge spare ones.
+    """
     merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -2,6 +2,8 @@
 
 import logging
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +27,11 @@ def test_help_lists_every_job(capsys):
     assert set(catalog.jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"`{name}`" not in readme] == []
+
+
 def test_query_result_is_saved_under_its_name(spark, run, output_dir):
     assert run("trades_as_of", "--moment", "2024-01-15T09:15") == 0
     saved = Outputs(spark, output_dir).read("trades_as_of")
@@ -57,6 +64,24 @@ def test_failed_check_sets_the_exit_status_only_if_asked_to(run):
     assert run("validate_row_counts", "--tables", "same:new_trades:new_trades", "--strict") == 0
 
 
+def test_sign_off_fails_only_beyond_the_tolerated_share(run):
+    sign_off = partial(run, "migration_sign_off", "--strict", "--tolerated-share")
+    assert sign_off("0.25") == 0
+    assert sign_off("0.24") == cli.EXIT_FAILED_CHECK
+
+
+def test_job_that_cannot_fail_a_check_does_not_pretend_to_be_strict(run):
+    assert cli.CHECKS <= catalog.jobs().keys()
+    with pytest.raises(SystemExit, match="2"):
+        run("reconcile_trades", "--strict")
+
+
+def test_mistaken_options_are_reported(run, caplog):
+    assert run("trades_of_commodity", "--condition", "metal = 'TIN'") == cli.EXIT_BAD_INPUT
+    assert run("validate_row_counts", "--tables", "trades:new_trades") == cli.EXIT_BAD_INPUT
+    assert "`metal` cannot be resolved" in caplog.text and "name:source:target" in caplog.text
+
+
 def test_absent_input_is_reported(run, caplog):
     assert run("reconcile_positions") == cli.EXIT_BAD_INPUT
     assert "no positions.parquet or positions.csv" in caplog.text
