@@ -3,15 +3,20 @@ WITH loads AS (
     UNION ALL
     SELECT commodity_code, amount, false FROM sqlserver_trades
 ),
+amounts AS (
+    SELECT commodity_code, amount, count_if(in_source) AS sent, count_if(NOT in_source) AS received
+    FROM loads
+    WHERE amount IS NOT NULL AND commodity_code IS NOT NULL
+    GROUP BY ALL
+),
 counts AS (
     SELECT
         commodity_code,
-        count(*) FILTER (in_source) OVER code AS oracle_rows,
-        count(*) FILTER (NOT in_source) OVER code AS sqlserver_rows,
-        count(*) FILTER (in_source) OVER (code ORDER BY amount) AS oracle_up_to,
-        count(*) FILTER (NOT in_source) OVER (code ORDER BY amount) AS sqlserver_up_to
-    FROM loads
-    WHERE amount IS NOT NULL AND commodity_code IS NOT NULL
+        (sum(sent) OVER code)::BIGINT AS oracle_rows,
+        (sum(received) OVER code)::BIGINT AS sqlserver_rows,
+        sum(sent) OVER (code ORDER BY amount) AS oracle_up_to,
+        sum(received) OVER (code ORDER BY amount) AS sqlserver_up_to
+    FROM amounts
     WINDOW code AS (PARTITION BY commodity_code)
 )
 SELECT
