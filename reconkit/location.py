@@ -39,8 +39,10 @@ class Location:
         system, path = self.hadoop()
         entries = system.listStatusIterator(path)
         while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")) and (found := (self / name).first_file()):
+            entry = entries.next()
+            name = entry.getPath().getName()
+            is_ignored = name.startswith(("_", ".")) or (entry.isFile() and entry.getLen() == 0)
+            if not is_ignored and (found := (self / name).first_file()):
                 return found
         return None
 

@@ -143,12 +143,20 @@ def is_broken() -> Column:
     return F.col("is_missing") | F.col("is_mismatched")
 
 
-def split_breaks(flagged: DataFrame, target: DataFrame, keys: Sequence[str], value: str) -> Breaks:
+def split_breaks(
+    flagged: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    details: Sequence[str] = (),
+) -> Breaks:
     """The breaks among rows of ``flag_breaks``, which are read several times: store them first.
 
-    Only the keys already known to mismatch are paired with the target's rows.
+    Missing rows keep all their columns, and mismatches the ``details``. Only the keys already known
+    to mismatch are paired with the target's rows.
     """
-    missing, mismatched = (flagged.filter(flag).drop(*BREAK_FLAGS) for flag in BREAK_FLAGS)
+    missing = flagged.filter("is_missing").drop(*BREAK_FLAGS)
+    mismatched = flagged.filter("is_mismatched").select(*keys, *details, value)
     suspect_rows = rows_found_in(target.select(*keys, value), mismatched, keys)
     return Breaks(missing, value_mismatches(mismatched, suspect_rows, keys, value))
 

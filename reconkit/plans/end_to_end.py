@@ -14,7 +14,7 @@ from reconkit.operators.shaping import labelled, row_counts, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.reconciliation import reconcile_trades
 from reconkit.plans.validation import validate_row_counts
-from reconkit.schemas import KEY
+from reconkit.schemas import CODE, KEY
 from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -54,9 +54,8 @@ def validate_migration_end_to_end(
         start(outputs.write_csv, "enriched", trades.select(ENRICHED_COLUMNS))
         broken = materialize(trades.filter(reconcile.is_broken()))
         breaks = reconcile.split_breaks(broken, target, KEY, "amount")
-        pairs = _with_report_names(breaks.mismatches).select(*KEY, *COMPARED_AMOUNTS)
         missing = start(outputs.write_csv, "missing", breaks.missing.select(ENRICHED_COLUMNS))
-        mismatches = start(outputs.write_csv, "mismatches", pairs)
+        mismatches = start(outputs.write_csv, "mismatches", _with_report_names(breaks.mismatches))
         report = row_counts(
             total_oracle_rows=trades,
             total_sqlserver_rows=target,
@@ -87,10 +86,12 @@ def cleaned_trade_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     source, target = inputs.pair()
     broken = materialize(_cleaned_and_flagged(source, target).filter(reconcile.is_broken()))
-    breaks = reconcile.break_list(reconcile.split_breaks(broken, target, KEY, "amount"), "amount")
-    detailed = enrichment.with_commodity(_with_report_names(breaks), inputs.table("commodity_ref"))
-    details = ["trade_ref", "desk_id", "commodity_name", "currency"]
-    return detailed.select("break_type", *KEY, *details, *COMPARED_AMOUNTS)
+    details = ["trade_ref", "desk_id"]
+    breaks = reconcile.split_breaks(broken, target, KEY, "amount", [*details, *CODE])
+    listed = _with_report_names(reconcile.break_list(breaks, "amount"))
+    return enrichment.with_commodity(listed, inputs.table("commodity_ref")).select(
+        "break_type", *KEY, *details, "commodity_name", "currency", *COMPARED_AMOUNTS
+    )
 
 
 # The jobs of a nightly run in order, each with the outputs that it writes.

@@ -23,7 +23,6 @@ from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
 ONE_CENT = Decimal("0.01")
-MISMATCH_COLUMNS = ["trade_id", "trade_ref", "oracle_amount", "sqlserver_amount", "difference"]
 
 
 def reconcile_trades(
@@ -38,10 +37,9 @@ def reconcile_trades(
     source, target = Inputs(spark, data_dir).pair()
     with scratch_scope(), background_actions(spark) as start:
         broken = reconcile.flag_breaks(source, target, KEY, "amount").filter(reconcile.is_broken())
-        breaks = reconcile.split_breaks(materialize(broken), target, KEY, "amount")
-        pairs = with_system_names(breaks.mismatches).select(MISMATCH_COLUMNS)
+        breaks = reconcile.split_breaks(materialize(broken), target, KEY, "amount", ["trade_ref"])
         missing = start(outputs.write_csv, "missing", breaks.missing)
-        mismatches = start(outputs.write_csv, "mismatches", pairs)
+        mismatches = start(outputs.write_csv, "mismatches", with_system_names(breaks.mismatches))
     return row_counts(
         total_oracle_rows=source,
         total_sqlserver_rows=target,

@@ -42,5 +42,6 @@ def test_table_without_a_declared_column_is_refused(spark, versions, tmp_path):
 
 def test_folder_into_which_nothing_has_landed_yet_is_an_empty_table(spark, tmp_path):
     (tmp_path / "trade_history").mkdir()
+    (tmp_path / "trade_history" / "placeholder").touch()
     table = Inputs(spark, tmp_path).table("trade_history")
     assert table.schema == SCHEMAS["trade_history"] and table.isEmpty()

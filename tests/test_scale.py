@@ -10,6 +10,7 @@ from reconkit import catalog
 from reconkit.operators import reconcile
 from reconkit.operators.joins import flag_found, rows_found_in, rows_not_in
 from reconkit.operators.ordering import sorted_and_numbered, with_neighbours
+from reconkit.operators.sampling import digest_sample
 from reconkit.operators.skew import COPIES_PER_CHUNK, LARGE_GROUP_SETTING, repeat_rows
 from tests.support import rows_of, session_with
 
@@ -93,6 +94,12 @@ def test_largest_mismatches_do_not_form_the_others(spark):
     assert rows_of(top) == [(1, 0, 0, 299_999, 299_999), (2, 0, 299_999, 0, 299_999)]
 
 
+def test_sample_is_cut_inside_each_task_before_a_desk_is_gathered(spark):
+    rows = trades(spark, hot=False).withColumn("desk_id", F.col("trade_id") % 3)
+    plan = plan_of(digest_sample(rows, "desk_id", "trade_id", 25))
+    assert re.search("WindowGroupLimit .*Partial", plan)
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = 20 * COPIES_PER_CHUNK + 1
     repeated = repeat_rows(spark.range(1).withColumn("copies", F.lit(copies)), "copies")
