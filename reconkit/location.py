@@ -53,14 +53,18 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         system, path = self.hadoop()
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def create_json(self, content: Any) -> None:
         """Create a small JSON file that appears under its name only once it is whole."""
         system, path = self.hadoop()

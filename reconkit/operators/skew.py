@@ -61,8 +61,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     is not among the n largest fits into one of n equal partitions. Sizes are estimated from a
     sample of the keys. That decides only which task a row goes to, never what becomes of it.
     """
-    if fits_broadcast(rows):
-        return None
     threshold = large_group_rows(rows)
     share = min(1.0, _SAMPLED_PER_LARGE_GROUP / threshold)
     most_pieces = F.lit(_PIECES_PER_PARTITION * shuffle_partitions(rows))
