@@ -7,6 +7,7 @@ closing item is reached without error only if the text is exactly one well-forme
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,32 +16,48 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from reconkit.functions.conditions import first_label
 
-_END_KEY = "reconkit:end-of-document"
+# No text can close the list from inside and open it again, as it cannot know this key.
+_SECRET_KEY = uuid.uuid4().hex
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
 # Parsed as text, 12 and "12" look alike. A mark put inside every string tells them apart.
 _STRING_MARK = "s"
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_NUMBER_MARK = "n"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The start of a number that the parser would pass through a double, or whose sign it would drop.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# The parser has no option against its limit on the length of a key; this is well below it.
+_LONGEST_KEY = 10_000
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named top-level values as text; null unless ``text`` is a JSON object.
 
-    Strings are unescaped and other values give compact JSON. Of a repeated key the last counts.
+    Strings are unescaped, and other values give compact JSON with every number exactly as it was
+    written. Of a repeated key the last counts.
     """
-    fields = [StructField(name, StringType()) for name in (*names, _END_KEY)]
-    return _parse_object(text, StructType(fields))
+
+    def as_written(marked: Column) -> Column:
+        values = [_restore(marked[_STRING_MARK + name]).alias(name) for name in names]
+        return F.when(marked.isNotNull(), F.struct(*values))
+
+    marked_names = [_STRING_MARK + name for name in names]
+    marked = _fields(_quote_numbers(_mark_strings(text)), marked_names)
+    exact = F.transform(F.array(marked), as_written)[0]
+    return F.when(text.rlike(_FRAGILE_NUMBER), exact).otherwise(_fields(text, names))
 
 
 def string_field(text: Column, name: str) -> Column:
     """One top-level value, provided that it is a string."""
     may_hold_key = text.contains(name) | text.contains("\\")
     marked_name = _STRING_MARK + name
-    value = object_fields(_mark_strings(F.when(may_hold_key, text)), [marked_name])[marked_name]
+    value = _fields(_mark_strings(F.when(may_hold_key, text)), [marked_name])[marked_name]
     return F.when(value.startswith(_STRING_MARK), _unmark(value))
 
 
@@ -55,20 +72,51 @@ def key_types(text: Column) -> Column:
     )
 
 
-def _parse_object(text: Column, kind: DataType) -> Column:
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}'))
-    schema = StructType().add("items", ArrayType(kind)).add("damage", StringType())
+def _fields(text: Column, names: Sequence[str]) -> Column:
+    fields = StructType([StructField(name, StringType()) for name in (*names, _SECRET_KEY)])
+    return _parse_object(_without_long_keys(text), fields, lambda row: row.dropFields(_SECRET_KEY))
+
+
+def _parse_object(
+    text: Column, kind: DataType, finish: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    wrapped = F.concat(F.lit(f'{{"{_SECRET_KEY}":['), text, F.lit(f',{{"{_SECRET_KEY}":""}}]}}'))
+    schema = StructType().add(_SECRET_KEY, ArrayType(kind)).add("damage", StringType())
 
     def document(parsed: Column) -> Column:
-        reached_end = F.get(parsed["items"], 1)[_END_KEY].isNotNull()
-        return F.when(reached_end & parsed["damage"].isNull(), F.get(parsed["items"], 0))
+        reached_end = F.get(parsed[_SECRET_KEY], 1)[_SECRET_KEY].isNotNull()
+        is_sound = reached_end & parsed["damage"].isNull()
+        return F.when(is_sound, finish(F.get(parsed[_SECRET_KEY], 0)))
 
     # Passing the parsed value to a lambda lets it be used three times but computed once.
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), document)[0]
 
 
+def _without_long_keys(text: Column) -> Column:
+    """Empty each well-formed key that is too long to parse, and so too long to be asked for."""
+    character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+    long_key = rf'"{character}{{{_LONGEST_KEY},}}+"(?=\s*+:)'
+    shortened = F.regexp_replace(
+        text, rf'(?s)\G((?:(?!{long_key})"{_CONTENT}"|[^"]++)*+){long_key}', '$1""'
+    )
+    return F.when(F.octet_length(text) > _LONGEST_KEY, shortened).otherwise(text)
+
+
 def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+    return F.regexp_replace(text, f'(?s)"({_CONTENT}"?)', f'"{_STRING_MARK}$1')
+
+
+def _quote_numbers(text: Column) -> Column:
+    """Turn each number into a marked string. Every match skips the strings since the last one."""
+    number_value = rf'(?s)\G((?:"{_CONTENT}"|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return F.regexp_replace(text, number_value, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _restore(value: Column) -> Column:
+    """Undo the marking and quoting in a parsed value, however deep."""
+    marked = f'"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK}({_CONTENT}")'
+    is_scalar = value.startswith(_STRING_MARK) | value.startswith(_NUMBER_MARK)
+    return F.when(is_scalar, _unmark(value)).otherwise(F.regexp_replace(value, marked, "$1$2$3"))
 
 
 def _unmark(text: Column) -> Column:

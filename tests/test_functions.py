@@ -82,6 +82,25 @@ def test_json_values(spark):
     assert applied(spark, lambda text: object_fields(text, ["k"])["k"], expected) == expected
 
 
+def test_json_numbers_stay_as_they_were_written(spark):
+    numbers = ["1.50", "12345678.90", "1234567890123456789.25", "1e999", "-0", "1E+2", "9" * 1500]
+    expected = {
+        **{f'{{"k": {number} }}': number for number in numbers},
+        '{"k": [1.50, {"n2.0": "s: 3.0\\"", "": -1e0}]}': '[1.50,{"n2.0":"s: 3.0\\"","":-1e0}]',
+        '{"a": 1.0, "k": "n1.0"}': "n1.0",
+        '{"a": 1.0, "k": false}': "false",
+        **dict.fromkeys(['{"k": 01.5}', '{"k": 1.}', '{"k": 1.5.2}', '{"k": 1.5, 2.5: 1}']),
+        **dict.fromkeys(['{"a": 1.0, "k": null}', '{"a":1}],"items":[{"k":"X"}']),
+    }
+    assert applied(spark, lambda text: object_fields(text, ["k"])["k"], expected) == expected
+
+
+def test_outsized_json_entries_hide_no_other_value(spark):
+    entries = ['"n": ' + "9" * 1500, '"d": ' + "[" * 1200 + "]" * 1200, f'"{"x" * 60_000}": 1']
+    expected = {f'{{"a": "b", {entry}, "k": "A"}}': "A" for entry in entries}
+    assert applied(spark, lambda text: object_fields(text, ["k"])["k"], expected) == expected
+
+
 def test_json_strings_are_told_from_other_values(spark):
     expected = {'{"k": "12"}': "12", '{"\\u006b": ""}': "", '{"k": 12}': None, '{"k": ["s"]}': None}
     assert applied(spark, lambda text: string_field(text, "k"), expected) == expected
