@@ -15,14 +15,17 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
         self.path = os.fspath(path)
+        self._handles: tuple[Any, Any] | None = None
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def hadoop(self) -> tuple[Any, Any]:
         """The Hadoop file system and path objects behind this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        if self._handles is None:
+            path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+            self._handles = path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return self._handles
 
     def exists(self) -> bool:
         system, path = self.hadoop()
@@ -32,6 +35,10 @@ class Location:
         system, path = self.hadoop()
         return system.isFile(path)
 
+    def size(self) -> int:
+        system, path = self.hadoop()
+        return system.getFileStatus(path).getLen()
+
     def first_file(self) -> Location | None:
         """This file, or any data file in or below this folder, found without listing them all."""
         if self.is_file():
@@ -53,6 +60,18 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def move_to(self, destination: Location) -> None:
+        system, path = self.hadoop()
+        _, new_path = destination.hadoop()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"could not move {self.path} to {destination.path}")
+
+    def delete(self) -> None:
+        """Remove a working folder. Only for one that the caller has itself made in this run."""
+        system, path = self.hadoop()
+        system.delete(path, True)
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         system, path = self.hadoop()

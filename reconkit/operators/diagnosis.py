@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reconkit.functions.conditions import differs, filled, first_label
 from reconkit.functions.money import total
 from reconkit.functions.times import seconds_between
-from reconkit.operators.joins import flag_found_in_larger, side_by_side
+from reconkit.operators.joins import flag_found_in_larger, paired, side_by_side
 from reconkit.operators.ordering import running_totals
 from reconkit.operators.periods import daily_book
 from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks, is_broken
@@ -139,10 +139,13 @@ def load_lags(source: DataFrame, target: DataFrame, late_seconds: int) -> DataFr
 
 
 def daily_backlog(source: DataFrame, target: DataFrame, until: date) -> DataFrame:
-    """Per desk and day, the trades that by midnight were loaded in the source alone."""
-    timed = filled("loaded_at")
-    waits = first_rows(source.filter(timed), target.filter(timed), KEY, "loaded_at", ["desk_id"])
-    waits = waits.filter(F.col("source_rows") > 0).select(
+    """Per desk and day, the trades that by midnight were loaded in the source alone.
+
+    A trade that the target holds without a load time has been there all along.
+    """
+    waits = first_rows(source.filter(filled("loaded_at")), target, KEY, "loaded_at", ["desk_id"])
+    ever_absent = (F.col("target_rows") == 0) | filled("target_first.loaded_at")
+    waits = waits.filter((F.col("source_rows") > 0) & ever_absent).select(
         "source_first.desk_id",
         F.abs("source_first.amount").alias("amount"),
         F.col("source_first.loaded_at").cast("date").alias("valid_from"),
@@ -169,5 +172,5 @@ def damaged_names(source: DataFrame, target: DataFrame, key: str, name: str) ->
     )
     source_names = source.select(key, F.col(name).alias("source_name")).distinct()
     target_names = target.select(key, F.col(name).alias("target_name")).distinct()
-    pairs = source_names.join(target_names, key).filter(differs(was, became))
-    return pairs.withColumn("damage", damage)
+    pairs = paired(source_names, target_names, [key], sized_by=(source, target))
+    return pairs.filter(differs(was, became)).withColumn("damage", damage)

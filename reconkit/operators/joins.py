@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import all_of
-from reconkit.operators.skew import PIECES, fits_broadcast, hot_keys
+from reconkit.operators.skew import PIECES, fits_broadcast, hot_keys, hot_pairs, shuffle_partitions
 from reconkit.scratch import materialize
 
 Measure = tuple[Callable[[Column], Column], Column]
@@ -62,6 +62,39 @@ def salted_lookup(
     return lookup(rows, table, [*keys, _SALT], how, match_nulls=match_nulls).drop(_SALT)
 
 
+def paired(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """An inner join in which a key may repeat on both sides, so that few rows make many pairs.
+
+    The pairs of such a key are cut into a grid: each row of one side is sent to the blocks of one
+    grid row, and each row of the other to those of one grid column. The keys are sampled when this
+    is called, from ``sized_by`` if those tables are cheaper to read and at least as large.
+    """
+    hot = hot_pairs(*(sized_by or (left, right)), keys)
+    if hot is None:
+        return lookup(left, right, keys, "inner")
+    block = [*keys, "_left", "_right"]
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        pieces = {side: F.coalesce(f"{side}_pieces", F.lit(1)) for side in (own, other)}
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return (
+            lookup(rows, hot, keys)
+            .withColumn(f"_{own}", F.pmod(draw, pieces[own]))
+            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), pieces[other] - 1)))
+            .drop("left_pieces", "right_pieces")
+            # Spark would judge by the few rows that go in, and merge the blocks again.
+            .repartition(shuffle_partitions(rows), *block)
+        )
+
+    sides = in_blocks(left, "left", "right"), in_blocks(right, "right", "left")
+    return lookup(*sides, block, "inner").drop("_left", "_right")
+
+
 def rows_found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often. A null key is never found."""
     return salted_lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -16,7 +16,7 @@ from reconkit.functions.money import total
 from reconkit.functions.text_values import as_text
 from reconkit.functions.times import instant
 from reconkit.operators.dedupe import sortable_row
-from reconkit.operators.joins import Measure, rows_found_in, salted_lookup, side_by_side
+from reconkit.operators.joins import Measure, paired, rows_found_in, salted_lookup, side_by_side
 from reconkit.operators.shaping import labelled
 from reconkit.operators.skew import repeat_rows
 
@@ -43,7 +43,7 @@ def value_mismatches(
         .groupBy(*keys, f"target_{value}")
         .agg(F.count("*").alias("_copies"))
     )
-    pairs = salted_lookup(_side(source, "source", keys, value), counted, keys, "inner")
+    pairs = paired(_side(source, "source", keys, value), counted, keys, sized_by=(source, target))
     return repeat_rows(_differing(pairs, value), "_copies")
 
 
@@ -60,9 +60,9 @@ def distinct_mismatches(
     source: DataFrame, target: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
     """Each combination of a key and two differing non-null values, once."""
-    source_values = _side(source.select(*keys, value), "source", keys, value).distinct()
-    target_values = _side(target.select(*keys, value), "target", keys, value).distinct()
-    return _differing(source_values.join(target_values, list(keys)), value)
+    source_values = _distinct_values(source, "source", keys, value)
+    target_values = _distinct_values(target, "target", keys, value)
+    return _differing(paired(source_values, target_values, keys, sized_by=(source, target)), value)
 
 
 def top_mismatches(
@@ -99,7 +99,9 @@ def top_mismatches(
         )
 
     order = [F.desc("difference"), *keys, f"source_{value}", f"target_{value}"]
-    pairs = distinct_mismatches(outer_values(source), outer_values(target), keys, value)
+    source_values = _distinct_values(outer_values(source), "source", keys, value)
+    target_values = _distinct_values(outer_values(target), "target", keys, value)
+    pairs = _differing(source_values.join(target_values, list(keys)), value)
     place = F.row_number().over(Window.orderBy(*order))
     return pairs.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
@@ -110,6 +112,10 @@ def _side(rows: DataFrame, side: str, keys: Sequence[str], value: str) -> DataFr
     return usable.withColumn(f"{side}_{value}", F.col(value)).drop(value)
 
 
+def _distinct_values(rows: DataFrame, side: str, keys: Sequence[str], value: str) -> DataFrame:
+    return _side(rows.select(*keys, value), side, keys, value).distinct()
+
+
 def _differing(pairs: DataFrame, value: str) -> DataFrame:
     was, became = F.col(f"source_{value}"), F.col(f"target_{value}")
     return pairs.filter(differs(was, became)).withColumn("difference", F.abs(was - became))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.scratch import materialize
+from reconkit.scratch import pinned
 
 # A group with no more rows than this session setting says is left to one task.
 LARGE_GROUP_SETTING = "spark.reconkit.largeGroupRows"
@@ -15,12 +15,12 @@ _LARGE_GROUP_DEFAULT = "100000"
 _SAMPLED_PER_LARGE_GROUP = 400
 # This many pieces per shuffle partition spread a group evenly; more would only copy its partners.
 _PIECES_PER_PARTITION = 8
-_BYTES_WORTH_A_TASK = 128 << 10
 
 PIECES = "_pieces"
 LANE = "_lane"
 _LANES = 1000
 COPIES_PER_CHUNK = 100_000
+_COPIES_MADE_IN_PLACE = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -43,15 +43,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def on_all_cores(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a few files before work that costs much more than a shuffle.
 
-    Spark cannot divide a Parquet row group or a multi-line CSV file between tasks. Input that is
-    plentiful enough to occupy every core anyway is left as it is. A stream is judged by ``files``,
-    a batch scan of its folder.
+    Spark cannot divide a multi-line CSV file between tasks, nor does it divide a small one. A scan
+    that has a task for every core is left as it is. A stream is judged by ``files``, a batch scan
+    of its folder.
     """
-    spark, files = rows.sparkSession, rows if files is None else files
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(files)
-    parts = min(cores, size // _BYTES_WORTH_A_TASK)
-    is_plentiful = size >= cores * spark._jconf.filesMaxPartitionBytes()
-    return rows if is_plentiful or len(files.inputFiles()) >= parts else rows.repartition(parts)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scan = (rows if files is None else files)._jdf.queryExecution().toRdd()
+    return rows if scan.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -64,7 +62,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     threshold = large_group_rows(rows)
     share = min(1.0, _SAMPLED_PER_LARGE_GROUP / threshold)
     most_pieces = F.lit(_PIECES_PER_PARTITION * shuffle_partitions(rows))
-    hot = materialize(
+    hot = pinned(
         rows.select(*keys)
         .sample(share, seed=0)
         .groupBy(*keys)
@@ -74,7 +72,40 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(shuffle_partitions(rows))
         .withColumn(PIECES, F.least(PIECES, most_pieces).cast("int"))
     )
-    return None if hot.isEmpty() else F.broadcast(hot)
+    return None if hot is None else F.broadcast(hot)
+
+
+def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Like ``hot_keys``, for the keys whose rows on two sides make too many pairs for one task.
+
+    Each has a number of ``left_pieces`` and ``right_pieces``, which cut its pairs into blocks.
+    """
+    threshold, partitions = large_group_rows(left), shuffle_partitions(left)
+    share = min(1.0, (_SAMPLED_PER_LARGE_GROUP / threshold) ** 0.5)
+    both = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
+        right.select(*keys, F.lit(False).alias("_is_left"))
+    )
+    # A side that the sample missed is taken to be as large as it can be and yet be missed.
+    left_rows, right_rows = (
+        F.greatest(F.count_if(F.col("_is_left") == side), F.lit(1)) / share
+        for side in (True, False)
+    )
+    blocks = F.least(left_rows * right_rows / threshold, F.lit(_PIECES_PER_PARTITION * partitions))
+    left_pieces = F.ceil(F.least(blocks, F.sqrt(blocks * left_rows / right_rows)))
+    hot = pinned(
+        both.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(
+            (left_rows * right_rows).alias("pairs"),
+            left_pieces.alias("left_pieces"),
+            F.ceil(blocks / left_pieces).alias("right_pieces"),
+        )
+        .filter(F.col("pairs") > threshold)
+        .orderBy(F.desc("pairs"))
+        .limit(partitions)
+        .drop("pairs")
+    )
+    return None if hot is None else F.broadcast(hot)
 
 
 def with_lane(rows: DataFrame) -> DataFrame:
@@ -89,12 +120,15 @@ def with_lane(rows: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its column ``copies`` says, and drop that column.
 
-    This undoes the counting of identical rows. A large count is cut into chunks that are spread
-    over the cluster first. The number of partitions is stated because the chunks are tiny until
-    they are expanded, and Spark would otherwise merge them back into one task.
+    This undoes the counting of identical rows. A few copies are made where the row is. A large
+    count is cut into chunks that are spread over the cluster first. The number of partitions is
+    stated because the chunks are tiny until they are expanded, and Spark would otherwise merge them
+    back into one task.
     """
+    few = rows.filter(F.col(copies).between(1, _COPIES_MADE_IN_PLACE))
+    many = rows.filter(F.col(copies) > _COPIES_MADE_IN_PLACE)
     still_to_emit = F.sequence(F.col(copies), F.lit(1), F.lit(-COPIES_PER_CHUNK))
-    chunks = with_lane(rows.filter(F.col(copies) > 0).withColumn(copies, F.explode(still_to_emit)))
+    chunks = with_lane(many.withColumn(copies, F.explode(still_to_emit)))
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns).drop(LANE)
     chunk = F.sequence(F.lit(1), F.least(F.col(copies), F.lit(COPIES_PER_CHUNK)))
-    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
-    return spread.withColumn(copies, F.explode(chunk)).drop(copies, LANE)
+    return few.unionByName(spread).withColumn(copies, F.explode(chunk)).drop(copies)

@@ -82,7 +82,8 @@ def load_lag_by_day(spark: SparkSession, data_dir: str, late_seconds: int = 8640
 def migration_backlog_by_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Show how many trades, and what gross amount, each desk was waiting for at each day's end.
 
-    A trade waits from its first timed load in the source until its first in the target.
+    A trade waits from its first timed load in the source until its first in the target. One that
+    the target holds without a load time has never waited.
     """
     return diagnosis.daily_backlog(*Inputs(spark, data_dir).pair(), as_of)
 

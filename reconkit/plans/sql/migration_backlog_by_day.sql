@@ -1,6 +1,8 @@
 WITH sent AS (
     SELECT * FROM oracle_trades
-    WHERE loaded_at IS NOT NULL
+    WHERE loaded_at IS NOT NULL AND NOT EXISTS (
+        FROM sqlserver_trades t WHERE t.trade_id = oracle_trades.trade_id AND t.loaded_at IS NULL
+    )
     QUALIFY row_number() OVER (
         PARTITION BY trade_id
         ORDER BY loaded_at, trade_ref NULLS FIRST, commodity NULLS FIRST,

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reconkit.location import Location
 
@@ -18,7 +21,8 @@ _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope",
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; that session gets a temporary folder.
+    Only a session on a single machine may leave it unset; that session gets a temporary folder,
+    which lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,6 +30,7 @@ def shared_folder(spark: SparkSession) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="reconkit-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return Location(spark, folder)
@@ -42,16 +47,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes any value that could vary between two evaluations and tells Spark
     the true size of the rows. The files go when the application or ``scratch_scope`` ends.
     """
-    spark = rows.sparkSession
+    folder = _scratch_folder(rows.sparkSession, rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """``materialize`` in one pass the rows that meet a condition and, apart from them, the rest."""
+    writer = rows.withColumn("meets", F.equal_null(condition, F.lit(True))).write
+    folder = _scratch_folder(rows.sparkSession, writer.partitionBy("meets").parquet)
+
+    def side(name: str) -> DataFrame:
+        paths = [(folder / name).path] if (folder / name).exists() else []
+        return rows.sparkSession.read.load(paths, "parquet", rows.schema)
+
+    return side("meets=true"), side("meets=false")
+
+
+def _scratch_folder(spark: SparkSession, write: Callable[[str], None]) -> Location:
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder.path)
+    write(folder.path)
     scope = _made_in_scope.get()
     if scope is None:
         system, path = folder.hadoop()
         system.deleteOnExit(path)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def pinned(rows: DataFrame) -> DataFrame | None:
+    """Compute a table of a known, small size once and hold it in the plan; None if it is empty."""
+    spark, collected = rows.sparkSession, rows._jdf.collectAsList()
+    if collected.isEmpty():
+        return None
+    return DataFrame(spark._jsparkSession.createDataFrame(collected, rows._jdf.schema()), spark)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,5 +99,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, path = folder.hadoop()
-            system.delete(path, True)
+            folder.delete()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from reconkit import catalog
 from reconkit.operators import reconcile
-from reconkit.operators.joins import flag_found, rows_found_in, rows_not_in
+from reconkit.operators.diagnosis import damaged_names
+from reconkit.operators.graphs import trace_roots
+from reconkit.operators.joins import flag_found, paired, rows_found_in, rows_not_in
 from reconkit.operators.ordering import sorted_and_numbered, with_neighbours
 from reconkit.operators.sampling import digest_sample
 from reconkit.operators.skew import COPIES_PER_CHUNK, LARGE_GROUP_SETTING, repeat_rows
@@ -42,6 +44,10 @@ def trades(spark, hot: bool):
     return spark.range(ROWS, numPartitions=16).select(trade_id, amount).toDF("trade_id", "amount")
 
 
+def rows_per_task(result) -> list[int]:
+    return [count for _, count in rows_of(result.groupBy(F.spark_partition_id()).count())]
+
+
 def assert_spread_evenly(result) -> None:
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert len(tasks) > ROWS * 0.8
@@ -77,6 +83,43 @@ def test_identical_rows_are_spread_without_adaptive_execution(spark, name):
     assert_spread_evenly(OPERATORS_ON_A_HOT_KEY[name](copies, trades(session, hot=False)))
 
 
+def test_copies_that_compress_to_nothing_are_spread_at_default_thresholds(spark, tmp_path):
+    number, rows = F.col("id"), 3_000_000
+    ids = {"source": F.when(number % 100 > 0, -1).otherwise(number), "target": F.xxhash64(number)}
+    for side, trade_id in ids.items():
+        table = spark.range(rows, numPartitions=8).select(trade_id.alias("trade_id"))
+        table.write.parquet(str(tmp_path / side))
+    missing = rows_not_in(*(spark.read.parquet(str(tmp_path / side)) for side in ids), KEY)
+    assert max(rows_per_task(missing)) < rows / 2
+
+
+OPERATORS_THAT_PAIR_ROWS = {
+    "mismatches": lambda one, other: reconcile.value_mismatches(one, other, KEY, "amount"),
+    "causes": lambda one, other: reconcile.distinct_mismatches(one, other, KEY, "amount"),
+    "names": lambda one, other: damaged_names(one, other, "trade_id", "amount"),
+    "any": lambda one, other: paired(one, other.toDF("trade_id", "other"), KEY),
+}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", OPERATORS_THAT_PAIR_ROWS)
+def test_pairs_of_one_key_are_made_by_many_tasks_at_default_thresholds(spark, name):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "16"})
+    values = session.range(6000, numPartitions=1).selectExpr("id % 1 AS trade_id", "id AS amount")
+    sides = values.filter("amount < 3000"), values.filter("amount >= 3000")
+    pairs = OPERATORS_THAT_PAIR_ROWS[name](*sides)
+    per_task = rows_per_task(pairs)
+    assert sum(per_task) == 3000**2 and max(per_task) < 3000**2 / 4
+
+
+def test_descendants_of_one_root_are_traced_by_many_tasks(spark):
+    nodes = session_with(spark, SCALED_DOWN).range(1, ROWS, numPartitions=16)
+    parent = F.when(F.col("id") % 3 == 0, 0).otherwise(-F.col("id"))
+    traced = trace_roots(nodes.select(F.xxhash64("id").alias("node"), parent.alias("parent")))
+    per_file = [count for _, count in rows_of(traced.groupBy(F.input_file_name()).count())]
+    assert sum(per_file) == ROWS - 1 and max(per_file) < ROWS / 8
+
+
 def test_null_keys_are_spread_too(spark):
     session = session_with(spark, {**SCALED_DOWN, "spark.sql.adaptive.enabled": "false"})
     without_ids = trades(session, hot=True).withColumn("trade_id", F.nullifzero("trade_id"))
@@ -103,7 +146,7 @@ def test_sample_is_cut_inside_each_task_before_a_desk_is_gathered(spark):
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = 20 * COPIES_PER_CHUNK + 1
     repeated = repeat_rows(spark.range(1).withColumn("copies", F.lit(copies)), "copies")
-    per_task = [count for _, count in rows_of(repeated.groupBy(F.spark_partition_id()).count())]
+    per_task = rows_per_task(repeated)
     assert sum(per_task) == copies and max(per_task) < copies / 2
 
 
