@@ -8,17 +8,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
 from reconkit import catalog
 from reconkit.errors import DataCheckError
 from reconkit.operators.validation import failures
+from reconkit.plans.undeclared import compare_csv_folders
 from reconkit.session import build_session
 from reconkit.sources.outputs import Outputs
 from reconkit.streaming.runner import Pace
@@ -28,6 +31,8 @@ LOG = logging.getLogger("reconkit")
 EXIT_BAD_INPUT = 1
 EXIT_FAILED_CHECK = 3
 
+_UNREADABLE_INPUT = re.compile(r"(?:FAILED_READ_FILE|MALFORMED_(?:CSV_)?RECORD).*")
+
 # The jobs whose rows have a status of PASS or FAIL, and which therefore offer --strict.
 CHECKS = {
     "daily_control_totals",
@@ -49,7 +54,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return arguments.handler(spark, arguments)
     except (AnalysisException, DataCheckError, FileNotFoundError) as error:
         LOG.error("%s", error)
-        return EXIT_BAD_INPUT
+    except (Py4JJavaError, PySparkException) as error:
+        complaints = _UNREADABLE_INPUT.findall(str(error))
+        if not complaints:
+            raise
+        LOG.error("%s", " ".join(dict.fromkeys(complaints)))
+    return EXIT_BAD_INPUT
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -66,6 +76,13 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compare_csv(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    folders = arguments.source_dir, arguments.target_dir
+    report = compare_csv_folders(spark, *folders, arguments.tables, arguments.output_dir)
+    report.show(arguments.preview, truncate=False)
+    return 0
+
+
 def _show_output(spark: SparkSession, arguments: argparse.Namespace) -> int:
     rows = Outputs(spark, arguments.output_dir).read(arguments.name)
     if arguments.order_by:
@@ -75,7 +92,7 @@ def _show_output(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _list_superseded(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    for folder in Outputs(spark, arguments.output_dir).table(arguments.name).superseded_folders():
+    for folder in Outputs(spark, arguments.output_dir).superseded_folders(arguments.name):
         print(folder)
     return 0
 
@@ -100,6 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (show, superseded):
         command.add_argument("output_dir", help="the folder that the job wrote to")
         command.add_argument("name", help="the output, such as missing or end_to_end/report")
+    compare = add_command("compare_csv_folders", inspect.getdoc(compare_csv_folders), _compare_csv)
+    compare.add_argument("source_dir", help="the folder of the source's CSV tables")
+    compare.add_argument("target_dir", help="the folder of the target's CSV tables")
+    compare.add_argument("--tables", nargs="+", required=True, help="the names of the tables")
+    compare.add_argument("--output-dir", required=True, help="where to write")
+    _add_preview(compare)
     for name, job in sorted(catalog.jobs().items()):
         _add_job_arguments(add_command(name, inspect.getdoc(job), _run_job), job)
     return parser

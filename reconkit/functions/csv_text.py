@@ -23,6 +23,12 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line opens a quoted field and leaves it open, so that its record goes on."""
+    quoted = r'"(?:[^"]++|"")*+'
+    return line.contains('"') & matches(line, f'(?:(?:{quoted}"|(?!"))[^,]*+,)*+{quoted}')
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

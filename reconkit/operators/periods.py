@@ -13,9 +13,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconkit.functions.conditions import filled
+from reconkit.functions.conditions import differs, filled
 from reconkit.functions.money import total
+from reconkit.operators.dedupe import further_copies
 from reconkit.operators.joins import salted_lookup
+from reconkit.scratch import materialize
 
 
 def integrity_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,13 +58,13 @@ def integrity_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def mended(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table made free of ``integrity_violations``.
+def mend(history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The table made free of ``integrity_violations``, and the original rows that this displaces.
 
     Of the rows that start on one day, a current one is preferred, then the one that ends last and
     the one with the greatest values. Each version then ends where the next starts. The last stays
     open if the key had a current row, and otherwise keeps its end or, lacking a sound one, lasts
-    a day.
+    a day. A displaced row has the ``reason`` SAME_START if it lost, and REDATED if it was altered.
     """
     values = [name for name in history.columns if name not in (*keys, "valid_from")]
     preference = F.struct(
@@ -75,14 +77,23 @@ def mended(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         .when(own_end >= start, own_end)
         .otherwise(F.date_add(start, 1))
     )
-    return (
+    whole_row = F.struct(*history.columns)
+    chosen = materialize(
         history.groupBy(*keys, start)
-        .agg(F.max(F.struct(preference, *values)).alias("_row"))
-        .select(*keys, start, "_row.*")
+        .agg(F.max(F.struct(preference, *values)).alias("_row"), F.count("*").alias("_rivals"))
+        .select(*keys, start, "_row.*", "_rivals")
+        .withColumn("_was", whole_row)
         .withColumn("valid_to", F.coalesce(F.lead(start).over(of_key.orderBy(start)), last_end))
         .withColumn("is_current", F.isnull("valid_to"))
-        .select(history.columns)
+        .withColumn("_was", F.when(differs("_was", whole_row), F.col("_was")))
+        .select(*history.columns, "_was", "_rivals")
     )
+    contested = chosen.filter(F.col("_rivals") > 1)
+    contested = contested.select(F.coalesce("_was", whole_row).alias("_was")).select("_was.*")
+    losers = further_copies(history, contested, [*keys, "valid_from"], "valid_from")
+    redated = chosen.filter(filled("_was")).select("_was.*", F.lit("REDATED").alias("reason"))
+    dropped = losers.select(*history.columns, F.lit("SAME_START").alias("reason"))
+    return chosen.select(history.columns), redated.unionByName(dropped)
 
 
 def daily_book(history: DataFrame, keys: Sequence[str], amount: str, until: date) -> DataFrame:

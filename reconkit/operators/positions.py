@@ -29,9 +29,9 @@ def has_unknown_direction() -> Column:
 
 
 def gross_and_net(
-    trades: DataFrame, keys: Sequence[str], limit: Decimal = POSITION_LIMIT
+    trades: DataFrame, keys: Sequence[str], limit: Decimal = POSITION_LIMIT, *further: Column
 ) -> DataFrame:
-    """Gross buys, gross sells, net position and limit status per key.
+    """Gross buys, gross sells, net position, any ``further`` aggregates and limit status per key.
 
     A trade of unknown direction is in neither gross figure, but lowers the net like a sale.
     """
@@ -43,6 +43,7 @@ def gross_and_net(
         gross("BUY").alias("gross_buy"),
         gross("SELL").alias("gross_sell"),
         total(signed_amount()).alias("net_position"),
+        *further,
     )
     return positions.withColumn("status", limit_status("net_position", limit))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,29 +41,18 @@ def must_be_unique(keys: Sequence[str]) -> Rule:
     return rule
 
 
-class Verdicts(NamedTuple):
-    """A table in two parts; the ``failing`` rows carry the names of their ``failed_rules``."""
-
-    passing: DataFrame
-    failing: DataFrame
-
-
-def apply_rules(table: DataFrame, rules: Mapping[str, Rule]) -> Verdicts:
-    """Divide a table into the rows that pass all rules and those that fail any."""
+def apply_rules(table: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Add to every row the names of its ``failed_rules``, which are none if it passes."""
     rows, names_if_failed = table, []
     for number, (name, rule) in enumerate(rules.items()):
         fails = f"_fails_{number}"
         rows = rule(rows, table, fails)
         names_if_failed.append(F.when(F.col(fails), name))
-    passes = F.coalesce(*names_if_failed).isNull()
     failed_rules = F.array_compact(F.array(names_if_failed)).alias("failed_rules")
-    return Verdicts(
-        passing=rows.filter(passes).select(table.columns),
-        failing=rows.filter(~passes).select(*table.columns, failed_rules),
-    )
+    return rows.select(*table.columns, failed_rules)
 
 
-def rule_report(verdicts: Verdicts, rule_names: Sequence[str]) -> DataFrame:
+def rule_report(passing: DataFrame, failing: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     """One row per rule, with how many rows were checked and how many fail it."""
     figures = [
         F.struct(
@@ -74,6 +62,6 @@ def rule_report(verdicts: Verdicts, rule_names: Sequence[str]) -> DataFrame:
         )
         for name in rule_names
     ]
-    checked = verdicts.failing.unionByName(verdicts.passing, allowMissingColumns=True)
+    checked = failing.unionByName(passing, allowMissingColumns=True)
     report = checked.agg(F.array(figures).alias("figures")).select(F.inline("figures"))
     return report.withColumn("status", pass_or_fail(F.col("failed_rows") == 0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,12 @@ def row_counts(**tables: DataFrame) -> DataFrame:
     )
 
 
+def known_metrics(spark: SparkSession, **figures: int) -> DataFrame:
+    """A ``metric`` and ``value`` report of counts that a job has already taken."""
+    values = [F.lit(figure).cast("long").alias(metric) for metric, figure in figures.items()]
+    return as_metrics(spark.range(1, numPartitions=1).select(values))
+
+
 def as_metrics(figures: DataFrame) -> DataFrame:
     """Turn one row of figures into a ``metric`` and ``value`` report."""
     return figures.unpivot([], figures.columns, "metric", "value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from reconkit.functions.conditions import filled, pass_or_fail
-from reconkit.functions.money import total
+from reconkit.functions.conditions import differs, filled, pass_or_fail
+from reconkit.functions.money import TOTAL, total
 from reconkit.functions.text_values import as_text
+from reconkit.operators.dedupe import sortable_row
 from reconkit.operators.joins import side_by_side
 from reconkit.operators.shaping import labelled, union_all
 
-_BROKEN_OUTCOMES = ("MISSING", "UNEXPECTED", "MISMATCH")
-
 
 class TablePair(NamedTuple):
     name: str
@@ -67,23 +66,49 @@ def _copies_per_side(source: DataFrame, target: DataFrame, ignored: Collection[s
     return side_by_side(source, target, [name for name in source.columns if name not in ignored])
 
 
-def sign_off(verdicts: DataFrame, amount: str, tolerated_share: Decimal) -> DataFrame:
-    """One row per kind of fault among ``key_verdicts``, which PASSes if few enough keys have it."""
-    was, became = F.zeroifnull(f"source_{amount}"), F.zeroifnull(f"target_{amount}")
-    surplus_loads = F.col("target_rows") - F.greatest("source_rows", F.lit(1))
-    faults = {name: (F.col("outcome") == name, became - was) for name in _BROKEN_OUTCOMES}
-    faults["DOUBLED"] = (surplus_loads > 0, became * surplus_loads.cast("decimal(19,0)"))
+def sign_off(
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    by: str,
+    amount: str,
+    tolerated_share: Decimal,
+) -> DataFrame:
+    """One row per kind of fault, which PASSes if few enough keys have it.
+
+    Keys are compared on their first rows by ``by``. A target row without a key counts on its own.
+    """
+    first = (F.min, sortable_row(source, keys, by, [amount]))
+    per_key = side_by_side(source, target, keys, first=first, gross=(total, F.abs(amount)))
+    was, became = F.col("source_first")[amount], F.col("target_first")[amount]
+    sent, received, has_key = F.col("source_rows"), F.col("target_rows"), filled(*keys)
+
+    def reloaded(side: str) -> Column:
+        return F.col(f"{side}_gross") - F.zeroifnull(F.abs(F.col(f"{side}_first")[amount]))
+
+    def keys_with(condition: Column) -> Column:
+        return (has_key & condition).cast("long")
+
+    error = F.abs(F.zeroifnull(became) - F.zeroifnull(was))
+    surplus = F.greatest(reloaded("target") - reloaded("source"), F.lit(0))
+    faults = {
+        "MISSING": (keys_with(received == 0), error),
+        "UNEXPECTED": (keys_with(sent == 0), error),
+        "MISMATCH": (keys_with((sent > 0) & (received > 0) & differs(was, became)), error),
+        "DOUBLED": (keys_with(received > F.greatest(sent, F.lit(1))), surplus),
+        "WITHOUT_ID": (F.when(~has_key, received), F.col("target_gross")),
+    }
     figures = [
         F.struct(
             F.lit(name).alias("fault"),
-            F.count("*").alias("checked_keys"),
-            F.count_if(applies).alias("faulty_keys"),
-            total(F.when(applies, F.abs(error))).alias("amount_at_stake"),
+            F.count_if(has_key).alias("checked_keys"),
+            F.zeroifnull(F.sum(cases)).alias("faulty_keys"),
+            F.zeroifnull(F.sum(F.when(cases > 0, cost))).cast(TOTAL).alias("amount_at_stake"),
         )
-        for name, (applies, error) in faults.items()
+        for name, (cases, cost) in faults.items()
     ]
     is_tolerated = F.col("faulty_keys") <= F.col("checked_keys") * F.lit(tolerated_share)
-    report = verdicts.agg(F.array(figures).alias("figures")).select(F.inline("figures"))
+    report = per_key.agg(F.array(figures).alias("figures")).select(F.inline("figures"))
     return report.withColumn("status", pass_or_fail(is_tolerated))
 
 

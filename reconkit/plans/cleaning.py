@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.operators import cleaning
 from reconkit.scratch import materialize, scratch_scope
+from reconkit.sources.csv_files import BAD_RECORD
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
+LOG = logging.getLogger(__name__)
+
 
 def clean_legacy_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -19,11 +24,14 @@ def clean_legacy_extract(
 
     Exact repeats go first, then rows whose amount is not a plain number that fits the money type,
     then rows with a blank date. Commodity names are upper-cased; all other text stays as it is.
-    Writes the ``clean_trades`` and the rows left and dropped by each of the ``steps``.
+    Writes the ``clean_trades`` and the rows left and dropped by each of the ``steps``. CSV records
+    with too many or too few fields are not rows; they are counted and kept as ``bad_records``.
     """
     outputs, steps = Outputs(spark, output_dir), cleaning.legacy_steps()
+    records = Inputs(spark, data_dir).records("dirty_trades")
     with scratch_scope(), background_actions(spark) as start:
-        rows = materialize(cleaning.standardise_legacy(_extract(spark, data_dir)))
+        start(_set_bad_records_aside, records, outputs)
+        rows = materialize(cleaning.standardise_legacy(_whole(records)))
         start(outputs.write_report, "steps", cleaning.step_report(rows, steps))
         return outputs.write_csv("clean_trades", cleaning.survivors(rows, steps))
 
@@ -66,13 +74,15 @@ def convert_legacy_extract(
 
     Amounts and dates are read as by ``recover_legacy_values``, and each commodity gets the code of
     the nearest known name within ``max_edits``. Legacy rows that turn out to say the same become
-    one trade; ``variants`` counts them, and ``name_edits`` above 0 marks a guessed code.
+    one trade; ``variants`` counts them, and ``name_edits`` above 0 marks a guessed code. CSV
+    records of the wrong width are kept as ``bad_records``.
     """
     outputs, rejected = Outputs(spark, output_dir), F.isnotnull("reason")
     commodities = Inputs(spark, data_dir).table("commodity_ref")
+    records = Inputs(spark, data_dir).records("dirty_trades")
     with scratch_scope(), background_actions(spark) as start:
-        rows = cleaning.convert_legacy(_extract(spark, data_dir), commodities, max_edits)
-        rows = materialize(rows)
+        start(_set_bad_records_aside, records, outputs)
+        rows = materialize(cleaning.convert_legacy(_whole(records), commodities, max_edits))
         texts = rows.select("id_text", "commodity", "amount_text", "date_text", "desk_id", "reason")
         start(outputs.write_csv, "quarantine", texts.filter(rejected))
         trades = (
@@ -84,4 +94,14 @@ def convert_legacy_extract(
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("dirty_trades")
+    return _whole(Inputs(spark, data_dir).records("dirty_trades"))
+
+
+def _whole(records: DataFrame) -> DataFrame:
+    return records.filter(F.isnull(BAD_RECORD)).drop(BAD_RECORD)
+
+
+def _set_bad_records_aside(records: DataFrame, outputs: Outputs) -> None:
+    outputs.write_csv("bad_records", records.filter(F.isnotnull(BAD_RECORD)))
+    if count := outputs.row_count("bad_records"):
+        LOG.warning("%d records are not as wide as their header", count)

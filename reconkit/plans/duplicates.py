@@ -27,11 +27,8 @@ def dedupe_target_loads(
         start(outputs.write_csv, "removed", removed)
         start(outputs.write_csv, "repeated_ids", repeats)
         start(outputs.write_report, "summary", dedupe.dedupe_figures(loads, repeats))
-        return outputs.write_csv(
-            "kept",
-            kept,
-            check=lambda written: dedupe.require_unique(written, KEY, "the deduplicated target"),
-        )
+        is_unique = start(dedupe.require_unique, kept, KEY, "the deduplicated target")
+        return outputs.write_csv("kept", kept, check=lambda written: is_unique.result())
 
 
 def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:

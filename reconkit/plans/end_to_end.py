@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
 from reconkit.operators import enrichment, reconcile
 from reconkit.operators.cleaning import clean_trades
-from reconkit.operators.shaping import labelled, row_counts, union_all
+from reconkit.operators.shaping import known_metrics, labelled, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.reconciliation import reconcile_trades
 from reconkit.plans.validation import validate_row_counts
 from reconkit.schemas import CODE, KEY
-from reconkit.scratch import materialize, scratch_scope
+from reconkit.scratch import materialize, materialize_split, scratch_scope
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
 
@@ -47,23 +47,26 @@ def validate_migration_end_to_end(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     source, target = inputs.pair()
     commodities = enrichment.checked_commodities(inputs.table("commodity_ref"))
+    codes = Observation()
     with scratch_scope(), background_actions(spark) as start:
+        target_rows = start(target.count)
         trades = enrichment.enrich(_cleaned_and_flagged(source, target), commodities)
-        flags = [*reconcile.BREAK_FLAGS, "is_known_commodity"]
-        trades = materialize(trades.select(*ENRICHED_COLUMNS, *flags))
-        start(outputs.write_csv, "enriched", trades.select(ENRICHED_COLUMNS))
-        broken = materialize(trades.filter(reconcile.is_broken()))
+        unmatched = F.count_if(~F.col("is_known_commodity")).alias("unmatched")
+        trades = trades.observe(codes, unmatched).select(*ENRICHED_COLUMNS, *reconcile.BREAK_FLAGS)
+        broken, sound = materialize_split(trades, reconcile.is_broken())
+        start(outputs.write_csv, "enriched", sound.unionByName(broken).select(ENRICHED_COLUMNS))
         breaks = reconcile.split_breaks(broken, target, KEY, "amount")
-        missing = start(outputs.write_csv, "missing", breaks.missing.select(ENRICHED_COLUMNS))
-        mismatches = start(outputs.write_csv, "mismatches", _with_report_names(breaks.mismatches))
-        report = row_counts(
-            total_oracle_rows=trades,
-            total_sqlserver_rows=target,
-            missing_in_target=missing.result(),
-            amount_mismatches=mismatches.result(),
-            unmatched_commodity_codes=trades.filter(~F.col("is_known_commodity")),
-        )
-        return outputs.write_report("report", report)
+        start(outputs.write_csv, "missing", breaks.missing)
+        outputs.write_csv("mismatches", _with_report_names(breaks.mismatches))
+    report = known_metrics(
+        spark,
+        total_oracle_rows=outputs.row_count("enriched"),
+        total_sqlserver_rows=target_rows.result(),
+        missing_in_target=outputs.row_count("missing"),
+        amount_mismatches=outputs.row_count("mismatches"),
+        unmatched_commodity_codes=codes.get["unmatched"],
+    )
+    return outputs.write_report("report", report)
 
 
 def cleaned_enriched_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.functions.money import total
 from reconkit.functions.times import year_and_month
+from reconkit.location import Location
+from reconkit.operators import related
+from reconkit.operators.cleaning import COPIES, distinct_with_copies
+from reconkit.operators.related import RelatedTable
 from reconkit.operators.repair import repair, require_repaired
 from reconkit.schemas import KEY
 from reconkit.scratch import scratch_scope
@@ -22,6 +27,20 @@ LOG = logging.getLogger(__name__)
 # Trades without a date are migrated like one more month, under this name.
 UNDATED = "undated"
 
+RELATED_TABLES = (
+    RelatedTable("commodity_ref", ["commodity_code"], is_migrated=False),
+    RelatedTable("trades", KEY, {"commodity_code": "commodity_ref"}, first_by="loaded_at"),
+    RelatedTable(
+        "positions",
+        ["book_id", "commodity_code", "position_date"],
+        {"commodity_code": "commodity_ref"},
+    ),
+    RelatedTable(
+        "settlements", ["settlement_id"], {"trade_id": "trades", "counterparty": "counterparties"}
+    ),
+    RelatedTable("counterparties", ["counterparty"], {"parent_counterparty": "counterparties"}),
+)
+
 
 def repair_target_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -53,29 +72,31 @@ def migrate_trades_resumable(
 ) -> DataFrame:
     """Copy the distinct source trades month by month, and report each stored month's totals.
 
-    Each month of ``trades`` is committed on its own, after its stored count and total have been
-    checked against the source. A restart skips the committed months and redoes the others. It also
-    redoes a month whose count or total in the source has changed since, so late rows are not lost.
+    The source is read twice, however many months it has: once for each month's count, total and
+    digest, and once to write the months that are not yet stored with those figures. Each of these
+    is then read back, checked against them and committed to ``trades`` on its own. So a restart
+    skips the finished months, and a rerun follows any change, even a month that has gone.
     """
     outputs, source = Outputs(spark, output_dir), Inputs(spark, data_dir).source()
-    delivered = _control_totals(source)
-    tables = {month: outputs.table(f"trades/{month}") for month in delivered}
-    pending = sorted(month for month in delivered if tables[month].notes != delivered[month])
-    LOG.info("%d of %d months are still to be migrated", len(pending), len(delivered))
-    expected = _control_totals(source.filter(_month_name().isin(pending)).distinct())
-
-    def copy(month: str) -> None:
-        def require_source_totals(written: DataFrame) -> None:
-            found = _control_totals(written)
-            if found != {month: expected[month]}:
-                raise DataCheckError(f"{month} has {expected[month]}, but the copy has {found}")
-
-        rows = source.filter(_in_month(month)).distinct()
-        tables[month].replace(rows, notes=delivered[month], check=require_source_totals)
-
-    with background_actions(spark, months_at_once) as start:
-        for month in pending:
-            start(copy, month)
+    delivered = _control_totals(source.withColumn(COPIES, F.lit(1)))
+    months = sorted({*delivered, *outputs.parts("trades")})
+    tables = {month: outputs.table(f"trades/{month}") for month in months}
+    pending = [month for month in months if tables[month].notes != delivered.get(month, {})]
+    LOG.info("%d of %d months are still to be migrated", len(pending), len(months))
+    rows = distinct_with_copies(source.filter(_in_months(pending)))
+
+    def commit(month: str, written: Location | None) -> None:
+        copy = spark.read.load([written.path] if written else [], "parquet", rows.schema)
+        found = _control_totals(copy).get(month)
+        if found != delivered.get(month):
+            raise DataCheckError(f"{month} has {delivered.get(month)}, but the copy has {found}")
+        tables[month].adopt(written, source.schema, notes=found)
+
+    if pending:
+        with outputs.divided(rows, _month_name()) as written:
+            with background_actions(spark, months_at_once) as start:
+                for month in pending:
+                    start(commit, month, written.get(month))
     stored = outputs.read("trades") if outputs.parts("trades") else source
     return stored.groupBy(F.trunc("trade_date", "month").alias("trade_month")).agg(
         F.count("*").alias("row_count"),
@@ -84,19 +105,59 @@ def migrate_trades_resumable(
     )
 
 
-def _control_totals(trades: DataFrame) -> dict[str, dict[str, int | str]]:
-    """Each month's row count and total amount, in a form that can be recorded with the month."""
-    months = trades.groupBy(_month_name()).agg(F.count("*"), total(F.col("amount"))).collect()
-    return {name: {"row_count": rows, "total_amount": str(amount)} for name, rows, amount in months}
+def migrate_related_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[RelatedTable] | None = None,
+) -> DataFrame:
+    """Load related source ``tables`` so that no key repeats and no reference is broken.
+
+    Each key keeps its first row. A row that refers to a key which does not exist is an ORPHAN, and
+    one whose references lead to an orphan, however far, is BLOCKED; a loop alone blocks nothing.
+    These and every DUPLICATE go to ``quarantine/<table>``. The other rows are written as CSV, read
+    back and checked, and only then appear as ``tables/<table>``, all tables at once. Returns each
+    table's counts.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    tables = tables or RELATED_TABLES
+    given = {table.name: inputs.table(table.name) for table in tables if not table.is_migrated}
+    sources = {table.name: inputs.source(table.name) for table in tables if table.is_migrated}
+    with scratch_scope():
+        judged = related.judge(tables, {**given, **sources})
+        is_held = F.isnotnull("reason")
+        held = {name: judged[name].filter(is_held) for name in sources}
+        sound = {name: judged[name].filter(~is_held).drop("reason") for name in sources}
+        held = outputs.write_csv_set("quarantine", held)
+        loaded = outputs.write_csv_set(
+            "tables", sound, lambda written: related.require_intact(tables, {**given, **written})
+        )
+    return related.load_report(sources, held, loaded)
+
+
+def _control_totals(trades: DataFrame) -> dict[str, dict[str, str]]:
+    """Each month's row count, total and order-free digest, counting every row ``COPIES`` times."""
+    times = F.col(COPIES).cast("decimal(15,0)")
+    # A hash passes over nulls, so it would not notice a value that moved to the next column.
+    columns = trades.drop(COPIES).columns
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    figures = F.struct(
+        F.sum(COPIES).alias("row_count"),
+        F.sum(F.col("amount") * times).alias("total_amount"),
+        F.sum(row_hash * times).alias("digest"),
+    )
+    months = trades.groupBy(_month_name()).agg(figures).collect()
+    return {name: {key: str(value) for key, value in row.asDict().items()} for name, row in months}
 
 
 def _month_name() -> Column:
     return F.coalesce(year_and_month(F.col("trade_date")), F.lit(UNDATED))
 
 
-def _in_month(name: str) -> Column:
-    """A plain range on the date, so that the scan can skip the files of other months."""
-    if name == UNDATED:
-        return F.isnull("trade_date")
-    first_day = F.lit(f"{name}-01").cast("date")
-    return F.col("trade_date").between(first_day, F.last_day(first_day))
+def _in_months(names: list[str]) -> Column:
+    """Includes a plain range on the date, so that the scan can skip the files of other months."""
+    first_days = [F.lit(f"{name}-01").cast("date") for name in sorted(names) if name != UNDATED]
+    in_span = F.isnull("trade_date") if UNDATED in names else F.lit(False)
+    if first_days:
+        in_span |= F.col("trade_date").between(first_days[0], F.last_day(first_days[-1]))
+    return in_span & _month_name().isin(names)

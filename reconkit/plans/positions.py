@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reconkit.background import background_actions
 from reconkit.operators import positions
 from reconkit.operators.positions import POSITION_LIMIT
-from reconkit.operators.shaping import row_counts
+from reconkit.operators.shaping import known_metrics
 from reconkit.plans.naming import with_system_names
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -30,12 +29,16 @@ def net_positions(
     rows with unknown ``directions``, which lower the net without being sales.
     """
     trades, outputs = Inputs(spark, data_dir).source(), Outputs(spark, output_dir)
-    unknown = trades.filter(positions.has_unknown_direction())
-    largest_first = [F.desc("net_position"), F.asc("commodity")]
-    result = positions.gross_and_net(trades, ["commodity"], limit).orderBy(largest_first)
-    with background_actions(spark) as start:
-        start(outputs.write_report, "directions", row_counts(rows_with_unknown_direction=unknown))
-        return outputs.write_csv("net_positions", result).orderBy(largest_first)
+    unknown = F.count_if(positions.has_unknown_direction()).alias("unknown")
+    largest_first, directions = [F.desc("net_position"), F.asc("commodity")], Observation()
+    ranked = (
+        positions.gross_and_net(trades, ["commodity"], limit, unknown)
+        .orderBy(largest_first)
+        .observe(directions, F.zeroifnull(F.sum("unknown")).alias("rows_with_unknown_direction"))
+    )
+    written = outputs.write_csv("net_positions", ranked.drop("unknown"))
+    outputs.write_report("directions", known_metrics(spark, **directions.get))
+    return written.orderBy(largest_first)
 
 
 def net_positions_by_desk(

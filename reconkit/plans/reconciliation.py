@@ -14,7 +14,7 @@ from reconkit.functions.money import total, total_or_null
 from reconkit.operators import reconcile
 from reconkit.operators.dedupe import keep_first
 from reconkit.operators.joins import rows_not_in
-from reconkit.operators.shaping import row_counts
+from reconkit.operators.shaping import known_metrics, row_counts
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.timetable import CUT_OVER
 from reconkit.schemas import KEY
@@ -38,14 +38,14 @@ def reconcile_trades(
     with scratch_scope(), background_actions(spark) as start:
         broken = reconcile.flag_breaks(source, target, KEY, "amount").filter(reconcile.is_broken())
         breaks = reconcile.split_breaks(materialize(broken), target, KEY, "amount", ["trade_ref"])
-        missing = start(outputs.write_csv, "missing", breaks.missing)
-        mismatches = start(outputs.write_csv, "mismatches", with_system_names(breaks.mismatches))
-    return row_counts(
-        total_oracle_rows=source,
-        total_sqlserver_rows=target,
-        missing_in_target=missing.result(),
-        amount_mismatches=mismatches.result(),
+        start(outputs.write_csv, "missing", breaks.missing)
+        outputs.write_csv("mismatches", with_system_names(breaks.mismatches))
+    written = known_metrics(
+        spark,
+        missing_in_target=outputs.row_count("missing"),
+        amount_mismatches=outputs.row_count("mismatches"),
     )
+    return row_counts(total_oracle_rows=source, total_sqlserver_rows=target).unionByName(written)
 
 
 def missing_in_target(spark: SparkSession, data_dir: str) -> DataFrame:

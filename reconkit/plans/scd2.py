@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from typing import Any
 
@@ -14,6 +14,7 @@ from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import filled, first_label
 from reconkit.operators import periods
 from reconkit.operators.scd2 import TRADES
+from reconkit.operators.shaping import known_metrics
 from reconkit.plans.timetable import AS_OF
 from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
@@ -32,6 +33,8 @@ def scd2_merge(
 
     The stored ``history`` starts from the input table on the first run, and each merge then
     replaces it all at once. Also writes the changes ``without_id`` and a ``summary`` of the merge.
+    Its figures are committed with the history and published afterwards, so they are never those of
+    a merge that did not happen.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("history")
@@ -40,8 +43,16 @@ def scd2_merge(
         without_id = inputs.table("new_trades").filter(~filled(*TRADES.keys))
         start(outputs.write_csv, "without_id", without_id)
         changes = materialize(TRADES.changes(history, _batch(inputs)))
-        start(outputs.write_report, "summary", TRADES.merge_figures(history, changes))
-        return _store_merged(table, history, TRADES.opened_on(changes, as_of), table.notes)
+        counted, notes = start(TRADES.merge_figures(history, changes).collect), dict(table.notes)
+        merged = _store_merged(
+            table,
+            history,
+            TRADES.opened_on(changes, as_of),
+            notes,
+            check=lambda written: notes.update(last_merge=dict(counted.result())),
+        )
+    outputs.write_report("summary", known_metrics(spark, **table.notes["last_merge"]))
+    return merged
 
 
 def scd2_classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +149,8 @@ def scd2_mend_history(
 ) -> DataFrame:
     """Store a ``history`` without the damage that the integrity check finds in the input table.
 
-    The mended table is published only once it has passed that check itself.
+    The mended table is published only once it has passed that check itself. Every input row that is
+    not in it unchanged goes to the ``quarantine`` first, as it was and with the reason.
     """
 
     def require_sound(written: DataFrame) -> None:
@@ -146,8 +158,11 @@ def scd2_mend_history(
         if examples:
             raise DataCheckError(f"the mended history is still damaged: {examples}")
 
-    mended = periods.mended(Inputs(spark, data_dir).table("current_trades"), TRADES.keys)
-    return Outputs(spark, output_dir).table("history").replace(mended, check=require_sound)
+    outputs, history = Outputs(spark, output_dir), Inputs(spark, data_dir).table("current_trades")
+    with scratch_scope():
+        mended, displaced = periods.mend(history, TRADES.keys)
+        outputs.table("quarantine").replace(displaced)
+        return outputs.table("history").replace(mended, check=require_sound)
 
 
 def scd2_version_at_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +205,11 @@ def _stored_or_given(table: StoredTable, inputs: Inputs) -> DataFrame:
 
 
 def _store_merged(
-    table: StoredTable, history: DataFrame, opened: DataFrame, notes: Mapping[str, Any]
+    table: StoredTable,
+    history: DataFrame,
+    opened: DataFrame,
+    notes: Mapping[str, Any],
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Commit a merge without rewriting the closed rows of earlier merges, which never change.
 
@@ -200,7 +219,7 @@ def _store_merged(
     rewritten = history.filter("is_current") if already_closed else history
     merged = TRADES.merge_actions(rewritten, opened).drop("merge_action")
     state = first_label(current=F.col("is_current"), otherwise="closed")
-    return table.replace(merged, divide_by=state, keep=already_closed, notes=notes)
+    return table.replace(merged, divide_by=state, keep=already_closed, notes=notes, check=check)
 
 
 def _planned_actions(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

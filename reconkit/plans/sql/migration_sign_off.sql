@@ -4,7 +4,9 @@ WITH loads AS (
     SELECT 'target' AS side, * FROM sqlserver_trades
 ),
 firsts AS (
-    SELECT side, trade_id, amount, count(*) OVER (PARTITION BY side, trade_id) AS copies
+    SELECT side, trade_id, amount, count(*) OVER (PARTITION BY side, trade_id) AS copies,
+        coalesce(sum(abs(amount)) OVER (PARTITION BY side, trade_id), 0)
+            - coalesce(abs(amount), 0) AS reloaded
     FROM loads
     WHERE trade_id IS NOT NULL
     QUALIFY row_number() OVER (
@@ -24,18 +26,20 @@ faults (fault, trade_id, error) AS (
     FROM s JOIN t USING (trade_id)
     WHERE s.amount IS DISTINCT FROM t.amount
     UNION ALL
-    SELECT 'DOUBLED', trade_id, t.amount::DECIMAL(19, 2) * (t.copies - coalesce(s.copies, 1))
+    SELECT 'DOUBLED', trade_id, greatest(t.reloaded - coalesce(s.reloaded, 0), 0)
     FROM t LEFT JOIN s USING (trade_id)
     WHERE t.copies > coalesce(s.copies, 1)
+    UNION ALL
+    SELECT 'WITHOUT_ID', trade_id, amount FROM sqlserver_trades WHERE trade_id IS NULL
 )
 SELECT
     fault,
     (SELECT count(DISTINCT trade_id) FROM loads) AS checked_keys,
-    count(trade_id) AS faulty_keys,
+    count(faults.fault) AS faulty_keys,
     coalesce(sum(abs(error)), 0)::DECIMAL(38, 2) AS amount_at_stake,
     CASE WHEN faulty_keys * 1000 <= (SELECT count(DISTINCT trade_id) FROM loads)
         THEN 'PASS' ELSE 'FAIL'
     END AS status
-FROM (VALUES ('MISSING'), ('UNEXPECTED'), ('MISMATCH'), ('DOUBLED')) kinds (fault)
+FROM (VALUES ('MISSING'), ('UNEXPECTED'), ('MISMATCH'), ('DOUBLED'), ('WITHOUT_ID')) kinds (fault)
 LEFT JOIN faults USING (fault)
 GROUP BY fault

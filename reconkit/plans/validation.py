@@ -9,11 +9,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
+from reconkit.functions.conditions import first_label
 from reconkit.operators import quality, validation
 from reconkit.operators.positions import has_unknown_direction
-from reconkit.operators.reconcile import key_verdicts
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.operators.validation import TablePair
 from reconkit.plans.naming import with_system_names
@@ -75,14 +74,16 @@ def validate_table_content(
     data_dir: str,
     output_dir: str | None = None,
     tables: Sequence[str | TablePair] = MIGRATED_TABLES,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Give each migrated table a PASS or FAIL on holding the very same rows in both systems.
 
     This catches changed values, and lost rows that are offset by doubled ones. All columns but the
     load time count, and so do repeats. Takes ``tables`` like ``validate_row_counts`` and writes one
-    ``report``.
+    ``report``. CSV tables without a declared schema compare as text unless ``infer_types`` is set.
     """
-    report = validation.compare_content(_pairs(spark, data_dir, tables), UNCOMPARED_COLUMNS)
+    pairs = _pairs(spark, data_dir, tables, infer_types)
+    report = validation.compare_content(pairs, UNCOMPARED_COLUMNS)
     return Outputs(spark, output_dir).write_report("report", with_system_names(report))
 
 
@@ -104,13 +105,13 @@ def migration_sign_off(
 ) -> DataFrame:
     """Decide whether the target's trades are fit for the cut-over, and say what is at stake.
 
-    One row per fault: MISSING, UNEXPECTED and MISMATCH as in ``reconcile_both_ways``, and DOUBLED
-    for an id that the target repeats more often than the source. A fault FAILs if more than the
-    ``tolerated_share`` of all ids have it. Its amount is the gross error it causes in the target.
+    One row per fault: MISSING, UNEXPECTED and MISMATCH as in ``reconcile_both_ways``, DOUBLED for
+    an id that the target repeats more often than the source, and WITHOUT_ID for each target row
+    that has none. A fault FAILs if it has more cases than the ``tolerated_share`` of all ids. Its
+    amount is the gross error that it causes in the target.
     """
     source, target = Inputs(spark, data_dir).pair()
-    verdicts = key_verdicts(source, target, KEY, "loaded_at", "amount")
-    return validation.sign_off(verdicts, "amount", tolerated_share)
+    return validation.sign_off(source, target, KEY, "loaded_at", "amount", tolerated_share)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,17 +167,19 @@ def quality_rule_report(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     rules = rules or trade_rules(inputs.table("commodity_ref"))
-    passing, failing = quality.apply_rules(inputs.source(), rules)
-    with background_actions(spark) as start:
-        quarantine = start(outputs.table("quarantine").replace, failing)
-        stored = quality.Verdicts(outputs.table("passed").replace(passing), quarantine.result())
-    return outputs.write_report("report", quality.rule_report(stored, list(rules)))
+    source = inputs.source()
+    checked = quality.apply_rules(source, rules)
+    verdict = first_label(passed=F.size("failed_rules") == 0, otherwise="quarantine")
+    with outputs.divided(checked, verdict) as folders:
+        passing = outputs.table("passed").adopt(folders.get("passed"), source.schema)
+        failing = outputs.table("quarantine").adopt(folders.get("quarantine"), checked.schema)
+    return outputs.write_report("report", quality.rule_report(passing, failing, list(rules)))
 
 
 def _pairs(
-    spark: SparkSession, data_dir: str, tables: Sequence[str | TablePair]
+    spark: SparkSession, data_dir: str, tables: Sequence[str | TablePair], infer_types: bool = False
 ) -> list[TablePair]:
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, infer_types)
 
     def resolve(table: str) -> TablePair:
         match table.split(":"):

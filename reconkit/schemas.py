@@ -93,10 +93,6 @@ SCHEMAS = {
 KEY = ["trade_id"]
 CODE = ["commodity_code"]
 
-# Tables whose CSV fields may hold line breaks. Spark cannot split such a file between tasks, so
-# a large one should be delivered as many files.
-MULTI_LINE_TABLES = {"trades_with_json", "dirty_trades"}
-
 # Columns that a CSV delivery may leave out: a single batch of changes needs no time of receipt.
 OPTIONAL_COLUMNS = {"received_at"}
 

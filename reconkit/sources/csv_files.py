@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reconkit.functions.csv_text import ends_inside_quotes
 from reconkit.sources.columns import require_columns
 
+# The column in which ``read_records`` gives the text of a record that is not of its header's width.
+BAD_RECORD = "bad_record"
+
 # Spark's own default escapes quotes with a backslash, which shifts columns that hold JSON.
 _DIALECT = {
     "header": "true",
@@ -22,12 +27,13 @@ _DIALECT = {
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # An unquoted empty field is always null. Naming a null marker that no file holds keeps a quoted
-# empty field an empty string.
+# empty field an empty string. A parser that skips unused columns would not notice a shifted record.
 READ_OPTIONS = {
     **_DIALECT,
     "nullValue": "reconkit:no-such-value",
     "mode": "FAILFAST",
     "enforceSchema": "false",
+    "columnPruning": "false",
 }
 
 READ_BACK_OPTIONS = {**READ_OPTIONS, **WRITE_OPTIONS, "multiLine": "true"}
@@ -39,29 +45,67 @@ def read_csv(
     schema: StructType | None = None,
     *,
     infer_types: bool = False,
-    multi_line: bool = False,
     optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header.
 
-    Under a ``schema``, columns are found by header name in any order and case, and a value that
-    does not fit its type stops the job. Without one, every column is text unless ``infer_types``
-    is set, which costs a further pass. ``multi_line`` allows line breaks in quoted fields.
+    Under a ``schema``, columns are found by header name in any order and case, and a record of the
+    wrong width or a value that does not fit its type stops the job. Without one, every column is
+    text unless ``infer_types`` is set, which costs a further pass.
     """
+    multi_line = has_quoted_line_breaks(spark, path)
     if schema is None:
-        return spark.read.options(**_DIALECT).csv(
-            path, inferSchema=infer_types, multiLine=multi_line
-        )
+        reader = spark.read.options(**_DIALECT)
+        return reader.csv(path, inferSchema=infer_types, multiLine=multi_line)
     layout = file_layout(spark, path, schema, optional)
-    rows = spark.read.schema(layout).options(**READ_OPTIONS).csv(path, multiLine=multi_line)
-    return rows.to(schema)
+    texts = spark.read.schema(layout).options(**READ_OPTIONS).csv(path, multiLine=multi_line)
+    return typed(texts, schema)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read every column as text without ever stopping, and add the column ``BAD_RECORD``."""
+    reader = spark.read.schema(_texts([*header_of(spark, path), BAD_RECORD]))
+    return reader.options(**READ_OPTIONS).csv(
+        path,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=BAD_RECORD,
+        multiLine=has_quoted_line_breaks(spark, path),
+    )
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any record spans lines; if none does, Spark may divide each file between tasks.
+
+    This is a parallel scan of the raw lines, which ends at the first find.
+    """
+    return not spark.read.text(path).filter(ends_inside_quotes(F.col("value"))).isEmpty()
+
+
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_DIALECT).csv(path).columns
 
 
 def file_layout(
     spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
 ) -> StructType:
-    """The declared columns in the order of the files' header; undeclared ones are text."""
-    header = [name.lower() for name in read_csv(spark, path).columns]
+    """The files' columns as text, provided that the declared ones are among them."""
+    header = [name.lower() for name in header_of(spark, path)]
     require_columns(path, header, schema, optional)
-    declared = {field.name.lower(): field for field in schema}
-    return StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    return _texts(header)
+
+
+def typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their types. Outside text columns, a quoted empty field is null."""
+
+    def value(field: StructField) -> Column:
+        text, kind = F.col(field.name), field.dataType
+        complaint = F.concat(F.lit(f"MALFORMED_RECORD: {field.name} cannot be "), text)
+        return F.when(text != "", F.coalesce(text.try_cast(kind), F.raise_error(complaint)))
+
+    delivered = (field for field in schema if field.name in texts.columns)
+    values = {field.name: value(field) for field in delivered if field.dataType != StringType()}
+    return texts.withColumns(values).to(schema)
+
+
+def _texts(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.location import Location
-from reconkit.schemas import MULTI_LINE_TABLES, OPTIONAL_COLUMNS, SCHEMAS
+from reconkit.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from reconkit.sources import csv_files, parquet_files
+from reconkit.sources.columns import require_columns
 
 SOURCE_SYSTEM = "oracle"
 TARGET_SYSTEM = "sqlserver"
@@ -23,16 +24,27 @@ _ANY_FILE_AGE = "36500d"
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, ``<name>.csv`` or a folder ``<name>``.
 
-    A migrated table may instead lie once per system, inside ``oracle`` and ``sqlserver``.
+    A migrated table may instead lie once per system, inside ``oracle`` and ``sqlserver``. A CSV
+    table without a declared schema is all text, unless ``infer_types`` is set.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | os.PathLike):
+    def __init__(self, spark: SparkSession, data_dir: str | os.PathLike, infer_types: bool = False):
         self.spark = spark
+        self.infer_types = infer_types
         self.folder = Location(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
         return self._read(self.path_of(name), name)
 
+    def records(self, name: str) -> DataFrame:
+        """An all-text table that may hold ragged CSV records, each with its ``BAD_RECORD``."""
+        path, schema = self.path_of(name), SCHEMAS[name]
+        if not self._is_csv(path):
+            return self.table(name).withColumn(csv_files.BAD_RECORD, F.lit(None).cast("string"))
+        records = csv_files.read_records(self.spark, path)
+        require_columns(path, records.columns, schema)
+        return records.select(*schema.names, csv_files.BAD_RECORD)
+
     def of_system(self, system: str, name: str) -> DataFrame:
         """One system's copy of a migrated table, without a ``system_name`` column."""
         combined = f"{system}_trades" if name == "trades" else name
@@ -60,17 +72,19 @@ class Inputs:
         reader = self.spark.readStream.options(
             maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE
         )
-        if self._is_csv(path):
+        is_csv = self._is_csv(path)
+        if is_csv:
             reader = reader.format("csv").schema(csv_files.file_layout(self.spark, path, schema))
-            reader = reader.options(**csv_files.READ_OPTIONS, multiLine=name in MULTI_LINE_TABLES)
+            # Files that are yet to come cannot be searched for line breaks in their fields.
+            reader = reader.options(**csv_files.READ_OPTIONS, multiLine=True)
         else:
-            parquet_files.require_layout(self.spark, path, schema)
-            reader = reader.format("parquet").schema(schema)
+            reader = reader.format("parquet").schema(self.table(name).schema)
         if Location(self.spark, path).is_file():
             # Spark streams a single file only if it is given as a pattern.
             parent, _, file_name = path.rpartition("/")
             path = f"{parent}/{{{file_name}}}"
-        return reader.load(path).select(schema.names)
+        rows = reader.load(path)
+        return csv_files.typed(rows, schema) if is_csv else rows.select(schema.names)
 
     def fingerprint(self) -> str:
         """A digest of the names, sizes and times of the files of the migrated tables.
@@ -104,7 +118,6 @@ class Inputs:
         schema, optional = SCHEMAS.get(name), (*OPTIONAL_COLUMNS, *optional)
         if not self._is_csv(path):
             return parquet_files.read_parquet(self.spark, path, schema, optional)
-        multi_line = schema is None or name in MULTI_LINE_TABLES
         return csv_files.read_csv(
-            self.spark, path, schema, multi_line=multi_line, optional=optional
+            self.spark, path, schema, infer_types=self.infer_types, optional=optional
         )

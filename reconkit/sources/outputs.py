@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from reconkit.background import background_actions
 from reconkit.location import Location
 from reconkit.operators.shaping import union_all
 from reconkit.scratch import new_folder
-from reconkit.sources.stored_table import StoredTable
+from reconkit.sources.csv_outputs import read_folder, swap_in, write_folder
+from reconkit.sources.stored_table import COMMIT_FILE, StoredTable, divisions, save
 from reconkit.sources.upsert_table import UpsertTable
 
 LOG = logging.getLogger(__name__)
 
 _FILE_SINK_LOG = "_spark_metadata"
+_PENDING = "_pending"
+_REPLACED = "_replaced"
 
 
 class Outputs:
-    """Each output is a ``StoredTable``, so a rerun into the same folder replaces it whole.
+    """An output is a folder of CSV files or a ``StoredTable``; a rerun replaces either one whole.
 
     Without an ``output_dir`` the outputs go to a new folder under ``spark.checkpoint.dir``.
     """
@@ -34,6 +40,8 @@ class Outputs:
     def read(self, name: str) -> DataFrame:
         """The current rows of any output, be it a job's, a stream's or one committed in parts."""
         table = self.table(name)
+        if "schema" in self._csv_commit(name):
+            return self.read_csv(name)
         if table.exists:
             return UpsertTable.open(table).read() if UpsertTable.lies_in(table) else table.read()
         if (table.location / _FILE_SINK_LOG).exists():
@@ -43,39 +51,107 @@ class Outputs:
             raise FileNotFoundError(f"{table.location.path} holds no complete output")
         return union_all(parts)
 
+    def read_csv(self, name: str, prefix: str = "") -> DataFrame:
+        return read_folder(self.folder / name, prefix)
+
+    def row_count(self, name: str) -> int:
+        """The number of rows in a CSV output, as counted while they were written."""
+        return self._csv_commit(name)["row_count"]
+
     def parts(self, name: str) -> list[str]:
         """The names of the finished parts of an output that is committed part by part."""
         children = (self.folder / name).children()
         return [child for child in children if self.table(f"{name}/{child}").exists]
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The earlier states of an output, which a retention policy may expire."""
+        archive = self.folder / _REPLACED / name
+        replaced = [(archive / version).path for version in archive.children()]
+        return [*replaced, *self.table(name).superseded_folders()]
+
     def write_csv(
-        self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        prefix: Column | None = None,
     ) -> DataFrame:
-        """Publish rows of any size as CSV, one file per task, and return them as read back."""
-        table = self.table(name)
-        written = table.replace(rows, file_format="csv", check=check)
-        LOG.info("wrote %s to %s", name, table.folders[-1])
-        return written
+        """Publish rows of any size as CSV files in the folder ``name``, and read them back.
+
+        ``check`` sees the written rows before anybody else can; if it raises, the output stays as
+        it was. A ``prefix`` for the file names lets ``read_csv`` pick out some rows cheaply.
+        """
+        with self._publishing(name) as pending:
+            write_folder(pending, rows, prefix)
+            if check is not None:
+                check(read_folder(pending))
+        return self.read_csv(name)
+
+    def write_csv_set(
+        self,
+        name: str,
+        tables: Mapping[str, DataFrame],
+        check: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> dict[str, DataFrame]:
+        """``write_csv`` for tables that appear as ``name/<table>``, all together or not at all."""
+        with self._publishing(name) as pending:
+            with background_actions(self.folder.spark) as start:
+                for table, rows in tables.items():
+                    start(write_folder, pending / table, rows)
+            if check is not None:
+                check({table: read_folder(pending / table) for table in tables})
+            (pending / COMMIT_FILE).create_json({"tables": list(tables)})
+        return {table: self.read_csv(f"{name}/{table}") for table in tables}
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
-        """Publish a report with a fixed, small number of rows as one CSV file, and log it."""
-        written = self.write_csv(name, report.coalesce(1))
+        """Publish a report with a fixed, small number of rows as one CSV file, and log it.
+
+        The file is named after its folder, as in ``summary/summary.csv``.
+        """
+        with self._publishing(name) as pending:
+            write_folder(pending, report.coalesce(1))
+            pending.first_file().move_to(pending / f"{name.rpartition('/')[2]}.csv")
+        written = self.read_csv(name)
         if LOG.isEnabledFor(logging.INFO):
             for row in written.collect():
                 LOG.info("%s: %s", name, row.asDict())
         return written
 
+    @contextmanager
+    def divided(self, rows: DataFrame, by: Column) -> Iterator[dict[str, Location]]:
+        """Write rows in one pass, into a folder per value of ``by`` that a table may ``adopt``."""
+        with self._pending() as pending:
+            save(rows, pending, "parquet", by)
+            yield divisions(pending)
+
     def mark(self, names: Sequence[str], label: str) -> None:
-        """Mark the current version of each named output; a later version will not have the mark."""
+        """Mark each named CSV output as it is now; one that replaces it will not have the mark."""
         for name in names:
-            marker = self._marker(self.table(name), label)
-            if not marker.exists():
-                marker.create_json({"label": label})
+            if not self._marker(name, label).exists():
+                self._marker(name, label).create_json({"label": label})
 
     def are_marked(self, names: Sequence[str], label: str) -> bool:
-        tables = map(self.table, names)
-        return all(table.exists and self._marker(table, label).exists() for table in tables)
-
-    @staticmethod
-    def _marker(table: StoredTable, label: str) -> Location:
-        return table.location / table.version / f"_mark_{label}.json"
+        return all(self._marker(name, label).exists() for name in names)
+
+    def _marker(self, name: str, label: str) -> Location:
+        return self.folder / name / f"_mark_{label}.json"
+
+    def _csv_commit(self, name: str) -> dict:
+        commit_file = self.folder / name / COMMIT_FILE
+        return commit_file.read_json() if commit_file.exists() else {}
+
+    @contextmanager
+    def _publishing(self, name: str) -> Iterator[Location]:
+        with self._pending() as pending:
+            yield pending
+            swap_in(pending, self.folder / name, self.folder / _REPLACED / name)
+        LOG.info("wrote %s to %s", name, (self.folder / name).path)
+
+    @contextmanager
+    def _pending(self) -> Iterator[Location]:
+        """A new folder beside the outputs. What the block leaves in it is removed."""
+        pending = self.folder / _PENDING / uuid.uuid4().hex
+        try:
+            yield pending
+        finally:
+            pending.delete()

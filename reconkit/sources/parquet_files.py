@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from reconkit.location import Location
 from reconkit.sources.columns import require_columns
 
+_MOST_FOOTERS = 200
+
 
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | None, optional: Collection[str] = ()
@@ -18,19 +21,22 @@ def read_parquet(
     """The declared columns in their declared order, or all columns if there is no ``schema``."""
     if schema is None:
         return spark.read.parquet(path)
-    require_layout(spark, path, schema, optional)
     rows = spark.read.schema(schema).parquet(path)
+    _require_layout(rows, schema, optional)
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
-def require_layout(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
-) -> None:
-    """Refuse a table whose first file lacks a declared column. This needs no Spark job."""
-    file = Location(spark, path).first_file()
-    if file is not None:
-        partition_columns = re.findall(r"/([^/=]+)=", file.path.removeprefix(path))
-        require_columns(path, [*_columns_in_footer(file), *partition_columns], schema, optional)
+def _require_layout(rows: DataFrame, schema: StructType, optional: Collection[str]) -> None:
+    """Refuse a table with a file that lacks a declared column. This needs no Spark job.
+
+    Of more than ``_MOST_FOOTERS`` files, that many are opened, evenly spread from first to last.
+    """
+    files = sorted(rows.inputFiles())
+    for path in dict.fromkeys([*files[:: 1 + len(files) // _MOST_FOOTERS], *files[-1:]]):
+        file = Location(rows.sparkSession, unquote(path))
+        if file.size():
+            partition_columns = re.findall(r"/([^/=]+)=", path)
+            require_columns(path, [*_columns_in_footer(file), *partition_columns], schema, optional)
 
 
 def _columns_in_footer(file: Location) -> list[str]:

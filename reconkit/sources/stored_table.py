@@ -1,4 +1,4 @@
-"""An output that is replaced all at once or not at all."""
+"""A Parquet output that is replaced all at once or not at all."""
 
 from __future__ import annotations
 
@@ -12,13 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from reconkit.location import Location
-from reconkit.sources import csv_files
 
 COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v\d{8}")
 _DIVISION = "segment"
 
 
+def save(
+    rows: DataFrame, folder: Location, file_format: str, divide_by: Column | None, **options: str
+) -> None:
+    """Write a new folder; with ``divide_by``, it has one of ``divisions`` for each value."""
+    if divide_by is None:
+        writer = rows.write
+    else:
+        writer = rows.withColumn(_DIVISION, divide_by).write.partitionBy(_DIVISION)
+    writer.save(folder.path, file_format, **options)
+
+
+def divisions(folder: Location) -> dict[str, Location]:
+    names = [name for name in folder.children() if name.startswith(f"{_DIVISION}=")]
+    return {name.partition("=")[2]: folder / name for name in names}
+
+
 class StoredTable:
     """A folder of numbered versions, of which the highest with a commit file is the table.
 
@@ -44,6 +59,10 @@ class StoredTable:
         """The name of the version in force."""
         return self._commit["version"]
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._commit["schema"])
+
     @property
     def segments(self) -> list[str]:
         """The folders that hold the current rows, oldest first and relative to the table."""
@@ -72,7 +91,6 @@ class StoredTable:
         self,
         rows: DataFrame,
         *,
-        file_format: str = "parquet",
         divide_by: Column | None = None,
         notes: Mapping[str, Any] | None = None,
         keep: Sequence[str] = (),
@@ -82,29 +100,44 @@ class StoredTable:
 
         The rows form one segment, or one for each value of ``divide_by``. ``keep`` names current
         segments that stay part of the table. ``check`` sees the written rows before anybody else
-        can; if it raises, the table stays as it was.
+        can, and may still add to ``notes``; if it raises, the table stays as it was.
         """
-        version = f"v{next(self._unused_numbers):08d}"
-        folder = self.location / version
-        options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-        if divide_by is None:
-            rows.write.save(folder.path, file_format, **options)
-            segments = [version]
-        else:
-            divided = rows.withColumn(_DIVISION, divide_by).write.partitionBy(_DIVISION)
-            divided.save(folder.path, file_format, **options)
-            segments = self._divisions(version) or [version]
-        commit = {
-            "version": version,
-            "format": file_format,
-            "segments": [*keep, *segments],
-            "schema": rows.schema.jsonValue(),
-            "notes": dict(notes or {}),
-        }
+        version = self._new_version()
+        save(rows, self.location / version, "parquet", divide_by)
+        divided = [] if divide_by is None else self._divisions(version)
+        segments = [*keep, *(divided or [version])]
+        return self._put_in_force(version, segments, rows.schema, notes, check)
+
+    def adopt(
+        self,
+        written: Location | None,
+        schema: StructType,
+        *,
+        notes: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
+        """Like ``replace``, but move in a folder that is already ``written``; None for no rows."""
+        version = self._new_version()
+        if written is not None:
+            written.move_to(self.location / version)
+        return self._put_in_force(version, [version] if written else [], schema, notes)
+
+    def _new_version(self) -> str:
+        return f"v{next(self._unused_numbers):08d}"
+
+    def _put_in_force(
+        self,
+        version: str,
+        segments: list[str],
+        schema: StructType,
+        notes: Mapping[str, Any] | None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        commit = {"version": version, "segments": segments, "schema": schema.jsonValue()}
         written = self._scan(commit)
         if check is not None:
             check(written)
-        (folder / COMMIT_FILE).create_json(commit)
+        commit["notes"] = dict(notes or {})
+        (self.location / version / COMMIT_FILE).create_json(commit)
         self._commit = commit
         return written
 
@@ -129,6 +162,5 @@ class StoredTable:
 
     def _scan(self, commit: Mapping[str, Any]) -> DataFrame:
         folders = [(self.location / name).path for name in commit["segments"]]
-        options = csv_files.READ_BACK_OPTIONS if commit["format"] == "csv" else {}
         schema = StructType.fromJson(commit["schema"])
-        return self.location.spark.read.load(folders, commit["format"], schema, **options)
+        return self.location.spark.read.load(folders, "parquet", schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from reconkit.errors import DataCheckError
 from reconkit.operators.joins import salted_lookup
 from reconkit.scratch import materialize
+from reconkit.sources import file_ranges
 from reconkit.sources.stored_table import StoredTable
 
 LAYERS_PER_MERGE = 8
@@ -22,13 +24,24 @@ class UpsertTable:
     Without keys, rows are only appended. The batch's number is committed with its layer, so a
     replayed batch changes nothing. Eight layers of equally many batches are merged into one; both
     the number of layers and the times that a row is rewritten thus grow only logarithmically.
+
+    If the table is ``indexed_by`` an integer id, a merged layer is cut into files by ranges of that
+    id, and the ranges are committed with it. Looking up some ids then reads the last few batches
+    and, of all older rows, only the files in whose range one of those ids falls.
     """
 
-    def __init__(self, stored: StoredTable, schema: StructType | str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        stored: StoredTable,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        indexed_by: str | None = None,
+    ):
         self.stored = stored
         self.spark = stored.location.spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.indexed_by = indexed_by
 
     @staticmethod
     def lies_in(stored: StoredTable) -> bool:
@@ -59,29 +72,28 @@ class UpsertTable:
         )
         self._add_layer(layer, len(self._layers), batch_id, batches=1)
         while self._is_due_for_merge():
-            kept = len(self._layers) - LAYERS_PER_MERGE
-            merged = self._newest(self.spark.read.parquet(*self.stored.folders[kept:]), kept)
-            self._add_layer(merged, kept, batch_id, self._batches_from(kept))
+            self._merge_newest_layers(batch_id)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match the distinct rows of key columns ``among``."""
         if not self.stored.exists:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.stored.read()
-        return self._visible(self._newest(rows if among is None else _among(rows, among)))
+        rows = self.stored.read() if among is None else self._among(among)
+        return self._visible(self._newest(rows))
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch wrote, be it in this run or before a restart."""
-        return self._visible(self.stored.read().filter(F.col("_batch") == batch_id))
+        last_layer = self._scan(self.stored.folders[-1:])
+        return self._visible(last_layer.filter(F.col("_batch") == batch_id))
 
     def written_before(self, batch_id: int, among: DataFrame) -> DataFrame:
         """The rows matching ``among`` that earlier batches appended to a table without keys."""
         if self._batches_from(0) == 1:
             return self.written_in(batch_id).limit(0)
-        return self._visible(_among(self.stored.read().filter(F.col("_batch") < batch_id), among))
+        return self._visible(self._among(among).filter(F.col("_batch") < batch_id))
 
     @property
-    def _layers(self) -> list[dict[str, int]]:
+    def _layers(self) -> list[dict[str, Any]]:
         return self.stored.notes.get("layers", [])
 
     def _batches_from(self, bottom: int) -> int:
@@ -91,10 +103,43 @@ class UpsertTable:
         newest = self._layers[-LAYERS_PER_MERGE:]
         return len(newest) == LAYERS_PER_MERGE and newest[0]["batches"] <= newest[-1]["batches"]
 
+    def _merge_newest_layers(self, last_batch: int) -> None:
+        kept = len(self._layers) - LAYERS_PER_MERGE
+        stored = self._scan(self.stored.folders[kept:])
+        merged = self._newest(stored, kept)
+        if kept == 0:
+            merged = merged.filter(~F.col("_deleted"))
+        if self.indexed_by:
+            merged = file_ranges.in_ranges(merged, self.indexed_by, stored.count())
+        self._add_layer(merged, kept, last_batch, self._batches_from(kept))
+
     def _add_layer(self, rows: DataFrame, kept: int, last_batch: int, batches: int) -> None:
-        layers = [*self._layers[:kept], {"last_batch": last_batch, "batches": batches}]
-        notes = {"keys": self.keys, "layers": layers}
-        self.stored.replace(rows, keep=self.stored.segments[:kept], notes=notes)
+        layer = {"last_batch": last_batch, "batches": batches}
+        below = self._layers[kept - 1]["last_batch"] if kept else None
+
+        def record_ranges(table: DataFrame) -> None:
+            if self.indexed_by and batches > 1:
+                own = table if below is None else table.filter(F.col("_batch") > below)
+                layer["ranges"] = file_ranges.measure(own, self.indexed_by)
+
+        notes = {"keys": self.keys, "layers": [*self._layers[:kept], layer]}
+        segments = self.stored.segments[:kept]
+        self.stored.replace(rows, keep=segments, notes=notes, check=record_ranges)
+
+    def _among(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows, replaced ones included, that have one of the ``wanted`` keys."""
+        wanted, folders, ranges = materialize(wanted), [], {}
+        for layer, folder in zip(self._layers, self.stored.folders):
+            if self.indexed_by and "ranges" in layer:
+                ranges |= {f"{folder}/{name}": ends for name, ends in layer["ranges"].items()}
+            else:
+                folders.append(folder)
+        files = file_ranges.files_holding(wanted, self.indexed_by, ranges) if ranges else []
+        rows = self._scan([*folders, *files])
+        return salted_lookup(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", self.stored.schema)
 
     def _newest(self, rows: DataFrame, bottom: int = 0) -> DataFrame:
         """Drop replaced rows, gathering only the keys above the ``bottom`` layer, the largest."""
@@ -111,14 +156,3 @@ class UpsertTable:
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.filter(~F.col("_deleted")).select(self.schema.names)
-
-
-def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows with one of the ``wanted`` keys.
-
-    Ids rise with time, so their range lets the scan skip the files of all but recent batches.
-    """
-    wanted, leading = materialize(wanted), F.col(wanted.columns[0])
-    lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
-    in_range = rows.filter(leading.between(lowest, highest) | leading.isNull())
-    return salted_lookup(in_range, wanted, wanted.columns, "left_semi", match_nulls=True)

@@ -43,7 +43,7 @@ def stream_trade_churn(
     second.
     """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
-    summaries = runner.table("summaries", _SUMMARIES, KEY)
+    summaries = runner.table("summaries", _SUMMARIES, KEY, indexed_by="trade_id")
     alerts = runner.table("alerts", _ALERTS, KEY)
 
     def apply(versions: DataFrame, batch_id: int) -> None:
@@ -93,7 +93,7 @@ def stream_amendment_sessions(
     stays open, so that a late version can still extend one or join two.
     """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
-    sessions = runner.table("sessions", _SESSIONS, KEY)
+    sessions = runner.table("sessions", _SESSIONS, KEY, indexed_by="trade_id")
     bursts = runner.table("bursts", _SESSIONS, KEY)
 
     def apply(versions: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import filled, first_label
-from reconkit.operators.joins import rows_found_in, rows_not_in, salted_lookup
+from reconkit.operators.joins import paired, rows_found_in, rows_not_in
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.operators.skew import repeat_rows
 from reconkit.scratch import materialize
@@ -47,7 +47,8 @@ def stream_reconcile_arrivals(
     feed = union_all(
         labelled(runner.feed(f"{system}_trades"), system_name=system) for system in SYSTEMS
     ).select("system_name", "trade_id", "loaded_at", "amount")
-    loads, outcomes = runner.table("loads", _LOADS), runner.table("outcomes", _OUTCOMES, _CELL)
+    loads = runner.table("loads", _LOADS, indexed_by="trade_id")
+    outcomes = runner.table("outcomes", _OUTCOMES, _CELL)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         loads.write(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")), batch_id)
@@ -57,9 +58,7 @@ def stream_reconcile_arrivals(
         outcomes.write(_outcomes(arrived.unionByName(materialize(touched))), batch_id)
 
     runner.run_batches(feed.filter(filled("trade_id", "loaded_at")), apply)
-    counted, is_single = outcomes.read().drop("source_day"), F.col("copies") == 1
-    repeats = repeat_rows(counted.filter(~is_single), "copies")
-    return counted.filter(is_single).drop("copies").unionByName(repeats)
+    return repeat_rows(outcomes.read().drop("source_day"), "copies")
 
 
 def _in_cells(loads: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def _outcomes(loads: DataFrame) -> DataFrame:
     sent, received = _of_system(loads, SOURCE_SYSTEM), _of_system(loads, TARGET_SYSTEM)
     sent_at = F.col("oracle_loaded_at")
     in_time = F.col("sqlserver_loaded_at").between(sent_at, sent_at + F.expr("INTERVAL 24 HOURS"))
-    pairs = materialize(salted_lookup(sent, received, _CELL, "inner").filter(in_time))
+    pairs = materialize(paired(sent, received, _CELL).filter(in_time))
     overdue = rows_not_in(sent, pairs, ["trade_id", "oracle_loaded_at"])
     outcome = first_label(
         OVERDUE=F.isnull("sqlserver_loaded_at"),

@@ -50,8 +50,8 @@ def stream_scd2_history(
     """
     runner = StreamRunner(spark, data_dir, output_dir, pace)
     feed = runner.feed("new_trades").withColumnRenamed("received_at", "valid_from")
-    changes = runner.table("changes", feed.schema)
-    history = runner.table("history", _HISTORY, [*KEY, "valid_from"])
+    changes = runner.table("changes", feed.schema, indexed_by="trade_id")
+    history = runner.table("history", _HISTORY, [*KEY, "valid_from"], indexed_by="trade_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changes.write(batch, batch_id)

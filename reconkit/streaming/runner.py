@@ -50,8 +50,14 @@ class StreamRunner:
     def feed(self, name: str) -> DataFrame:
         return self.inputs.stream(name, self.pace.batch_bytes)
 
-    def table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> UpsertTable:
-        return UpsertTable(self.outputs.table(name), schema, keys)
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        indexed_by: str | None = None,
+    ) -> UpsertTable:
+        return UpsertTable(self.outputs.table(name), schema, keys, indexed_by)
 
     def run_batches(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply`` with each micro-batch and its number; the last one may come again."""

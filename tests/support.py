@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from reconkit import catalog
 from reconkit.operators.skew import LARGE_GROUP_SETTING
 from reconkit.schemas import SCHEMAS
-from reconkit.sources.outputs import Outputs
 
 # Settings under which small tables take the paths of large ones: shuffled joins and many slices.
 AS_IF_LARGE = {
@@ -80,11 +79,10 @@ def assert_matches_sql(result, job_name: str, data_dir: str) -> None:
     assert not surplus and not lacking, (surplus.most_common(5), lacking.most_common(5))
 
 
-def csv_files(spark, output_dir: str, name: str) -> list[list[list[str]]]:
+def csv_files(output_dir: str, name: str) -> list[list[list[str]]]:
     """The records of each file of a CSV output in name order, as Python's own reader sees them."""
-    (folder,) = Outputs(spark, output_dir).table(name).folders
     contents = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(output_dir, name).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             contents.append(list(csv.reader(file)))
     return contents

@@ -87,6 +87,13 @@ def test_absent_input_is_reported(run, caplog):
     assert "no positions.parquet or positions.csv" in caplog.text
 
 
+def test_unreadable_record_is_reported(run, tmp_path, caplog):
+    with (tmp_path / "oracle_trades.csv").open("a") as file:
+        file.write("9,TRD-009,TIN,SN,plenty,BUY,DESK_A,2024-01-15,NEW,\n")
+    assert run("net_positions") == cli.EXIT_BAD_INPUT
+    assert "amount cannot be plenty" in caplog.text
+
+
 def test_stored_outputs_can_be_shown_and_their_old_folders_listed(run, output_dir, capsys):
     run("duplicate_trade_ids")
     run("duplicate_trade_ids")
@@ -94,4 +101,4 @@ def test_stored_outputs_can_be_shown_and_their_old_folders_listed(run, output_di
     cli.main(["show", output_dir, "duplicate_trade_ids", "--order-by", "trade_id"])
     assert "|2       |2               |" in capsys.readouterr().out
     cli.main(["superseded", output_dir, "duplicate_trade_ids"])
-    assert capsys.readouterr().out == f"{output_dir}/duplicate_trade_ids/v00000001\n"
+    assert capsys.readouterr().out == f"{output_dir}/_replaced/duplicate_trade_ids/v00000001\n"

@@ -3,20 +3,26 @@
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from reconkit.errors import DataCheckError
+from reconkit.plans.cleaning import clean_legacy_extract
+from reconkit.plans.undeclared import compare_csv_folders
 from reconkit.plans.validation import validate_row_counts, validate_table_content
 from reconkit.sources.csv_files import read_csv
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from tests.support import bag, csv_files, frame, rows_of
+from tests.support import bag, csv_files, frame, rows_of, session_with
 
 # Made-up texts that CSV writers and readers tend to mangle.
 PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿", "é", "null", "x"]
 TEXTS = [None, "long " * 50_000, *("".join(pieces) for pieces in product(PIECES, repeat=3))]
+COMMODITY_HEADER = "commodity_code,commodity_name,lot_size,currency"
+LEGACY_HEADER = "trade_id,commodity,amount,trade_date,desk_id"
 
 
 @pytest.fixture
@@ -49,7 +55,7 @@ def test_extreme_values_survive(spark, output_dir):
 def test_files_are_standard_csv_with_doubled_quotes(spark, output_dir):
     text = '{"note": "a,b\\"\n"}'
     Outputs(spark, output_dir).write_report("one", frame(spark, [(1, text)], "id int, json string"))
-    assert csv_files(spark, output_dir, "one") == [[["id", "json"], ["1", text]]]
+    assert csv_files(output_dir, "one") == [[["id", "json"], ["1", text]]]
 
 
 def test_declared_columns_are_found_by_name_in_any_order_and_case(deliver):
@@ -69,10 +75,83 @@ def test_absent_column_is_refused(deliver):
 
 def test_value_that_does_not_fit_its_type_stops_the_job(deliver):
     inputs = deliver("commodity_ref", "commodity_code,commodity_name,lot_size,currency", "CU,,big,")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(SparkRuntimeException, match="MALFORMED_RECORD: lot_size cannot be big"):
         inputs.table("commodity_ref").collect()
 
 
+def test_quoted_empty_field_is_null_unless_it_is_text(deliver):
+    inputs = deliver("commodity_ref", COMMODITY_HEADER, '"CU","","","USD"')
+    assert rows_of(inputs.table("commodity_ref")) == [("CU", "", None, "USD")]
+
+
+def test_quoted_line_break_is_part_of_its_record_in_any_table(deliver):
+    table = deliver("commodity_ref", COMMODITY_HEADER, 'CU,"1"",\nROD",4,').table("commodity_ref")
+    assert table.count() == 1 and rows_of(table) == [("CU", '1",\nROD', 4, None)]
+
+
+def test_ragged_record_of_a_typed_table_is_not_even_counted(deliver):
+    inputs = deliver("commodity_ref", COMMODITY_HEADER, "CU,ROD,THIN,4,USD")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        inputs.table("commodity_ref").count()
+
+
+def test_ragged_legacy_lines_are_set_aside(spark, deliver, tmp_path, output_dir, caplog):
+    ragged = ["2,TIN,1,250.00,2024-01-15,A", "3,TIN"]
+    deliver("dirty_trades", LEGACY_HEADER, '1,"TIN, RAW",5,2024-01-15,A', *ragged)
+    cleaned = clean_legacy_extract(spark, tmp_path, output_dir)
+    assert rows_of(cleaned) == [("1", "TIN, RAW", 5, "2024-01-15", "A")]
+    kept = Outputs(spark, output_dir).read("bad_records")
+    assert [row.bad_record for row in kept.collect()] == ragged
+    assert "2 records are not as wide as their header" in caplog.messages
+
+
+def test_file_without_quoted_line_breaks_is_divided_between_tasks(spark, deliver, tmp_path):
+    deliver("dirty_trades", LEGACY_HEADER, *['1,5" ROD,"1,250.00",2024-01-15,A'] * 5000)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "16k"})
+    records = Inputs(session, tmp_path).records("dirty_trades")
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert bag(records) == {("1", '5" ROD', "1,250.00", "2024-01-15", "A", None): 5000}
+
+
+def test_undeclared_tables_are_compared_by_value(spark, deliver, tmp_path, output_dir):
+    deliver(
+        "oracle/fees",
+        "id,fee.net,day,note,code,void",
+        '007,25000.50,2024-01-15,"two\nlines",1.0,',
+        f"8,{10**40}.0,2024-02-29,,x,",
+        "9,-0.00,,,1,",
+    )
+    deliver(
+        "sqlserver/fees",
+        '"id","fee.net","day","note","code","added"',
+        '"+7","25000.5","2024-01-15","two\nlines","1.00","2024-01-15 10:00:00"',
+        f'"8","{10**40 + 1}","2024-02-29","","x",""',
+        '"10",".0","","","1",""',
+        '"11","1"',
+    )
+    folders = str(tmp_path / "oracle"), str(tmp_path / "sqlserver")
+    assert rows_of(compare_csv_folders(spark, *folders, ["fees"], output_dir)) == [
+        ("fees", "added", "timestamp", 0, 0, 3, 1),
+        ("fees", "code", "string", 2, 1, 1, 1),
+        ("fees", "day", "date", 3, 0, 0, 1),
+        ("fees", "fee.net", "decimal", 2, 1, 1, 1),
+        ("fees", "id", "bigint", 2, 1, 1, 1),
+        ("fees", "note", "string", 3, 0, 0, 1),
+        ("fees", "void", "string", 0, 3, 0, 1),
+    ]
+    quarantine = Outputs(spark, output_dir).read("quarantine")
+    assert rows_of(quarantine) == [("fees", "sqlserver", "FIELD_COUNT", '"11","1"')]
+    assert Path(output_dir, "report", "report.csv").is_file()
+
+
+def test_a_job_can_ask_for_inferred_types(spark, deliver, tmp_path):
+    deliver("oracle/fees", "fee", "25000.50")
+    deliver("sqlserver/fees", "fee", "25000.5")
+    for infer_types, status in [(False, "FAIL"), (True, "PASS")]:
+        report = validate_table_content(spark, tmp_path, tables=["fees"], infer_types=infer_types)
+        assert report.first().status == status
+
+
 def test_types_are_inferred_only_on_request(spark, deliver):
     inputs = deliver("other", "id,amount,day,open,mixed", "1,2.50,2024-01-15,True,N/A", "2,3,,,4")
     path = inputs.path_of("other")

@@ -40,6 +40,16 @@ def test_sign_off_prices_each_fault(spark, tmp_path):
         ("UNEXPECTED", 5, 1, 50, "PASS"),
         ("MISMATCH", 5, 1, 3, "PASS"),
         ("DOUBLED", 5, 1, 80, "PASS"),
+        ("WITHOUT_ID", 5, 0, 0, "PASS"),
+    ]
+
+
+def test_sign_off_sees_rows_without_an_id_and_the_real_amount_of_a_reload(spark, tmp_path):
+    target = [load(1, 5, day=1), load(1, 500, day=2), *[load(None, -1000, day=1)] * 3]
+    tables = write_tables(tmp_path, oracle_trades=[load(1, 5, day=1)], sqlserver_trades=target)
+    assert rows_of(migration_sign_off(spark, tables).filter("status = 'FAIL'")) == [
+        ("DOUBLED", 1, 1, 500, "FAIL"),
+        ("WITHOUT_ID", 1, 3, 3000, "FAIL"),
     ]
 
 

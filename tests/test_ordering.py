@@ -70,7 +70,7 @@ def test_percentiles_are_exact_beyond_the_size_of_the_sketch(session):
 
 def test_exported_files_hold_the_rows_in_order_of_name(spark, data_dirs, output_dir):
     export_sorted_history(session_with(spark, AS_IF_LARGE), data_dirs["awkward"], output_dir)
-    files = csv_files(spark, output_dir, "history")
+    files = csv_files(output_dir, "history")
     numbers = [int(record[0]) for file in files for record in file[1:]]
     assert len(files) > 4
     assert numbers == list(range(1, len(numbers) + 1))

@@ -40,6 +40,13 @@ def test_table_without_a_declared_column_is_refused(spark, versions, tmp_path):
         Inputs(spark, tmp_path).table("trade_history")
 
 
+def test_later_file_without_a_declared_column_is_refused(spark, versions, tmp_path):
+    versions.write.parquet(str(tmp_path / "trade_history" / "day=1"))
+    versions.drop("amount").write.parquet(str(tmp_path / "trade_history" / "day=2 b"))
+    with pytest.raises(DataCheckError, match="lacks the columns amount"):
+        Inputs(spark, tmp_path).table("trade_history")
+
+
 def test_folder_into_which_nothing_has_landed_yet_is_an_empty_table(spark, tmp_path):
     (tmp_path / "trade_history").mkdir()
     (tmp_path / "trade_history" / "placeholder").touch()

@@ -14,7 +14,7 @@ from reconkit.plans.migration import migrate_trades_resumable, repair_target_tra
 from reconkit.plans.scd2 import scd2_merge, scd2_replay_deliveries
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
-from reconkit.sources.stored_table import COMMIT_FILE, StoredTable
+from reconkit.sources.stored_table import COMMIT_FILE
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, bag, rows_of, values_of, write_file, write_tables
 
@@ -69,13 +69,41 @@ def test_migration_copies_only_the_month_that_gained_a_late_row_again(spark, tmp
     assert len(commits(output_dir)) == 3
 
 
+def test_rerun_after_trades_were_edited_or_redated_equals_a_fresh_run(spark, tmp_path, output_dir):
+    def source(name: str, status: str, month: int) -> str:
+        edited = {"trade_id": 1, "trade_date": date(2023, 7, 1), "status": status}
+        redated = {"trade_id": 2, "trade_date": date(2023, month, 1)}
+        return write_tables(tmp_path / name, oracle_trades=[edited, redated])
+
+    migrate_trades_resumable(spark, source("before", "NEW", 8), output_dir)
+    after = source("after", "CANCELLED", 9)
+    months = migrate_trades_resumable(spark, after, output_dir)
+    assert values_of(months, "trade_month") == [date(2023, 7, 1), date(2023, 9, 1)]
+    assert bag(Outputs(spark, output_dir).read("trades")) == bag(Inputs(spark, after).source())
+
+
+def test_migration_reads_the_source_twice_however_many_months(spark, tmp_path, monkeypatch):
+    trades = [{"trade_id": n, "trade_date": date(2023, n, 1)} for n in range(1, 10)]
+    tables = write_tables(tmp_path, oracle_trades=trades)
+    source, rows_read = Inputs(spark, tables).source(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(Inputs, "source", lambda inputs: source.mapInArrow(counting, source.schema))
+    assert migrate_trades_resumable(spark, tables).count() == len(trades)
+    assert rows_read.value == 2 * len(trades)
+
+
 def test_migration_refuses_a_month_that_lost_rows(spark, tables, output_dir, monkeypatch):
-    replace = StoredTable.replace
+    divided = Outputs.divided
 
-    def lossy(table, rows, **options):
-        return replace(table, rows.filter("direction = 'BUY'"), **options)
+    def lossy(outputs, rows, by):
+        return divided(outputs, rows.filter("direction = 'BUY'"), by)
 
-    monkeypatch.setattr(StoredTable, "replace", lossy)
+    monkeypatch.setattr(Outputs, "divided", lossy)
     with pytest.raises(DataCheckError, match="but the copy has"):
         migrate_trades_resumable(spark, tables, output_dir)
     assert not commits(output_dir)
@@ -130,6 +158,14 @@ def test_stopped_merge_leaves_the_old_history(spark, tmp_path, output_dir, stopp
     assert sorted(rows_of(run().select("amount", "valid_to"))) == [(1, date(2024, 1, 9)), (2, None)]
 
 
+def test_stopped_merge_publishes_no_summary(spark, tmp_path, output_dir, stopper):
+    run = partial(scd2_merge, spark, write_tables(tmp_path, new_trades=[change(1, "1.00", day=8)]))
+    assert not stopper.finishes(partial(run, output_dir), f"{output_dir}/history", moments=0)
+    assert not Path(output_dir, "summary").exists()
+    run(output_dir)
+    assert dict(rows_of(Outputs(spark, output_dir).read("summary")))["new_records"] == 1
+
+
 def test_replay_applies_each_delivery_once(spark, tables, output_dir, stopper):
     run = partial(scd2_replay_deliveries, spark, tables, output_dir, days_per_commit=1)
     stops = next(n for n in count() if stopper.finishes(run, output_dir, moments=n))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reconkit.background import background_actions
 from reconkit.errors import DataCheckError
 from reconkit.operators.dedupe import require_unique
+from reconkit.operators.skew import LARGE_GROUP_SETTING
 from reconkit.scratch import materialize, scratch_scope, shared_folder
 from reconkit.sources.outputs import Outputs
 from reconkit.sources.upsert_table import LAYERS_PER_MERGE, UpsertTable
-from tests.support import bag, frame, values_of
+from tests.support import bag, frame, session_with, values_of
 
 
 @pytest.fixture
@@ -44,6 +45,36 @@ def test_rows_that_fail_their_check_are_not_published(spark, outputs):
     assert values_of(outputs.read("ids"), "id") == [0, 1]
 
 
+def test_any_reader_finds_just_the_current_rows_at_a_fixed_path(spark, outputs, output_dir):
+    outputs.write_csv("ids", spark.range(5))
+    outputs.write_csv("ids", spark.range(5, 7), prefix=F.col("id"))
+    for path in (f"{output_dir}/ids", output_dir):
+        found = spark.read.csv(path, header=True, recursiveFileLookup=True)
+        assert values_of(found, "id") == ["5", "6"]
+    assert outputs.row_count("ids") == 2
+    assert values_of(outputs.read_csv("ids", prefix="6"), "id") == [6]
+
+
+def test_folder_that_no_job_wrote_is_left_alone(spark, outputs, output_dir):
+    foreign = Path(output_dir, "ids", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(DataCheckError, match="is in the way"):
+        outputs.write_csv("ids", spark.range(1))
+    assert foreign.exists()
+
+
+def test_tables_of_a_set_change_together_or_not_at_all(spark, outputs, output_dir, stopper):
+    def publish(rows: int) -> None:
+        outputs.write_csv_set("set", {"one": spark.range(rows), "other": spark.range(rows)})
+
+    publish(1)
+    for moments in (1, 5, 6):
+        finished = stopper.finishes(lambda: publish(2), output_dir, moments)
+        assert outputs.read("set/one").count() == outputs.read("set/other").count() == 1 + finished
+    assert finished
+
+
 def test_table_can_be_replaced_from_itself_and_lists_what_may_be_expired(spark, outputs):
     table = outputs.table("ids")
     table.replace(spark.range(2))
@@ -78,6 +109,19 @@ def test_upserts_and_deletes_act_like_a_dictionary_across_merges(spark, outputs)
     assert len(outputs.table("state").folders) == 4
 
 
+def test_lookup_of_a_hot_and_a_recent_id_passes_most_files_by(spark, output_dir):
+    session = session_with(spark, {LARGE_GROUP_SETTING: "50", "spark.sql.shuffle.partitions": "16"})
+    table = UpsertTable(Outputs(session, output_dir).table("state"), "id long, v int", ["id"], "id")
+    for batch in range(LAYERS_PER_MERGE + 1):
+        ids = [None, -1, *range(100 * batch, 100 * batch + 100)]
+        table.write(frame(session, [(n, batch) for n in ids], "id long, v int").coalesce(1), batch)
+    found = table.read(among=frame(session, [(None,), (-1,), (333,), (850,), (9999,)], "id long"))
+    assert bag(found) == bag([(None, 8), (-1, 8), (333, 3), (850, 8)])
+    stored = set(table.stored.read().inputFiles())
+    assert len(stored) == 17 and len(stored.intersection(found.inputFiles())) == 3
+    assert table.read(among=session.range(-1, 900)).count() == 901
+
+
 def test_scratch_files_lie_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outliving = materialize(spark.range(3))

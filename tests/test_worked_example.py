@@ -79,7 +79,7 @@ def test_net_positions_are_returned_and_written_largest_first(spark, example, ou
         ("NICKEL", 0, 32000, -32000, "OK"),
     ]
     assert rows_of(net_positions(spark, example, output_dir)) == expected
-    files = csv_files(spark, output_dir, "net_positions")
+    files = csv_files(output_dir, "net_positions")
     assert [record[0] for file in files for record in file[1:]] == [row[0] for row in expected]
     assert rows_of(outputs.read("directions")) == [("rows_with_unknown_direction", 0)]
 
@@ -148,7 +148,7 @@ def test_history_merge(spark, example, output_dir, outputs):
 def test_row_counts_of_any_pairs_go_to_one_file(spark, example, output_dir, caplog):
     pairs = ["trades", "audit:trade_history:trade_history", "legacy:dirty_trades:oracle_trades"]
     validate_row_counts(spark, example, output_dir, pairs)
-    assert csv_files(spark, output_dir, "report") == [
+    assert csv_files(output_dir, "report") == [
         [
             ["table_name", "oracle_rows", "sqlserver_rows", "difference", "status"],
             ["trades", "8", "7", "1", "FAIL"],
@@ -167,7 +167,7 @@ def test_row_counts_say_so_when_all_pass(spark, example, caplog):
 
 def test_end_to_end_validation(spark, example, output_dir, outputs):
     validate_migration_end_to_end(spark, example, output_dir)
-    assert csv_files(spark, output_dir, "report") == [
+    assert csv_files(output_dir, "report") == [
         [
             ["metric", "value"],
             ["total_oracle_rows", "8"],
