@@ -2,7 +2,7 @@
 
 Each operator is a module of functions from DataFrames to DataFrames, and ``queries`` applies them
 to a folder of tables. Most run Spark jobs when they are called, to fit a model or to store an
-intermediate result in the cluster's shared folder. Nothing else in the library imports this package.
+intermediate result in the cluster's shared folder. No other part of the library imports them.
 """
 
 import sys

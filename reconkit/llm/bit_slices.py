@@ -61,7 +61,7 @@ def lanes_within(
     """
     width = max(1, radius.bit_length())
     preset = (1 << width) - 1 - radius
-    counters = [np.full(len(probes), _LANES_BELOW[64 * (preset >> bit & 1)]) for bit in range(width)]
+    counters = [lanes * (preset >> bit & 1) for bit in range(width)]
     left = np.arange(len(probes))
     for first_plane in range(0, 64, _PLANES_BETWEEN_CHECKS):
         for plane in range(first_plane, first_plane + _PLANES_BETWEEN_CHECKS, 2):

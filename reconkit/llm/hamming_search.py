@@ -58,7 +58,7 @@ class Layout:
         return min(width for _, _, width in self.segments)
 
     def cut(self, code: Column) -> Column:
-        """One row per ``segment`` of a code, with its value as a ``cell`` and a ``bucket`` in it."""
+        """A row per ``segment`` of a code, with its value as a ``cell`` and a ``bucket`` in it."""
         entries = []
         for number, (word, low, width) in enumerate(self.segments):
             value = F.shiftright(code[word], low).bitwiseAND((1 << width) - 1)
@@ -74,7 +74,7 @@ class Layout:
 
 
 def sign_code(vector: Column, bits: int) -> Column:
-    """A vector as an array of 64-bit words, in which bit ``i`` says whether value ``i`` is positive.
+    """A vector as an array of 64-bit words, in which bit ``i`` is set if value ``i`` is positive.
 
     Null, NaN and absent values give 0. A null or empty vector has no code.
     """
@@ -99,7 +99,7 @@ def nearest_codes(
     code_col: str = "code",
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
-    """The ``k`` nearest items of each query: ``query_id``, ``rank``, ``neighbour_id``, ``distance``.
+    """Each query's ``k`` nearest items: ``query_id``, ``rank``, ``neighbour_id``, ``distance``.
 
     Both tables have an integer id and a code of ``bits`` bits, laid out as ``sign_code`` does.
     Ranks count from 1, and equal distances go to the smaller id. A query that is among the items
@@ -145,7 +145,7 @@ def _first(rows: DataFrame, group: str, order: list[str], k: int) -> DataFrame:
 
 
 def _build_index(items: DataFrame, layout: Layout, cell_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Every item once per segment, and the occupied cells. A crowded cell has several ``pieces``."""
+    """Every item once per segment, and the occupied cells. A crowded one has several ``pieces``."""
     entries = items.select("id", "code", layout.cut(F.col("code")))
     pieces = F.ceil(F.count("*") / (2 * cell_rows)).alias("pieces")
     cells = materialize(entries.groupBy("segment", "cell").agg(pieces))
@@ -154,7 +154,7 @@ def _build_index(items: DataFrame, layout: Layout, cell_rows: int) -> tuple[Data
 
 
 def _probes(queries: DataFrame, cells: DataFrame, layout: Layout, radius: int) -> DataFrame:
-    """Send each query to the cells within ``radius``, with the bit ``flips`` left to spend there."""
+    """Send each query to the cells within ``radius``, with the bit ``flips`` left for there."""
     steps = [
         sum(1 << bit for bit in flipped)
         for count in range(radius + 1)
@@ -192,7 +192,8 @@ def _verified_hits(
 ) -> Iterator[np.ndarray]:
     """Rows of visitor, distance and id: each visitor's ``k`` best entries within its bound."""
     entries = entries.sort_by("bucket")
-    ids, codes, queries = entries["id"].to_numpy(), _words(entries["code"]), _words(visitors["query"])
+    ids, codes = entries["id"].to_numpy(), _words(entries["code"])
+    queries = _words(visitors["query"])
     bucket_sizes = np.bincount(entries["bucket"].to_numpy(), minlength=1 << bucket_bits)
     bucket_starts = offsets_of(bucket_sizes)
     homes, flips, bounds = (visitors[name].to_numpy() for name in ("bucket", "flips", "bound"))

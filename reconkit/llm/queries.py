@@ -65,7 +65,7 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 24) -> D
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 10, query_stride: int = 100
 ) -> DataFrame:
-    """For each id divisible by ``query_stride``, the ``k`` vectors with the most signs in common."""
+    """For each id divisible by ``query_stride``, the ``k`` vectors that share the most signs."""
     vectors = table(spark, data_dir, "embeddings")
     bits = max(1, vectors.agg(F.max(F.size("embedding"))).first()[0] or 0)
     items = vectors.withColumn("code", hamming_search.sign_code(F.col("embedding"), bits))

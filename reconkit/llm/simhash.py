@@ -87,7 +87,7 @@ def drop_near_duplicates(
 def spanning_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Links of ``node`` and ``neighbour`` that connect distinct fingerprints as all close pairs do."""
+    """Links of ``node`` and ``neighbour`` that connect the fingerprints as all close pairs do."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     count = fingerprints.count()

@@ -206,7 +206,8 @@ def count_terms(texts: pa.Array, labels: np.ndarray, hasher: SpanHasher) -> pa.T
         holdings.append(pa.table({"term": found.terms, "row": found.rows[found.holders]}))
     held = pa.concat_tables(holdings).group_by(["term", "row"], use_threads=False).aggregate([])
     held = held.append_column("label", pa.array(labels[held["row"].to_numpy()]))
-    counts = held.group_by("term", use_threads=False).aggregate([("row", "count"), ("label", "sum")])
+    per_term = held.group_by("term", use_threads=False)
+    counts = per_term.aggregate([("row", "count"), ("label", "sum")])
     return counts.rename_columns({"row_count": "documents", "label_sum": "toxic"})
 
 

@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary: the ranks of its tokens, and the merging of one pre-token by them."""
+"""A byte-level BPE vocabulary: the ranks of its tokens, and the merging of pre-tokens by them."""
 
 from __future__ import annotations
 

@@ -17,6 +17,11 @@ FRAGMENTS = ["a", "s", "ll", "'", " ", "   ", "\n", "7", "2024", "é", "😀", "
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=60).map("".join)
 
 
+def chunks_of(text: str, size: int, overlap: int, splitter) -> list[tuple]:
+    windows = [(start, text[start : start + size + overlap]) for start in range(0, len(text), size)]
+    return [(start, window, list(map(len, splitter.findall(window)))) for start, window in windows]
+
+
 @pytest.fixture(scope="module")
 def vocabulary(spark):
     return read_vocabulary(spark)
@@ -33,16 +38,12 @@ def library_ids(vocabulary):
 @given(text=TEXTS, size=st.integers(1, 20), overlap=st.integers(0, 16))
 def test_stitched_chunks_give_the_pieces_of_the_uncut_text(pattern, text, size, overlap):
     splitter = regex.compile(pattern)
-    windows = [(start, text[start : start + size + overlap]) for start in range(0, len(text), size)]
-    chunks = [(start, window, list(map(len, splitter.findall(window)))) for start, window in windows]
-    assert bpe.stitch(chunks, splitter) == splitter.findall(text)
+    assert bpe.stitch(chunks_of(text, size, overlap, splitter), splitter) == splitter.findall(text)
 
 
 def test_ordinary_seams_need_no_second_scan():
-    text, split = prose(1, 500), regex.compile(SPLIT_PATTERN).findall
-    windows = [(start, text[start : start + 130]) for start in range(0, len(text), 100)]
-    chunks = [(start, window, list(map(len, split(window)))) for start, window in windows]
-    assert bpe.stitch(chunks, splitter=None) == split(text)
+    text, splitter = prose(1, 500), regex.compile(SPLIT_PATTERN)
+    assert bpe.stitch(chunks_of(text, 100, 30, splitter), splitter=None) == splitter.findall(text)
 
 
 @pytest.mark.parametrize(("size", "overlap"), [(97, 16), (bpe.CHUNK_CHARS, bpe.OVERLAP_CHARS)])

@@ -30,7 +30,7 @@ def groups_of(rows: list[tuple]) -> list[list]:
 def test_content_decides_and_not_the_digest(spark, digest):
     docs = documents(session_with(spark, AS_IF_LARGE), ROWS)
     found = exact_dedup.exact_duplicates(docs, copies_per_salt=10, digest=digest).drop("digest")
-    expected = [(each, ids[-1], len(ids), each == ids[-1]) for ids in groups_of(ROWS) for each in ids]
+    expected = [(n, ids[-1], len(ids), n == ids[-1]) for ids in groups_of(ROWS) for n in ids]
     assert bag(found) == bag(expected)
 
 

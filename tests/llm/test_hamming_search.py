@@ -34,7 +34,7 @@ def brute_force(items: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
 def test_answers_match_brute_force_with_ties_copies_and_crowded_cells(spark, bits, rows, k):
     draw = random.Random(bits)
     hot = draw.getrandbits(bits)
-    codes = (draw.choice([hot, hot ^ draw.getrandbits(6), draw.getrandbits(bits)]) for _ in range(rows))
+    codes = (hot ^ draw.getrandbits(draw.choice([0, 6, bits])) for _ in range(rows))
     items = [*enumerate(codes), (None, hot), (-1, None), (-2, hot), (-2, hot)]
     asked = [*items[::25], *items[-4:], (5000, draw.getrandbits(bits))]
     tables = coded(spark, items, bits), coded(spark, asked, bits)
@@ -52,7 +52,7 @@ def test_an_empty_side_gives_no_rows(spark, items, asked):
 def test_segments_cover_every_bit_once_and_widen_with_the_rows():
     for bits, rows, segments in [(64, 50_000, 4), (64, 4 * 10**9, 2), (100, 1000, 11)]:
         layout = Layout.fitted(bits, rows, 1 << 17)
-        covered = [64 * word + low + n for word, low, width in layout.segments for n in range(width)]
+        covered = [64 * word + low + n for word, low, size in layout.segments for n in range(size)]
         assert covered == list(range(bits)) and len(layout.segments) == segments
 
 

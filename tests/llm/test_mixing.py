@@ -5,7 +5,7 @@ import pytest
 from reconkit.errors import DataCheckError
 from reconkit.llm import mixing, queries
 from tests.llm.corpus import documents, odd_rows
-from tests.support import bag, rows_of, session_with
+from tests.support import bag, rows_of, session_with, values_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -57,10 +57,10 @@ def test_the_order_does_not_depend_on_partitioning(spark):
 def test_odd_rows_each_get_a_position_and_unweighted_sources_none(spark):
     rows = [(*row, source) for row in odd_rows() for source in (None, "a", "unwanted")]
     docs, weights = documents(spark, rows, SCHEMA), {None: 1, "a": 1, "unwanted": 0}
-    placed = mixing.schedule(docs, weights, 1).collect()
-    assert sorted(row.position for row in placed if row.selected) == list(range(2 * len(odd_rows())))
-    assert {(row.slot, row.selected) for row in placed if row.source == "unwanted"} == {(None, False)}
-    assert bag(mixing.mix(docs, weights, 1)) == bag(docs.filter("source IS DISTINCT FROM 'unwanted'"))
+    placed, is_unwanted = mixing.schedule(docs, weights, 1), "source <=> 'unwanted'"
+    assert values_of(placed.filter("selected"), "position") == list(range(2 * len(odd_rows())))
+    assert set(rows_of(placed.filter(is_unwanted).select("slot", "selected"))) == {(None, False)}
+    assert bag(mixing.mix(docs, weights, 1)) == bag(docs.filter(f"NOT {is_unwanted}"))
 
 
 def test_no_rows_give_no_rows(spark):

@@ -27,7 +27,8 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
-    bags, labels = quality.Bags(np.array([3, 1, 4]), random.normal(size=(8, 5))), np.array([1, 0, 1])
+    bags = quality.Bags(np.array([3, 1, 4]), random.normal(size=(8, 5)))
+    labels = np.array([1, 0, 1])
     shapes = quality.train(bags, labels, steps=0)
     weights = {name: random.normal(0, 0.3, values.shape) for name, values in shapes.items()}
     weights["spread"] = shapes["spread"]
@@ -47,7 +48,7 @@ def test_every_word_is_in_a_passage_whatever_texts_lie_beside_it():
     bags = quality.measure_passages(pa.array(texts), SpanHasher())
     words = bags.sum(np.round(bags.measures[:, 0] ** 2 * quality.PASSAGE_WORDS))
     assert words.tolist() == [len((text or "").encode().split()) for text in texts]
-    alone = [quality.measure_passages(pa.array([text], pa.string()), SpanHasher()) for text in texts]
+    alone = [quality.measure_passages(pa.array([text], "string"), SpanHasher()) for text in texts]
     assert np.array_equal(bags.measures, np.concatenate([each.measures for each in alone]))
 
 
