@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,41 +36,30 @@ _LOOKUPS_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class Layout:
-    """Each segment's word, lowest bit and width, and how many leading bits choose its cell."""
+    """Each segment's lowest bit and width, and how many of its leading bits choose its cell."""
 
-    segments: tuple[tuple[int, int, int], ...]
+    segments: tuple[tuple[int, int], ...]
     cell_bits: int
 
     @classmethod
     def fitted(cls, bits: int, rows: int, cell_rows: int) -> Layout:
-        width, segments = max(_LEAST_SEGMENT_BITS, math.ceil(math.log2(rows + 1))), []
-        for word, first_bit in enumerate(range(0, bits, 64)):
-            used = min(64, bits - first_bit)
-            count = -(-used // width)
-            edges = [used * number // count for number in range(count + 1)]
-            segments += [(word, low, high - low) for low, high in zip(edges, edges[1:])]
-        narrowest = min(width for _, _, width in segments)
-        return cls(tuple(segments), min(narrowest, max(1, (rows // cell_rows).bit_length())))
-
-    @property
-    def narrowest(self) -> int:
-        """The radius at which one segment alone has led to every code."""
-        return min(width for _, _, width in self.segments)
+        count = math.ceil(bits / max(_LEAST_SEGMENT_BITS, rows.bit_length()))
+        edges = [bits * number // count for number in range(count + 1)]
+        segments = tuple((low, high - low) for low, high in pairwise(edges))
+        return cls(segments, min(bits // count, max(1, (rows // cell_rows).bit_length())))
 
     def cut(self, code: Column) -> Column:
         """A row per ``segment`` of a code, with its value as a ``cell`` and a ``bucket`` in it."""
-        entries = []
-        for number, (word, low, width) in enumerate(self.segments):
-            value = F.shiftright(code[word], low).bitwiseAND((1 << width) - 1)
+
+        def entry(number: int, low: int, width: int) -> Column:
             bucket_bits = width - self.cell_bits
-            entries.append(
-                F.struct(
-                    F.lit(number).alias("segment"),
-                    F.shiftright(value, bucket_bits).alias("cell"),
-                    value.bitwiseAND((1 << bucket_bits) - 1).alias("bucket"),
-                )
+            return F.struct(
+                F.lit(number).alias("segment"),
+                _bit_range(code, low + bucket_bits, self.cell_bits).alias("cell"),
+                _bit_range(code, low, bucket_bits).alias("bucket"),
             )
-        return F.inline(F.array(*entries))
+
+        return F.inline(F.array([entry(n, *segment) for n, segment in enumerate(self.segments)]))
 
 
 def sign_code(vector: Column, bits: int) -> Column:
@@ -114,7 +103,7 @@ def nearest_codes(
 
     unfinished = queries.select("query").distinct().withColumn("bound", F.lit(bits))
     best, finished = [], []
-    for radius in range(layout.narrowest + 1):
+    for radius in range(bits // len(layout.segments) + 1):
         found = _search(index, _probes(unfinished, cells, layout, radius), layout, k)
         ranked = _first(union_all([found, *best]).distinct(), "query", ["distance", "id"], k)
         kth_distance = F.max(F.when(F.col("rank") == k, F.col("distance")))
@@ -132,6 +121,14 @@ def nearest_codes(
     return answers.select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance")
 
 
+def _bit_range(code: Column, low: int, width: int) -> Column:
+    word, shift = divmod(low, 64)
+    value = F.shiftrightunsigned(code[word], shift)
+    if shift + width > 64:
+        value = value.bitwiseOR(F.shiftleft(code[word + 1], 64 - shift))
+    return value.bitwiseAND((1 << width) - 1)
+
+
 def _coded(rows: DataFrame, id_col: str, code_col: str, bits: int) -> DataFrame:
     coded = rows.select(F.col(id_col).cast("long").alias("id"), F.col(code_col).alias("code"))
     is_whole = (F.size("code") == -(-bits // 64)) & F.forall("code", F.isnotnull)
@@ -175,8 +172,8 @@ def _probes(queries: DataFrame, cells: DataFrame, layout: Layout, radius: int) -
 def _search(index: DataFrame, probes: DataFrame, layout: Layout, k: int) -> DataFrame:
     def search_cell(entries: pa.Table, visitors: pa.Table) -> pa.Table:
         hits = [np.empty((3, 0), np.int64)]
-        if visitors.num_rows:
-            _, _, width = layout.segments[entries["segment"][0].as_py()]
+        if entries.num_rows and visitors.num_rows:
+            _, width = layout.segments[entries["segment"][0].as_py()]
             hits += _verified_hits(entries, visitors, width - layout.cell_bits, k)
         visitor, distance, found_id = np.hstack(hits)
         columns = [visitors["query"].take(visitor), pa.array(distance, pa.int32()), found_id]

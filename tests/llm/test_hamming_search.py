@@ -30,7 +30,7 @@ def brute_force(items: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize(("bits", "rows", "k"), [(64, 900, 5), (100, 200, 3), (6, 4, 10)])
+@pytest.mark.parametrize(("bits", "rows", "k"), [(64, 900, 5), (65, 200, 3), (6, 4, 10)])
 def test_answers_match_brute_force_with_ties_copies_and_crowded_cells(spark, bits, rows, k):
     draw = random.Random(bits)
     hot = draw.getrandbits(bits)
@@ -50,9 +50,9 @@ def test_an_empty_side_gives_no_rows(spark, items, asked):
 
 
 def test_segments_cover_every_bit_once_and_widen_with_the_rows():
-    for bits, rows, segments in [(64, 50_000, 4), (64, 4 * 10**9, 2), (100, 1000, 11)]:
+    for bits, rows, segments in [(64, 50_000, 4), (64, 4 * 10**9, 2), (100, 1000, 10)]:
         layout = Layout.fitted(bits, rows, 1 << 17)
-        covered = [64 * word + low + n for word, low, size in layout.segments for n in range(size)]
+        covered = [low + n for low, width in layout.segments for n in range(width)]
         assert covered == list(range(bits)) and len(layout.segments) == segments
 
 
