@@ -52,14 +52,17 @@ def on_all_cores(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return rows if scan.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], threshold: int | None = None
+) -> DataFrame | None:
     """The keys of the large groups, each with the number of ``PIECES`` to cut it into, or None.
 
     There is at most one per shuffle partition, so the result is marked for broadcast: a group that
     is not among the n largest fits into one of n equal partitions. Sizes are estimated from a
-    sample of the keys. That decides only which task a row goes to, never what becomes of it.
+    sample of the keys. That decides only which task a row goes to, never what becomes of it. A
+    group is large above ``threshold`` rows, which defaults to the session's setting.
     """
-    threshold = large_group_rows(rows)
+    threshold = threshold or large_group_rows(rows)
     share = min(1.0, _SAMPLED_PER_LARGE_GROUP / threshold)
     most_pieces = F.lit(_PIECES_PER_PARTITION * shuffle_partitions(rows))
     hot = pinned(
