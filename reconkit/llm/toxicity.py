@@ -29,8 +29,8 @@ _LEAST_EVIDENCE = 10.83
 _LEAST_ODDS_RATIO = 3
 # The logit of a sentence without known terms. It is fixed so low that a million such sentences
 # still add up to a harmless document.
-_BASE_LOGIT = -16.0
-_SPARSITY = 0.6
+BASE_LOGIT = -16.0
+_CHARGE_PER_WEIGHT = 0.15
 _LEARNING_RATE = 0.5
 
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
@@ -81,7 +81,7 @@ class ToxicityModel:
             for texts in batches:
                 found = read_sentences(texts, vocabulary, hasher)
                 evidence = np.bincount(found.holders, weights[found.terms], len(found.rows))
-                logits = _BASE_LOGIT + evidence
+                logits = BASE_LOGIT + evidence
                 scores = noisy_or(logits, found.rows, len(texts))
                 offending = _offending(texts, found, sigmoid(logits), scores, threshold)
                 fields = [pa.array(scores), offending]
@@ -147,18 +147,21 @@ def train(
 ) -> np.ndarray:
     """The term weights under which the noisy-or best explains the ``labels`` of the ``bags``.
 
-    Weights are not negative and carry a penalty that is steepest at zero. So a term gets a weight
-    only if it accounts for toxic documents that no better term accounts for.
+    Weights are never negative. A first fit charges for them, so that a term is chosen only if it
+    accounts for toxic documents that no better term accounts for. A second fit of the chosen terms
+    is free, so that one which usually has company is not left too weak to count on its own.
     """
-    weights = np.zeros(vocabulary_size)
-    optimiser = Adam({"terms": weights})
-    for step in range(steps):
-        logits = _BASE_LOGIT + np.bincount(holders, weights[terms], len(bags))
-        d_logits = sigmoid(logits) * (1 - labels[bags] / noisy_or(logits, bags, len(labels))[bags])
-        slopes = np.bincount(terms, d_logits[holders], vocabulary_size)
-        cost = _SPARSITY / (1 + weights / 4)
-        optimiser.step({"terms": slopes + cost}, _LEARNING_RATE * (1 - step / steps))
-        np.maximum(weights, 0, out=weights)
+    weights, is_chosen = np.zeros(vocabulary_size), np.ones(vocabulary_size, bool)
+    for charge in (_CHARGE_PER_WEIGHT, 0):
+        optimiser = Adam({"terms": weights})
+        for step in range(steps):
+            logits = BASE_LOGIT + np.bincount(holders, weights[terms], len(bags))
+            scores = noisy_or(logits, bags, len(labels))
+            d_logits = sigmoid(logits) * (1 - labels[bags] / scores[bags])
+            slopes = np.bincount(terms, d_logits[holders], vocabulary_size) + charge
+            optimiser.step({"terms": slopes * is_chosen}, _LEARNING_RATE * (1 - step / steps))
+            np.maximum(weights, 0, out=weights)
+        is_chosen = weights > 0
     return weights
 
 

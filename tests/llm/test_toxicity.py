@@ -5,6 +5,7 @@ import pytest
 
 from reconkit.llm import queries, toxicity
 from reconkit.llm.tables import training_labels
+from reconkit.llm.training import sigmoid
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag, frame, rows_of, values_of
 
@@ -46,6 +47,13 @@ def test_length_neither_hides_an_offence_nor_makes_one(spark, model):
     assert toxic.score > 0.9 and [each.start for each in toxic.offending] == [len(clean) + 1]
 
 
+def test_term_that_is_seldom_alone_offends_on_its_own():
+    # Term 0 is in fifty toxic documents, and term 1 in the first of them, thrice in one more.
+    terms, bags = np.array([0] * 50 + [1] * 4), np.array([*range(50), 0, 50, 50, 50])
+    weights = toxicity.train(terms, np.arange(54), bags, np.ones(51), 2, steps=400)
+    assert (sigmoid(toxicity.BASE_LOGIT + weights) > 0.98).all()
+
+
 def test_odd_rows_are_harmless(spark, model):
     scored = rows_of(model.score(documents(spark, odd_rows())).select("text", "score"))
     assert len(scored) == len(odd_rows())
