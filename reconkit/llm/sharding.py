@@ -52,6 +52,11 @@ class Ranges:
         places = offsets_of(self.sizes)[:-1] + share * (self.sizes - 1)
         return (places * shards / self.sizes.sum()).astype(np.int64)
 
+    def task(self, tasks: int) -> np.ndarray:
+        """Deal runs of consecutive ranges out to tasks, with equal regard to bytes and to rows."""
+        load = (self.sizes / self.sizes.sum() + self.rows / max(1, self.rows.sum())) / 2
+        return ((np.cumsum(load) - load / 2) * tasks).astype(np.int64)
+
 
 def text_size(text_col: str = "text") -> Column:
     """The UTF-8 bytes of a text, none for null, plus the bytes that frame a record."""
@@ -81,10 +86,10 @@ def assign_shards(
     keys = materialize(records.select(key.alias("key"), size.alias("size")))
     ranges = find_ranges(keys, shards, tolerance)
 
-    shard_of = ranges.shard_at(0.5, shards)
+    shard_of, tasks = ranges.shard_at(0.5, shards), shuffle_partitions(records)
     rows_before = offsets_of(ranges.rows)[:-1]
     first_slot = rows_before - rows_before[np.searchsorted(shard_of, shard_of)]
-    in_range = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
+    in_range = F.row_number().over(Window.partitionBy("task", "range").orderBy("key")) - 1
     placed = (
         F.col("record")
         .withField("shard", F.get(long_array(shard_of), "range").cast("int"))
@@ -93,6 +98,8 @@ def assign_shards(
     return (
         records.select(F.struct("*").alias("record"), key.alias("key"))
         .withColumn("range", _range_of(F.col("key"), ranges.splitters))
+        .withColumn("task", F.get(long_array(ranges.task(tasks)), "range").cast("int"))
+        .repartitionById(tasks, "task")
         .withColumn("place", in_range)
         .select(placed.alias("record"))
         .select("record.*")

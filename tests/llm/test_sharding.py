@@ -42,6 +42,11 @@ def test_odd_rows_keep_their_columns_and_each_get_a_slot(spark):
     assert_even_and_gapless(rows_of(assigned.select(sharding.text_size(), "shard", "slot")), 24)
 
 
+def test_records_are_shuffled_once(spark):
+    plan = sharding.assign_shards(spark.range(99).selectExpr("id AS doc_id", "id AS text"), 3)
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert sharding.assign_shards(documents(spark, []), 3).collect() == []
 
