@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reconkit.errors import DataCheckError
 from reconkit.llm.columns import long_array
 from reconkit.operators.joins import lookup
+from reconkit.operators.ordering import running_totals
 from reconkit.operators.skew import shuffle_partitions
 from reconkit.scratch import materialize
 
@@ -98,11 +99,31 @@ def mix(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """The rows that ``schedule`` selects, in its order and with all their columns unchanged."""
+    """The rows that ``schedule`` selects, in its order and with all their columns unchanged.
+
+    Rows that tie on the id are ranked by their other columns, which therefore may not be maps.
+    """
     placed = _place(docs, weights, block_rows, tolerated_shortfall, id_col, source_col)
     return placed.filter("selected").orderBy("position").select("row.*")
 
 
+def with_stored_position(docs: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of a stored mixture from 0, in the order of its files' names.
+
+    A scan hands out files by size, so a later step needs this column to keep the order of ``mix``.
+    Rows are counted per file split, and only those counts are put in order.
+    """
+    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    serial = F.monotonically_increasing_id()
+    rows = docs.select(F.struct("*").alias("row"), split.alias("split"), serial.alias("serial"))
+    splits = rows.groupBy("split").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
+    counted = running_totals(materialize(splits), [], ["split"], ["rows", "first"])
+    shift = F.col("running_rows") - F.col("rows") - F.col("first")
+    shifts = materialize(counted.select("split", shift.alias("shift")))
+    numbered = F.col("row").withField(name, F.col("serial") + F.col("shift"))
+    return rows.join(shifts, "split").select(numbered.alias("row")).select("row.*")
+
+
 def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
     """Earliest deadline first over one period: each ``period_slot``, its ``lane`` and its ``turn``.
 

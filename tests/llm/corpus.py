@@ -18,7 +18,7 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = (
     "id key row record rank score digest salt lane slot shard range bucket draw label size "
-    "position fingerprint ids host template piece count"
+    "position fingerprint ids host template piece count code pos col held_out predicted law"
 ).split()
 
 ODD_TEXTS = [

@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reconkit.llm import mixing
 from reconkit.scratch import materialize
 from tests.llm.corpus import documents, odd_rows
-from tests.support import bag, losing_shuffle_output, values_of
+from tests.support import bag, losing_shuffle_output
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -35,10 +36,16 @@ def test_the_last_stage_encodes_all_that_was_mixed(results):
     assert bag(results[-1].select("doc_id", "n_bytes")) == bag(sizes)
 
 
+def test_the_tokens_keep_the_order_of_the_mixture(results):
+    mixed = mixing.mix(results[-3], mixing.tempered_weights(results[-3]))
+    expected = list(enumerate(row.doc_id for row in mixed.collect()))
+    assert bag(results[-1].select("position", "doc_id")) == bag(expected)
+
+
 def test_a_run_that_keeps_losing_shuffle_output_ends_the_same(spark, data_dirs, results):
     with losing_shuffle_output(spark):
-        found = values_of(corpus_pipeline.run(spark, data_dirs["small"]), "doc_id")
-    assert found == values_of(results[-1], "doc_id")
+        found = corpus_pipeline.run(spark, data_dirs["small"])
+    assert bag(found.drop("ids")) == bag(results[-1].drop("ids"))
 
 
 @pytest.mark.concurrent
