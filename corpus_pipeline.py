@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reconkit.llm import bpe, exact_dedup, mixing, quality, simhash
 from reconkit.llm.tables import read_vocabulary, table, training_labels
-from reconkit.scratch import materialize
+from reconkit.scratch import new_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +37,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``, and the ``n_bytes`` they decode to."""
-    vocabulary = read_vocabulary(spark)
-    n_bytes = F.octet_length(bpe.decoded(F.col("ids"), vocabulary))
-    sizes = {"n_tokens": F.size("ids").cast("long"), "n_bytes": n_bytes.cast("long")}
-    return bpe.encode(docs, vocabulary).withColumns(sizes)
+    """Each row's ``doc_id``, ``position`` in the mixture and token ``ids``; null text has none.
+
+    ``n_tokens`` counts them, and ``n_bytes`` is the length of what they decode to.
+    """
+    vocabulary, ids = read_vocabulary(spark), F.col("ids")
+    texts = mixing.with_stored_position(docs.select("doc_id", "text"))
+    texts = texts.select(F.struct("doc_id", "position").alias("place"), "text")
+    return bpe.encode(texts, vocabulary, id_col="place").select(
+        "place.*",
+        ids,
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.octet_length(bpe.decoded(ids, vocabulary)).cast("long").alias("n_bytes"),
+    )
 
 
 STAGES = [
@@ -54,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's working files, and the result before it, are removed as soon as it has finished.
+    """
+    docs, previous = table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if previous is not None:
+            previous.delete()
+        docs, previous = spark.read.parquet(folder.path), folder
     return docs
