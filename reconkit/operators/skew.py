@@ -48,7 +48,8 @@ def on_all_cores(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     of its folder.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scan = (rows if files is None else files)._jdf.queryExecution().toRdd()
+    plan = (rows if files is None else files)._jdf.queryExecution().sparkPlan()
+    scan = plan.collectLeaves().head().execute()
     return rows if scan.getNumPartitions() >= cores else rows.repartition(cores)
 
 

@@ -31,9 +31,12 @@ def _require_layout(rows: DataFrame, schema: StructType, optional: Collection[st
 
     Of more than ``_MOST_FOOTERS`` files, that many are opened, evenly spread from first to last.
     """
-    files = sorted(rows.inputFiles())
-    for path in dict.fromkeys([*files[:: 1 + len(files) // _MOST_FOOTERS], *files[-1:]]):
-        file = Location(rows.sparkSession, unquote(path))
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    spark._jvm.java.util.Arrays.sort(files)
+    numbers = range(len(files))
+    for number in {*numbers[:: 1 + len(numbers) // _MOST_FOOTERS], *numbers[-1:]}:
+        path = unquote(files[number])
+        file = Location(spark, path)
         if file.size():
             partition_columns = re.findall(r"/([^/=]+)=", path)
             require_columns(path, [*_columns_in_footer(file), *partition_columns], schema, optional)
