@@ -31,11 +31,11 @@ def _require_layout(rows: DataFrame, schema: StructType, optional: Collection[st
 
     Of more than ``_MOST_FOOTERS`` files, that many are opened, evenly spread from first to last.
     """
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    spark._jvm.java.util.Arrays.sort(files)
-    numbers = range(len(files))
-    for number in {*numbers[:: 1 + len(numbers) // _MOST_FOOTERS], *numbers[-1:]}:
-        path = unquote(files[number])
+    spark = rows.sparkSession
+    # Joined in the JVM, the names cross over in one call and not in one each.
+    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    files = sorted(strings.join("\r\n", rows._jdf.inputFiles()).splitlines())
+    for path in map(unquote, {*files[:: 1 + len(files) // _MOST_FOOTERS], *files[-1:]}):
         file = Location(spark, path)
         if file.size():
             partition_columns = re.findall(r"/([^/=]+)=", path)
