@@ -84,14 +84,17 @@ class Location:
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
-    def create_json(self, content: Any) -> None:
-        """Create a small JSON file that appears under its name only once it is whole."""
+    def create_text(self, content: str) -> None:
+        """Create a small file."""
         system, path = self.hadoop()
-        pending = path.suffix(".pending")
-        stream = system.create(pending, False)
+        stream = system.create(path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content.encode())
         finally:
             stream.close()
-        if not system.rename(pending, path):
-            raise OSError(f"could not create {self.path}")
+
+    def create_json(self, content: Any) -> None:
+        """Create a small JSON file that appears under its name only once it is whole."""
+        pending = Location(self.spark, f"{self.path}.pending")
+        pending.create_text(json.dumps(content))
+        pending.move_to(self)

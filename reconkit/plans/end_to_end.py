@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reconkit.background import background_actions
 from reconkit.operators import enrichment, reconcile
 from reconkit.operators.cleaning import clean_trades
-from reconkit.operators.shaping import known_metrics, labelled, union_all
+from reconkit.operators.shaping import labelled, union_all
 from reconkit.plans.naming import with_system_names
 from reconkit.plans.reconciliation import reconcile_trades
 from reconkit.plans.validation import validate_row_counts
@@ -58,15 +58,15 @@ def validate_migration_end_to_end(
         breaks = reconcile.split_breaks(broken, target, KEY, "amount")
         start(outputs.write_csv, "missing", breaks.missing)
         outputs.write_csv("mismatches", _with_report_names(breaks.mismatches))
-    report = known_metrics(
-        spark,
+    outputs.write_metrics(
+        "report",
         total_oracle_rows=outputs.row_count("enriched"),
         total_sqlserver_rows=target_rows.result(),
         missing_in_target=outputs.row_count("missing"),
         amount_mismatches=outputs.row_count("mismatches"),
         unmatched_commodity_codes=codes.get["unmatched"],
     )
-    return outputs.write_report("report", report)
+    return outputs.read_csv("report")
 
 
 def cleaned_enriched_trades(spark: SparkSession, data_dir: str) -> DataFrame:

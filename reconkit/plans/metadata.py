@@ -10,7 +10,7 @@ from reconkit.functions.json_text import string_field
 from reconkit.operators import metadata
 from reconkit.operators.graphs import trace_roots
 from reconkit.operators.joins import flag_found_in_larger
-from reconkit.operators.shaping import known_metrics, with_costly_column
+from reconkit.operators.shaping import with_costly_column
 from reconkit.operators.skew import on_all_cores
 from reconkit.schemas import METADATA_FIELDS
 from reconkit.sources.inputs import Inputs
@@ -31,7 +31,7 @@ def flatten_trade_metadata(
     kind = first_label(sound=F.col(metadata.FLAG) == "OK", otherwise="flagged")
     flattened = outputs.write_csv("flattened", rows, prefix=kind)
     outputs.write_csv("issues", outputs.read_csv("flattened", prefix="flagged"))
-    outputs.write_report("summary", known_metrics(spark, flagged_rows=outputs.row_count("issues")))
+    outputs.write_metrics("summary", flagged_rows=outputs.row_count("issues"))
     return flattened
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reconkit.operators import positions
 from reconkit.operators.positions import POSITION_LIMIT
-from reconkit.operators.shaping import known_metrics
 from reconkit.plans.naming import with_system_names
 from reconkit.sources.inputs import Inputs
 from reconkit.sources.outputs import Outputs
@@ -37,7 +36,7 @@ def net_positions(
         .observe(directions, F.zeroifnull(F.sum("unknown")).alias("rows_with_unknown_direction"))
     )
     written = outputs.write_csv("net_positions", ranked.drop("unknown"))
-    outputs.write_report("directions", known_metrics(spark, **directions.get))
+    outputs.write_metrics("directions", **directions.get)
     return written.orderBy(largest_first)
 
 

@@ -14,7 +14,6 @@ from reconkit.errors import DataCheckError
 from reconkit.functions.conditions import filled, first_label
 from reconkit.operators import periods
 from reconkit.operators.scd2 import TRADES
-from reconkit.operators.shaping import known_metrics
 from reconkit.plans.timetable import AS_OF
 from reconkit.scratch import materialize, scratch_scope
 from reconkit.sources.inputs import Inputs
@@ -51,7 +50,7 @@ def scd2_merge(
             notes,
             check=lambda written: notes.update(last_merge=dict(counted.result())),
         )
-    outputs.write_report("summary", known_metrics(spark, **table.notes["last_merge"]))
+    outputs.write_metrics("summary", **table.notes["last_merge"])
     return merged
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from reconkit.errors import DataCheckError
 from reconkit.location import Location
 from reconkit.sources import csv_files
 from reconkit.sources.stored_table import COMMIT_FILE, divisions, save
 
+_METRICS = StructType().add("metric", StringType()).add("value", LongType())
+
 
 def write_folder(folder: Location, rows: DataFrame, prefix: Column | None = None) -> None:
     """Write a new folder of CSV files, and then a commit file with their schema and row count.
@@ -25,8 +29,14 @@ def write_folder(folder: Location, rows: DataFrame, prefix: Column | None = None
             for name in division.children():
                 (division / name).move_to(folder / f"{value}-{name}")
             division.delete()
-    row_count = written.get.get("row_count", 0)
-    (folder / COMMIT_FILE).create_json({"schema": rows.schema.jsonValue(), "row_count": row_count})
+    _commit(folder, rows.schema, written.get["row_count"])
+
+
+def write_metrics_folder(folder: Location, file_name: str, figures: Mapping[str, int]) -> None:
+    """``write_folder`` for a few counts that are already known, and so need no Spark job."""
+    lines = [_METRICS.names, *figures.items()]
+    (folder / file_name).create_text("".join(f"{metric},{value}\n" for metric, value in lines))
+    _commit(folder, _METRICS, len(figures))
 
 
 def read_folder(folder: Location, prefix: str = "") -> DataFrame:
@@ -44,3 +54,7 @@ def swap_in(finished: Location, target: Location, archive: Location) -> None:
         number = 1 + max((int(name[1:]) for name in archive.children()), default=0)
         target.move_to(archive / f"v{number:08d}")
     finished.move_to(target)
+
+
+def _commit(folder: Location, schema: StructType, row_count: int) -> None:
+    (folder / COMMIT_FILE).create_json({"schema": schema.jsonValue(), "row_count": row_count})

@@ -14,7 +14,7 @@ from reconkit.background import background_actions
 from reconkit.location import Location
 from reconkit.operators.shaping import union_all
 from reconkit.scratch import new_folder
-from reconkit.sources.csv_outputs import read_folder, swap_in, write_folder
+from reconkit.sources.csv_outputs import read_folder, swap_in, write_folder, write_metrics_folder
 from reconkit.sources.stored_table import COMMIT_FILE, StoredTable, divisions, save
 from reconkit.sources.upsert_table import UpsertTable
 
@@ -110,13 +110,19 @@ class Outputs:
         """
         with self._publishing(name) as pending:
             write_folder(pending, report.coalesce(1))
-            pending.first_file().move_to(pending / f"{name.rpartition('/')[2]}.csv")
+            pending.first_file().move_to(pending / _report_file(name))
         written = self.read_csv(name)
         if LOG.isEnabledFor(logging.INFO):
             for row in written.collect():
                 LOG.info("%s: %s", name, row.asDict())
         return written
 
+    def write_metrics(self, name: str, **figures: int) -> None:
+        """Publish counts that a job has already taken as a report of ``metric`` and ``value``."""
+        with self._publishing(name) as pending:
+            write_metrics_folder(pending, _report_file(name), figures)
+        LOG.info("%s: %s", name, figures)
+
     @contextmanager
     def divided(self, rows: DataFrame, by: Column) -> Iterator[dict[str, Location]]:
         """Write rows in one pass, into a folder per value of ``by`` that a table may ``adopt``."""
@@ -155,3 +161,7 @@ class Outputs:
             yield pending
         finally:
             pending.delete()
+
+
+def _report_file(name: str) -> str:
+    return f"{name.rpartition('/')[2]}.csv"
