@@ -15,6 +15,7 @@ from reconkit.operators.joins import flag_found_in_larger, paired, side_by_side
 from reconkit.operators.ordering import running_totals
 from reconkit.operators.periods import daily_book
 from reconkit.operators.reconcile import distinct_mismatches, first_rows, flag_breaks, is_broken
+from reconkit.operators.skew import sampled_sizes
 from reconkit.operators.statistics import percentiles
 from reconkit.schemas import KEY
 from reconkit.scratch import materialize
@@ -172,5 +173,5 @@ def damaged_names(source: DataFrame, target: DataFrame, key: str, name: str) ->
     )
     source_names = source.select(key, F.col(name).alias("source_name")).distinct()
     target_names = target.select(key, F.col(name).alias("target_name")).distinct()
-    pairs = paired(source_names, target_names, [key], sized_by=(source, target))
+    pairs = paired(source_names, target_names, [key], sampled_sizes(source, target, [key]))
     return pairs.filter(differs(was, became)).withColumn("damage", damage)

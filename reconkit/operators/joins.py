@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.conditions import all_of
-from reconkit.operators.skew import PIECES, fits_broadcast, hot_keys, hot_pairs, shuffle_partitions
+from reconkit.operators.skew import (
+    PIECES,
+    fits_broadcast,
+    hot_keys,
+    hot_pairs,
+    sampled_sizes,
+    shuffle_partitions,
+)
 from reconkit.scratch import materialize
 
 Measure = tuple[Callable[[Column], Column], Column]
@@ -63,18 +70,15 @@ def salted_lookup(
 
 
 def paired(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    sized_by: tuple[DataFrame, DataFrame] | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
 ) -> DataFrame:
     """An inner join in which a key may repeat on both sides, so that few rows make many pairs.
 
     The pairs of such a key are cut into a grid: each row of one side is sent to the blocks of one
-    grid row, and each row of the other to those of one grid column. The keys are sampled when this
-    is called, from ``sized_by`` if those tables are cheaper to read and at least as large.
+    grid row, and each row of the other to those of one grid column. Such keys are looked for when
+    this is called, in ``sizes`` if the caller has them more cheaply than ``sampled_sizes`` would.
     """
-    hot = hot_pairs(*(sized_by or (left, right)), keys)
+    hot = hot_pairs(sampled_sizes(left, right, keys) if sizes is None else sizes, keys)
     if hot is None:
         return lookup(left, right, keys, "inner")
     block = [*keys, "_left", "_right"]

@@ -18,9 +18,9 @@ from reconkit.functions.times import instant
 from reconkit.operators.dedupe import sortable_row
 from reconkit.operators.joins import Measure, paired, rows_found_in, salted_lookup, side_by_side
 from reconkit.operators.shaping import labelled
-from reconkit.operators.skew import repeat_rows
+from reconkit.operators.skew import repeat_rows, sampled_sizes
 
-BREAK_FLAGS = ("is_missing", "is_mismatched")
+BREAK_FLAGS = ("is_missing", "is_mismatched", "partners")
 
 
 class Breaks(NamedTuple):
@@ -31,19 +31,25 @@ class Breaks(NamedTuple):
 
 
 def value_mismatches(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], value: str
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pair of a source and a target row with one key and differing non-null values.
 
     The source's other columns are followed by both values and their absolute ``difference``. The
     target is first counted per key and value, so copies that agree are never paired one by one.
+    ``sizes`` are those of ``paired``.
     """
+    sizes = sampled_sizes(source, target, keys) if sizes is None else sizes
     counted = (
         _side(target, "target", keys, value)
         .groupBy(*keys, f"target_{value}")
         .agg(F.count("*").alias("_copies"))
     )
-    pairs = paired(_side(source, "source", keys, value), counted, keys, sized_by=(source, target))
+    pairs = paired(_side(source, "source", keys, value), counted, keys, sizes)
     return repeat_rows(_differing(pairs, value), "_copies")
 
 
@@ -62,7 +68,8 @@ def distinct_mismatches(
     """Each combination of a key and two differing non-null values, once."""
     source_values = _distinct_values(source, "source", keys, value)
     target_values = _distinct_values(target, "target", keys, value)
-    return _differing(paired(source_values, target_values, keys, sized_by=(source, target)), value)
+    pairs = paired(source_values, target_values, keys, sampled_sizes(source, target, keys))
+    return _differing(pairs, value)
 
 
 def top_mismatches(
@@ -128,19 +135,21 @@ def flag_breaks(
     value: str,
     join: Callable[..., DataFrame] = salted_lookup,
 ) -> DataFrame:
-    """Add ``is_missing`` and ``is_mismatched`` to each source row, without multiplying it.
+    """Add ``is_missing``, ``is_mismatched`` and the number of ``partners`` to each source row.
 
     Some target value differs from a source value exactly if the smallest or the greatest does. A
     source with one row per key needs no more than a plain ``lookup`` as its ``join``.
     """
     extremes = target.groupBy(*keys).agg(
-        F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias("_target")
+        F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias("_target"),
+        F.count("*").alias("partners"),
     )
     mismatched = (F.col(value) != F.col("_target.low")) | (F.col(value) != F.col("_target.high"))
     return join(source, extremes, keys).select(
         *source.columns,
         F.col("_target").isNull().alias("is_missing"),
         F.coalesce(mismatched, F.lit(False)).alias("is_mismatched"),
+        "partners",
     )
 
 
@@ -164,7 +173,12 @@ def split_breaks(
     missing = flagged.filter("is_missing").drop(*BREAK_FLAGS)
     mismatched = flagged.filter("is_mismatched").select(*keys, *details, value)
     suspect_rows = rows_found_in(target.select(*keys, value), mismatched, keys)
-    return Breaks(missing, value_mismatches(mismatched, suspect_rows, keys, value))
+    sizes = (
+        flagged.filter("is_mismatched")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("left_rows"), F.max("partners").alias("right_rows"))
+    )
+    return Breaks(missing, value_mismatches(mismatched, suspect_rows, keys, value, sizes))
 
 
 def break_list(breaks: Breaks, value: str) -> DataFrame:

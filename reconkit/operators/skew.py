@@ -79,37 +79,35 @@ def hot_keys(
     return None if hot is None else F.broadcast(hot)
 
 
-def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Like ``hot_keys``, for the keys whose rows on two sides make too many pairs for one task.
+def sampled_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimated ``left_rows`` and ``right_rows`` of the keys that a sample of two tables meets."""
+    share = min(1.0, (_SAMPLED_PER_LARGE_GROUP / large_group_rows(left)) ** 0.5)
+    both = left.select(*keys, F.lit("left").alias("_side")).unionByName(
+        right.select(*keys, F.lit("right").alias("_side"))
+    )
+    # A side that the sample missed is taken to be as large as it can be and yet be missed.
+    estimates = [
+        (F.greatest(F.count_if(F.col("_side") == side), F.lit(1)) / share).alias(f"{side}_rows")
+        for side in ("left", "right")
+    ]
+    return both.sample(share, seed=0).groupBy(*keys).agg(*estimates)
+
+
+def hot_pairs(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Like ``hot_keys``, for the keys whose ``left_rows`` and ``right_rows`` make too many pairs.
 
     Each has a number of ``left_pieces`` and ``right_pieces``, which cut its pairs into blocks.
     """
-    threshold, partitions = large_group_rows(left), shuffle_partitions(left)
-    share = min(1.0, (_SAMPLED_PER_LARGE_GROUP / threshold) ** 0.5)
-    both = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
-    )
-    # A side that the sample missed is taken to be as large as it can be and yet be missed.
-    left_rows, right_rows = (
-        F.greatest(F.count_if(F.col("_is_left") == side), F.lit(1)) / share
-        for side in (True, False)
-    )
-    blocks = F.least(left_rows * right_rows / threshold, F.lit(_PIECES_PER_PARTITION * partitions))
+    threshold, partitions = large_group_rows(sizes), shuffle_partitions(sizes)
+    left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")
+    pairs = left_rows * right_rows
+    hot = pinned(sizes.filter(pairs > threshold).orderBy(pairs.desc()).limit(partitions))
+    if hot is None:
+        return None
+    blocks = F.least(pairs / threshold, F.lit(_PIECES_PER_PARTITION * partitions))
     left_pieces = F.ceil(F.least(blocks, F.sqrt(blocks * left_rows / right_rows)))
-    hot = pinned(
-        both.sample(share, seed=0)
-        .groupBy(*keys)
-        .agg(
-            (left_rows * right_rows).alias("pairs"),
-            left_pieces.alias("left_pieces"),
-            F.ceil(blocks / left_pieces).alias("right_pieces"),
-        )
-        .filter(F.col("pairs") > threshold)
-        .orderBy(F.desc("pairs"))
-        .limit(partitions)
-        .drop("pairs")
-    )
-    return None if hot is None else F.broadcast(hot)
+    pieces = left_pieces.alias("left_pieces"), F.ceil(blocks / left_pieces).alias("right_pieces")
+    return F.broadcast(hot.select(*keys, *pieces))
 
 
 def with_lane(rows: DataFrame) -> DataFrame:
