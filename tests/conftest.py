@@ -23,18 +23,19 @@ _started: dict[pytest.Item, Future] = {}
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
-    """Start all cases of a ``concurrent`` test with the first, as one tiny job cannot fill Spark.
+    """Start a module's ``concurrent`` tests with the first, as one tiny job cannot fill Spark.
 
-    The cases share the first one's fixtures, which must therefore outlive a single test.
+    They share their fixtures, which must therefore outlive a single test.
     """
     if not pyfuncitem.get_closest_marker("concurrent"):
         return None
-    test = pyfuncitem.function
     if pyfuncitem not in _started:
-        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
         for case in pyfuncitem.session.items:
-            if case.function is test:
-                _started[case] = _threads.submit(test, **{**fixtures, **case.callspec.params})
+            if case.module is pyfuncitem.module and case.get_closest_marker("concurrent"):
+                given = case.callspec.params if hasattr(case, "callspec") else {}
+                wanted = inspect.signature(case.function).parameters.keys() - given.keys()
+                fixtures = {name: pyfuncitem._request.getfixturevalue(name) for name in wanted}
+                _started[case] = _threads.submit(case.function, **fixtures, **given)
     _started.pop(pyfuncitem).result()
     return True
 
