@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reconkit.errors import DataCheckError
 from reconkit.llm.columns import long_array
 from reconkit.operators.joins import lookup
 from reconkit.operators.ordering import running_totals
@@ -28,8 +28,9 @@ from reconkit.operators.skew import shuffle_partitions
 from reconkit.scratch import materialize
 
 BLOCK_ROWS = 4
-MAX_SOURCES = 1000
 TOLERATED_SHORTFALL = 0.02
+# Among weights, this name stands for all sources that are not named, taken as one.
+OTHER_SOURCES = "*"
 
 _LEAST_PERIOD = 2000
 _SLOTS_PER_SOURCE = 10
@@ -39,16 +40,18 @@ Weights = Mapping[str | None, float]
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.7, source_col: str = "source"
+    docs: DataFrame, exponent: float = 0.7, least_share: float = 0.002, source_col: str = "source"
 ) -> dict[str | None, float]:
     """Weigh each source by its number of documents to a power; below 1, large ones are damped.
 
-    A null source is a source of its own. More than ``MAX_SOURCES`` sources are refused.
+    Sources with less than ``least_share`` of the documents are weighed together as
+    ``OTHER_SOURCES``, which bounds the number of weights. Null is a source like any other.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string")).count().take(MAX_SOURCES + 1)
-    if len(sizes) > MAX_SOURCES:
-        raise DataCheckError(f"{source_col} has over {MAX_SOURCES} values; group them first")
-    return {source: rows**exponent for source, rows in sizes}
+    total = docs.count()
+    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
+    sizes = Counter(dict(counts.filter(F.col("count") >= least_share * total).collect()))
+    sizes[OTHER_SOURCES] += total - sizes.total()
+    return {source: rows**exponent for source, rows in sizes.items() if rows}
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
@@ -172,7 +175,8 @@ def _place(
         F.col(source_col).cast("string").alias("source"),
         F.xxhash64(id_col).alias("draw"),
     )
-    rows = lookup(rows, F.broadcast(lanes), ["source"], match_nulls=True).fillna(-1, "lane")
+    others = list(named_shares).index(OTHER_SOURCES) if OTHER_SOURCES in named_shares else -1
+    rows = lookup(rows, F.broadcast(lanes), ["source"], match_nulls=True).fillna(others, "lane")
     ranked, lane_sizes = _ranked_within_lanes(rows.drop("source"))
 
     def with_slot(blocks: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@ from collections import Counter
 
 import pytest
 
-from reconkit.errors import DataCheckError
 from reconkit.llm import mixing, queries
 from tests.llm.corpus import documents, odd_rows
 from tests.support import bag, rows_of, session_with, values_of
 
+pytestmark = pytest.mark.concurrent
+
 SCHEMA = "doc_id long, text string, source string"
 
 
@@ -74,9 +75,12 @@ def test_shares_keep_simple_ratios_and_round_others():
         mixing.whole_shares({"a": -1})
 
 
-def test_too_many_sources_are_refused(spark):
-    with pytest.raises(DataCheckError):
-        mixing.tempered_weights(spark.range(mixing.MAX_SOURCES + 1).toDF("source"))
+def test_any_number_of_small_sources_is_mixed_as_one(spark):
+    docs = corpus(spark, web=2000, **{f"blog{n}": 1 for n in range(2000)})
+    weights = mixing.tempered_weights(docs, exponent=1)
+    assert weights == {"web": 2000, mixing.OTHER_SOURCES: 2000}
+    mixed = mixing.mix(docs, weights, block_rows=1).collect()
+    assert [row.source == "web" for row in mixed] == [False, True] * 2000
 
 
 def test_query_places_every_document(spark, data_dirs):
