@@ -3,8 +3,11 @@
 import pytest
 
 from reconkit.llm import queries
+from reconkit.llm.__main__ import main
 from tests.llm.corpus import documents, odd_rows
 
+pytestmark = pytest.mark.concurrent
+
 DOCUMENTS = [(*row, [None, "a"][n % 2]) for n, row in enumerate(odd_rows())]
 LABELS = [(n, n % 2, n % 3 // 2) for n in range(9000, 9009)]
 LABELS += [(None, 1, 1), (9100, None, None)] * 2
@@ -42,9 +45,13 @@ def folders(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("kind", ["odd", "empty"])
 @pytest.mark.parametrize("name", ROW_COUNTS)
 def test_query_answers_for_every_row(spark, folders, name, kind):
     result = getattr(queries, name)(spark, str(folders / kind)).toArrow()
     assert result.num_rows == (ROW_COUNTS[name] if kind == "odd" else 0)
+
+
+def test_command_line_writes_a_querys_result(spark, folders):
+    main(["exact_copies", str(folders / "odd"), str(folders / "copies")])
+    assert spark.read.parquet(str(folders / "copies")).count() == len(DOCUMENTS)

@@ -7,6 +7,8 @@ from reconkit.llm import queries, sharding
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag, rows_of
 
+pytestmark = pytest.mark.concurrent
+
 
 def size_of(text: str | None) -> int:
     return len((text or "").encode()) + 8
@@ -51,11 +53,12 @@ def test_no_rows_give_no_rows(spark):
     assert sharding.assign_shards(documents(spark, []), 3).collect() == []
 
 
-def test_shards_are_written_as_folders(spark, tmp_path):
+def test_shards_are_written_as_folders(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus") / "shards"
     docs = documents(spark, [(n, prose(n)) for n in range(90)])
-    sharding.write_shards(docs, str(tmp_path / "shards"), 3)
-    assert len(list((tmp_path / "shards").glob("shard=*"))) == 3
-    written = spark.read.parquet(str(tmp_path / "shards"))
+    sharding.write_shards(docs, str(folder), 3)
+    assert len(list(folder.glob("shard=*"))) == 3
+    written = spark.read.parquet(str(folder))
     assert bag(written.select("doc_id", "text")) == bag(docs.select("doc_id", "text"))
 
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from reconkit.llm import queries
@@ -6,6 +7,8 @@ from reconkit.llm.url_filter import judge_urls, path_shape
 from tests.llm.corpus import documents
 from tests.support import AS_IF_LARGE, bag, frame, rows_of, session_with
 
+pytestmark = pytest.mark.concurrent
+
 # All urls and pages here are made up for the tests.
 PAGES = "page_id long, url string, is_bad boolean"
 
