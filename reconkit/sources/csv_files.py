@@ -26,14 +26,16 @@ _DIALECT = {
 
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# A parser that skips unused columns would not notice a record of the wrong width.
+_WHOLE_RECORDS = {"mode": "FAILFAST", "columnPruning": "false"}
+
 # An unquoted empty field is always null. Naming a null marker that no file holds keeps a quoted
-# empty field an empty string. A parser that skips unused columns would not notice a shifted record.
+# empty field an empty string.
 READ_OPTIONS = {
     **_DIALECT,
+    **_WHOLE_RECORDS,
     "nullValue": "reconkit:no-such-value",
-    "mode": "FAILFAST",
     "enforceSchema": "false",
-    "columnPruning": "false",
 }
 
 READ_BACK_OPTIONS = {**READ_OPTIONS, **WRITE_OPTIONS, "multiLine": "true"}
@@ -45,31 +47,33 @@ def read_csv(
     schema: StructType | None = None,
     *,
     infer_types: bool = False,
+    single_line: bool = False,
     optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header.
 
     Under a ``schema``, columns are found by header name in any order and case, and a record of the
     wrong width or a value that does not fit its type stops the job. Without one, every column is
-    text unless ``infer_types`` is set, which costs a further pass.
+    text unless ``infer_types`` is set, which costs a further pass. ``single_line`` saves the search
+    for line breaks in quoted fields; a record that has one all the same then stops the job.
     """
-    multi_line = has_quoted_line_breaks(spark, path)
+    multi_line = not single_line and has_quoted_line_breaks(spark, path)
     if schema is None:
-        reader = spark.read.options(**_DIALECT)
+        reader = spark.read.options(**_DIALECT, **_WHOLE_RECORDS)
         return reader.csv(path, inferSchema=infer_types, multiLine=multi_line)
     layout = file_layout(spark, path, schema, optional)
     texts = spark.read.schema(layout).options(**READ_OPTIONS).csv(path, multiLine=multi_line)
     return typed(texts, schema)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Read every column as text without ever stopping, and add the column ``BAD_RECORD``."""
     reader = spark.read.schema(_texts([*header_of(spark, path), BAD_RECORD]))
     return reader.options(**READ_OPTIONS).csv(
         path,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=BAD_RECORD,
-        multiLine=has_quoted_line_breaks(spark, path),
+        multiLine=not single_line and has_quoted_line_breaks(spark, path),
     )
 
 

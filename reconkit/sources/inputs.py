@@ -17,6 +17,9 @@ TARGET_SYSTEM = "sqlserver"
 SYSTEMS = (SOURCE_SYSTEM, TARGET_SYSTEM)
 MIGRATED_TABLES = ("trades", "positions", "settlements", "counterparties")
 
+# A session setting that lists, with commas, the CSV tables known to have one line per record.
+SINGLE_LINE_SETTING = "spark.reconkit.singleLineTables"
+
 # A file stream ignores files much older than the newest one; no delivery may be skipped here.
 _ANY_FILE_AGE = "36500d"
 
@@ -41,7 +44,7 @@ class Inputs:
         path, schema = self.path_of(name), SCHEMAS[name]
         if not self._is_csv(path):
             return self.table(name).withColumn(csv_files.BAD_RECORD, F.lit(None).cast("string"))
-        records = csv_files.read_records(self.spark, path)
+        records = csv_files.read_records(self.spark, path, self._is_single_line(name))
         require_columns(path, records.columns, schema)
         return records.select(*schema.names, csv_files.BAD_RECORD)
 
@@ -118,6 +121,8 @@ class Inputs:
         schema, optional = SCHEMAS.get(name), (*OPTIONAL_COLUMNS, *optional)
         if not self._is_csv(path):
             return parquet_files.read_parquet(self.spark, path, schema, optional)
-        return csv_files.read_csv(
-            self.spark, path, schema, infer_types=self.infer_types, optional=optional
-        )
+        options = {"infer_types": self.infer_types, "single_line": self._is_single_line(name)}
+        return csv_files.read_csv(self.spark, path, schema, optional=optional, **options)
+
+    def _is_single_line(self, name: str) -> bool:
+        return name in self.spark.conf.get(SINGLE_LINE_SETTING, "").split(",")

@@ -14,7 +14,7 @@ from reconkit.plans.cleaning import clean_legacy_extract
 from reconkit.plans.undeclared import compare_csv_folders
 from reconkit.plans.validation import validate_row_counts, validate_table_content
 from reconkit.sources.csv_files import read_csv
-from reconkit.sources.inputs import Inputs
+from reconkit.sources.inputs import SINGLE_LINE_SETTING, Inputs
 from reconkit.sources.outputs import Outputs
 from tests.support import bag, csv_files, frame, rows_of, session_with
 
@@ -89,6 +89,14 @@ def test_quoted_line_break_is_part_of_its_record_in_any_table(deliver):
     assert table.count() == 1 and rows_of(table) == [("CU", '1",\nROD', 4, None)]
 
 
+@pytest.mark.parametrize("name", ["commodity_ref", "undeclared"])
+def test_line_break_in_a_table_said_to_have_none_is_refused(spark, deliver, tmp_path, name):
+    deliver(name, COMMODITY_HEADER, 'CU,ROD,4,"US\nD"')
+    session = session_with(spark, {SINGLE_LINE_SETTING: f"positions,{name}"})
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        Inputs(session, tmp_path).table(name).count()
+
+
 def test_ragged_record_of_a_typed_table_is_not_even_counted(deliver):
     inputs = deliver("commodity_ref", COMMODITY_HEADER, "CU,ROD,THIN,4,USD")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
