@@ -55,7 +55,7 @@ def stream_reconcile_arrivals(
         arrived = _in_cells(loads.written_in(batch_id))
         earlier = loads.written_before(batch_id, among=arrived.select("trade_id").distinct())
         touched = rows_found_in(_in_cells(earlier), arrived, _CELL)
-        outcomes.write(_outcomes(arrived.unionByName(materialize(touched))), batch_id)
+        outcomes.write(outcomes_of(arrived.unionByName(materialize(touched))), batch_id)
 
     runner.run_batches(feed.filter(filled("trade_id", "loaded_at")), apply)
     return repeat_rows(outcomes.read().drop("source_day"), "copies")
@@ -74,8 +74,8 @@ def _of_system(loads: DataFrame, system: str) -> DataFrame:
     return loads.filter(F.col("system_name") == system).select(*_CELL, *own)
 
 
-def _outcomes(loads: DataFrame) -> DataFrame:
-    """An inner and an anti join, as Spark can split a hot trade on only one side of a left join."""
+def outcomes_of(loads: DataFrame) -> DataFrame:
+    """Judge whole cells of loads, by an inner and an anti join, which both can be split."""
     sent, received = _of_system(loads, SOURCE_SYSTEM), _of_system(loads, TARGET_SYSTEM)
     sent_at = F.col("oracle_loaded_at")
     in_time = F.col("sqlserver_loaded_at").between(sent_at, sent_at + F.expr("INTERVAL 24 HOURS"))

@@ -14,6 +14,8 @@ from reconkit.operators.joins import flag_found, paired, rows_found_in, rows_not
 from reconkit.operators.ordering import sorted_and_numbered, with_neighbours
 from reconkit.operators.sampling import digest_sample
 from reconkit.operators.skew import COPIES_PER_CHUNK, LARGE_GROUP_SETTING, repeat_rows
+from reconkit.scratch import materialize
+from reconkit.streaming.arrivals import outcomes_of
 from tests.support import rows_of, session_with
 
 JOBS = catalog.jobs()
@@ -112,6 +114,22 @@ def test_pairs_of_one_key_are_made_by_many_tasks_at_default_thresholds(spark, na
     assert sum(per_task) == 3000**2 and max(per_task) < 3000**2 / 4
 
 
+def test_arrivals_of_one_trade_are_paired_by_many_tasks_at_default_thresholds(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "16"})
+    loads = session.range(6000, numPartitions=1).selectExpr(
+        "if(id < 3000, 'oracle', 'sqlserver') AS system_name",
+        "id % 1 AS trade_id",
+        "TIMESTAMP_NTZ '2024-01-08' AS loaded_at",
+        "DATE '2024-01-08' AS source_day",
+        "id AS amount",
+        "1 AS copies",
+    )
+    pairs = outcomes_of(materialize(loads)).filter("outcome = 'MISMATCH'")
+    written = session.read.parquet(*pairs.inputFiles())
+    per_file = [count for _, count in rows_of(written.groupBy(F.input_file_name()).count())]
+    assert pairs.count() == 3000**2 and max(per_file) < 3000**2 / 4
+
+
 def test_descendants_of_one_root_are_traced_by_many_tasks(spark):
     nodes = session_with(spark, SCALED_DOWN).range(1, ROWS, numPartitions=16)
     parent = F.when(F.col("id") % 3 == 0, 0).otherwise(-F.col("id"))
