@@ -41,11 +41,12 @@ def encode(
 ) -> DataFrame:
     """For every row, its id and the token ``ids`` of its whole text, without special tokens.
 
-    A null or empty text has no tokens. Null ids and repeated rows come back as they were, and other
-    columns are not read. A text of one chunk has no seam and is not shuffled.
+    A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Null ids and
+    repeated rows come back as they were, and other columns are not read. A text of one chunk has no
+    seam and is not shuffled.
     """
     bound_arrow_batches(docs.sparkSession)
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = keyed_texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     is_long = F.length("text") > chunk_chars
     lengths = _piece_lengths(F.col("text"), vocabulary.pattern).alias("lengths")
     chunk = F.struct("start", "text", lengths)
