@@ -9,9 +9,8 @@ stitched pieces are encoded. The ids are exactly those of the uncut text.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.llm.arrays import bound_arrow_batches, list_array
+from reconkit.llm.arrays import bound_arrow_batches, list_array, offsets_of
 from reconkit.llm.columns import keyed_texts
 from reconkit.llm.vocabulary import PieceEncoder, Vocabulary
 
@@ -90,26 +89,29 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return join_tokens(ids)
 
 
-def stitch(chunks: Sequence[tuple[int, str, Sequence[int]]], splitter: regex.Pattern) -> list[str]:
-    """The pre-tokens of a text, from the start, text and piece lengths of its chunks in order.
+def stitch(
+    chunks: Sequence[tuple[int, str, np.ndarray]], splitter: regex.Pattern
+) -> tuple[str, np.ndarray]:
+    """A text and the lengths of its pre-tokens, from those of its chunks and their starts.
 
     If a pre-token outlasts the overlap, two chunks have no boundary in common. The text is then
     scanned on from the last sure boundary until it meets a boundary of a later chunk.
     """
     cores = (text[: following - start] for (start, text, _), (following, *_) in pairwise(chunks))
     whole = "".join([*cores, chunks[-1][1]])
-    sure = [0]
+    sure, reached = [[0]], 0
     for start, text, lengths in chunks:
-        end = start + len(text)
-        offered = list(accumulate(lengths, initial=start))
+        offered, end = start + offsets_of(lengths), start + len(text)
         if end < len(whole):
-            del offered[bisect_right(offered, end - _LOOK_AHEAD) :]
-        while (seam := bisect_left(offered, sure[-1])) < len(offered):
-            if offered[seam] == sure[-1]:
-                sure += offered[seam + 1 :]
+            offered = offered[offered <= end - _LOOK_AHEAD]
+        while (seam := np.searchsorted(offered, reached)) < len(offered):
+            if offered[seam] == reached:
+                sure.append(offered[seam + 1 :])
+                reached = int(offered[-1])
                 break
-            sure.append(splitter.match(whole, sure[-1]).end())
-    return [whole[start:end] for start, end in pairwise(sure)]
+            reached = splitter.match(whole, reached).end()
+            sure.append([reached])
+    return whole, np.diff(np.concatenate(sure))
 
 
 def _piece_lengths(text: Column, pattern: str) -> Column:
@@ -125,17 +127,29 @@ def _piece_lengths(text: Column, pattern: str) -> Column:
 
 
 def _token_ids(chunks: Column, vocabulary: Vocabulary) -> Column:
-    @F.arrow_udf("array<int>")
-    def stitch_and_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, encoder = regex.compile(vocabulary.pattern), PieceEncoder(vocabulary)
+    splitter, encoder = regex.compile(vocabulary.pattern), PieceEncoder(vocabulary)
 
-        def ids_of(document: pa.ListScalar) -> np.ndarray:
-            starts, texts, lengths = document.values.flatten()
-            lengths = (each.values.to_numpy().tolist() for each in lengths)
-            pieces = stitch(sorted(zip(starts.to_pylist(), texts.to_pylist(), lengths)), splitter)
-            return np.frombuffer(b"".join(map(encoder.__getitem__, pieces)), np.int32)
+    def stitched(document: pa.ListScalar) -> tuple[str, np.ndarray]:
+        starts, texts, lengths = document.values.flatten()
+        lengths = (each.values.to_numpy() for each in lengths)
+        return stitch(sorted(zip(starts.to_pylist(), texts.to_pylist(), lengths)), splitter)
 
-        for documents in batches:
-            yield pa.array(list(map(ids_of, documents)), pa.list_(pa.int32()))
+    @F.arrow_udf("array<int>")
+    def stitch_and_encode(documents: pa.Array) -> pa.Array:
+        texts, lengths = zip(*map(stitched, documents))
+        ids = encoder.encode(_pieces("".join(texts), np.concatenate(lengths)))
+        first_pieces = offsets_of(np.array([len(each) for each in lengths]))
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
     return stitch_and_encode(chunks)
+
+
+def _pieces(text: str, lengths: np.ndarray) -> pa.BinaryArray:
+    """A text's UTF-8, cut into pieces of these ``lengths`` in code points."""
+    data = text.encode()
+    continuations = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 == 0x80)
+    code_points = offsets_of(lengths)
+    continued = continuations - np.arange(len(continuations)) - 1
+    offsets = (code_points + np.searchsorted(continued, code_points)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -5,18 +5,22 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from reconkit.llm.arrays import list_array
 from reconkit.location import Location
 
 # The pattern that splits text into pre-tokens for the published GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MOST_REMEMBERED = 300_000
-_LONGEST_REMEMBERED = 64
+_LONGEST_IN_STEP = 32
+_NO_TOKEN = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,71 @@ def read_ranks(spark: SparkSession, path: str | os.PathLike) -> dict[bytes, int]
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-class PieceEncoder(dict):
-    """Maps a pre-token to its ids, packed as 32-bit integers, and remembers a bounded number."""
+class PieceEncoder:
+    """Encodes many pre-tokens at once: each distinct one once, and the short ones in step."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.vocabulary.merge(piece.encode())).tobytes()
-        if len(self) >= _MOST_REMEMBERED:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
+        ranks = vocabulary.ranks
+        self._vocabulary = vocabulary
+        self._tokens, self._token_ids = pa.array(ranks), np.fromiter(ranks.values(), np.int64)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NO_TOKEN)]).T.copy()
+
+    def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of every piece, exactly as ``Vocabulary.merge`` gives them."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary
+        token = pc.index_in(distinct, self._tokens).fill_null(-1).to_numpy()
+        widths = pc.binary_length(distinct).to_numpy() * (token < 0)
+        known, long = np.flatnonzero(token >= 0), np.flatnonzero(widths > _LONGEST_IN_STEP)
+        merged_alone = list(map(self._vocabulary.merge, distinct.take(long).to_pylist()))
+        numbers, lists = [long], [pa.array(merged_alone, pa.list_(pa.int32()))]
+        whole_tokens = (known, self._token_ids[token[known], None])
+        for members, ids in [whole_tokens, *self._merge_in_step(distinct, widths)]:
+            numbers.append(members)
+            lists.append(list_array(np.full(len(ids), ids.shape[1]), ids.ravel().astype(np.int32)))
+        places = np.argsort(np.concatenate(numbers))
+        return pa.concat_arrays(lists).take(places[coded.indices.to_numpy()])
+
+    def _merge_in_step(
+        self, pieces: pa.BinaryArray, widths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the numbers of finished pieces with a matrix of their ids.
+
+        The pieces of one width each merge their best pair, and so join those of the next width.
+        Every row is padded with ``_NO_TOKEN`` at both ends.
+        """
+        members = np.empty(0, np.int64)
+        ids = np.empty((0, _LONGEST_IN_STEP + 2), np.int32)
+        ranks = ids[:, 1:]
+        for width in range(_LONGEST_IN_STEP, 0, -1):
+            joining = np.flatnonzero(widths == width)
+            raw = np.frombuffer(pieces.take(joining).buffers()[2], np.uint8, width * len(joining))
+            fresh = np.full((len(joining), width + 2), _NO_TOKEN, np.int32)
+            fresh[:, 1:-1] = self._byte_ids[raw].reshape(-1, width)
+            members, ids = np.concatenate([members, joining]), np.vstack([ids, fresh])
+            ranks = np.vstack([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
+
+            goes_on = ranks.min(1) < _NO_TOKEN
+            yield members[~goes_on], ids[~goes_on, 1:-1]
+            members, ids, ranks = members[goes_on], ids[goes_on], ranks[goes_on]
+            rows, best = np.arange(len(members)), ranks.argmin(1)
+            ids[rows, best + 1] = ranks[rows, best]
+            stays = np.arange(width + 2) != best[:, None]
+            ids, ranks = ids[stays].reshape(-1, width + 1), ranks[stays[:, :-1]].reshape(-1, width)
+            for pair in (best - 1, best):
+                ranks[rows, pair] = self._rank(ids[rows, pair], ids[rows, pair + 1])
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        coded = pa.array(pairs.ravel()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        places = np.searchsorted(self._pairs, distinct)
+        ranks = np.where(self._pairs[places] == distinct, self._merged[places], _NO_TOKEN)
+        return ranks.astype(np.int32)[coded.indices.to_numpy()].reshape(pairs.shape)

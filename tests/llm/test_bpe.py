@@ -1,5 +1,8 @@
+import random
 from hashlib import sha256
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reconkit.llm import bpe, queries
 from reconkit.llm.tables import read_vocabulary
-from reconkit.llm.vocabulary import SPLIT_PATTERN
+from reconkit.llm.vocabulary import SPLIT_PATTERN, PieceEncoder
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag, frame, rows_of
 
@@ -17,9 +20,11 @@ FRAGMENTS = ["a", "s", "ll", "'", " ", "   ", "\n", "7", "2024", "é", "😀", "
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=60).map("".join)
 
 
-def chunks_of(text: str, size: int, overlap: int, splitter) -> list[tuple]:
+def stitched_pieces(text: str, size: int, overlap: int, splitter, rescanner) -> list[str]:
     windows = [(start, text[start : start + size + overlap]) for start in range(0, len(text), size)]
-    return [(start, window, list(map(len, splitter.findall(window)))) for start, window in windows]
+    chunks = [(start, part, list(map(len, splitter.findall(part)))) for start, part in windows]
+    whole, lengths = bpe.stitch(chunks, rescanner)
+    return [whole[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +43,22 @@ def library_ids(vocabulary):
 @given(text=TEXTS, size=st.integers(1, 20), overlap=st.integers(0, 16))
 def test_stitched_chunks_give_the_pieces_of_the_uncut_text(pattern, text, size, overlap):
     splitter = regex.compile(pattern)
-    assert bpe.stitch(chunks_of(text, size, overlap, splitter), splitter) == splitter.findall(text)
+    assert stitched_pieces(text, size, overlap, splitter, splitter) == splitter.findall(text)
 
 
 def test_ordinary_seams_need_no_second_scan():
     text, splitter = prose(1, 500), regex.compile(SPLIT_PATTERN)
-    assert bpe.stitch(chunks_of(text, 100, 30, splitter), splitter=None) == splitter.findall(text)
+    assert stitched_pieces(text, 100, 30, splitter, rescanner=None) == splitter.findall(text)
 
 
+def test_pieces_merged_in_step_get_the_ids_of_each_merged_alone(vocabulary):
+    draw, tokens = random.Random(0), [*filter(None, vocabulary.ranks), *[b"a", b" "] * 9000]
+    pieces = [b"".join(draw.choices(tokens, k=draw.randint(1, 9))) for _ in range(20_000)]
+    found = PieceEncoder(vocabulary).encode(pa.array(pieces))
+    assert found.to_pylist() == list(map(vocabulary.merge, pieces))
+
+
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("size", "overlap"), [(97, 16), (bpe.CHUNK_CHARS, bpe.OVERLAP_CHARS)])
 def test_odd_rows_encode_as_the_library_does_and_decode_again(
     spark, vocabulary, library_ids, size, overlap
@@ -57,6 +70,7 @@ def test_odd_rows_encode_as_the_library_does_and_decode_again(
     assert bag([(n, tuple(ids), raw) for n, ids, raw in found]) == bag(expected)
 
 
+@pytest.mark.concurrent
 def test_decoding_joins_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     half = vocabulary.ranks["é".encode()[:1]]
     sequences = [[half], [], None, [half, None], [-1], [10**6]]
@@ -65,10 +79,12 @@ def test_decoding_joins_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     assert found == [(b"\xc3",), (b"",), *[(None,)] * 4]
 
 
+@pytest.mark.concurrent
 def test_no_rows_give_no_rows(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
 
 
+@pytest.mark.concurrent
 def test_query_matches_the_library(spark, data_dirs, library_ids):
     def digests(text: str) -> tuple:
         ids = library_ids(text)
@@ -78,3 +94,10 @@ def test_query_matches_the_library(spark, data_dirs, library_ids):
     docs = spark.read.parquet(f"{data_dirs['small']}/documents.parquet").select("doc_id", "text")
     expected = [(n, *digests(text)) for n, text in rows_of(docs)]
     assert bag(queries.token_round_trip(spark, data_dirs["small"])) == bag(expected)
+
+
+@pytest.mark.concurrent
+def test_bytes_that_are_no_text_are_replaced(spark, vocabulary, library_ids):
+    # Made up for the test: a string column that holds a stray continuation byte.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'618062' AS STRING) AS text")
+    assert bpe.encode(docs, vocabulary).first().ids == library_ids("a\ufffdb")
