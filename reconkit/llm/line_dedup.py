@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from reconkit.llm.columns import ascii_lower, keyed_texts
 from reconkit.operators.joins import lookup
-from reconkit.operators.skew import PIECES, hot_keys
+from reconkit.operators.skew import PIECES, hot_keys, large_group_rows, shuffle_partitions
 from reconkit.scratch import materialize
 
 MIN_KEY_LENGTH = 10
 
+_LEAST_PIECE_ROWS = 500
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -91,30 +92,32 @@ def _hashed_lines(docs: DataFrame, min_key_length: int, id_col: str, text_col: s
 
 def _repeats(lines: DataFrame) -> DataFrame:
     """The lines whose hash occurs first in another document."""
+    placed, range_key = _in_pieces(lines)
     order = [F.asc_nulls_last("id"), "position"]
-    so_far = Window.partitionBy("line_hash", "piece").orderBy(*order)
-    first_in_range = F.first("id").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy(range_key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        _in_pieces(lines)
-        .repartitionByRange("line_hash", "piece")
-        .sortWithinPartitions("line_hash", "piece", *order)
-        .withColumn("first_id", F.coalesce("first_id", first_in_range))
+        placed.repartitionByRange(*range_key)
+        .sortWithinPartitions(*range_key, *order)
+        .withColumn("first_id", F.coalesce("first_id", F.first("id").over(so_far)))
         .filter(~F.equal_null("id", "first_id"))
     )
 
 
-def _in_pieces(lines: DataFrame) -> DataFrame:
+def _in_pieces(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     """Let each hash that would overfill a range span several, and tell them all its ``first_id``.
 
-    ``hot_keys`` names at most one such hash per shuffle partition, which bounds the broadcast.
+    Also returns the columns to partition by. ``hot_keys`` names at most one such hash per shuffle
+    partition, which bounds the broadcast.
     """
-    hot = hot_keys(lines, ["line_hash"])
+    range_rows = max(_LEAST_PIECE_ROWS, lines.count() // shuffle_partitions(lines))
+    hot = hot_keys(lines, ["line_hash"], min(range_rows, large_group_rows(lines)))
     if hot is None:
-        return lines.withColumns({"piece": F.lit(0), "first_id": F.lit(None)})
+        return lines.withColumn("first_id", F.lit(None)), ["line_hash"]
     firsts = lines.join(hot, "line_hash").groupBy("line_hash", PIECES)
     firsts = materialize(firsts.agg(F.min("id").alias("first_id")))
     piece = F.pmod(F.xxhash64("id", "text_hash", "position"), F.coalesce(PIECES, F.lit(1)))
-    return lookup(lines, F.broadcast(firsts), ["line_hash"]).withColumn("piece", piece)
+    pieces = lookup(lines, F.broadcast(firsts), ["line_hash"]).withColumn("piece", piece)
+    return pieces, ["line_hash", "piece"]
 
 
 def _run_lengths(dropped: Column, n_lines: Column) -> Column:

@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 
@@ -6,6 +7,8 @@ from reconkit.llm import line_dedup, queries
 from tests.llm.corpus import LOWER_CASE, assert_matches_sql, documents, odd_rows, prose
 from tests.support import AS_IF_LARGE, bag, rows_of, session_with
 
+pytestmark = pytest.mark.concurrent
+
 FOOTER = "All rights reserved"
 
 
@@ -51,6 +54,14 @@ def test_kept_text_matches_brute_force(spark, settings):
     assert bag(found.drop("keep_runs")) == bag(brute_force(rows))
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["plain", "hot lines in pieces"])
+def test_hashes_are_shuffled_by_range_alone_and_no_python_runs(spark, settings):
+    docs = documents(session_with(spark, settings), [(n, FOOTER) for n in range(20)])
+    plan = line_dedup.keep_bitmaps(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(line_hash" in plan
+    assert not re.search(r"hashpartitioning\(line_hash|Python|Arrow", plan)
+
+
 def test_no_rows_give_no_bitmaps_and_no_bitmap_drops_nothing(spark):
     bitmaps = line_dedup.keep_bitmaps(documents(spark, []))
     assert bitmaps.collect() == []
