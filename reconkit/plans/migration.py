@@ -75,7 +75,8 @@ def migrate_trades_resumable(
     The source is read twice, however many months it has: once for each month's count, total and
     digest, and once to write the months that are not yet stored with those figures. Each of these
     is then read back, checked against them and committed to ``trades`` on its own. So a restart
-    skips the finished months, and a rerun follows any change, even a month that has gone.
+    skips the finished months, and a rerun follows any change, even a month that has gone. For the
+    check, the files also record in ``_copies`` how often the source held each row.
     """
     outputs, source = Outputs(spark, output_dir), Inputs(spark, data_dir).source()
     delivered = _control_totals(source.withColumn(COPIES, F.lit(1)))

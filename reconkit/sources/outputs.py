@@ -65,7 +65,7 @@ class Outputs:
 
     def superseded_folders(self, name: str) -> list[str]:
         """The earlier states of an output, which a retention policy may expire."""
-        archive = self.folder / _REPLACED / name
+        archive = self._archive(name)
         replaced = [(archive / version).path for version in archive.children()]
         return [*replaced, *self.table(name).superseded_folders()]
 
@@ -142,6 +142,11 @@ class Outputs:
     def _marker(self, name: str, label: str) -> Location:
         return self.folder / name / f"_mark_{label}.json"
 
+    def _archive(self, name: str) -> Location:
+        """Where the earlier states of a CSV output are kept: in a folder beside it."""
+        parent, slash, own_name = name.rpartition("/")
+        return self.folder / f"{parent}{slash}{_REPLACED}/{own_name}"
+
     def _csv_commit(self, name: str) -> dict:
         commit_file = self.folder / name / COMMIT_FILE
         return commit_file.read_json() if commit_file.exists() else {}
@@ -150,7 +155,7 @@ class Outputs:
     def _publishing(self, name: str) -> Iterator[Location]:
         with self._pending() as pending:
             yield pending
-            swap_in(pending, self.folder / name, self.folder / _REPLACED / name)
+            swap_in(pending, self.folder / name, self._archive(name))
         LOG.info("wrote %s to %s", name, (self.folder / name).path)
 
     @contextmanager

@@ -43,6 +43,7 @@ def test_nightly_run_starts_afresh_on_the_next_delivery(spark, tmp_path, output_
     write_file(tmp_path, "sqlserver_trades", [{"trade_id": 1}], "next")
     nightly_validation_run(spark, tables, output_dir)
     assert values_of(Outputs(spark, output_dir).read("reconcile/missing"), "trade_id") == [2]
+    assert len(Outputs(spark, output_dir).superseded_folders("reconcile/missing")) == 1
 
 
 def test_migration_commits_each_month_once_however_often_it_stops(
