@@ -61,8 +61,9 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
 
 def documents(spark, rows: list[tuple], schema: str = DOCUMENTS):
     """The rows over several partitions, beside extra columns whose names invite a clash."""
-    extras = {name: F.lit(name) for name in CLASHING_NAMES}
-    return frame(spark, rows, schema).repartition(3).withColumns(extras)
+    given = frame(spark, rows, schema)
+    extras = {name: F.lit(name) for name in CLASHING_NAMES if name not in given.columns}
+    return given.repartition(3).withColumns(extras)
 
 
 def assert_matches_sql(query, spark, data_dir: Path) -> None:
