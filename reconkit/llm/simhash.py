@@ -64,8 +64,8 @@ def near_duplicate_groups(
     null only if no row there has an id. Null, empty and blank texts have fingerprint 0 and link
     like any other. Repeated rows are repeated in the result, and other columns are not read.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    return grouped.select(
+    members, leaders = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    return salted_lookup(members, leaders, ["fingerprint"]).select(
         F.col("key.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id")
     )
 
@@ -78,10 +78,12 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns unchanged: one with the smallest id."""
-    grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = grouped.filter(F.col("key") == F.col("leader")).select("key")
-    rows = docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(leaders.distinct(), "key", "left_semi").select("row.*")
+    _, leaders = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    staying = leaders.select(F.col("leader").alias("key")).distinct()
+    # Given the stored keys' very type, the join needs no cast and so reuses the shuffle before it.
+    key = document_key(id_col, text_col).cast(staying.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(staying, "key", "left_semi").select("row.*")
 
 
 def spanning_links(
@@ -122,8 +124,8 @@ def bucket_masks(max_distance: int, buckets_wanted: int) -> list[int]:
 
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
-) -> DataFrame:
-    """Each row's document ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's document ``key`` and ``fingerprint``, and each fingerprint's ``leader`` key."""
     bound_arrow_batches(docs.sparkSession)
     key = document_key(id_col, text_col).alias("key")
     members = materialize(docs.select(key, _fingerprint(text_col, shingle_words)))
@@ -134,8 +136,7 @@ def _grouped(
     firsts = linked.groupBy("component").agg(F.min("first").alias("linked_first"))
     linked = salted_lookup(linked, firsts, ["component"]).select("fingerprint", "linked_first")
     leader = F.coalesce("linked_first", "first")["key"].alias("leader")
-    leaders = lookup(distinct, linked, ["fingerprint"]).select("fingerprint", leader)
-    return salted_lookup(members, leaders, ["fingerprint"])
+    return members, lookup(distinct, linked, ["fingerprint"]).select("fingerprint", leader)
 
 
 def _fingerprint(text_col: str, shingle_words: int) -> Column:

@@ -103,6 +103,13 @@ def test_groups_of_odd_rows_match_brute_force_and_one_row_of_each_stays(spark):
     assert kept.total() == len(set(groups.values())) < 30
 
 
+def test_dropping_near_copies_shuffles_the_texts_once(spark, data_dirs):
+    docs = session_with(spark, AS_IF_LARGE).read.parquet(f"{data_dirs['small']}/documents.parquet")
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
