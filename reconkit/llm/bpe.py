@@ -46,11 +46,11 @@ def encode(
     """
     bound_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
-    is_long = F.length("text") > chunk_chars
-    lengths = _piece_lengths(F.col("text"), vocabulary.pattern).alias("lengths")
-    chunk = F.struct("start", "text", lengths)
-    single = texts.filter(~is_long).withColumn("start", F.lit(0))
-    single = single.select("key", F.array(chunk).alias("chunks"), F.lit(1).alias("copies"))
+    is_long, splitter = F.length("text") > chunk_chars, regex.compile(vocabulary.pattern)
+    # An only chunk is pre-tokenised where it is encoded, which saves each task a Python process.
+    start, lengths = F.lit(0).alias("start"), F.lit(None).cast("array<int>").alias("lengths")
+    only_chunk = F.array(F.struct(start, "text", lengths)).alias("chunks")
+    single = texts.filter(~is_long).select("key", only_chunk, F.lit(1).alias("copies"))
 
     # Each match looks ahead over a chunk with its overlap, and then steps over the chunk alone.
     cutter = f"(?s)(?=(.{{1,{chunk_chars + overlap_chars}}}+)).{{1,{chunk_chars}}}+"
@@ -59,11 +59,12 @@ def encode(
         .select("key", F.posexplode_outer(F.regexp_extract_all("text", F.lit(cutter), 1)))
         .groupBy("key", (F.col("pos") * chunk_chars).alias("start"), F.col("col").alias("text"))
         .agg(F.count("*").alias("copies"))
-        .select("key", "copies", chunk.alias("chunk"))
+        .withColumn("lengths", _pre_tokenised(F.col("text"), splitter))
+        .select("key", "copies", F.struct("start", "text", "lengths").alias("chunk"))
         .groupBy("key")
         .agg(F.collect_list("chunk").alias("chunks"), F.max("copies").alias("copies"))
     )
-    ids = _token_ids(F.col("chunks"), vocabulary).alias("ids")
+    ids = _token_ids(F.col("chunks"), splitter, PieceEncoder(vocabulary)).alias("ids")
     encoded = single.unionByName(several).select(F.col("key.id").alias(id_col), ids, "copies")
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return encoded.withColumn("copies", each_copy).drop("copies")
@@ -114,25 +115,27 @@ def stitch(
     return whole, np.diff(np.concatenate(sure))
 
 
-def _piece_lengths(text: Column, pattern: str) -> Column:
+def _piece_lengths(text: str, splitter: regex.Pattern) -> np.ndarray:
+    return np.fromiter(map(len, splitter.findall(text, concurrent=False)), np.int32)
+
+
+def _pre_tokenised(text: Column, splitter: regex.Pattern) -> Column:
     @F.arrow_udf("array<int>")
     def pre_tokenise(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
-        found = [
-            np.fromiter(map(len, split(text.as_py(), concurrent=False)), np.int32) for text in texts
-        ]
+        found = [_piece_lengths(text.as_py(), splitter) for text in texts]
         return pa.array(found, pa.list_(pa.int32()))
 
     return pre_tokenise(text)
 
 
-def _token_ids(chunks: Column, vocabulary: Vocabulary) -> Column:
-    splitter, encoder = regex.compile(vocabulary.pattern), PieceEncoder(vocabulary)
+def _token_ids(chunks: Column, splitter: regex.Pattern, encoder: PieceEncoder) -> Column:
+    def unpacked(chunk: pa.StructScalar) -> tuple[int, str, np.ndarray]:
+        text, known = chunk["text"].as_py(), chunk["lengths"].values
+        lengths = _piece_lengths(text, splitter) if known is None else known.to_numpy()
+        return chunk["start"].as_py(), text, lengths
 
     def stitched(document: pa.ListScalar) -> tuple[str, np.ndarray]:
-        starts, texts, lengths = document.values.flatten()
-        lengths = (each.values.to_numpy() for each in lengths)
-        return stitch(sorted(zip(starts.to_pylist(), texts.to_pylist(), lengths)), splitter)
+        return stitch(sorted(map(unpacked, document)), splitter)
 
     @F.arrow_udf("array<int>")
     def stitch_and_encode(documents: pa.Array) -> pa.Array:
