@@ -496,6 +496,34 @@ OF_FIRMS = {
     """,
 }
 
+PAYMENTS = {
+    "sqlserver_trades": """
+        trade_id amount status  loaded_at
+        1        10     SETTLED -
+        1        99     NEW     01-01T09:00
+        2        20     SETTLED -
+        3        30     SETTLED -
+        4        -      SETTLED -
+        5        50     settled -
+        -        60     SETTLED -
+    """,
+    "settlements": """
+        settlement_id system_name trade_id amount
+        1             sqlserver   1        6
+        1             sqlserver   1        6
+        2             sqlserver   1        -
+        3             sqlserver   2        19.99
+        4             oracle      3        30
+    """,
+}
+OF_PAYMENTS = {
+    "unsettled_trades": """
+        trade_id amount payment_count paid_amount open_amount
+        1        10     3             12          -2
+        3        30     0             0           30
+    """
+}
+
 DOUBLED_FIRMS = {
     "counterparties": """
         counterparty system_name legal_name
@@ -758,6 +786,7 @@ CASES = {
         (AUDIT, OF_AUDIT),
         (LEGACY, OF_LEGACY),
         (FIRMS, OF_FIRMS),
+        (PAYMENTS, OF_PAYMENTS),
         (DOUBLED_FIRMS, OF_DOUBLED_FIRMS),
         (DOCUMENTS, OF_DOCUMENTS),
         (DELIVERIES, OF_DELIVERIES),
