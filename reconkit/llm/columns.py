@@ -36,6 +36,10 @@ def fold(identifier: Column, folds: int) -> Column:
     return F.crc32(identifier.cast("string").cast("binary")) % folds
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant, non-empty array that is one node of the plan however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

@@ -5,69 +5,48 @@ of weight ``w`` is released at slot ``floor(j / w)`` and due before slot ``ceil(
 Every slot goes to the released block with the earliest deadline. No deadline is then missed, so
 after any number ``t`` of slots every source is less than one block away from its ``w * t``.
 
-Weights are whole shares of a period, and the schedule repeats with that period. So only one period
-is worked out slot by slot, whatever the size of the corpus, and every block finds its slot from it
-by arithmetic.
+Sources, weights and slots are all tables, so there may be any number of sources. Releases and
+deadlines are worked out in whole numbers, from every digit of the weights.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reconkit.llm.columns import long_array
-from reconkit.operators.joins import lookup
-from reconkit.operators.ordering import running_totals
-from reconkit.operators.skew import shuffle_partitions
+from reconkit.llm.columns import quotient
+from reconkit.llm.deadlines import earliest_deadline_first
+from reconkit.operators.ordering import running_totals, sorted_and_numbered
+from reconkit.operators.skew import COPIES_PER_CHUNK, shuffle_partitions
 from reconkit.scratch import materialize
 
 BLOCK_ROWS = 4
 TOLERATED_SHORTFALL = 0.02
-# Among weights, this name stands for all sources that are not named, taken as one.
-OTHER_SOURCES = "*"
 
-_LEAST_PERIOD = 2000
-_SLOTS_PER_SOURCE = 10
+# Enough for every digit of any weight whose slots fit into 64 bits.
+_SHARE_DIGITS = 37
+_DOUBLE_DIGITS = 18
 _BUCKETS_PER_PARTITION = 4
 
-Weights = Mapping[str | None, float]
+# By source, or as a table with one row of ``source`` and ``weight`` for each.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.7, least_share: float = 0.002, source_col: str = "source"
-) -> dict[str | None, float]:
-    """Weigh each source by its number of documents to a power; below 1, large ones are damped.
-
-    Sources with less than ``least_share`` of the documents are weighed together as
-    ``OTHER_SOURCES``, which bounds the number of weights. Null is a source like any other.
-    """
-    total = docs.count()
-    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    sizes = Counter(dict(counts.filter(F.col("count") >= least_share * total).collect()))
-    sizes[OTHER_SOURCES] += total - sizes.total()
-    return {source: rows**exponent for source, rows in sizes.items() if rows}
-
-
-def whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as slots per period, in the order in which sources win ties.
+    docs: DataFrame, exponent: float = 0.7, source_col: str = "source"
+) -> DataFrame:
+    """Each ``source`` with its number of documents to a power as its ``weight``.
 
-    Simple ratios are kept exactly. Others are rounded to a period of about 2,000 slots, or ten per
-    source, and to no less than one slot.
+    A power below 1 damps the large sources. Null is a source like any other.
     """
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    total = sum(weights.values())
-    period = max(_LEAST_PERIOD, _SLOTS_PER_SOURCE * len(names))
-    ratios = [Fraction(weights[name] / total).limit_denominator(10**12) for name in names]
-    period = min(period, math.lcm(*(ratio.denominator for ratio in ratios)))
-    return {name: max(1, round(ratio * period)) for name, ratio in zip(names, ratios)}
+    sources = docs.groupBy(F.col(source_col).cast("string").alias("source"))
+    return sources.agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def schedule(
@@ -82,9 +61,10 @@ def schedule(
 
     Gives the source's ``weight`` as used, the row's ``block`` with its ``release``, ``deadline``
     and ``slot``, the row's ``position`` and whether it is ``selected``. Only a source's last block
-    may be short, and a source that has run out leaves its slots empty. The selection ends at the
-    first empty slot at which such sources weigh more than ``tolerated_shortfall`` together: at 0
-    no selected slot is empty, and at 1 every scheduled row is selected.
+    may be short. A source runs out at the slot that one more block would get, and from there on its
+    share of the slots stays empty. The selection ends where such sources first weigh more than
+    ``tolerated_shortfall`` together: at 0 no selected slot is empty, and at 1 every scheduled row
+    is selected. Of blocks with one deadline, that of the heavier source goes first.
 
     Rows of a source without a positive weight get nulls and are not selected. Null is a source like
     any other. Rows that share an id, or lack one, each get a position of their own.
@@ -127,35 +107,6 @@ def with_stored_position(docs: DataFrame, name: str = "position") -> DataFrame:
     return rows.join(shifts, "split").select(numbered.alias("row")).select("row.*")
 
 
-def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: each ``period_slot``, its ``lane`` and its ``turn``.
-
-    A lane is an index into ``shares``, and a turn counts the lane's blocks within the period.
-    """
-    period, share_of = sum(shares), long_array(shares)
-
-    def give_out(state: Column, slot: Column) -> Column:
-        def deadline_if_released(turn: Column, share: Column) -> Column:
-            return F.when(_release(turn, share, period) <= slot, _deadline(turn, share, period))
-
-        def served(lane: Column) -> Column:
-            turns = F.transform(state["turns"], lambda turn, nth: turn + (nth == lane).cast("long"))
-            lanes = F.concat(state["lanes"], F.array(lane))
-            return F.struct(turns.alias("turns"), lanes.alias("lanes"))
-
-        deadlines = F.zip_with(state["turns"], share_of, deadline_if_released)
-        earliest = F.array_position(deadlines, F.array_min(deadlines)) - 1
-        # Passed through a one-item array, the winner is worked out once and not once per lane.
-        return F.transform(F.array(earliest), served)[0]
-
-    start = F.struct(
-        long_array([0] * len(shares)).alias("turns"), F.array().cast("array<long>").alias("lanes")
-    )
-    lanes = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, give_out)["lanes"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("period_slot")) - 1
-    return _numbered(spark, lanes).toDF("period_slot", "lane").withColumn("turn", turn)
-
-
 def _place(
     docs: DataFrame,
     weights: Weights,
@@ -165,84 +116,154 @@ def _place(
     source_col: str,
 ) -> DataFrame:
     """Each whole ``row`` of ``docs`` as a struct, beside the columns of ``schedule``."""
-    spark, named_shares = docs.sparkSession, whole_shares(weights)
-    shares = list(named_shares.values()) or [1]
-    period, slots = sum(shares), materialize(period_schedule(spark, shares))
-    sources = F.from_json(F.lit(json.dumps(list(named_shares))), "array<string>")
-    lanes = _numbered(spark, sources).toDF("lane", "source")
     rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(source_col).cast("string").alias("source"),
-        F.xxhash64(id_col).alias("draw"),
+        F.struct("*").alias("row"), _source_key(source_col), F.xxhash64(id_col).alias("draw")
     )
-    others = list(named_shares).index(OTHER_SOURCES) if OTHER_SOURCES in named_shares else -1
-    rows = lookup(rows, F.broadcast(lanes), ["source"], match_nulls=True).fillna(others, "lane")
-    ranked, lane_sizes = _ranked_within_lanes(rows.drop("source"))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        blocks = blocks.withColumn("share", F.get(long_array(shares), "lane"))
-        blocks = blocks.withColumn("turn", F.col("block") % F.col("share"))
-        slot = _quotient(F.col("block"), F.col("share")) * period + F.col("period_slot")
-        return lookup(blocks, F.broadcast(slots), ["lane", "turn"]).withColumn("slot", slot)
-
-    first_absent_block = _quotient(F.col("rows") + block_rows - 1, F.lit(block_rows))
-    run_outs = with_slot(lane_sizes.withColumn("block", first_absent_block)).dropna()
-    end = _end_of_mixture(run_outs.select("slot", "share").collect(), tolerated_shortfall * period)
+    # Draws are uniform, so their leading bits cut even the largest source into equal buckets.
+    bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(rows)).bit_length()
+    rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
+    buckets = materialize(rows.groupBy("source", "bucket").agg(F.count("*").alias("rows")))
+    blocks = _quotient_up(F.sum("rows"), block_rows)
+    sizes = buckets.groupBy("source").agg(blocks.alias("blocks"))
+    sources, total = _with_shares(_weight_table(docs.sparkSession, weights), sizes, block_rows)
+    slots = materialize(_slots(sources, total))
+    end = _end_of_mixture(sources, slots, int(Fraction(str(min(tolerated_shortfall, 1))) * total))
+
     block, share, slot = F.col("block"), F.col("share"), F.col("slot")
-    in_blocks = ranked.withColumn("block", _quotient(F.col("rank"), F.lit(block_rows)))
-    return with_slot(in_blocks).select(
+    ranked = _ranked_within_sources(rows, buckets, sources)
+    in_blocks = ranked.withColumn("block", quotient(F.col("rank"), block_rows))
+    return in_blocks.join(slots, ["number", "block"], "left").select(
         "row",
-        (share / period).alias("weight"),
+        (share.cast("double") / float(total)).alias("weight"),
         F.when(share.isNotNull(), block).alias("block"),
-        _release(block, share, period).alias("release"),
-        _deadline(block, share, period).alias("deadline"),
+        _release(block, share, total).alias("release"),
+        _deadline(block, share, total).alias("deadline"),
         "slot",
         (slot * block_rows + F.col("rank") % block_rows).alias("position"),
         (slot.isNotNull() & (slot < end)).alias("selected"),
     )
 
 
-def _ranked_within_lanes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add each row's ``rank`` by ``draw`` in its lane, and count the ``rows`` of every lane.
+def _source_key(name: str) -> Column:
+    """Inside a struct, a null source joins like any other."""
+    return F.struct(F.col(name).cast("string").alias("name")).alias("source")
+
 
-    Draws are uniform, so their leading bits cut even the largest lane into equal buckets. Rows are
-    numbered per bucket, and a table with one row per bucket says how many rows precede it.
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if not isinstance(weights, DataFrame):
+        listed = [{"source": source, "weight": float(weight)} for source, weight in weights.items()]
+        schema = "array<struct<source: string, weight: double>>"
+        parsed = F.from_json(F.lit(json.dumps(listed)), schema)
+        weights = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    weight = F.col("weight").cast("double")
+    return weights.select(_source_key("source"), weight).filter(weight != 0)
+
+
+def _with_shares(weights: DataFrame, sizes: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """The weighted sources that have ``blocks``, and the sum of all weights as a whole number.
+
+    A source's ``share`` is its part of that sum, and the lower ``number`` wins a tie.
     """
-    bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
-    sizes = materialize(rows.groupBy("lane", "bucket").agg(F.count("*").alias("rows")))
-    preceding = F.sum("rows").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("rows")
-    in_bucket = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw", "row"))
-    ranked = (
+    weight = F.col("weight")
+    sources = materialize(weights.join(sizes, "source", "left"))
+    figures = sources.agg(F.min(weight), F.sum(weight), F.max((F.col("blocks") + 1) / weight))
+    least, summed, longest = (figure or 0 for figure in figures.first())
+    if least < 0 or not math.isfinite(summed):
+        raise ValueError("weights must be finite and not negative")
+    if longest * summed * block_rows >= 2**62:
+        raise ValueError("a weight is too small for its rows' positions to fit into 64 bits")
+
+    # Moving the decimal point in the text, unlike multiplying, keeps every digit.
+    shift = _SHARE_DIGITS - 1 - Decimal(f"{summed:.6e}").adjusted()
+    parts = F.split(weight.cast("string"), "E")
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + shift
+    share = F.format_string("%sE%d", parts[0], exponent).cast("decimal(38,0)")
+    total = int(sources.agg(F.sum(share)).first()[0] or 1)
+    present = sources.filter("blocks > 0").withColumns({"share": share, "lightness": -weight})
+    return sorted_and_numbered(present, ["lightness", "blocks", "source"], "number"), total
+
+
+def _slots(sources: DataFrame, total: int) -> DataFrame:
+    """By source ``number``, the ``slot`` of each ``block`` and of the first that it lacks.
+
+    Sources of one weight and size have the same releases and deadlines, and consecutive numbers.
+    Their blocks are queued as ranges of those numbers, so a long tail does not lengthen the queue.
+    """
+    block, share, number = F.col("block"), F.col("share"), F.col("number")
+    alike = sources.groupBy("lightness", "share", "blocks").agg(
+        F.min(number).alias("first"), F.count("*").alias("jobs")
+    )
+    batches = _counting_to(alike, F.col("blocks") + 1, "block").select(
+        "first",
+        "jobs",
+        "block",
+        _release(block, share, total).alias("release"),
+        _deadline(block, share, total).alias("deadline"),
+        _release(block + 1, share, total).alias("served_by"),
+    )
+    runs = earliest_deadline_first(materialize(batches))
+    return _counting_to(runs, F.col("jobs"), "nth").select(
+        (F.col("first") + F.col("nth")).alias("number"),
+        "block",
+        (F.col("slot") + F.col("nth")).alias("slot"),
+    )
+
+
+def _counting_to(rows: DataFrame, stop: Column, name: str) -> DataFrame:
+    """Each row once for every number from 0 to before ``stop``; a long count spans many tasks."""
+    start = F.explode(F.sequence(F.lit(0), stop - 1, F.lit(COPIES_PER_CHUNK)))
+    chunks = rows.withColumn(name, start)
+    numbers = F.sequence(name, F.least(F.col(name) + COPIES_PER_CHUNK, stop) - 1)
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
+    return spread.withColumn(name, F.explode(numbers))
+
+
+def _ranked_within_sources(rows: DataFrame, buckets: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``row`` with its source's ``number`` and ``share``, and its ``rank`` there by ``draw``.
+
+    Rows are numbered per bucket, and a table with one row per bucket says how many rows precede it.
+    """
+    preceding = F.sum("rows").over(Window.partitionBy("source").orderBy("bucket")) - F.col("rows")
+    starts = buckets.withColumn("preceding", preceding).join(sources, "source", "left")
+    starts = materialize(starts.select("source", "bucket", "preceding", "number", "share"))
+    in_bucket = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("draw", "row"))
+    return (
         rows.withColumn("rank", in_bucket - 1)
-        .join(sizes.select("lane", "bucket", preceding.alias("preceding")), ["lane", "bucket"])
-        .select("row", "lane", (F.col("preceding") + F.col("rank")).alias("rank"))
+        .join(starts, ["source", "bucket"])
+        .select("row", "number", "share", (F.col("preceding") + F.col("rank")).alias("rank"))
     )
-    return ranked, sizes.groupBy("lane").agg(F.sum("rows").alias("rows"))
 
 
-def _end_of_mixture(run_outs: list[tuple[int, int]], tolerated_shares: float) -> float:
-    """From each source's first empty slot and its share, the slot at which too much is lacking."""
-    lacking = 0
-    for slot, share in sorted(run_outs):
-        lacking += share
-        if lacking > tolerated_shares:
-            return slot
-    return math.inf
+def _end_of_mixture(sources: DataFrame, slots: DataFrame, tolerated_shares: int) -> float:
+    """The slot at which the sources that have run out first hold too many shares."""
+    run_outs = sources.withColumnRenamed("blocks", "block").join(slots, ["number", "block"])
+    lacking = running_totals(run_outs, [], ["slot"], ["share"])
+    too_much = lacking.filter(F.col("running_share") > F.lit(Decimal(tolerated_shares)))
+    [end] = too_much.agg(F.min("slot")).first()
+    return math.inf if end is None else end
 
 
-def _numbered(spark: SparkSession, items: Column) -> DataFrame:
-    """A row with the index and the value of each item of an array that depends on no table."""
-    return spark.range(1, numPartitions=1).select(F.posexplode_outer(items))
+def _release(block: Column, share: Column, total: int) -> Column:
+    return _slots_for(block, share, total, quotient)
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
+def _deadline(block: Column, share: Column, total: int) -> Column:
+    return _slots_for(block + 1, share, total, _quotient_up)
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
+def _slots_for(
+    blocks: Column, share: Column, total: int, divide: Callable[[Column, Column], Column]
+) -> Column:
+    """``divide(blocks * total, share)``, in parts that each fit into a decimal.
+
+    A share is the digits of a double followed by zeros, and is divided by in those two steps.
+    """
+    zeros = F.repeat(F.lit("0"), F.length(share.cast("string")) - _DOUBLE_DIGITS)
+    unit, whole = F.concat(F.lit("1"), zeros).cast("decimal(38,0)"), F.lit(Decimal(total))
+    rest, wide = whole % share, blocks.cast("decimal(38,0)")
+    units = wide * quotient(rest, unit) + divide(wide * (rest % unit), unit)
+    return blocks * quotient(whole, share) + divide(units, quotient(share, unit))
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _quotient_up(dividend: Column, divisor: Column | int) -> Column:
+    return quotient(dividend + divisor - 1, divisor)

@@ -1,10 +1,14 @@
+import heapq
+import math
+import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from reconkit.llm import mixing, queries
 from tests.llm.corpus import documents, odd_rows
-from tests.support import bag, rows_of, session_with, values_of
+from tests.support import AS_IF_LARGE, bag, rows_of, session_with, values_of
 
 pytestmark = pytest.mark.concurrent
 
@@ -24,11 +28,44 @@ def largest_lag(served: list, weights: dict) -> float:
     return max(lags)
 
 
+def slot_by_slot(sizes: dict, weights: dict) -> list[tuple]:
+    """Each block's source, number, release, deadline and slot, from one pass with one queue."""
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    total, coming = sum(exact.values()), []
+    for source, size in sizes.items():
+        gap = total / exact[source]
+        for n in range(size + 1):
+            coming.append((math.floor(n * gap), math.ceil((n + 1) * gap), gap, size, source, n))
+    coming.sort(reverse=True)
+    slot, queue, served = 0, [], []
+    while coming or queue:
+        slot = slot if queue else coming[-1][0]
+        while coming and coming[-1][0] <= slot:
+            release, *urgency = coming.pop()
+            heapq.heappush(queue, (*urgency, release))
+        deadline, _, size, source, n, release = heapq.heappop(queue)
+        served += [(source, n, release, deadline, slot)] if n < size else []
+        slot += 1
+    return served
+
+
 @pytest.mark.parametrize("shares", [[1], [1, 1, 1], [12, *[1] * 9], [7, 5, 3, 2, 31]])
 def test_no_source_is_ever_a_block_ahead_or_behind(spark, shares):
-    slots = mixing.period_schedule(spark, shares).orderBy("period_slot").collect()
-    assert len(slots) == sum(shares)
-    assert largest_lag([slot.lane for slot in slots], dict(enumerate(shares))) < 1
+    weights = {f"s{n}": share for n, share in enumerate(shares)}
+    rows = mixing.schedule(corpus(spark, **weights), weights, 1).orderBy("slot").collect()
+    assert [row.slot for row in rows] == list(range(sum(shares)))
+    assert largest_lag([row.source for row in rows], weights) < 1
+
+
+@pytest.mark.parametrize("exponent", [1, 0.7, -4])
+def test_slots_are_those_of_a_single_queue(spark, exponent):
+    draw = random.Random(1)
+    sizes = {f"s{n}": draw.choice([1, 2, 3, draw.randint(4, 90)]) for n in range(150)} | {"a": 900}
+    weights = {source: size**exponent for source, size in sizes.items()}
+    placed = mixing.schedule(corpus(session_with(spark, AS_IF_LARGE), **sizes), weights, 1)
+    found = rows_of(placed.select("source", "block", "release", "deadline", "slot"))
+    assert sorted(found) == sorted(slot_by_slot(sizes, weights))
+    assert all(release <= slot < deadline for *_, release, deadline, slot in found)
 
 
 def test_blocks_run_between_release_and_deadline_until_a_source_runs_out(spark):
@@ -68,19 +105,30 @@ def test_no_rows_give_no_rows(spark):
     assert mixing.schedule(corpus(spark), mixing.tempered_weights(corpus(spark))).collect() == []
 
 
-def test_shares_keep_simple_ratios_and_round_others():
-    assert mixing.whole_shares({"b": 0.2, "a": 0.1, None: 0.4}) == {"a": 1, "b": 2, None: 4}
-    assert mixing.whole_shares({"a": 1, "b": 1e-9}) == {"a": 2000, "b": 1}
+@pytest.mark.parametrize("weight", [-1, math.inf, math.nan, 1e-30])
+def test_unusable_weights_are_refused(spark, weight):
     with pytest.raises(ValueError):
-        mixing.whole_shares({"a": -1})
+        mixing.schedule(corpus(spark, a=1, b=1), {"a": weight, "b": 2})
 
 
-def test_any_number_of_small_sources_is_mixed_as_one(spark):
+def test_any_number_of_small_sources_is_mixed(spark):
     docs = corpus(spark, web=2000, **{f"blog{n}": 1 for n in range(2000)})
     weights = mixing.tempered_weights(docs, exponent=1)
-    assert weights == {"web": 2000, mixing.OTHER_SOURCES: 2000}
+    assert dict(rows_of(weights)) == {"web": 2000, **{f"blog{n}": 1 for n in range(2000)}}
     mixed = mixing.mix(docs, weights, block_rows=1).collect()
-    assert [row.source == "web" for row in mixed] == [False, True] * 2000
+    assert [row.source == "web" for row in mixed] == [True, False] * 2000
+
+
+def test_every_source_of_a_long_tail_has_its_own_weight(spark):
+    sizes = {"hot": 4000, "*": 8, **{f"blog{n}": 8 for n in range(999)}}
+    docs, total = corpus(spark, **sizes), sum(size**0.7 for size in sizes.values())
+    rows = mixing.schedule(docs, mixing.tempered_weights(docs)).collect()
+    wanted = {source: size**0.7 / total for source, size in sizes.items()}
+    assert {row.source: row.weight for row in rows} == pytest.approx(wanted)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    kept = Counter(row.source == "hot" for row in rows if row.selected)
+    assert kept[False] == 8000
+    assert kept[True] / kept.total() == pytest.approx(wanted["hot"], abs=0.002)
 
 
 def test_query_places_every_document(spark, data_dirs):
