@@ -131,6 +131,13 @@ def test_every_source_of_a_long_tail_has_its_own_weight(spark):
     assert kept[True] / kept.total() == pytest.approx(wanted["hot"], abs=0.002)
 
 
+def test_a_long_mixture_does_not_drift_from_its_weights(spark):
+    weights = {"a": 0.50024, "b": 0.49966, "c": 0.0001}
+    mixed = mixing.mix(corpus(spark, a=10_000, b=10_000, c=20), weights, 1, 0).collect()
+    assert len(mixed) > 19_900
+    assert largest_lag([row.source for row in mixed], weights) < 1
+
+
 def test_query_places_every_document(spark, data_dirs):
     rows = queries.source_mixture(spark, data_dirs["small"]).collect()
     total = spark.read.parquet(f"{data_dirs['small']}/documents.parquet").count()
