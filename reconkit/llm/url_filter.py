@@ -6,20 +6,22 @@ siblings' join the wildcard too, and those that stand out merge with siblings th
 the subtrees of merged branches merge with them. A template is rejected if its share of bad pages,
 smoothed towards that of its host's other pages and that towards the whole crawl's, is high enough.
 
-Every level is an aggregate and a salted join, so no host has to fit into one task.
+Paths may have any depth: each pass takes every node straight to the next level at which it forks.
+A pass is made of aggregates and salted joins, so no host has to fit into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.llm.columns import ascii_lower, text_or_empty
 from reconkit.operators.joins import salted_lookup
-from reconkit.scratch import materialize
+from reconkit.scratch import materialize, materialize_split
 
 WILDCARD = "*"
 
@@ -52,8 +54,6 @@ class TreeSettings:
     # How many labelled pages the rate of the level above counts for.
     smoothing: float = 2.0
     reject_purity: float = 0.7
-    # Below this depth, the whole rest of a path is one segment.
-    max_depth: int = 6
 
 
 def judge_urls(
@@ -100,13 +100,19 @@ def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> D
         F.count("is_bad").alias("labelled"),
         F.count_if("is_bad").alias("bad"),
     )
-    segments = F.split("shape", "/", settings.max_depth + 1)
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
-    totals = shapes.agg(F.max(F.size(segments)), F.try_divide(F.sum("bad"), F.sum("labelled")))
-    levels, overall_rate = (figure or 0 for figure in totals.first())
-    for level in range(1, levels):
-        at_level = shapes.withColumn("segment", F.get(segments, level))
-        shapes = materialize(_descend(at_level, settings))
+    growing = materialize(shapes.withColumns({"template": F.lit(""), "depth": F.lit(0)}))
+    overall_rate = growing.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0
+    levels_left, grown = F.size(F.split("shape", "/")) - 1 - F.col("depth"), []
+    while not growing.isEmpty():
+        apart = _next_forks(growing, settings)
+        if apart.isEmpty():
+            break
+        may_fork_again = F.col("segment").isNotNull() & (levels_left > 0)
+        parts = materialize_split(_descend(growing, apart), may_fork_again)
+        growing, finished = (part.drop("segment") for part in parts)
+        grown.append(finished)
+    shapes = reduce(lambda some, more: some.unionByName(more), grown, growing)
+    shapes = shapes.withColumn("template", _with_wildcards(levels_left)).drop("depth")
 
     def smoothed(bad: Column, labelled: Column, prior: Column | float) -> Column:
         return (bad + settings.smoothing * prior) / (labelled + settings.smoothing)
@@ -120,28 +126,53 @@ def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> D
     return salted_lookup(shapes.drop(*_COUNTS), purities, ["host", "template"])
 
 
-def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's ``template`` by the branch that its next ``segment`` belongs to."""
-    node = ["host", "template"]
-    children = _totals(shapes.filter(F.col("segment").isNotNull()), *node, "segment")
-    parents = _totals(children, *node).select(*node, F.struct("labelled", "bad").alias("parent"))
+def _next_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each ``segment`` that stands out, at the first ``level`` below a ``node`` where any does.
+
+    Down to that level all of a node's shapes share wildcards, so all levels are tested at once.
+    """
+    fork = ["node", "level"]
+    segments = F.posexplode(F.split("shape", "/")).alias("level", "segment")
+    below = shapes.withColumn("node", _node()).select("node", "depth", *_COUNTS, segments)
+    children = _totals(below.filter(F.col("level") > F.col("depth")), *fork, "segment")
+    parents = _totals(children, *fork).select(*fork, F.struct("labelled", "bad").alias("parent"))
     supported = children.filter(F.col("pages") >= settings.min_support)
-    apart = salted_lookup(supported, parents, node).filter(_stands_out(settings.significance))
+    apart = salted_lookup(supported, parents, fork).filter(_stands_out(settings.significance))
     band = F.least(F.floor(_RATE_BANDS * F.try_divide("bad", "labelled")), F.lit(_RATE_BANDS - 1))
-    apart = materialize(apart.select(*node, "segment", band.alias("band")))
+    apart = materialize(apart.select(*fork, "segment", band.alias("band")))
+    nearest = apart.groupBy("node").agg(F.min("level").alias("level"))
+    return materialize(salted_lookup(apart, nearest, fork, "left_semi"))
 
+
+def _descend(shapes: DataFrame, apart: DataFrame) -> DataFrame:
+    """Extend each shape's ``template`` by the branch of its ``segment`` at the fork, if any."""
     first, members = F.min("segment"), F.count("*")
     name = F.when(members == 1, first).otherwise(F.format_string("{%s,+%d}", first, members - 1))
-    merged = apart.groupBy(*node, "band").agg(name.alias("branch"))
-    branches = salted_lookup(apart, merged, [*node, "band"]).drop("band")
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("branch", F.lit(WILDCARD)))
+    merged = apart.groupBy("node", "band").agg(name.alias("branch"))
+    branches = salted_lookup(apart, merged, ["node", "band"]).drop("band", "level")
+    forks = apart.select("node", "level").distinct()
+    at_fork = salted_lookup(shapes.withColumn("node", _node()), forks, ["node"])
+    at_fork = at_fork.withColumn("segment", F.get(F.split("shape", "/"), "level"))
+    level, depth, reaches_fork = F.col("level"), F.col("depth"), F.col("segment").isNotNull()
+    step = F.coalesce("branch", F.lit(WILDCARD))
+    extended = F.concat_ws("/", _with_wildcards(level - depth - 1), step)
     return (
-        salted_lookup(shapes, branches, [*node, "segment"])
-        .withColumn("template", F.concat_ws("/", "template", step))
-        .drop("segment", "branch")
+        salted_lookup(at_fork, branches, ["node", "segment"])
+        .withColumn("template", F.when(reaches_fork, extended).otherwise(F.col("template")))
+        .withColumn("depth", F.when(reaches_fork, level).otherwise(depth))
+        .drop("node", "level", "branch")
     )
 
 
+def _node() -> Column:
+    """A digest of the host and template, which is short enough to repeat beside every segment."""
+    return F.sha2(F.concat("host", "template"), 256)
+
+
+def _with_wildcards(levels: Column) -> Column:
+    return F.concat("template", F.repeat(F.lit(f"/{WILDCARD}"), levels))
+
+
 def _stands_out(significance: float) -> Column:
     """A two-proportion z-test of a branch's bad pages against those of all its siblings."""
     labelled, everyone = F.col("labelled"), F.col("parent.labelled")

@@ -58,6 +58,35 @@ def test_alike_branches_merge_and_impure_templates_are_rejected(spark):
     assert bag(found.select("template", "verdict")) == bag([*expected.values(), ("/*", "allow")])
 
 
+@pytest.mark.parametrize("depth", [5, 2000])
+def test_sections_are_told_apart_at_any_depth(spark, depth):
+    rows = [
+        (0, f"https://site.test{'/a' * depth}/{section}/{slug}", section == "spam")
+        for section in ("spam", "news")
+        for slug in "ghijklmnopqrstuvwxyz"
+    ]
+    rows.append((0, "https://site.test/a/a", None))
+    expected = [("/*" * depth + "/spam/*", "block"), ("/*" * depth + "/news/*", "allow")] * 20
+    found = judged(spark, rows).select("template", "verdict")
+    assert bag(found) == bag([*expected, ("/*/*", "allow")])
+
+
+def test_a_branch_forks_again_far_below_its_first_fork(spark):
+    sections = {
+        "/docs/a/b/c/d/e/f/ads": ("/docs/*/*/*/*/*/*/*/*", "allow"),
+        "/docs/a/b/c/d/e/f/news": ("/docs/*/*/*/*/*/*/*/*", "allow"),
+        "/user/a/b/c/d/e/f/ads": ("/user/*/*/*/*/*/*/ads/*", "block"),
+        "/user/a/b/c/d/e/f/news": ("/user/*/*/*/*/*/*/news/*", "allow"),
+    }
+    rows = [
+        (0, f"https://site.test{section}/{slug}", verdict == "block")
+        for section, (_, verdict) in sections.items()
+        for slug in "ghijklmnopqrstuvwxyz"
+    ]
+    found = judged(spark, rows).select("template", "verdict")
+    assert bag(found) == bag(list(sections.values()) * 20)
+
+
 def test_numbers_and_identifiers_become_wildcards(spark):
     paths = {
         "/en/2024/page7.html": "/en/{n}/page{n}.html",
