compare_undeclared_csv_tables: type and pair values in one pass

Symptom: Comparing 1.55 million CSV records read 12.2 million rows and shuffled every distinct value twice.
Evidence: The 2.6 million distinct values were stored, scanned once for the column types and once more to be regrouped; those three stages took 16 of 50 task seconds.
Fix: Count the pairs as text and as numbers while the types are found, and let the type pick at the end; only numbers left over in their own spelling are shuffled again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 710 s, shuffle 0.93 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 336 -> 239 MB; at 6 GB of input CPU 4055 -> 2465 s, shuffle 4.45 -> 3.34 GB, spill 1.63 -> 0.00 GB, read 21.35 -> 19.66 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 1678 -> 738 MB; with hot keys, at 1 GB of input CPU 1001 -> 724 s, shuffle 0.93 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -13,50 +13,85 @@ from reconkit.functions.text_values import matches, read_strictly
 from reconkit.operators.joins import side_by_side
 from reconkit.operators.shaping import labelled, union_all
 from reconkit.operators.validation import TablePair
-from reconkit.scratch import materialize
 
 COLUMN = ["table_name", "column_name"]
 
+# In order of preference. Every bigint is a decimal too; the others share no value but as strings.
+_TYPES = ("bigint", "decimal", "date", "timestamp", "string")
+
 
 def compare_values(pairs: Sequence[TablePair]) -> DataFrame:
     """Per table and column, the ``inferred_type`` and how many values pair up across the sides.
 
     Each table is read once. Types are then worked out on the distinct values, so a value that
-    fills a third of a column is tested and shuffled once per task.
+    fills a third of a column is tested and shuffled once per task. The same pass counts the pairs
+    both as text and as numbers, and a column's type picks one of the two counts at the end.
     """
     source = union_all(labelled(_cells(pair.source), table_name=pair.name) for pair in pairs)
     target = union_all(labelled(_cells(pair.target), table_name=pair.name) for pair in pairs)
-    values = materialize(side_by_side(source, target, [*COLUMN, "value"]))
+    tallies = _tallies(side_by_side(source, target, [*COLUMN, "value"]))
     # A column without any value still gets its row.
-    values = values.unionByName(union_all(map(_column_names, pairs)), allowMissingColumns=True)
+    tallies = tallies.unionByName(union_all(map(_column_names, pairs)), allowMissingColumns=True)
 
-    value = F.col("value")
-    fits = {
-        "bigint": read_strictly(value, LongType()).isNotNull(),
-        "decimal": matches(value, r"[+-]?(?:\d++\.?+\d*+|\.\d++)"),
-        "date": read_strictly(value, DateType()).isNotNull(),
-        "timestamp": read_strictly(value, TimestampNTZType()).isNotNull(),
+    def all_between(first: str, last: str) -> Column:
+        lowest, highest = _TYPES.index(first), _TYPES.index(last)
+        return (F.min("lowest_type") >= lowest) & (F.max("highest_type") <= highest)
+
+    all_fit = {
+        "bigint": all_between("bigint", "bigint"),
+        "decimal": all_between("bigint", "decimal"),
+        "date": all_between("date", "date"),
+        "timestamp": all_between("timestamp", "timestamp"),
     }
-    all_fit = {name: F.bool_and(F.when(value.isNotNull(), test)) for name, test in fits.items()}
-    inferred = first_label(**all_fit, otherwise="string").alias("inferred_type")
-    types = materialize(values.groupBy(*COLUMN).agg(inferred))
+    sent, received, same_text, same_number = (
+        F.zeroifnull(F.sum(name))
+        for name in ("source_rows", "target_rows", "same_text", "same_number")
+    )
+    matched = F.when(all_fit["decimal"], same_number).otherwise(same_text)
+    return tallies.groupBy(*COLUMN).agg(
+        first_label(**all_fit, otherwise="string").alias("inferred_type"),
+        matched.alias("matched_values"),
+        (sent - matched).alias("only_in_source"),
+        (received - matched).alias("only_in_target"),
+    )
+
 
-    is_number = F.col("inferred_type").isin("bigint", "decimal")
-    sent, received = F.col("source_rows"), F.col("target_rows")
-    matched = F.least(sent, received)
+def _tallies(values: DataFrame) -> DataFrame:
+    """Sum up counted values in groups, each with its range of types and its two counts of pairs.
+
+    A spelling that both sides have equally often pairs up with itself in any type. So only the
+    other numbers are grouped by what they are worth, and all the rest of a column is one group.
+    """
+    value, sent, received = F.col("value"), F.col("source_rows"), F.col("target_rows")
+    paired, is_number = F.least(sent, received), F.col("type_no") <= _TYPES.index("decimal")
+    number = F.when(is_number & (sent != received), _plain_number(value))
+    same_number = F.when(F.isnotnull("number"), paired).otherwise(F.col("same_text"))
     return (
-        values.join(F.broadcast(types), COLUMN)
-        .groupBy(*COLUMN, "inferred_type", F.when(is_number, _plain_number(value)).otherwise(value))
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "target_rows")))
-        .groupBy(*COLUMN, "inferred_type")
+        values.withColumn("type_no", _type_no(value))
+        .groupBy(*COLUMN, number.alias("number"))
         .agg(
-            F.sum(matched).alias("matched_values"),
-            F.sum(sent - matched).alias("only_in_source"),
-            F.sum(received - matched).alias("only_in_target"),
+            F.min("type_no").alias("lowest_type"),
+            F.max("type_no").alias("highest_type"),
+            F.sum(sent).alias("source_rows"),
+            F.sum(received).alias("target_rows"),
+            F.sum(paired).alias("same_text"),
         )
+        .withColumn("same_number", same_number)
     )
 
 
+def _type_no(value: Column) -> Column:
+    """The place in ``_TYPES`` of the first type that fits a value, or null for a null."""
+    fits = {
+        "bigint": read_strictly(value, LongType()).isNotNull(),
+        "decimal": matches(value, r"[+-]?(?:\d++\.?+\d*+|\.\d++)"),
+        "date": read_strictly(value, DateType()).isNotNull(),
+        "timestamp": read_strictly(value, TimestampNTZType()).isNotNull(),
+        "string": value.isNotNull(),
+    }
+    return F.coalesce(*(F.when(fits[name], place) for place, name in enumerate(_TYPES)))
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     cells = rows.select(F.posexplode(F.array("*")))
     return cells.select(
