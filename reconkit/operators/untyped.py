compare_undeclared_csv_tables: group cells by column number

Symptom: Counting the values of 1.55 million CSV records was the costliest stage, at 8 of 30 JVM CPU seconds.
Evidence: The names of table and column were hashed with every cell, and kept in every entry of both aggregates and in 4.6 million shuffled rows.
Fix: Give each column a number, group by that, and put the names back once the values are tallied.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 710 s, shuffle 0.93 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 336 -> 239 MB; at 6 GB of input CPU 4055 -> 2465 s, shuffle 4.45 -> 3.34 GB, spill 1.63 -> 0.00 GB, read 21.35 -> 19.66 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 1678 -> 738 MB; with hot keys, at 1 GB of input CPU 1001 -> 724 s, shuffle 0.93 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -27,9 +27,11 @@ def compare_values(pairs: Sequence[TablePair]) -> DataFrame:
     fills a third of a column is tested and shuffled once per task. The same pass counts the pairs
     both as text and as numbers, and a column's type picks one of the two counts at the end.
     """
-    source = union_all(labelled(_cells(pair.source), table_name=pair.name) for pair in pairs)
-    target = union_all(labelled(_cells(pair.target), table_name=pair.name) for pair in pairs)
-    tallies = _tallies(side_by_side(source, target, [*COLUMN, "value"]))
+    # A cell carries its column's number, which is cheaper to hash, hold and shuffle than two names.
+    columns = [(pair.name, name) for pair in pairs for name in _headings(pair)]
+    source = union_all(_cells(pair.source, pair.name, columns) for pair in pairs)
+    target = union_all(_cells(pair.target, pair.name, columns) for pair in pairs)
+    tallies = _named(_tallies(side_by_side(source, target, ["column_no", "value"])), columns)
     # A column without any value still gets its row.
     tallies = tallies.unionByName(union_all(map(_column_names, pairs)), allowMissingColumns=True)
 
@@ -68,7 +70,7 @@ def _tallies(values: DataFrame) -> DataFrame:
     same_number = F.when(F.isnotnull("number"), paired).otherwise(F.col("same_text"))
     return (
         values.withColumn("type_no", _type_no(value))
-        .groupBy(*COLUMN, number.alias("number"))
+        .groupBy("column_no", number.alias("number"))
         .agg(
             F.min("type_no").alias("lowest_type"),
             F.max("type_no").alias("highest_type"),
@@ -92,16 +94,29 @@ def _type_no(value: Column) -> Column:
     return F.coalesce(*(F.when(fits[name], place) for place, name in enumerate(_TYPES)))
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, table: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    column_nos = [columns.index((table, name)) for name in rows.columns]
     cells = rows.select(F.posexplode(F.array("*")))
     return cells.select(
-        F.lit(rows.columns)[F.col("pos")].alias("column_name"),
+        F.lit(column_nos)[F.col("pos")].alias("column_no"),
         F.nullif(F.col("col"), F.lit("")).alias("value"),
     )
 
 
+def _named(rows: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Put the names of table and column back in place of ``column_no``."""
+    tables, names = [table for table, _ in columns], [name for _, name in columns]
+    column_no = F.col("column_no")
+    labels = {"table_name": F.lit(tables)[column_no], "column_name": F.lit(names)[column_no]}
+    return rows.withColumns(labels).drop("column_no")
+
+
+def _headings(pair: TablePair) -> list[str]:
+    return sorted({*pair.source.columns, *pair.target.columns})
+
+
 def _column_names(pair: TablePair) -> DataFrame:
-    names = F.explode(F.lit(sorted({*pair.source.columns, *pair.target.columns})))
+    names = F.explode(F.lit(_headings(pair)))
     one_row = pair.source.sparkSession.range(1, numPartitions=1)
     return labelled(one_row.select(names.alias("column_name")), table_name=pair.name)
 

@@ -78,3 +78,9 @@ def test_values_that_pair_up_as_text_are_shuffled_only_once(fixed_plans):
     shuffles = shuffles_in(found._jdf.queryExecution().executedPlan())
     first, *later = (node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
     assert first == 10_000 and sum(later) < 100
+
+
+def test_values_are_shuffled_without_the_names_of_table_and_column(fixed_plans):
+    found = compare_values([pair_of(fixed_plans, name) for name in ("signs", "dates")])
+    *of_values, _ = shuffles_in(found._jdf.queryExecution().executedPlan())
+    assert [node.schema().catalogString().count(":string") for node in of_values] == [1, 1]
