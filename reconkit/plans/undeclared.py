compare_undeclared_csv_tables: count bad records while writing them

Symptom: The quarantine was parsed again right after it was written, only to fill the report's bad_records.
Evidence: The report's plan held a CSV scan of all 4,022 bad records, with a shuffle and a broadcast join of their own.
Fix: Count the bad records of each table during the quarantine's write, and put those numbers into the report.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 710 s, shuffle 0.93 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 336 -> 239 MB; at 6 GB of input CPU 4055 -> 2465 s, shuffle 4.45 -> 3.34 GB, spill 1.63 -> 0.00 GB, read 21.35 -> 19.66 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 1678 -> 738 MB; with hot keys, at 1 GB of input CPU 1001 -> 724 s, shuffle 0.93 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.background import background_actions
@@ -52,8 +52,16 @@ def compare_csv_folders(
             texts = records[name, system].result().filter(is_bad).select(BAD_RECORD)
             return labelled(texts, table_name=name, system_name=system, reason="FIELD_COUNT")
 
-        quarantine = outputs.write_csv("quarantine", union_all(bad(*side) for side in records))
-        bad_counts = quarantine.groupBy("table_name").agg(F.count("*").alias("bad_records"))
+        bad_records = _quarantine(outputs, union_all(bad(*side) for side in records), tables)
         pairs = [TablePair(name, *(whole(name, system) for system in SYSTEMS)) for name in tables]
-        report = compare_values(pairs).join(bad_counts, "table_name", "left").fillna(0)
+        report = compare_values(pairs).withColumn("bad_records", bad_records)
         return outputs.write_report("report", with_system_names(report).orderBy(COLUMN))
+
+
+def _quarantine(outputs: Outputs, rows: DataFrame, tables: Sequence[str]) -> Column:
+    """Publish bad records, and give their number for a ``table_name`` as counted in that write."""
+    table, written = F.col("table_name"), Observation()
+    counts = [F.count_if(table == name).alias(name) for name in dict.fromkeys(tables)]
+    outputs.write_csv("quarantine", rows.observe(written, *counts))
+    of_table = [F.when(table == name, count) for name, count in written.get.items()]
+    return F.coalesce(*of_table).cast("long")

@@ -14,7 +14,7 @@ from reconkit.plans.cleaning import clean_legacy_extract
 from reconkit.plans.undeclared import compare_csv_folders
 from reconkit.plans.validation import validate_row_counts, validate_table_content
 from reconkit.sources.csv_files import read_csv
-from reconkit.sources.inputs import SINGLE_LINE_SETTING, Inputs
+from reconkit.sources.inputs import SINGLE_LINE_SETTING, SYSTEMS, Inputs
 from reconkit.sources.outputs import Outputs
 from tests.support import bag, csv_files, frame, rows_of, session_with
 
@@ -152,6 +152,41 @@ def test_undeclared_tables_are_compared_by_value(spark, deliver, tmp_path, outpu
     assert Path(output_dir, "report", "report.csv").is_file()
 
 
+@pytest.fixture
+def report_plans(monkeypatch) -> list[str]:
+    """The physical plan of each report that is written."""
+    plans, write_report = [], Outputs.write_report
+
+    def recording(outputs, name, report):
+        plans.append(report._jdf.queryExecution().executedPlan().toString())
+        return write_report(outputs, name, report)
+
+    monkeypatch.setattr(Outputs, "write_report", recording)
+    return plans
+
+
+# The ragged records are made up for the test.
+@pytest.mark.parametrize("ragged", [[], ["3", "3", "4,5,6"]])
+def test_bad_records_are_counted_per_table_without_being_read_back(
+    spark, deliver, tmp_path, output_dir, report_plans, ragged
+):
+    for system in SYSTEMS:
+        deliver(f"{system}/fees", "id,fee", "1,", "1,", *ragged)
+        deliver(f"{system}/dbo.desks", "desk")
+    folders = [str(tmp_path / system) for system in SYSTEMS]
+    report = compare_csv_folders(spark, *folders, ["fees", "dbo.desks"], output_dir)
+    assert report.dtypes[-1] == ("bad_records", "bigint")
+    assert rows_of(report) == [
+        ("dbo.desks", "desk", "string", 0, 0, 0, 0),
+        ("fees", "fee", "string", 2, 0, 0, 2 * len(ragged)),
+        ("fees", "id", "bigint", 2, 0, 0, 2 * len(ragged)),
+    ]
+    set_aside = [("fees", system, "FIELD_COUNT", text) for system in SYSTEMS for text in ragged]
+    assert bag(Outputs(spark, output_dir).read("quarantine")) == bag(set_aside)
+    (plan,) = report_plans
+    assert "FileScan csv" not in plan and "Join" not in plan
+
+
 def test_a_job_can_ask_for_inferred_types(spark, deliver, tmp_path):
     deliver("oracle/fees", "fee", "25000.50")
     deliver("sqlserver/fees", "fee", "25000.5")
