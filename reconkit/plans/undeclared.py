compare_undeclared_csv_tables: sort the report without sampling it

Symptom: The comparison's last aggregate ran twice for every report.
Evidence: Two stages read the same shuffle, the first only to sample range bounds for 26 rows that end in one file anyway.
Fix: Gather the report, one row per column, in one partition and sort it there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 710 s, shuffle 0.93 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 336 -> 239 MB; at 6 GB of input CPU 4055 -> 2465 s, shuffle 4.45 -> 3.34 GB, spill 1.63 -> 0.00 GB, read 21.35 -> 19.66 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 1678 -> 738 MB; with hot keys, at 1 GB of input CPU 1001 -> 724 s, shuffle 0.93 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -55,7 +55,9 @@ def compare_csv_folders(
         bad_records = _quarantine(outputs, union_all(bad(*side) for side in records), tables)
         pairs = [TablePair(name, *(whole(name, system) for system in SYSTEMS)) for name in tables]
         report = compare_values(pairs).withColumn("bad_records", bad_records)
-        return outputs.write_report("report", with_system_names(report).orderBy(COLUMN))
+        # The report has one row per column. A range sort would compute it twice, once as a sample.
+        in_order = with_system_names(report).repartition(1).sortWithinPartitions(COLUMN)
+        return outputs.write_report("report", in_order)
 
 
 def _quarantine(outputs: Outputs, rows: DataFrame, tables: Sequence[str]) -> Column:

@@ -16,7 +16,7 @@ from reconkit.plans.validation import validate_row_counts, validate_table_conten
 from reconkit.sources.csv_files import read_csv
 from reconkit.sources.inputs import SINGLE_LINE_SETTING, SYSTEMS, Inputs
 from reconkit.sources.outputs import Outputs
-from tests.support import bag, csv_files, frame, rows_of, session_with
+from tests.support import AS_IF_LARGE, bag, csv_files, frame, rows_of, session_with
 
 # Made-up texts that CSV writers and readers tend to mangle.
 PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿", "é", "null", "x"]
@@ -187,6 +187,16 @@ def test_bad_records_are_counted_per_table_without_being_read_back(
     assert "FileScan csv" not in plan and "Join" not in plan
 
 
+def test_report_is_sorted_without_a_sampling_pass(spark, deliver, tmp_path, report_plans):
+    for name in ("fees", "desks"):
+        deliver(name, "c,a,d,b", "1,2,3,4")
+    session = session_with(spark, AS_IF_LARGE)
+    report = compare_csv_folders(session, str(tmp_path), str(tmp_path), ["fees", "desks"])
+    assert [row[:2] for row in rows_of(report)] == list(product(["desks", "fees"], "abcd"))
+    (plan,) = report_plans
+    assert "rangepartitioning" not in plan
+
+
 def test_a_job_can_ask_for_inferred_types(spark, deliver, tmp_path):
     deliver("oracle/fees", "fee", "25000.50")
     deliver("sqlserver/fees", "fee", "25000.5")
